@@ -1,0 +1,55 @@
+"""Exporting a linear scorer as a two-layer convolutional network in ONNX format.
+
+The export runs wherever a pretrained network would, so the network path can be rehearsed on a cluster
+against known results. An ONNX file is a protocol buffer; the numbers below are its field numbers.
+"""
+
+import numpy as np
+
+from scanward.imaging.pixels import GRID, SIDE
+from scanward.operators.scorers import LinearScorer
+
+_IR_VERSION, _OPSET = 8, 13
+_FLOAT, _INTS = 1, 7
+
+
+def to_onnx(scorer: LinearScorer) -> bytes:
+    """One convolution averages the 64 squares, and a second one weighs them for each class."""
+    square, classes = SIDE // GRID, len(scorer.classes)
+    strides = _message((1, "strides"), (8, square), (8, square), (20, _INTS))
+    graph = _message(
+        (1, _message((1, "image"), (1, "mean"), (2, "features"), (4, "Conv"), (5, strides))),
+        (1, _message((1, "features"), (1, "weights"), (1, "biases"), (2, "logits"), (4, "Conv"))),
+        (2, "scorer"),
+        (5, _tensor("mean", np.full((1, 1, square, square), 1 / square**2))),
+        (5, _tensor("weights", scorer.weights.reshape(classes, 1, GRID, GRID))),
+        (5, _tensor("biases", scorer.biases)),
+        (11, _port("image", (1, 1, SIDE, SIDE))),
+        (12, _port("logits", (1, classes, 1, 1))),
+    )
+    return _message((1, _IR_VERSION), (7, graph), (8, _message((2, _OPSET))))
+
+
+def _tensor(name: str, values: np.ndarray) -> bytes:
+    sizes = [(1, size) for size in values.shape]
+    return _message(*sizes, (2, _FLOAT), (8, name), (9, values.astype("<f4").tobytes()))
+
+
+def _port(name: str, shape: tuple[int, ...]) -> bytes:
+    sizes = _message(*[(1, _message((1, size))) for size in shape])
+    return _message((1, name), (2, _message((1, _message((1, _FLOAT), (2, sizes))))))
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            body = value.encode() if isinstance(value, str) else value
+            encoded += _varint(number << 3 | 2) + _varint(len(body)) + body
+    return encoded
+
+
+def _varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)
