@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def parse_strictly(text: Column, schema: str, *, allow_nan: bool = True) -> Column:
-    """Parse `text` as exactly one JSON value of type `schema`; null for anything else.
+def with_parsed(frame: DataFrame, name: str, text: Column, schema: str, *, allow_nan: bool = True) -> DataFrame:
+    """Add `text` parsed as exactly one JSON value of type `schema`; null for anything else.
 
     `from_json` stops after the first value and would accept `{"a": 1} junk`. Here the text is read
     as the first element of a two-element array, which closes properly only if nothing trails it.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    envelope = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    pair = F.from_json(envelope, f"pair array<{schema}>", options)["pair"]
-    return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    envelope = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair = with_column_once(frame, name, F.from_json(envelope, f"array<{schema}>", options))
+    return pair.withColumn(name, F.expr(f"IF(size({name}) = 2 AND get({name}, 1) IS NULL, get({name}, 0), NULL)"))
 
 
 def to_json_with_nulls(value: Column) -> Column:
     """JSON text that spells out null fields and leaves non-ASCII text unescaped."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
 def constant(value: Any, schema: str | ArrayType) -> Column:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanward.functions.json_text import parse_strictly, with_column_once
-from scanward.functions.text import has_text
+from scanward.functions.json_text import with_column_once, with_parsed
 
 NO_FINDING = "No Finding"
 ERROR = "Error"
@@ -36,6 +35,17 @@ ALL_FIELDS = tuple(FINDING_TYPES)
 HIGH_CONFIDENCE_PCT = 70
 MID_CONFIDENCE_PCT = 40
 
+HAS_FINDINGS = "label_state IN ('array', 'object')"
+_IS_OBJECT = r"(NOT startswith(predicted_label, '[') AND predicted_label RLIKE r'\A\s*\{')"
+# Sorting brings a null element, which is no finding, to the front.
+_LABEL_STATE = f"""
+    CASE WHEN predicted_label IS NULL OR predicted_label = '' THEN 'missing'
+        WHEN size(findings) = 0 THEN 'empty'
+        WHEN get(sort_array(findings), 0) IS NULL THEN 'broken'
+        WHEN NOT {_IS_OBJECT} THEN 'array'
+        WHEN size(findings) = 1 THEN 'object'
+        ELSE 'broken' END"""
+
 
 def findings_type(fields: Sequence[str] = ALL_FIELDS, **other_types: str) -> str:
     types = FINDING_TYPES | other_types
@@ -48,26 +58,13 @@ def with_findings(frame: DataFrame, fields: Sequence[str] = ALL_FIELDS, **other_
     The state is 'missing' (null or empty text), 'empty' (`[]`), 'object' (a lone finding), 'array'
     or 'broken' (everything else). `findings` is empty unless the state is 'object' or 'array'.
     """
-    label, parsed = F.col("predicted_label"), F.col("_parsed")
-    is_object = F.ltrim(label, F.lit(" \t\r\n")).startswith("{")
-    as_array = F.when(is_object, F.concat(F.lit("["), label, F.lit("]"))).otherwise(label)
     # Older writers stored levels as 3.0, which the JSON reader refuses for an integer field.
     as_stored = findings_type(fields, **other_types, severity_level="double")
-    as_typed = findings_type(fields, **other_types)
-
-    only_objects = F.size(F.array_compact(parsed)) == F.size(parsed)
-    state = (
-        F.when(~has_text(label), "missing")
-        .when(parsed.isNull() | ~only_objects, "broken")
-        .when(F.size(parsed) == 0, "empty")
-        .when(~is_object, "array")
-        .when(F.size(parsed) == 1, "object")
-        .otherwise("broken")
-    )
-    classified = with_column_once(frame, "_parsed", parse_strictly(as_array, as_stored))
-    classified = with_column_once(classified, "label_state", state)
-    findings = F.when(F.col("label_state").isin("array", "object"), parsed.try_cast(as_typed))
-    return classified.withColumn("findings", findings.otherwise(F.array().cast(as_typed))).drop("_parsed")
+    as_array = F.expr(f"IF({_IS_OBJECT}, concat('[', predicted_label, ']'), predicted_label)")
+    parsed = with_parsed(frame, "findings", as_array, as_stored)
+    typed = f"try_cast(findings AS {findings_type(fields, **other_types)})"
+    classified = with_column_once(parsed, "label_state", F.expr(_LABEL_STATE))
+    return classified.withColumn("findings", F.expr(f"IF({HAS_FINDINGS}, {typed}, array())"))
 
 
 def level_of(finding: Column) -> Column:
@@ -99,7 +96,7 @@ def most_severe_first(findings: Column) -> Column:
             finding.alias("finding"),
         ),
     )
-    return F.sort_array(keyed)["finding"]
+    return F.when(F.size(findings) > 1, F.sort_array(keyed)["finding"]).otherwise(findings)
 
 
 def probability_pct(probability: Column) -> Column:

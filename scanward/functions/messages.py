@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanward.functions.json_text import parse_strictly, to_json_with_nulls, with_column_once
+from scanward.functions.json_text import to_json_with_nulls, with_parsed
 
 # The seven fields of the wire format: column name, JSON key and type.
 MESSAGE_FIELDS = (
@@ -27,13 +27,12 @@ def with_message_fields(messages: DataFrame) -> DataFrame:
     A payload that is not one JSON object keeps its row with null fields. An age that is no JSON
     integer is null and spoils nothing else.
     """
-    body = F.col("_body")
     fields = {
-        column: _unquoted_nan(body[key]) if kind == "string" else body[key]
+        column: F.expr(_as_text(f"_body.`{key}`") if kind == "string" else f"_body.`{key}`")
         for column, key, kind in MESSAGE_FIELDS
     }
-    parsed = with_column_once(messages, "_body", parse_strictly(F.col("payload"), MESSAGE_SCHEMA))
-    return parsed.withColumns({"malformed": body.isNull(), **fields}).drop("_body")
+    parsed = with_parsed(messages, "_body", F.col("payload"), MESSAGE_SCHEMA)
+    return parsed.withColumns({"malformed": F.isnull("_body"), **fields}).drop("_body")
 
 
 def encode_message(extra: Mapping[str, Column] | None = None) -> Column:
@@ -42,7 +41,6 @@ def encode_message(extra: Mapping[str, Column] | None = None) -> Column:
     return to_json_with_nulls(F.struct(*[value.alias(key) for key, value in values.items()]))
 
 
-def _unquoted_nan(text: Column) -> Column:
+def _as_text(field: str) -> str:
     """Spark puts quotes around a bare NaN or Infinity that it reads into a text field."""
-    was_bare = text.isin('"NaN"', '"Infinity"', '"-Infinity"')
-    return F.when(was_bare, F.btrim(text, F.lit('"'))).otherwise(text)
+    return f"""IF({field} IN ('"NaN"', '"Infinity"', '"-Infinity"'), btrim({field}, '"'), {field})"""

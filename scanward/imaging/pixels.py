@@ -12,7 +12,7 @@ GRID = 8
 FEATURE_COUNT = GRID * GRID
 
 # A small file can claim a huge picture; refusing it protects the executor's memory.
-MOST_PIXELS = 100_000_000
+LONGEST_SIDE = 10_000
 
 _FORMATS = (
     ("png", png.SIGNATURE, png.dimensions, png.decode),
@@ -39,7 +39,7 @@ def decode(data: bytes | None) -> np.ndarray:
     image_format, width, height = read_header(data)
     if image_format == "none":
         raise UndecodableImage("not a PNG or JPEG picture" if data else "the file is empty")
-    if not 0 < width * height <= MOST_PIXELS:
+    if not 0 < min(width, height) <= max(width, height) <= LONGEST_SIDE:
         raise UndecodableImage(f"a picture of {width} x {height} pixels is refused")
     read = next(read for name, _, _, read in _FORMATS if name == image_format)
     try:
@@ -51,11 +51,12 @@ def decode(data: bytes | None) -> np.ndarray:
 def prepare(picture: np.ndarray) -> np.ndarray:
     """Gray, 224 x 224 by nearest neighbour, one byte per pixel."""
     height, width, channels = picture.shape
-    steps = np.arange(SIDE)
-    resized = picture.take(steps * height // SIDE, axis=0).take(steps * width // SIDE, axis=1)
+    if (height, width) != (SIDE, SIDE):
+        steps = np.arange(SIDE)
+        picture = picture.take(steps * height // SIDE, axis=0).take(steps * width // SIDE, axis=1)
     if channels == 1:
-        return resized[:, :, 0]
-    return ((resized @ np.array(_GRAY_PER_MILLE, np.int32) + 500) // 1000).astype(np.uint8)
+        return picture[:, :, 0]
+    return ((picture @ np.array(_GRAY_PER_MILLE, np.int32) + 500) // 1000).astype(np.uint8)
 
 
 def grid_features(prepared: np.ndarray) -> np.ndarray:

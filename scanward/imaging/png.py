@@ -11,7 +11,8 @@ HEADER_BYTES = 24
 # Samples per pixel of each colour type: gray, RGB, palette, gray with alpha, RGB with alpha.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
-_SUB, _UP = 1, 2
+_NONE, _SUB, _UP = 0, 1, 2
+_guess_tables: list[np.ndarray] = []
 
 
 def dimensions(data: bytes) -> tuple[int, int] | None:
@@ -54,27 +55,40 @@ def _chunks(data: bytes) -> dict[bytes, bytearray]:
 
 def _undo_by_sums(rows: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """Sub and Up are running sums modulo 256, along a row and down a run of rows."""
-    rows = rows.copy()
-    rows[filters == _SUB] = rows[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
     totals = np.zeros((len(rows) + 1, *rows.shape[1:]), np.uint8)
-    rows.cumsum(axis=0, dtype=np.uint8, out=totals[1:])
+    totals[1:] = rows
+    totals[1:][filters == _SUB] = rows[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+    totals.cumsum(axis=0, dtype=np.uint8, out=totals)
     run_start = np.maximum.accumulate(np.where(filters == _UP, 0, np.arange(len(rows))))
     return totals[1:] - totals[run_start]
 
 
 def _undo_by_diagonals(rows: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """Average and Paeth need the pixels to the left and above, so one anti-diagonal is solved at a time."""
-    height, width, pixel_bytes = rows.shape
-    padded = np.zeros((height + 1, width + 1, pixel_bytes), np.int16)
-    padded[1:, 1:] = rows
-    flat = padded.reshape(-1, pixel_bytes)
-    for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
-        start, stop = top * width + diagonal, bottom * width + diagonal + 1
-        corner, up, left, here = (flat[start + by : stop + by : width] for by in (0, 1, width + 1, width + 2))
-        from_left, from_up, from_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where(from_up <= from_corner, up, corner)
-        paeth = np.where(from_left <= np.minimum(from_up, from_corner), left, paeth)
-        here += filters[top : bottom + 1, None].choose((0, left, up, (left + up) >> 1, paeth))
-        here &= 255
-    return padded[1:, 1:].astype(np.uint8)
+    height, width, step = rows.shape
+    diagonals = np.zeros((height + width + 1, (height + 1) * step), np.uint8)
+    length = diagonals.shape[1]
+    picture = np.lib.stride_tricks.as_strided(diagonals[2:, step:], rows.shape, (length + step, length, 1))
+    picture[:] = rows
+    # An unfiltered row is rewritten as a Sub row, which leaves only filters that the table can express.
+    picture[filters == _NONE, 1:] -= rows[filters == _NONE, :-1]
+    own_table = np.repeat((np.maximum(filters, _SUB).astype(np.intp) - _SUB) * 512 * 512 + 256 * 512 + 256, step)
+
+    guesses = _guess_table()
+    earlier = last = diagonals[0].astype(np.intp)
+    for diagonal in diagonals[2:]:
+        corner = earlier[:-step]
+        guess = corner + guesses.take((last[step:] - corner << 9) + (last[:-step] - corner) + own_table)
+        diagonal[step:] += guess.astype(np.uint8)
+        earlier, last = last, diagonal.astype(np.intp)
+    return picture.copy()
+
+
+def _guess_table() -> np.ndarray:
+    """What Sub, Up, Average and Paeth predict from the left and upper pixel, all relative to the corner."""
+    if not _guess_tables:
+        left, up = np.mgrid[-256:256, -256:256].astype(np.int16)
+        paeth = np.where(abs(left) <= abs(left + up), up, 0)
+        paeth = np.where(abs(up) <= np.minimum(abs(left), abs(left + up)), left, paeth)
+        _guess_tables.append(np.stack([left, up, (left + up) >> 1, paeth]).astype(np.intp).ravel())
+    return _guess_tables[0]

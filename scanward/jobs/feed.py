@@ -13,7 +13,7 @@ from scanward.operators.skew import find_hot_keys, lookup
 from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import write_table
 from scanward.sources.topics import FolderTopic, Topic
-from scanward.workspace import materialize
+from scanward.workspace import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -61,11 +61,13 @@ def feed_manifest(
     named = listed.where(F.col("image_index").isNotNull())
     sent = materialize(named.join(sizes, "hdfs_path"))
     missing = listed.join(sent, "line_no", "left_anti").select("line_no", "batch_no", "image_index")
-    missing = write_table(missing, output_dir, "missing_images")
-
     messages = sent.select(
         F.format_string("%s:%019d:%s", F.lit(feed_name), "line_no", "landed_path").alias("message_key"),
         F.current_timestamp().alias("published_at"),
         encode_message({"Finding Labels": F.array_join("finding_labels", "|")}).alias("payload"),
     )
-    return FeedResult(sent, missing, (topic or FolderTopic(spark, output_dir)).publish(messages))
+    topic = topic or FolderTopic(spark, output_dir)
+    reported, sent_count = concurrently(
+        spark, lambda: write_table(missing, output_dir, "missing_images"), lambda: topic.publish(messages)
+    )
+    return FeedResult(sent, reported, sent_count)

@@ -12,9 +12,9 @@ from scanward.functions.text import text_or_null
 from scanward.operators.registry import with_records_added
 from scanward.operators.uploads import is_accepted, new_patient_records, resolve_patients, validate
 from scanward.sources.image_store import ImageStore
-from scanward.sources.tables import table_in, write_table
+from scanward.sources.tables import table_in, write_table, write_tables
 from scanward.sources.topics import FolderTopic, Topic
-from scanward.workspace import materialize
+from scanward.workspace import concurrently, materialize
 
 _FORM = schemas.UPLOADS.replace("file_bytes binary, ", "")
 _VERDICTS = (
@@ -44,32 +44,27 @@ def take_in_uploads(
     """
     spark = uploads.sparkSession
     journal = table_in(spark, output_dir, "upload_verdicts", _VERDICTS)
-    registry = with_records_added(patients, new_patient_records(journal.read())) if journal.exists() else patients
-    journal.append(_verdicts(journal.missing(uploads, "upload_id"), registry))
-    verdicts = journal.read()
-
-    rejected = verdicts.where(~is_accepted()).select(*schemas.column_names(_FORM), F.col("status").alias("reason"))
-    write_table(rejected, output_dir, "rejected_uploads")
-    write_table(with_records_added(patients, new_patient_records(verdicts)), output_dir, "patients")
-
+    if journal.exists():
+        registry = with_records_added(patients, new_patient_records(journal.read()))
+        journal.append(_verdicts(journal.missing(uploads, "upload_id"), registry))
+        verdicts = journal.read().join(uploads, "upload_id", "left_semi")
+    else:
+        verdicts = journal.append(_verdicts(uploads, patients))
+
+    history = journal.read()
+    rejected = history.where(~is_accepted()).select(*schemas.column_names(_FORM), F.col("status").alias("reason"))
+    registry = with_records_added(patients, new_patient_records(history))
     # Validating a second time is far cheaper than shuffling the bytes to meet their verdicts.
     path = F.concat(F.lit(landed_root), "folder", F.lit("/"), "image_index")
     images = validate(uploads).where(is_accepted()).select(path.alias("file_path"), "file_bytes")
     store = ImageStore(spark, output_dir)
-    store.land(store.table.missing(images, "file_path"))
-
-    announcements = verdicts.where(is_accepted()).withColumns(
-        {
-            "patient_id": F.coalesce("known_patient_id", "new_patient_id"),
-            "follow_up": F.coalesce("follow_up", F.lit(0)),
-            "hdfs_path": path,
-        }
-    )
-    messages = announcements.select(
-        F.col("image_index").alias("message_key"),
-        F.col("received_at").alias("published_at"),
-        encode_message({"timestamp": F.col("received_at")}).alias("payload"),
+    concurrently(
+        spark,
+        lambda: store.land(store.table.missing(images, "file_path")),
+        lambda: write_tables(output_dir, rejected_uploads=rejected, patients=registry),
     )
+
+    messages = _announcements(verdicts.where(is_accepted()).withColumn("hdfs_path", path))
     return IntakeResult(verdicts, (topic or FolderTopic(spark, output_dir)).publish(messages))
 
 
@@ -85,3 +80,17 @@ def _verdicts(uploads: DataFrame, patients: DataFrame) -> DataFrame:
     resolved = checked.join(resolve_patients(checked.where(is_accepted()), patients), "upload_id", "left")
     known_id = F.when(is_accepted(), F.coalesce(text_or_null(F.col("patient_id")), "matched_patient_id"))
     return resolved.withColumn("known_patient_id", known_id).select(*schemas.column_names(_VERDICTS))
+
+
+def _announcements(accepted: DataFrame) -> DataFrame:
+    completed = accepted.withColumns(
+        {
+            "patient_id": F.coalesce("known_patient_id", "new_patient_id"),
+            "follow_up": F.coalesce("follow_up", F.lit(0)),
+        }
+    )
+    return completed.select(
+        F.col("image_index").alias("message_key"),
+        F.col("received_at").alias("published_at"),
+        encode_message({"timestamp": F.col("received_at")}).alias("payload"),
+    )

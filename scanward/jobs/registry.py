@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanward.operators.registry import CREATED, DECISIONS, DELETED, decide_requests, with_decisions_applied
-from scanward.sources.tables import table_in, write_table
+from scanward.sources.tables import table_in, write_tables
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,9 @@ def apply_requests(patients: DataFrame, requests: DataFrame, output_dir: str) ->
 
     decisions = journal.read()
     refused = decisions.where(~F.col("outcome").isin(CREATED, DELETED)).drop("record_id")
-    write_table(refused.withColumnRenamed("outcome", "reason"), output_dir, "refused_requests")
-    registry = write_table(with_decisions_applied(patients, decisions), output_dir, "patients")
+    registry, _ = write_tables(
+        output_dir,
+        patients=with_decisions_applied(patients, decisions),
+        refused_requests=refused.withColumnRenamed("outcome", "reason"),
+    )
     return RegistryUpdate(registry, decisions)

@@ -18,7 +18,7 @@ from scanward.operators.cases import (
 )
 from scanward.operators.images import byte_length
 from scanward.operators.scoring import Labeller
-from scanward.operators.skew import lookup
+from scanward.operators.skew import groups_absent_from, lookup
 from scanward.workspace import materialize
 
 
@@ -35,7 +35,7 @@ def unscored_messages(messages: DataFrame, predictions: DataFrame) -> DataFrame:
             F.min_by("hdfs_path", "msg_offset").alias("hdfs_path"),
         )
     )
-    return announced.join(predictions.select("image_index").distinct(), "image_index", "left_anti")
+    return groups_absent_from(announced, predictions, "image_index")
 
 
 def orphan_images(

@@ -17,15 +17,24 @@ def collect_at_most(frame: DataFrame, most_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def without_keys(frame: DataFrame, keys: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Rows of `frame` that match no row of `keys`, for rows too wide to shuffle without need.
+def measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame, computed once, and a generous count of the bytes that it takes as a join table."""
+    frame = materialize(frame)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * len(frame.columns)
+    return frame, frame.agg(F.sum(row_bytes)).first()[0] or 0
 
-    The keys are measured first: up to `most_bytes` they are broadcast, beyond that both sides shuffle.
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
+
+
+def without_keys(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of `frame` that match no row of `keys`, for uniquely keyed rows too wide to shuffle without need.
+
+    The keys are measured first: if they fit they are broadcast, otherwise both sides shuffle.
     """
-    keys = materialize(keys)
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _FIELD_OVERHEAD_BYTES * len(keys.columns)
-    size = keys.agg(F.sum(row_bytes)).first()[0]
-    if size is None:
+    keys, size = measured(keys)
+    if size == 0:
         return frame
-    kept = frame.join(F.broadcast(keys) if size <= most_bytes else keys, keys.columns, "left_anti")
+    kept = frame.join(F.broadcast(keys) if fits_broadcast(size) else keys, keys.columns, "left_anti")
     return kept.select(*frame.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanward.functions.json_text import parse_strictly, with_column_once
+from scanward.functions.json_text import with_parsed
 from scanward.functions.paths import store_path
 from scanward.operators.images import scan_files
 from scanward.operators.skew import lookup
@@ -24,13 +24,12 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     # Read as text, the string "1" looks like the number 1. A mark at the start of every string tells
     # them apart.
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    parsed = parse_strictly(marked, "map<string,string>", allow_nan=False)
+    parsed = with_parsed(lines.where(text.rlike(r"(?U)\S")), "record", marked, "map<string,string>", allow_nan=False)
     # Every line also counts under a null key, which gives the line totals in the same pass.
     keys = F.array_append(F.array_distinct(F.map_keys(record)), F.lit(None).cast("string"))
     last_value = F.try_element_at(F.reverse(F.map_values(record)), _position_from_end(F.map_keys(record), "key"))
     tallies = materialize(
-        with_column_once(lines.where(text.rlike(r"(?U)\S")), "record", parsed)
-        .select("record", F.explode_outer(keys).alias("key"))
+        parsed.select("record", F.explode_outer(keys).alias("key"))
         .select(
             F.substr("key", F.lit(2)).alias("field_name"),
             _json_type(last_value).alias("json_type"),
@@ -61,7 +60,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 def pair_with_images(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each caption with the size of its picture, or the `status` that tells why there is none."""
     schema = "struct<image_id:string,caption:string,hdfs_path:string>"
-    records = with_column_once(lines, "record", parse_strictly(F.col("line_text"), schema, allow_nan=False))
+    records = with_parsed(lines, "record", F.col("line_text"), schema, allow_nan=False)
     captions = materialize(
         records.where(F.col("record").isNotNull()).select(
             "line_no", "record.image_id", "record.caption", store_path(F.col("record.hdfs_path")).alias("file_path")

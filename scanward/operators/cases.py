@@ -68,7 +68,7 @@ def top_finding_columns() -> list[Column]:
 
 
 def has_findings() -> Column:
-    return F.col("label_state").isin("array", "object")
+    return F.expr(labels.HAS_FINDINGS)
 
 
 def case_level() -> Column:

@@ -9,7 +9,7 @@ from scanward.functions.numbers import finite_or_null, scrub_non_finite
 from scanward.functions.text import has_text, name_key, name_matches, text_or_null
 from scanward.operators.cases import as_cases, case_level, first_finding, is_open
 from scanward.operators.ordering import first_per_key, page, row_count, scan_in_order
-from scanward.operators.skew import find_hot_keys, lookup
+from scanward.operators.skew import find_hot_keys, groups_absent_from, lookup
 
 LONGEST_PAGE = 200
 NO_DISEASE = "N/A"
@@ -30,6 +30,14 @@ def matching_patients(patients: DataFrame, pattern: str | None = None) -> DataFr
     return patients.where(name_matches(F.col("patient_name"), pattern)) if pattern else patients
 
 
+def totals(patients: DataFrame, predictions: DataFrame, pattern: str | None = None) -> DataFrame:
+    """One row with the numbers of predictions, of matching records and of distinct ids among those."""
+    counts = matching_patients(patients, pattern).agg(
+        F.count("*").alias("record_count"), F.count_distinct("patient_id").alias("patient_count")
+    )
+    return counts.select(row_count(predictions).alias("prediction_count"), "record_count", "patient_count")
+
+
 def directory(
     patients: DataFrame, predictions: DataFrame, *, pattern: str | None = None, limit: int = 50, skip: int = 0
 ) -> DataFrame:
@@ -67,7 +75,7 @@ def histories(patients: DataFrame, predictions: DataFrame) -> DataFrame:
         hot=hot,
     )
     seen = lookup(numbered, contacts, "patient_id", spread_by="prediction_id", how="inner", hot=hot)
-    unseen = contacts.join(identified.select("patient_id").distinct(), "patient_id", "left_anti")
+    unseen = groups_absent_from(contacts, identified, "patient_id")
     return (
         seen.unionByName(unseen, allowMissingColumns=True)
         .fillna({"history_no": 0, "total_predictions": 0})
@@ -114,7 +122,7 @@ def unregistered(patients: DataFrame, predictions: DataFrame) -> DataFrame:
             F.max_by("patient_name", id_if_named).alias("patient_name"),
         )
     )
-    return per_patient.join(patients.select("patient_id").distinct(), "patient_id", "left_anti")
+    return groups_absent_from(per_patient, patients, "patient_id")
 
 
 def demographic_mismatches(patients: DataFrame, predictions: DataFrame) -> DataFrame:

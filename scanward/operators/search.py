@@ -9,7 +9,7 @@ from scanward.functions.numbers import scrub_non_finite
 from scanward.functions.text import name_matches
 from scanward.operators.ordering import first_per_key, number_rows, page, row_count
 from scanward.operators.patients import matching_patients
-from scanward.operators.skew import lookup
+from scanward.operators.skew import lookup_few
 
 LONGEST_PAGE = 100
 
@@ -54,7 +54,7 @@ def high_risk(predictions: DataFrame, *, threshold: int = labels.SEVERE_LEVEL, l
 def by_name(predictions: DataFrame, patients: DataFrame, pattern: str) -> DataFrame:
     """Predictions whose own name, or a name registered for their patient, matches a regular expression."""
     registered = matching_patients(patients, pattern).select("patient_id", F.lit(True).alias("by_registry"))
-    flagged = lookup(predictions, registered.distinct(), "patient_id", spread_by="prediction_id").withColumns(
+    flagged = lookup_few(predictions, registered.distinct(), "patient_id", spread_by="prediction_id").withColumns(
         {
             "by_own_name": name_matches(F.col("patient_name"), pattern),
             "by_registry": F.col("by_registry").isNotNull(),

@@ -22,6 +22,7 @@ CLEAR: Grade = {
     "severity_name": labels.LEVEL_NAMES[0],
     "description": labels.CLEAR_DESCRIPTION,
 }
+FAILED: Grade = {"severity_level": labels.FAILED_LEVEL, "severity_name": labels.FAILED_NAME}
 
 _GRADE_FIELDS = "severity_level:int,severity_name:string,description:string"
 
@@ -29,7 +30,7 @@ _GRADE_FIELDS = "severity_level:int,severity_name:string,description:string"
 def current_rules(rules: DataFrame) -> DataFrame:
     """Each disease's last line as `grade`, and its `line_count`."""
     return (
-        rules.where(has_text(F.col("disease")))
+        rules.where(F.col("disease").isNotNull())
         .groupBy("disease")
         .agg(F.max_by(F.struct(*UNGRADED), "line_no").alias("grade"), F.count("*").alias("line_count"))
     )
@@ -45,7 +46,7 @@ def severity_lookup(rules: DataFrame, classes: DataFrame) -> DataFrame:
     """The grade that each listed or detectable disease gets; `line_count` 0 shows a gap in the list."""
     detectable = classes.where(has_text(F.col("disease"))).select("disease", F.lit(True).alias("in_model"))
     return (
-        current_rules(rules)
+        current_rules(rules.where(has_text(F.col("disease"))))
         .join(detectable.distinct(), "disease", "full")
         .withColumn("grade", F.coalesce("grade", constant(UNGRADED, f"struct<{_GRADE_FIELDS}>")))
         .fillna({"line_count": 0, "in_model": False})
@@ -62,59 +63,57 @@ def detected_findings(
     logits are ignored.
     """
     require_probability("threshold", threshold)
-    candidates = []
-    for place, disease in enumerate(diseases):
-        if disease:
-            probability = sigmoid(F.get(logits, place))
-            finding = _finding(F.lit(disease), probability, _constant_grade(grades.get(disease, UNGRADED)))
-            candidates.append(F.when(probability.between(threshold, 1.0), finding))
-    return F.array_compact(F.array(*candidates).cast(labels.findings_type()))
+    unscored = [{"disease": disease, **grades.get(disease, UNGRADED)} if disease else None for disease in diseases]
+
+    def if_detected(finding: Column, logit: Column) -> Column:
+        return F.when(sigmoid(logit).between(threshold, 1.0), finding.withField("probability", sigmoid(logit)))
+
+    return F.array_compact(F.zip_with(constant(unscored, labels.findings_type()), logits, if_detected))
 
 
 def label_findings(detected: Column, failed: Column, cause: Column, clear: Grade = CLEAR) -> Column:
     """A label's findings: the detected ones most severe first, else one 'No Finding' or one 'Error'."""
-    error_grade = F.struct(
-        F.lit(labels.FAILED_LEVEL).alias("severity_level"),
-        F.lit(labels.FAILED_NAME).alias("severity_name"),
-        F.concat_ws("", F.lit(labels.FAILED_DESCRIPTION), cause).alias("description"),
-    )
-    error = _finding(F.lit(labels.ERROR), F.lit(0.0), error_grade)
-    no_finding = _finding(F.lit(labels.NO_FINDING), F.lit(1.0), _constant_grade({**clear, "severity_level": 0}))
+    error = {"disease": labels.ERROR, "probability": 0.0, **FAILED}
+    no_finding = {"disease": labels.NO_FINDING, "probability": 1.0, **clear, "severity_level": 0}
+    stand_ins = constant([error, no_finding], labels.findings_type())
+    description = F.concat_ws("", F.lit(labels.FAILED_DESCRIPTION), cause)
     return (
-        F.when(failed, F.array(error))
-        .when(F.size(detected) == 0, F.array(no_finding))
+        F.when(failed, F.array(F.get(stand_ins, 0).withField("description", description)))
+        .when(F.size(detected) == 0, F.slice(stand_ins, 2, 1))
         .otherwise(labels.most_severe_first(detected))
     )
 
 
 def regrade(predictions: DataFrame, grades: Mapping[str, Grade]) -> DataFrame:
-    """Predictions with the current grades applied to their labels, plus the old and new leading finding.
-
-    Findings that the list does not know keep their grade; labels without findings keep their text.
-    """
-    by_disease = constant(grades, f"map<string,struct<{_GRADE_FIELDS}>>")
+    """Predictions with the current grades applied to their labels; labels without findings keep their text."""
+    regraded = _with_regraded(labels.with_findings(predictions), grades, labels.ALL_FIELDS)
+    label = F.when(has_findings(), to_json_with_nulls(F.col("regraded"))).otherwise(F.col("predicted_label"))
+    return regraded.withColumn("predicted_label", label).select(*predictions.columns)
 
-    def regraded(finding: Column) -> Column:
-        own_grade = F.struct(*[finding[name].alias(name) for name in UNGRADED])
-        grade = F.coalesce(F.try_element_at(by_disease, labels.disease_of(finding)), own_grade)
-        return _finding(finding["disease"], finding["probability"], grade)
 
-    reordered = labels.most_severe_first(F.transform("findings", regraded))
-    both = with_column_once(labels.with_findings(predictions), "regraded", reordered)
-    label = F.when(has_findings(), to_json_with_nulls(F.col("regraded"))).otherwise(F.col("predicted_label"))
-    return both.withColumn("predicted_label", label).select(
-        *predictions.columns,
+def regrade_changes(predictions: DataFrame, grades: Mapping[str, Grade]) -> DataFrame:
+    """The cases whose leading disease or level `regrade` changes."""
+    fields = ("disease", "probability", "severity_level")
+    regraded = _with_regraded(labels.with_findings(predictions, fields), grades, fields)
+    changes = with_column_once(regraded, "new", F.get("regraded", 0)).select(
+        "prediction_id",
         labels.disease_of(first_finding()).alias("old_disease"),
         labels.level_of(first_finding()).alias("old_level"),
-        labels.disease_of(F.get("regraded", 0)).alias("new_disease"),
-        labels.level_of(F.get("regraded", 0)).alias("new_level"),
+        labels.disease_of(F.col("new")).alias("new_disease"),
+        labels.level_of(F.col("new")).alias("new_level"),
     )
+    return changes.where("old_disease != new_disease OR old_level != new_level")
 
 
-def _constant_grade(grade: Grade) -> Column:
-    return constant(grade, f"struct<{_GRADE_FIELDS}>")
+def _with_regraded(cases: DataFrame, grades: Mapping[str, Grade], fields: Sequence[str]) -> DataFrame:
+    """Add the findings as `regraded` and in their new order. Those that the list lacks keep their grade."""
+    by_disease = constant(grades, f"map<string,struct<{_GRADE_FIELDS}>>")
+    listed = F.transform("findings", lambda finding: F.try_element_at(by_disease, labels.disease_of(finding)))
 
+    def regraded(finding: Column, grade: Column) -> Column:
+        merged = F.struct(*[(grade if name in UNGRADED else finding)[name].alias(name) for name in fields])
+        return F.when(grade.isNull(), finding).otherwise(merged)
 
-def _finding(disease: Column, probability: Column, grade: Column) -> Column:
-    graded = [grade[name].alias(name) for name in UNGRADED]
-    return F.struct(disease.alias("disease"), probability.alias("probability"), *graded)
+    return cases.withColumn("regraded", F.zip_with("findings", listed, regraded)).withColumn(
+        "regraded", labels.most_severe_first(F.col("regraded"))
+    )

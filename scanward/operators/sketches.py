@@ -77,8 +77,9 @@ def frequent_patients(predictions: DataFrame, *, one_in: int = 1000) -> DataFram
         .select("patient_id", F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(patient_id, {counters}) AS sketch"), F.count("*").alias("rows"))
+        # Grouping by a constant keeps empty partitions from sending empty sketches, which Spark cannot merge.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total"))
-        .where(F.col("total") > 0)
     )
     estimates = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {most_frequent}))"), "total")
     frequent = estimates.where(F.col("count") * one_in >= F.col("total"))

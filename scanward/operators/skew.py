@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanward.operators.bounded import fits_broadcast, measured
+
 SAMPLE_FRACTION = 0.02
 FEWEST_SIGHTINGS = 10
 PIECES_PER_PARTITION = 4
@@ -81,3 +83,23 @@ def lookup(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.pieces()))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
     return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+
+
+def lookup_few(facts: DataFrame, dimension: DataFrame, on: str, *, spread_by: str, how: str = "left") -> DataFrame:
+    """`lookup` for a dimension that is usually small in a way the planner cannot foresee, as after a search.
+
+    It is measured first. If it fits it is broadcast and the facts are not shuffled at all.
+    """
+    dimension, size = measured(dimension)
+    if fits_broadcast(size):
+        return facts.join(F.broadcast(dimension), on, how)
+    return lookup(facts, dimension, on, spread_by=spread_by, how=how)
+
+
+def groups_absent_from(groups: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """Rows of an aggregate by `on` whose key occurs nowhere in `other`.
+
+    Catalyst may move an anti join below the aggregation, onto the skewed rows. An outer join stays put.
+    """
+    present = other.select(on, F.lit(True).alias("_present")).distinct()
+    return groups.join(present, on, "left").where("_present IS NULL").drop("_present")

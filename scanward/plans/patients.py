@@ -20,6 +20,11 @@ def patient_directory(
     )
 
 
+def store_totals(spark: SparkSession, data_dir: str, *, pattern: str | None = None) -> DataFrame:
+    """How many predictions, registry records and distinct patients there are; `pattern` narrows the registry."""
+    return patients.totals(*_registry_and_results(spark, data_dir), pattern)
+
+
 def patient_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of every registered patient, newest first."""
     return patients.histories(*_registry_and_results(spark, data_dir))

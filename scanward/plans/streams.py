@@ -1,8 +1,10 @@
-"""Streaming jobs, run until their input is drained; each returns what it has written.
+"""Streaming jobs. Each runs until its input is drained and returns what it has written.
 
 Called again with the same `output_dir`, a job resumes from its checkpoint and reads only new files.
+With an `interval` such as '5 seconds' it keeps running instead and looks for input that often.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import TypeVar
 
@@ -13,10 +15,12 @@ from scanward.functions import labels
 from scanward.jobs.feed import feed_manifest
 from scanward.jobs.intake import take_in_uploads
 from scanward.operators.cases import as_cases, top_finding_columns
-from scanward.operators.scoring import TRIAGE_THRESHOLD, Labeller
+from scanward.operators.scoring import TRIAGE_THRESHOLD
 from scanward.plans.defaults import AS_OF, stored_labeller
+from scanward.sources.connectors import Sink
 from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import read_table, stream_table
+from scanward.sources.topics import Topic
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
 from scanward.streaming.dashboard import DashboardStatistics
 from scanward.streaming.latency import ScoringLatency
@@ -33,15 +37,18 @@ def stream_score_ingest(
     data_dir: str,
     *,
     threshold: float = TRIAGE_THRESHOLD,
+    topic: Topic | None = None,
+    more_sinks: Sequence[Sink] = (),
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The main job: score every announced image into the results table and the archive."""
-    labeller = stored_labeller(spark, data_dir, threshold)
-    results = _score_announced(spark, data_dir, labeller, run_folder(spark, output_dir), checkpoint_dir)
-    return results.select(
-        "msg_offset", "image_index", "patient_id", F.col("findings.disease").alias("diseases"), *top_finding_columns()
-    ).drop("top_disease")
+    job, own_checkpoint = _open(ScoringStream, spark, output_dir, more_sinks)
+    messages = topic.stream() if topic else stream_table(spark, data_dir, "scan_messages")
+    files, labeller = ImageStore(spark, data_dir).versions, stored_labeller(spark, data_dir, threshold)
+    job.start(messages, files, labeller, checkpoint_dir or own_checkpoint, interval).awaitTermination()
+    return _results(job).drop("top_disease")
 
 
 def upload_to_prediction(
@@ -50,8 +57,7 @@ def upload_to_prediction(
     """Take in the uploads, score what they announce, and show each accepted upload's result."""
     folder = run_folder(spark, output_dir)
     intake = take_in_uploads(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "patients"), folder)
-    results = _score_announced(spark, folder, stored_labeller(spark, data_dir, threshold), folder)
-    return intake.verdicts.join(results.select("image_index", *top_finding_columns()), "image_index").select(
+    return intake.verdicts.join(_score_landed(spark, data_dir, folder, threshold), "image_index").select(
         "upload_id",
         "image_format",
         (F.col("top_level") == labels.FAILED_LEVEL).alias("failed"),
@@ -67,97 +73,129 @@ def feed_and_score(
     """The start-up job: feed the manifest, score what it announces, and count the results."""
     folder = run_folder(spark, output_dir)
     feed_manifest(read_table(spark, data_dir, "manifest_lines"), read_table(spark, data_dir, "image_files"), folder)
-    results = _score_announced(spark, folder, stored_labeller(spark, data_dir, threshold), folder)
-    return results.groupBy("top_disease", "top_level").agg(
-        F.count("*").alias("prediction_count"), F.count_distinct("image_index").alias("image_count")
+    return (
+        _score_landed(spark, data_dir, folder, threshold)
+        .groupBy("top_disease", "top_level")
+        .agg(F.count("*").alias("prediction_count"), F.count_distinct("image_index").alias("image_count"))
     )
 
 
 def stream_dashboard_stats(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = AS_OF,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The dashboard's statistics, updated as predictions arrive."""
     job, checkpoint = _open(DashboardStatistics, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "predictions"), checkpoint, None, as_of).awaitTermination()
+    job.start(stream_table(spark, data_dir, "predictions"), checkpoint, interval, as_of).awaitTermination()
     return job.read()
 
 
 def stream_live_worklist(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = AS_OF,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The most urgent cases, updated as predictions and examined marks arrive."""
     job, checkpoint = _open(LiveWorklist, spark, output_dir)
-    job.start(*_results_and_marks(spark, data_dir), checkpoint, as_of=as_of).awaitTermination()
+    job.start(*_results_and_marks(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
     return job.read()
 
 
-def stream_examined_state(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_examined_state(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each prediction's examined flag, from marks that come late and more than once."""
     job, checkpoint = _open(ExaminedState, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "examined_marks"), checkpoint).awaitTermination()
+    job.start(stream_table(spark, data_dir, "examined_marks"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
-def stream_high_risk_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_high_risk_alerts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """An alert with contact details for each arriving open case that has a severe finding."""
     job, checkpoint = _open(HighRiskAlerts, spark, output_dir)
     predictions = stream_table(spark, data_dir, "predictions")
-    job.start(predictions, lambda: read_table(spark, data_dir, "patients"), checkpoint).awaitTermination()
+    job.start(predictions, lambda: read_table(spark, data_dir, "patients"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
 def stream_overdue_cases(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = AS_OF,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Whether each severe case was marked as examined within a day."""
     job, checkpoint = _open(OverdueCases, spark, output_dir)
-    job.start(*_results_and_marks(spark, data_dir), checkpoint, as_of=as_of).awaitTermination()
+    job.start(*_results_and_marks(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
     return job.read(as_of)
 
 
-def stream_hourly_intake(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_intake(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Messages, malformed payloads, images and patients on the topic, per hour."""
     job, checkpoint = _open(HourlyIntake, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
-def stream_announce_once(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_announce_once(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The topic without repeats: the first message about each image."""
     job, checkpoint = _open(FirstAnnouncements, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
-def stream_patient_visits(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_patient_visits(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each patient's announcements, grouped into visits."""
     job, checkpoint = _open(PatientVisits, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
-def stream_scoring_latency(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_scoring_latency(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Seconds from each announcement to its result; null if none came within an hour."""
     job, checkpoint = _open(ScoringLatency, spark, output_dir)
     messages = stream_table(spark, data_dir, "scan_messages")
-    job.start(messages, stream_table(spark, data_dir, "predictions"), checkpoint).awaitTermination()
+    job.start(messages, stream_table(spark, data_dir, "predictions"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
-def _open(job_class: type[Job], spark: SparkSession, output_dir: str | None) -> tuple[Job, str]:
+def _open(job_class: type[Job], spark: SparkSession, output_dir: str | None, *options: object) -> tuple[Job, str]:
     """A job on its output folder, and its own checkpoint there, outside all tables."""
     folder = run_folder(spark, output_dir)
-    return job_class(spark, folder), f"{folder}/checkpoints/{job_class.__name__}"
+    return job_class(spark, folder, *options), f"{folder}/checkpoints/{job_class.__name__}"
 
 
-def _score_announced(
-    spark: SparkSession, source_dir: str, labeller: Labeller, output_dir: str, checkpoint_dir: str | None = None
-) -> DataFrame:
-    """Drain the topic in `source_dir` against the image store there, and read the results back as cases."""
-    job, own_checkpoint = _open(ScoringStream, spark, output_dir)
-    messages, store = stream_table(spark, source_dir, "scan_messages"), ImageStore(spark, source_dir)
-    job.start(messages, store.versions, labeller, checkpoint_dir or own_checkpoint).awaitTermination()
-    return as_cases(job.results.read(), ("disease", "probability", "severity_level"))
+def _score_landed(spark: SparkSession, data_dir: str, folder: str, threshold: float) -> DataFrame:
+    """Score the images that were landed and announced in `folder`, with the data folder's scorer."""
+    job, checkpoint = _open(ScoringStream, spark, folder)
+    files, labeller = ImageStore(spark, folder).versions, stored_labeller(spark, data_dir, threshold)
+    job.start(stream_table(spark, folder, "scan_messages"), files, labeller, checkpoint).awaitTermination()
+    return _results(job)
+
+
+def _results(job: ScoringStream) -> DataFrame:
+    cases = as_cases(job.results.read(), ("disease", "probability", "severity_level"))
+    diseases = F.col("findings.disease").alias("diseases")
+    return cases.select("msg_offset", "image_index", "patient_id", diseases, *top_finding_columns())
 
 
 def _results_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ Plain Parquet files and folders from other writers can be read and streamed as w
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from scanward.functions.json_text import constant_rows
 from scanward.operators.bounded import without_keys
 from scanward.operators.ordering import last_per_key
 from scanward.sources.filesystem import Folder, escape_glob
+from scanward.workspace import concurrently
 
 COMMIT = "commit"
 STREAM_BATCH_BYTES = 64 * 1024**3
@@ -69,10 +71,6 @@ class Table:
         """Add rows, unless a commit has this `tag` already. Returns the commit's rows, read back."""
         return self._commit(rows, self._name(tag, _ADDED), partition_by)
 
-    def append_missing(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose `key` the table lacks, so that overlapping runs store each row once."""
-        return self.append(self.missing(rows, key))
-
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` the table lacks. Only keys are shuffled unless very many are known."""
         commits = self.live_commits()
@@ -80,9 +78,9 @@ class Table:
             return rows
         return without_keys(rows, rows.select(key).join(self.read_commits(commits), key, "left_semi"))
 
-    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content and return them, read back."""
-        return self._commit(rows, self._name(tag, _WHOLE), partition_by)
+        return self._commit(rows, self._name(tag, _WHOLE))
 
     def compact(self) -> None:
         """Fold the live commits into one. It sorts right after them, so a stream may keep appending."""
@@ -90,7 +88,7 @@ class Table:
         if len(commits) > 1:
             rows = self.read_commits(commits)
             rows = last_per_key(rows, self.key, [COMMIT]) if self.key else rows
-            self._commit(rows.drop(COMMIT), f"{commits[-1]}.{_WHOLE}", ())
+            self._commit(rows.drop(COMMIT), f"{commits[-1]}.{_WHOLE}")
 
     def live_commits(self) -> list[str]:
         """The last commit that holds the whole table and all after it, oldest first."""
@@ -118,7 +116,7 @@ class Table:
             raise ValueError(f"{self.path} holds files of another writer; choose a new folder")
         return f"{0:010d}{ending}"
 
-    def _commit(self, rows: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
+    def _commit(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         target = f"{COMMIT}={name}"
         if not self.folder.has(escape_glob(target)):
             staging = f"_staging-{uuid.uuid4().hex}"
@@ -143,9 +141,15 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _existing(spark, folder, name).stream()
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make `rows` the content of a table in `folder` and return them, read back."""
-    return table_in(rows.sparkSession, folder, name).replace(rows, partition_by=partition_by)
+    return table_in(rows.sparkSession, folder, name).replace(rows)
+
+
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """`write_table` for several independent tables at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, *[partial(write_table, rows, folder, name) for name, rows in tables.items()])
 
 
 def _existing(spark: SparkSession, folder: str, name: str) -> Table:

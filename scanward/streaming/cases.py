@@ -12,9 +12,9 @@ from scanward.functions import clock, labels
 from scanward.operators.cases import as_cases, case_level, is_open, timed_cases
 from scanward.operators.marks import examined_time, has_valid_id, mark_in_order
 from scanward.operators.patients import first_records
-from scanward.operators.skew import lookup
+from scanward.operators.skew import lookup, lookup_few
 from scanward.sources.tables import table_in
-from scanward.streaming.runner import first_sightings, start_stream
+from scanward.streaming.runner import first_sightings, start_stream, with_batch_cached
 
 DUE_AFTER_SECONDS = clock.DAY
 
@@ -31,6 +31,7 @@ class ExaminedState:
         self.invalid = table_in(spark, output_dir, "invalid_marks", schemas.EXAMINED_MARKS)
 
     def start(self, marks: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+        @with_batch_cached
         def store(changed: DataFrame, tag: str) -> None:
             changed = changed.select("prediction_id", "last", "last.*", "mark_count")
             self.invalid.append(changed.where(~has_valid_id()).select(*marks.columns), tag)
@@ -75,8 +76,11 @@ class HighRiskAlerts:
     ) -> StreamingQuery:
         """`read_patients` is called for every batch, so that alerts carry the current contact details."""
 
+        @with_batch_cached
         def raise_alerts(severe: DataFrame, tag: str) -> None:
-            contacts = first_records(read_patients(), "record_id", "patient_name", "phone")
+            concerned = severe.select("patient_id").distinct()
+            records = lookup_few(read_patients(), concerned, "patient_id", spread_by="record_id", how="left_semi")
+            contacts = first_records(records, "record_id", "patient_name", "phone")
             alerts = lookup(severe, contacts, "patient_id", spread_by="prediction_id")
             alerts = alerts.withColumn("registered", F.col("record_id").isNotNull())
             self.table.append(alerts.select(*schemas.column_names(self.table.schema)), tag)

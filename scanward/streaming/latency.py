@@ -1,6 +1,6 @@
 """Time from an image's announcement to its stored result."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,22 +8,23 @@ from scanward import schemas
 from scanward.functions import clock
 from scanward.functions.messages import with_message_fields
 from scanward.functions.text import has_text
-from scanward.operators.skew import lookup
+from scanward.operators.skew import lookup, lookup_few
 from scanward.sources.tables import table_in
 from scanward.streaming.runner import start_stream
 from scanward.workspace import materialize
 
 ANSWER_WITHIN_SECONDS = clock.HOUR
 
-_EVENTS = "image_index string, hour_no bigint, second bigint, msg_offset bigint, prediction_id string"
+_EVENTS = "image_index string, second bigint, msg_offset bigint, prediction_id string"
+_IS_MESSAGE, _IS_RESULT = "msg_offset IS NOT NULL", "prediction_id IS NOT NULL"
 
 
 class ScoringLatency:
     """Upserts into `scoring_latency` each message's answer: its image's first result within the hour.
 
     A stream-to-stream join would pair every announcement of a much-repeated image with every one of
-    its results. Instead both kinds of event are logged under (image, hour), a result also under the
-    hour before, whose messages it may answer. Each batch settles just the cells that it touched.
+    its results. Instead both are logged in `latency_events`, and each batch settles, without forming
+    pairs, its own messages and the earlier ones that its results may answer.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -34,64 +35,72 @@ class ScoringLatency:
     def start(
         self, messages: DataFrame, predictions: DataFrame, checkpoint_dir: str, interval: str | None = None
     ) -> StreamingQuery:
-        def settle(batch: DataFrame, tag: str) -> None:
-            arrived = self.events.append(batch, tag)
-            self.table.append(_answers(self._with_earlier_events(arrived)), tag)
-
-        published_at, created_at = F.col("published_at"), clock.creation_time(F.col("prediction_id"))
-        questions = with_message_fields(messages).withColumns(
-            {"hour_no": _hour_no(published_at), "second": F.unix_seconds(published_at)}
+        announced = with_message_fields(messages).select(
+            "image_index", "msg_offset", F.unix_seconds("published_at").alias("second")
+        )
+        stored = predictions.select(
+            "image_index", "prediction_id", F.unix_seconds(clock.creation_time(F.col("prediction_id"))).alias("second")
         )
-        results = (
-            predictions.where(created_at.isNotNull())
-            .select("image_index", "prediction_id", F.unix_seconds(created_at).alias("second"))
-            .withColumn("hour_no", F.explode(F.array(_hour_no(created_at) - 1, _hour_no(created_at))))
+        events = (
+            announced.unionByName(stored, allowMissingColumns=True)
+            .where(has_text(F.col("image_index")) & F.col("second").isNotNull())
+            .select(*schemas.column_names(_EVENTS))
         )
-        events = questions.unionByName(results, allowMissingColumns=True).where(has_text(F.col("image_index")))
-        events = events.select(*schemas.column_names(_EVENTS))
-        return start_stream(events, settle, checkpoint_dir, mode="append", interval=interval)
+        return start_stream(events, self._settle, checkpoint_dir, mode="append", interval=interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _with_earlier_events(self, arrived: DataFrame) -> DataFrame:
-        """All logged events of the cells that `arrived` touches; the hour range skips older files."""
-        if len(self.events.live_commits()) == 1 and not self.table.exists():
-            return arrived
-        first_hour, last_hour = arrived.agg(F.min("hour_no"), F.max("hour_no")).first()
-        cell = F.struct("image_index", "hour_no").alias("cell")
-        in_range = self.events.read().where(F.col("hour_no").between(first_hour, last_hour))
-        in_range = in_range.select("*", cell, F.struct("msg_offset", "prediction_id").alias("event"))
-        touched = lookup(in_range, arrived.select(cell).distinct(), "cell", spread_by="event", how="left_semi")
-        return materialize(touched.drop("cell", "event"))
-
-
-def _hour_no(moment: Column) -> Column:
-    return clock.period_no(moment, ANSWER_WITHIN_SECONDS)
-
-
-def _answers(events: DataFrame) -> DataFrame:
-    """Each message among the events with its answer.
-
-    The hour after second s of a cell is the rest of that cell's hour plus the next hour up to its
-    second s. The lowest id in it is thus the lower of two running minima over at most 3,600 rows.
+    def _settle(self, batch: DataFrame, tag: str) -> None:
+        has_history = self.events.exists()
+        nearby = arrived = self.events.append(batch, tag)
+        questions = arrived.where(_IS_MESSAGE)
+        if has_history:
+            first, last = arrived.agg(F.min("second"), F.max("second")).first()
+            if first is None:
+                return
+            # The time range reaches Parquet, which skips the rest of the log.
+            reach = F.col("second").between(first - ANSWER_WITHIN_SECONDS, last + ANSWER_WITHIN_SECONDS)
+            nearby = self.events.read().where(reach)
+            askable = nearby.where(_IS_MESSAGE).where(F.col("second") <= last)
+            questions = materialize(_about_images_of(arrived, askable, "msg_offset"))
+        results = _about_images_of(questions, nearby.where(_IS_RESULT), "prediction_id")
+        self.table.append(_answers(questions, results), tag)
+
+
+def _about_images_of(wanted: DataFrame, events: DataFrame, id_column: str) -> DataFrame:
+    images = wanted.select("image_index").distinct()
+    return lookup_few(events, images, "image_index", spread_by=id_column, how="left_semi")
+
+
+def _answers(questions: DataFrame, results: DataFrame) -> DataFrame:
+    """Each message with the lowest id among its image's results in the hour that follows it.
+
+    That hour is the rest of the message's clock hour plus the next clock hour up to the same second.
+    The lowest id is thus the lower of two running minima, each over at most 3,600 rows per image.
     """
-    prediction_id = F.col("prediction_id")
-    in_own_hour = F.floor(F.col("second") / ANSWER_WITHIN_SECONDS) == F.col("hour_no")
-    events = events.withColumn("offset", F.pmod("second", F.lit(ANSWER_WITHIN_SECONDS)))
-    moment = F.struct("image_index", "hour_no", "offset").alias("moment")
-    per_second = events.groupBy("image_index", "hour_no", "offset").agg(
-        F.count("msg_offset").alias("messages"),
-        F.min(F.when(in_own_hour, prediction_id)).alias("this_hour"),
-        F.min(F.when(~in_own_hour, prediction_id)).alias("next_hour"),
+    hour_no = F.floor(F.col("second") / ANSWER_WITHIN_SECONDS)
+    offset = F.pmod("second", F.lit(ANSWER_WITHIN_SECONDS))
+    questions = questions.withColumns({"hour_no": hour_no, "offset": offset})
+    results = results.withColumn("hour_no", F.explode(F.array(hour_no, hour_no - 1))).withColumn("offset", offset)
+
+    moment = ["image_index", "hour_no", "offset"]
+    per_second = (
+        questions.unionByName(results)
+        .groupBy(*moment)
+        .agg(
+            F.count("msg_offset").alias("messages"),
+            F.min(F.when(F.col("hour_no") == hour_no, F.col("prediction_id"))).alias("this_hour"),
+            F.min(F.when(F.col("hour_no") < hour_no, F.col("prediction_id"))).alias("next_hour"),
+        )
     )
-    cell = Window.partitionBy("image_index", "hour_no")
+    hour = Window.partitionBy("image_index", "hour_no")
     answer = F.least(
-        F.min("this_hour").over(cell.orderBy(F.desc("offset"))), F.min("next_hour").over(cell.orderBy("offset"))
+        F.min("this_hour").over(hour.orderBy(F.desc("offset"))), F.min("next_hour").over(hour.orderBy("offset"))
     )
-    answers = per_second.withColumn("answer", answer).where("messages > 0").select(moment, "answer")
-    questions = events.where(F.col("msg_offset").isNotNull()).select("msg_offset", "image_index", "second", moment)
-    return lookup(questions, answers, "moment", spread_by="msg_offset").select(
+    key = F.struct(*moment).alias("moment")
+    answers = per_second.withColumn("answer", answer).where("messages > 0").select(key, "answer")
+    return lookup(questions.select("*", key), answers, "moment", spread_by="msg_offset").select(
         "msg_offset",
         "image_index",
         F.col("answer").alias("prediction_id"),

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from scanward.sources.filesystem import Folder
+
 BatchWriter = Callable[[DataFrame, str], object]
 
 # State outgrows the heap, and a checkpoint should cost as much as the batch changed.
@@ -27,16 +29,18 @@ def start_stream(
     tables skip it, while a query with a new checkpoint can never be mistaken for the old one. An
     error in `write` stops the stream before the checkpoint moves on.
     """
+    may_repeat = Folder(stream.sparkSession, checkpoint_dir).has("offsets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            # State is only committed if the whole batch is computed, even when every table skips it.
+        nonlocal may_repeat
+        if may_repeat and mode != "append":
+            # State is only committed if the batch is computed, which tables that skip it would not do.
             batch.write.format("noop").mode("append").save()
-            write(batch, f"{query_id}-{batch_id}")
-        finally:
-            batch.unpersist()
+        may_repeat = False
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("streams need PySpark's default pinned-thread mode to identify their batches")
+        write(batch, f"{query_id}-{batch_id}")
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
@@ -44,6 +48,18 @@ def start_stream(
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
+def with_batch_cached(write: BatchWriter) -> BatchWriter:
+    """For a writer that reads its batch more than once."""
+
+    def write_cached(batch: DataFrame, tag: str) -> None:
+        try:
+            write(batch.persist(), tag)
+        finally:
+            batch.unpersist()
+
+    return write_cached
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 

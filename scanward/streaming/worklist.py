@@ -51,7 +51,9 @@ class LiveWorklist:
             arrived = touched.where(F.col("severity_level").isNotNull())
             changed = self.cases.append(arrived.select("prediction_id", "severity_level", examined), tag)
             tick = clock.epoch_second(as_of) // _TICK
-            contenders = self._merged_head(changed, tick) or _scored(self.cases.read(), tick)
+            contenders = self._merged_head(changed, tick)
+            if contenders is None:
+                contenders = _scored(self.cases.read(), tick)
             self.head.replace(page(contenders, worklist_order(), self.head_rows), tag)
 
         stored = as_cases(predictions).select("prediction_id", case_level().alias("level"), "examined")

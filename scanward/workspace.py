@@ -3,7 +3,11 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
@@ -33,3 +37,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared root and cut its lineage."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side, so that a small write does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
