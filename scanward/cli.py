@@ -82,10 +82,10 @@ def score_with_network(
 
 def compact(spark: SparkSession, data_dir: str, *, closed_before: str) -> None:
     """Merge the small files in a streaming output folder: its tables, and the archive's closed days."""
-    upkeep.compact_stream_tables(spark, data_dir)
+    superseded = upkeep.compact_stream_tables(spark, data_dir)
     archive = Archive(spark, f"{data_dir}/archive")
     logger.info("compacted %d days of the archive", len(archive.compact(parse_day(closed_before))))
-    for folder in archive.superseded_folders():
+    for folder in superseded + archive.superseded_folders():
         logger.info("no longer read: %s", folder)
 
 

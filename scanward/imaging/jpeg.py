@@ -31,7 +31,7 @@ def decode(data: bytes) -> np.ndarray:
     for marker, body, end in _segments(data):
         if marker in _FRAMES:
             if marker not in _SEQUENTIAL_FRAMES or body[0] != 8:
-                raise NotImplementedError("only sequential 8-bit JPEG is supported")
+                raise NotImplementedError("JPEG other than sequential 8-bit needs Pillow")
             frame = body
         elif marker == _RESTART_INTERVAL:
             restart_every = int.from_bytes(body)
@@ -80,7 +80,7 @@ def _brightness(
     height, width, components = struct.unpack_from(">HHB", frame, 1)
     sampling = [divmod(factors, 16) for factors in frame[7::3]] if components > 1 else [(1, 1)]
     if components not in (1, 3) or scan[0] != components or sampling[0] != max(sampling):
-        raise NotImplementedError("only gray and interleaved YCbCr JPEG are supported")
+        raise NotImplementedError("JPEG other than gray and interleaved YCbCr needs Pillow")
     across, down = sampling[0]
     columns, rows = -(-width // (8 * across)), -(-height // (8 * down))
     unit = [

@@ -1,7 +1,9 @@
 """From a file's bytes to the scorer's input."""
 
+import io
 import struct
 import zlib
+from types import ModuleType
 
 import numpy as np
 
@@ -14,10 +16,8 @@ FEATURE_COUNT = GRID * GRID
 # A small file can claim a huge picture; refusing it protects the executor's memory.
 LONGEST_SIDE = 10_000
 
-_FORMATS = (
-    ("png", png.SIGNATURE, png.dimensions, png.decode),
-    ("jpeg", jpeg.SIGNATURE, jpeg.dimensions, jpeg.decode),
-)
+_FORMATS = {"png": png, "jpeg": jpeg}
+_DAMAGE = (ValueError, LookupError, ArithmeticError, RuntimeError, OSError, SyntaxError, struct.error, zlib.error)
 _GRAY_PER_MILLE = (299, 587, 114)
 
 
@@ -27,8 +27,8 @@ class UndecodableImage(Exception):
 
 def read_header(data: bytes | None) -> tuple[str, int | None, int | None]:
     """True format, width and height. The format is 'none' unless a header gives both dimensions."""
-    for name, signature, dimensions, _ in _FORMATS:
-        size = dimensions(data) if data and data.startswith(signature) else None
+    for name, codec in _FORMATS.items():
+        size = codec.dimensions(data) if data and data.startswith(codec.SIGNATURE) else None
         if size and max(size) < 2**31:
             return name, *size
     return "none", None, None
@@ -41,10 +41,9 @@ def decode(data: bytes | None) -> np.ndarray:
         raise UndecodableImage("not a PNG or JPEG picture" if data else "the file is empty")
     if not 0 < min(width, height) <= max(width, height) <= LONGEST_SIDE:
         raise UndecodableImage(f"a picture of {width} x {height} pixels is refused")
-    read = next(read for name, _, _, read in _FORMATS if name == image_format)
     try:
-        return read(data)
-    except (ValueError, LookupError, ArithmeticError, NotImplementedError, struct.error, zlib.error) as error:
+        return _read_pixels(_FORMATS[image_format], data)
+    except _DAMAGE as error:
         raise UndecodableImage(f"unreadable {image_format} file: {error}") from error
 
 
@@ -64,3 +63,15 @@ def grid_features(prepared: np.ndarray) -> np.ndarray:
     square = SIDE // GRID
     bands = prepared.reshape(GRID, square, SIDE).sum(axis=1, dtype=np.uint32)
     return bands.reshape(FEATURE_COUNT, square).sum(axis=1) / (square * square * 255)
+
+
+def _read_pixels(codec: ModuleType, data: bytes) -> np.ndarray:
+    """Rare variants, such as progressive JPEG, are left to Pillow where the executors have it."""
+    try:
+        return codec.decode(data)
+    except NotImplementedError as unsupported:
+        try:
+            from PIL import Image
+        except ImportError:
+            raise unsupported from None
+        return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))

@@ -25,7 +25,7 @@ def decode(data: bytes) -> np.ndarray:
     """8-bit samples as height x width x (1 or 3); alpha is dropped."""
     width, height, depth, colour, _, _, interlaced = struct.unpack_from(">IIBBBBB", data, 16)
     if interlaced or depth not in (8, 16):
-        raise NotImplementedError("interlaced PNG and samples under 8 bits are not supported")
+        raise NotImplementedError("interlaced PNG and samples under 8 bits need Pillow")
     chunks = _chunks(data)
     pixel_bytes = _SAMPLES[colour] * depth // 8
     expected = height * (1 + width * pixel_bytes)

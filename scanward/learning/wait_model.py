@@ -52,7 +52,7 @@ def predict_waits(predictions: DataFrame, model: DataFrame, created_from: dateti
     cases = timed_cases(predictions).where(F.col("created_at") >= clock.instant(clock.epoch_second(created_from)))
     return (
         _with_features(cases)
-        .join(F.broadcast(model), ["level", "hour"])
+        .join(model, ["level", "hour"])
         .select("prediction_id", case_level().alias("severity_level"), "expected_hours")
     )
 

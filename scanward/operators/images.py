@@ -19,6 +19,8 @@ SMALLEST_SIDE = pixels.SIDE
 # Up to this many wanted paths go into the Parquet filter; up to that many 8-byte hashes are broadcast.
 MOST_LISTED_PATHS = 200
 MOST_BROADCAST_PATHS = 5_000_000
+# If this share of the files is wanted, decoding the rest too costs less than shuffling them all.
+_DECODE_ALL_SHARE = 0.75
 
 Measure = Callable[[np.ndarray], dict[str, object]]
 
@@ -32,7 +34,7 @@ def measure_pictures(
     """Replace `file_bytes` by the columns of `schema`, which `measure` takes from each picture.
 
     A file that cannot be decoded keeps its row, with nulls and the cause in `decode_error`. With
-    `wanted`, a frame of `file_path`, the other files are skipped.
+    `wanted`, a frame of `file_path`, other files are skipped as far as that pays.
     """
     files = _on_all_cores(files)
     if wanted is not None:
@@ -146,7 +148,7 @@ def _on_all_cores(files: DataFrame) -> DataFrame:
 
 
 def _narrowed(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted files, and by a rare hash collision another, reading and moving as few bytes as possible."""
+    """At least the wanted files, found by reading and moving as few bytes as possible."""
     path = F.col("file_path")
     wanted = wanted.select(path).where(path.isNotNull())
     count, lowest, highest = wanted.agg(F.count("*"), F.min(path), F.max(path)).first()
@@ -156,4 +158,6 @@ def _narrowed(files: DataFrame, wanted: DataFrame) -> DataFrame:
     if count <= MOST_BROADCAST_PATHS:
         hashes = wanted.select(F.xxhash64(path).alias("path_hash"))
         return files.join(F.broadcast(hashes), F.xxhash64(path) == F.col("path_hash"), "left_semi")
+    if wanted.agg(F.approx_count_distinct(path)).first()[0] >= _DECODE_ALL_SHARE * files.count():
+        return files
     return files.join(wanted.distinct(), "file_path", "left_semi")

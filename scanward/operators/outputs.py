@@ -43,7 +43,7 @@ def threshold_sweep(
 
     level = F.when(logits.isNull(), labels.FAILED_LEVEL).otherwise(F.coalesce(F.array_max("levels"), F.lit(0)))
     triaged = (
-        outputs.withColumn("candidates", candidates)
+        outputs.withColumn("candidates", F.coalesce(candidates, F.array()))
         .select("logits", F.inline(F.array(*map(levels_at, threshold_pcts))))
         .select("threshold_pct", level.alias("severity_level"), F.size("levels").alias("findings"))
     )

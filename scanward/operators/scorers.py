@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from scanward import schemas
+from scanward.arguments import require_between
 from scanward.functions.json_text import constant_rows
 from scanward.imaging import pixels
 from scanward.operators.bounded import collect_at_most
@@ -37,7 +38,8 @@ def load_classes(model_classes: DataFrame) -> list[OutputClass]:
 
 
 def named_classes(spark: SparkSession, classes: Sequence[OutputClass]) -> DataFrame:
-    """The classes in use, each with the `place` of its logit."""
+    """The classes in use, each with the `place` of its logit. There are few enough to broadcast."""
+    require_between("the number of classes", len(classes), 0, MOST_CLASSES)
     rows = [{"place": place, **each._asdict()} for place, each in enumerate(classes) if each.disease]
     return constant_rows(spark, rows, "place int, class_no bigint, disease string")
 

@@ -61,17 +61,17 @@ class Labeller:
         """`file_path` and `findings` of every file. One that cannot be decoded gets an 'Error' finding."""
         return self._with_findings(file_logits(files.select("file_path", "file_bytes"), self.scorer))
 
-    def label_references(self, references: DataFrame, files: DataFrame, id_column: str) -> DataFrame:
+    def label_rows(self, rows: DataFrame, files: DataFrame, id_column: str) -> DataFrame:
         """Add `findings` to rows that name an image in `hdfs_path` and are identified by `id_column`.
 
-        Only the named files are decoded, each once however often it is named. `references` is read
+        Only the named files are decoded, each once however often it is named. `rows` is read
         several times, so pass a stored or cached frame.
         """
-        located = references.withColumn("file_path", store_path(F.col("hdfs_path")))
+        located = rows.withColumn("file_path", store_path(F.col("hdfs_path")))
         versions = file_logits(files.select("file_path", "modified_at", "file_bytes"), self.scorer, located)
         newest = last_per_key(versions, ["file_path"], ["modified_at"]).drop("modified_at")
         scored = lookup(located, newest, "file_path", spread_by=id_column)
-        return self._with_findings(scored).select(*references.columns, "findings")
+        return self._with_findings(scored).select(*rows.columns, "findings")
 
     def _with_findings(self, scored: DataFrame) -> DataFrame:
         logits = F.col("logits")

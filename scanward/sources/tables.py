@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanward import schemas
 from scanward.functions.json_text import constant_rows
@@ -99,6 +98,14 @@ class Table:
                 break
         return commits[::-1]
 
+    def superseded_folders(self) -> list[str]:
+        """Commit folders that no new reader opens; a stream that follows the table may still need them.
+
+        The newest of them is never listed, because a restarted stream looks for its tag.
+        """
+        names = list(self.folder.names_descending(f"{COMMIT}=*"))
+        return [f"{self.path}/{name}" for name in reversed(names[len(self.live_commits()) + 1 :])]
+
     def exists(self) -> bool:
         return self.folder.is_file() or self.folder.has("[^_.]*")
 

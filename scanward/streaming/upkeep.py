@@ -22,9 +22,13 @@ _APPENDING_JOBS = (
 )
 
 
-def compact_stream_tables(spark: SparkSession, output_dir: str) -> None:
-    """Fold the one commit per batch that streams leave in `output_dir`. The streams may keep running."""
-    for job_class in _APPENDING_JOBS:
-        for table in vars(job_class(spark, output_dir)).values():
-            if isinstance(table, Table):
-                table.compact()
+def compact_stream_tables(spark: SparkSession, output_dir: str) -> list[str]:
+    """Fold the one commit per batch that streams leave in `output_dir`, and return the superseded folders.
+
+    The streams may keep running meanwhile.
+    """
+    jobs = [job_class(spark, output_dir) for job_class in _APPENDING_JOBS]
+    tables = [member for job in jobs for member in vars(job).values() if isinstance(member, Table)]
+    for table in tables:
+        table.compact()
+    return [folder for table in tables for folder in table.superseded_folders()]

@@ -75,7 +75,8 @@ def test_calibration_reaches_the_minimum(spark, data_dir):
     fitted = scoring.calibrate_probabilities(spark, data_dir).orderBy("class_no").collect()
     places = [place for place, row in enumerate(classes) if row["disease"]]
     for place, row in zip(places, fitted, strict=True):
-        cases = [(each["logits"][place], row.disease in each["confirmed"]) for each in outputs if each["logits"][place:]]
+        long_enough = [each for each in outputs if len(each["logits"]) > place]
+        cases = [(each["logits"][place], row.disease in each["confirmed"]) for each in long_enough]
         logits, positive = np.array([case for case in cases if case[0] is not None and math.isfinite(case[0])]).T
         assert (row.case_count, row.positive_count) == (len(logits), positive.sum())
         error = 1 / (1 + np.exp(-row.slope * logits - row.intercept)) - positive
@@ -120,14 +121,15 @@ def test_a_patients_own_labels_do_not_move_their_predictions(spark):
 
 def test_predicted_waits_beat_the_median(spark, folders):
     cutoff = TRAINING_CUTOFF.timestamp()
-    cases = sql_rows(
-        f"""WITH {CASES} SELECT prediction_id, created, CASE WHEN done THEN epoch(examined_at) END AS ended
-        FROM cases WHERE created IS NOT NULL""",
-        folders["sample"],
-    )
-    waited = [case | {"hours": (case["ended"] - case["created"]) / 3600} for case in cases if (case["ended"] or 0) > case["created"]]
+    statement = f"""
+        WITH {CASES}
+        SELECT prediction_id, created, CASE WHEN done THEN epoch(examined_at) END AS ended,
+            coalesce((ended - created) / 3600, 0) AS hours
+        FROM cases WHERE created IS NOT NULL"""
+    cases = sql_rows(statement, folders["sample"])
+    waited = [case for case in cases if case["hours"] > 0]
     median = statistics.median(case["hours"] for case in waited if case["ended"] < cutoff)
-    predicted = {row.prediction_id: row.expected_hours for row in examinations.predict_examination_wait(spark, folders["sample"]).collect()}
+    predicted = dict(examinations.predict_examination_wait(spark, folders["sample"]).drop("severity_level").collect())
     assert predicted.keys() == {case["prediction_id"] for case in cases if case["created"] >= cutoff}
 
     later = [case for case in waited if case["created"] >= cutoff]

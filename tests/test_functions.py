@@ -60,7 +60,8 @@ def test_percentages_round_the_number_as_written(frame):
 
 def test_scores_round_halves_toward_positive(spark):
     seconds = F.col("id")
-    rows = spark.range(-800, 800).select(seconds, priority.score_hundredths(F.lit(-1), seconds), priority.hours_waiting(seconds))
+    score = priority.score_hundredths(F.lit(-1), seconds)
+    rows = spark.range(-800, 800).select(seconds, score, priority.hours_waiting(seconds))
     for waited, hundredths, hours in rows.collect():
         assert hundredths == floor((-10 + Fraction(waited, 7200)) * 100 + Fraction(1, 2))
         assert hours == floor(Fraction(waited, 360) + Fraction(1, 2)) / 10

@@ -1,5 +1,7 @@
 import struct
+import sys
 from contextlib import suppress
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -78,6 +80,18 @@ def test_damage_never_raises_anything_else(spark, image_format):
                 pixels.prepare(pixels.decode(data[:at] + bytes([value]) + data[at + 1 :]))
 
 
+@pytest.mark.parametrize("image_format", ["png", "jpeg"])
+def test_progressive_files_go_to_pillow_or_say_that_they_need_it(spark, monkeypatch, image_format):
+    data = java_encode(spark, noise(9, 9), image_format, progressive=True)
+    assert pixels.read_header(data) == (image_format, 9, 9)
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.raises(pixels.UndecodableImage, match="Pillow"):
+        pixels.decode(data)
+    opened = SimpleNamespace(convert=lambda mode: noise(9, 9, 3))
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=lambda file: opened)))
+    np.testing.assert_array_equal(pixels.decode(data), noise(9, 9, 3))
+
+
 def test_a_huge_claimed_size_is_refused_unread():
     data = png_bytes(noise(2, 2))
     with pytest.raises(pixels.UndecodableImage, match="refused"):

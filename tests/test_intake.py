@@ -63,8 +63,8 @@ def test_headers(spark, data_dir):
         row = dict(zip(("image_format", "width", "height"), header(upload["file_bytes"])))
         name = upload["file_name"] or ""
         extension = name[name.rindex(".") :].lower() if "." in name else None
-        declared_right = (row["image_format"], extension, upload["content_type"]) in right
-        expected.append(row | {"upload_id": upload["upload_id"], "extension": extension, "declared_right": declared_right})
+        row["declared_right"] = (row["image_format"], extension, upload["content_type"]) in right
+        expected.append(row | {"upload_id": upload["upload_id"], "extension": extension})
     assert_same_rows(intake.upload_image_headers(spark, data_dir), expected)
 
 
@@ -143,8 +143,10 @@ def test_intake_lands_and_announces_accepted_uploads_once(spark, data_dir, out):
 
 
 def test_a_later_intake_finds_the_patient_that_an_earlier_one_created(spark, frame, out):
-    form = {"received_at": moment(1), "file_name": "a.png", "content_type": "image/png", "file_bytes": png_bytes(spotted([]))}
-    first, second = form | {"upload_id": 1, "patient_name": "Người Mới"}, form | {"upload_id": 2, "patient_name": "NGƯỜI MỚI"}
+    picture = png_bytes(spotted([]))
+    form = {"received_at": moment(1), "file_name": "a.png", "content_type": "image/png", "file_bytes": picture}
+    first = form | {"upload_id": 1, "patient_name": "Người Mới"}
+    second = form | {"upload_id": 2, "patient_name": "NGƯỜI MỚI"}
     created = take_in_uploads(frame("uploads", first), frame("patients"), out).verdicts.first().new_patient_id
     later = take_in_uploads(frame("uploads", first, second), frame("patients"), out)
     assert later.messages_sent == 1
@@ -153,10 +155,12 @@ def test_a_later_intake_finds_the_patient_that_an_earlier_one_created(spark, fra
 
 
 def test_uploads_become_predictions(spark, data_dir, tmp_path):
-    accepted = {row["upload_id"]: row["file_bytes"] for row in table_rows(data_dir, "uploads") if status(row) == "accepted"}
+    uploads = table_rows(data_dir, "uploads")
+    accepted = {row["upload_id"]: row["file_bytes"] for row in uploads if status(row) == "accepted"}
     pictures, model = decode_with_spark(spark, accepted, tmp_path), Model(data_dir)
     expected = [
-        {"upload_id": key, "image_format": header(data)[0], "failed": key not in pictures, **model.top(pictures.get(key))}
+        {"upload_id": key, "image_format": header(data)[0], "failed": key not in pictures}
+        | model.top(pictures.get(key))
         for key, data in accepted.items()
     ]
     actual = rows_of(streams.upload_to_prediction(spark, data_dir))
@@ -170,7 +174,8 @@ def test_the_feed_reports_gaps_overwrites_images_and_announces_once(spark, frame
     lines = frame("manifest_lines", *[{"line_no": 10 * n, "line_text": text} for n, text in enumerate(texts)])
 
     def feed(content: bytes):
-        return feed_manifest(lines, frame("image_files", {"file_path": "/imaging/inbox/a.png", "file_bytes": content}), out, batch_size=2)
+        inbox = frame("image_files", {"file_path": "/imaging/inbox/a.png", "file_bytes": content})
+        return feed_manifest(lines, inbox, out, batch_size=2)
 
     first = feed(b"old")
     assert first.messages_sent == 3

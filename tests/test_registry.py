@@ -46,7 +46,8 @@ def test_a_rerun_on_the_written_registry_deletes_nothing_more(frame, out):
     create = delete | {"request_id": 2, "request_kind": "create", "patient_id": "8", "patient_name": "", "notes": "new"}
 
     first = apply_requests(registry, frame("patient_requests", delete, create), out).patients
-    assert [(row["notes"], row["created_at"]) for row in rows_of(first) if row["patient_id"] == "8"] == [("new", moment(1))]
+    created = first.where("patient_id = '8'").select("notes", "created_at")
+    assert rows_of(created) == [{"notes": "new", "created_at": moment(1)}]
     again = apply_requests(first, frame("patient_requests", delete, create), out).patients
     assert_same_rows(again, first)
 
@@ -60,7 +61,8 @@ def test_identity_groups_equal_a_flood_fill(spark, data_dir):
 
     def links(row: dict) -> list[tuple]:
         name = row["patient_name"].lower()
-        return [("id", row["patient_id"]), *[(kind, name, row[kind]) for kind in ("phone", "address") if name and row[kind]]]
+        contacts = [(kind, name, row[kind]) for kind in ("phone", "address") if name and row[kind]]
+        return [("id", row["patient_id"]), *contacts]
 
     sharing = defaultdict(list)
     for key, row in records.items():

@@ -73,7 +73,7 @@ def test_image_preprocess(spark, data_dir, files, pictures, out):
 
 
 def test_class_probabilities(spark, data_dir, pictures, model):
-    expected = [{"file_path": path, **row} for path, picture in pictures.items() for row in model.probabilities(picture)]
+    expected = [{"file_path": path, **row} for path in pictures for row in model.probabilities(pictures[path])]
     assert_same_rows(scoring.class_probabilities(spark, data_dir), expected)
 
 
@@ -192,18 +192,19 @@ def test_feed_and_score(spark, data_dir, files, pictures, model):
     assert_same_rows(streams.feed_and_score(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("most_listed", "most_broadcast"), [(200, 200), (0, 200), (0, 0)])
-def test_references_get_the_newest_version_or_a_cause(spark, frame, folders, monkeypatch, most_listed, most_broadcast):
-    monkeypatch.setattr(image_operators, "MOST_LISTED_PATHS", most_listed)
-    monkeypatch.setattr(image_operators, "MOST_BROADCAST_PATHS", most_broadcast)
+@pytest.mark.parametrize(("listed", "broadcast", "others"), [(200, 200, 9), (0, 200, 9), (0, 0, 9), (0, 0, 0)])
+def test_rows_get_the_newest_version_or_a_cause(spark, frame, folders, monkeypatch, listed, broadcast, others):
+    monkeypatch.setattr(image_operators, "MOST_LISTED_PATHS", listed)
+    monkeypatch.setattr(image_operators, "MOST_BROADCAST_PATHS", broadcast)
     versions = frame(
         "image_files",
         {"file_path": "/a.png", "modified_at": moment(2), "file_bytes": png_bytes(spotted([0]))},
         {"file_path": "/a.png", "modified_at": moment(1), "file_bytes": png_bytes(spotted([]))},
         {"file_path": "/b.png", "modified_at": moment(1), "file_bytes": b""},
     )
-    references = spark.createDataFrame(list(enumerate(["hdfs://h:1/a.png", "/b.png", "/c.png", None])), ["n", "hdfs_path"])
-    labelled = stored_labeller(spark, folders["awkward"], 0.65).label_references(references, versions, "n")
+    named = spark.createDataFrame(list(enumerate(["hdfs://h:1/a.png", "/b.png", "/c.png", None])), ["n", "hdfs_path"])
+    unnamed = frame("image_files", *[{"file_path": f"/b{n}.png", "file_bytes": b""} for n in range(others)])
+    labelled = stored_labeller(spark, folders["awkward"], 0.65).label_rows(named, versions.union(unnamed), "n")
     tops = [row.findings[0] for row in labelled.orderBy("n").collect()]
     assert [top.disease for top in tops] == ["Alpha", "Error", "Error", "Error"]
     causes = [top.description.partition(": ")[2] for top in tops[1:]]

@@ -60,6 +60,7 @@ def test_upserts_compaction_and_replacing_a_table_from_itself(spark, pairs, out)
     table.append(pairs(a=None), "second")
     table.compact()
     assert len(table.live_commits()) == 1
+    assert table.superseded_folders() == [f"{out}/commit=0000000000-first.add"]
     table.append(pairs(a=9), "second")
     table.append(pairs(b=2))
     assert content(table) == [("a", None), ("b", 2)]
@@ -116,7 +117,8 @@ def test_compaction_survives_a_stop_and_late_rows(spark, frame, out, monkeypatch
         archive.append(frame("predictions", *[{"prediction_id": key} for key in ids]))
 
     def files_per_day() -> dict[int | None, int]:
-        return dict(archive.read_with_files().groupBy(F.day("ingest_date")).agg(F.count_distinct("data_file")).collect())
+        days = archive.read_with_files().groupBy(F.day("ingest_date"))
+        return dict(days.agg(F.count_distinct("data_file")).collect())
 
     add(1, 1, 2, 3, 30)
     add(2, 1, 2, 30)

@@ -45,7 +45,8 @@ def test_regraded_labels_follow_the_rules_and_stay_put(spark, folders, out):
 
 
 def test_collapsing_keeps_one_row_per_image_and_all_unnamed_rows(spark, folders, out):
-    report = {row["image_index"]: row for row in rows_of(store.collapse_replayed_predictions(spark, folders["awkward"], output_dir=out))}
+    replayed = store.collapse_replayed_predictions(spark, folders["awkward"], output_dir=out)
+    report = {row["image_index"]: row for row in rows_of(replayed)}
     expected = []
     for row in table_rows(folders["awkward"], "predictions"):
         merged = report.get(row["image_index"], row | {"kept_id": row["prediction_id"]})

@@ -52,7 +52,8 @@ def test_examined_cases_come_last_and_the_summary_adds_up(frame, cases, directio
 def test_day_ranges_are_local_and_leave_out_the_last_second(frame, days, expected):
     times = [moment(9, 16, 59, 59), moment(9, 17), moment(10, 16, 59, 58), moment(10, 16, 59, 59), moment(10, 17)]
     ids = [*map(id_at, times), "imported"]
-    predictions = frame("predictions", *[{"prediction_id": key, "patient_name": name} for key, name in zip(ids, "abcdef")])
+    rows = [{"prediction_id": key, "patient_name": name} for key, name in zip(ids, "abcdef")]
+    predictions = frame("predictions", *rows)
     assert "".join(sorted(row.display_name for row in worklist.worklist(predictions, **days).collect())) == expected
 
 
@@ -93,13 +94,15 @@ def test_one_level_can_be_paged(frame):
 def test_the_first_prediction_of_one_image(frame):
     rows = [{"prediction_id": key, "image_index": "a.png", "patient_age": NAN} for key in "213"]
     predictions = frame("predictions", *rows)
-    assert [(row.prediction_id, row.patient_age) for row in search.of_image(predictions, "a.png").collect()] == [("1", None)]
+    (first,) = search.of_image(predictions, "a.png").collect()
+    assert (first.prediction_id, first.patient_age) == ("1", None)
     assert search.of_image(predictions, "A.png").isEmpty()
 
 
 def test_a_profile_nests_a_page_of_the_history(frame):
     # The names are made up for the test.
-    registry = frame("patients", *[{"record_id": key, "patient_id": "7", "patient_name": f"Krào {key}"} for key in "ba"])
+    records = [{"record_id": key, "patient_id": "7", "patient_name": f"Krào {key}"} for key in "ba"]
+    registry = frame("patients", *records)
     predictions = frame("predictions", *[{"prediction_id": key, "patient_id": "7"} for key in "1234"])
     (row,) = patients.profile(registry, predictions, "7", limit=2, skip=1).collect()
     assert (row.patient_name, row.total_predictions) == ("Krào a", 4)
