@@ -41,10 +41,14 @@ def is_timed_id(identifier: Column) -> Column:
     return identifier.rlike(r"\A[0-9a-fA-F]{24}\z")
 
 
+def time_in(identifier: Column) -> Column:
+    """The time inside an id that is known to be a timed one."""
+    return F.timestamp_seconds(F.conv(F.substring(identifier, 1, 8), 16, -10).try_cast("bigint"))
+
+
 def creation_time(identifier: Column) -> Column:
     """The time inside a timed id; null for imported ids."""
-    second = F.conv(F.substring(identifier, 1, 8), 16, 10).cast("bigint")
-    return F.when(is_timed_id(identifier), F.timestamp_seconds(second))
+    return F.when(is_timed_id(identifier), time_in(identifier))
 
 
 def timed_id(moment: Column, serial: Column) -> Column:

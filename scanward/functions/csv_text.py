@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIELD = '(?:"[^"]*+")*+[^,]*+'
+
 
 def csv_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of text fields. A doubled quote is one quote; empty and missing fields are null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    """A struct of text fields. A doubled quote is one quote; empty and missing fields are null.
+
+    Surplus fields are removed beforehand, because Spark's parser fails the job on a line with very many.
+    """
+    declared = F.regexp_extract(line, rf"\A(?:{_FIELD},){{0,{len(names) - 1}}}{_FIELD}", 0)
+    return F.from_csv(declared, ", ".join(f"{name} string" for name in names), {"escape": '"'})
 
 
 def is_blank(line: Column) -> Column:

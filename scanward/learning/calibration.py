@@ -7,16 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanward.functions.json_text import constant, constant_rows
-from scanward.functions.numbers import is_finite, sigmoid
+from scanward.functions.numbers import is_finite
 from scanward.operators.outputs import read_cases
 from scanward.operators.scorers import OutputClass
+from scanward.schemas import column_names
 from scanward.workspace import materialize
 
 MOST_PASSES = 200
 TOLERANCE = 1e-6
 
-_SCHEMA = (
-    "class_no bigint, disease string, case_count bigint, positive_count bigint, slope double, intercept double"
+_SCHEMA = "class_no bigint, disease string, case_count bigint, positive_count bigint, slope double, intercept double"
+
+# The log loss at the corrected logit z and its first two derivatives, in forms that cannot overflow.
+_TERMS = {
+    "loss": "(positives + negatives) * log1p(exp(-abs(z))) + IF(z > 0, negatives * z, -positives * z)",
+    "error": "negatives / (1 + exp(-z)) - positives / (1 + exp(z))",
+    "spread": "(positives + negatives) / (2 + exp(z) + exp(-z))",
+}
+_SUMS = (
+    "positives + negatives",
+    "positives",
+    "loss",
+    "error * logit",
+    "error",
+    "spread * logit * logit",
+    "spread * logit",
+    "spread",
 )
 
 
@@ -42,9 +58,8 @@ def calibrate(outputs: DataFrame, classes: Sequence[OutputClass]) -> DataFrame:
     else:
         raise ArithmeticError(f"calibration did not converge in {MOST_PASSES} passes")
 
-    names = ("class_no", "disease", "case_count", "positive_count", "slope", "intercept")
     rows = [
-        dict(zip(names, (*each, *map(int, counts[place]), *(best + step)[place].tolist())))
+        dict(zip(column_names(_SCHEMA), (*each, *map(int, counts[place]), *(best + step)[place].tolist())))
         for place, each in enumerate(classes)
         if each.disease
     ]
@@ -53,27 +68,11 @@ def calibrate(outputs: DataFrame, classes: Sequence[OutputClass]) -> DataFrame:
 
 def _measure(cases: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per class: case and positive counts, and the penalised loss with its gradient and curvature."""
-    logit, positives, negatives = F.col("logit"), F.col("positives"), F.col("negatives")
     own = F.get(constant(coefficients.tolist(), "array<array<double>>"), "place")
-    corrected = F.col("corrected")
-    shared_loss = (positives + negatives) * F.log1p(F.exp(-F.abs(corrected)))
-    loss = shared_loss + F.when(corrected > 0, negatives * corrected).otherwise(-positives * corrected)
-    error, spread = F.col("error"), F.col("spread")
-    sums = (
-        cases.withColumn("corrected", own[0] * logit + own[1])
-        .withColumns(
-            {
-                "error": negatives * sigmoid(corrected) - positives * sigmoid(-corrected),
-                "spread": (positives + negatives) * sigmoid(corrected) * sigmoid(-corrected),
-            }
-        )
-        .groupBy("place")
-        .agg(
-            *map(F.sum, (positives + negatives, positives, loss, error * logit, error)),
-            *map(F.sum, (spread * logit * logit, spread * logit, spread)),
-        )
-    )
-    totals = np.zeros((len(coefficients), 8))
+    corrected = cases.withColumn("z", own[0] * F.col("logit") + own[1])
+    terms = corrected.withColumns({name: F.expr(formula) for name, formula in _TERMS.items()})
+    sums = terms.groupBy("place").agg(*[F.expr(f"sum({term})") for term in _SUMS])
+    totals = np.zeros((len(coefficients), len(_SUMS)))
     for place, *values in sums.collect():
         totals[place] = values
     return (

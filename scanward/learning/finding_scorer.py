@@ -112,7 +112,7 @@ def _sum_positives(examples: DataFrame, folds: int) -> tuple[list[str], np.ndarr
     vectors = (
         examples.select("fold", "features", F.explode("diseases").alias("disease"))
         .groupBy("fold", "disease")
-        .agg(F.array(*[F.sum(F.get("features", place)) for place in range(_WIDTH)]))
+        .agg(F.array(*[F.expr(f"sum(features[{place}])") for place in range(_WIDTH)]))
     )
     rows = collect_at_most(vectors, folds * MOST_CLASSES, "combinations of fold and disease")
     diseases = sorted({row.disease for row in rows})

@@ -16,7 +16,7 @@ def as_cases(predictions: DataFrame, fields: Sequence[str] = ("disease", "severi
     The last two describe the first finding and are null without findings. Rows from the archive have
     all of these already and pass through untouched.
     """
-    if "findings" in predictions.columns:
+    if _is_archived(predictions):
         return predictions
     return labels.with_findings(predictions, fields).withColumns(
         {
@@ -29,7 +29,25 @@ def as_cases(predictions: DataFrame, fields: Sequence[str] = ("disease", "severi
 
 def timed_cases(predictions: DataFrame) -> DataFrame:
     """Cases that have a creation time, which imported predictions lack."""
-    return as_cases(predictions).where(F.col("created_at").isNotNull())
+    if _is_archived(predictions):
+        return predictions.where(F.col("created_at").isNotNull())
+    identifier = F.col("prediction_id")
+    timed = predictions.where(clock.is_timed_id(identifier))
+    return as_cases(timed).withColumn("created_at", clock.time_in(identifier))
+
+
+def with_failure_flag(predictions: DataFrame) -> DataFrame:
+    """Add `failed`, for jobs that need nothing else from the label.
+
+    A failure's level is negative, so only the few labels that hold a negative number are parsed.
+    """
+    if _is_archived(predictions):
+        return predictions.withColumn("failed", has_failed())
+    label = F.col("predicted_label")
+    suspect = F.when(label.contains("-") & label.rlike(r":\s*-"), label)
+    parsed = as_cases(predictions.withColumns({"predicted_label": suspect, "_label": label}))
+    flagged = parsed.withColumns({"predicted_label": F.col("_label"), "failed": has_failed()})
+    return flagged.select(*predictions.columns, "failed")
 
 
 def cases_on_days(predictions: DataFrame, start_day: str | None, end_day: str | None) -> DataFrame:
@@ -37,7 +55,9 @@ def cases_on_days(predictions: DataFrame, start_day: str | None, end_day: str |
 
     The range ends just before 23:59:59 on the last day, as the service's date filter always has.
     """
-    cases = as_cases(predictions)
+    if start_day is None and end_day is None:
+        return as_cases(predictions)
+    cases = timed_cases(predictions)
     identifier, created_at = F.col("prediction_id"), F.col("created_at")
     is_partitioned = "ingest_date" in cases.columns
     # Ids begin with their time, so the same bounds on the id let Parquet skip row groups of the raw
@@ -89,3 +109,7 @@ def worklist_disease() -> Column:
     state = F.col("label_state")
     stand_in = F.when(state == "empty", labels.NO_FINDING).when(state == "broken", labels.ERROR)
     return F.coalesce("top_disease", stand_in)
+
+
+def _is_archived(predictions: DataFrame) -> bool:
+    return "findings" in predictions.columns

@@ -9,7 +9,7 @@ from scanward.functions.numbers import finite_or_null, scrub_non_finite
 from scanward.functions.text import has_text, name_key, name_matches, text_or_null
 from scanward.operators.cases import as_cases, case_level, first_finding, is_open
 from scanward.operators.ordering import first_per_key, page, row_count, scan_in_order
-from scanward.operators.skew import find_hot_keys, groups_absent_from, lookup
+from scanward.operators.skew import HotKeys, find_hot_keys, groups_absent_from, lookup
 
 LONGEST_PAGE = 200
 NO_DISEASE = "N/A"
@@ -66,15 +66,18 @@ def histories(patients: DataFrame, predictions: DataFrame) -> DataFrame:
         F.coalesce(text_or_null(first_finding()["disease"]), F.lit(NO_DISEASE)).alias("disease"),
         case_level().alias("severity_level"),
     )
-    numbered = scan_in_order(
-        entries,
-        group=["patient_id"],
-        order=[F.desc("prediction_id")],
-        running={"history_no": F.lit(1)},
-        totals={"total_predictions": F.lit(1)},
-        hot=hot,
-    )
-    seen = lookup(numbered, contacts, "patient_id", spread_by="prediction_id", how="inner", hot=hot)
+
+    def numbered(rows: DataFrame, sliced: HotKeys | None) -> DataFrame:
+        one, newest_first = F.lit(1), [F.desc("prediction_id")]
+        counts = {"running": {"history_no": one}, "totals": {"total_predictions": one}}
+        return scan_in_order(rows, group=["patient_id"], order=newest_first, hot=sliced, **counts)
+
+    # Ordinary patients are numbered and joined in one shuffle. Hot ones are few by definition, so their
+    # contact details can be broadcast to their slices.
+    seen = numbered(entries.where(~hot.is_hot()), HotKeys("patient_id")).join(contacts, "patient_id")
+    if hot:
+        hot_contacts = F.broadcast(contacts.where(hot.is_hot()))
+        seen = seen.unionByName(numbered(entries.where(hot.is_hot()), None).join(hot_contacts, "patient_id"))
     unseen = groups_absent_from(contacts, identified, "patient_id")
     return (
         seen.unionByName(unseen, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scanward.functions.messages import MESSAGE_COLUMNS
 from scanward.functions.text import has_text
-from scanward.operators.cases import as_cases, has_failed, is_open
+from scanward.operators.cases import is_open, with_failure_flag
 from scanward.operators.skew import lookup
 
 
@@ -17,12 +17,12 @@ def replayed_images(predictions: DataFrame) -> DataFrame:
     # Labels run to kilobytes, so their digests are compared instead.
     label_digest = F.unhex(F.sha2("predicted_label", 256))
     return (
-        as_cases(predictions)
+        with_failure_flag(predictions)
         .where(F.col("image_index").isNotNull())
         .groupBy("image_index")
         .agg(
             F.count("*").alias("copies"),
-            F.min(F.struct(has_failed().alias("failed"), "prediction_id"))["prediction_id"].alias("kept_id"),
+            F.min(F.struct("failed", "prediction_id"))["prediction_id"].alias("kept_id"),
             F.count_distinct(label_digest).alias("distinct_labels"),
             F.bool_or(~is_open()).alias("examined"),
             F.min(F.when(~is_open(), F.col("examined_at"))).alias("examined_at"),
@@ -54,11 +54,11 @@ def images_to_retry(predictions: DataFrame) -> DataFrame:
     fields["patient_age"] = F.when(age == age.try_cast("int"), age.try_cast("int"))
     # Only failures carry their fields through the shuffle.
     retry = F.when(
-        has_failed() & has_text(F.col("hdfs_path")),
+        F.col("failed") & has_text(F.col("hdfs_path")),
         F.struct(*[value.alias(name) for name, value in fields.items()]),
     )
     return (
-        as_cases(predictions)
+        with_failure_flag(predictions)
         .where(F.col("image_index").isNotNull())
         .groupBy("image_index")
         .agg(F.max_by(retry, "prediction_id").alias("retry"))

@@ -14,11 +14,16 @@ from scanward.operators.skew import lookup_few
 LONGEST_PAGE = 100
 
 
-def recent_page(predictions: DataFrame, *, limit: int = 10, skip: int = 0) -> DataFrame:
-    """A page of the newest predictions, with `row_no` and the table's `total`."""
+def recent_page(predictions: DataFrame, *, limit: int = 10, skip: int = 0, before_id: str | None = None) -> DataFrame:
+    """A page of the newest predictions, with `row_no` and the table's `total`.
+
+    To page deep, pass the previous page's last id as `before_id` instead of a large `skip`, which
+    needs a full sort. Places then count from that id on.
+    """
     require_between("limit", limit, 1, LONGEST_PAGE)
     require_between("skip", skip, 0)
-    newest = page(scrub_non_finite(predictions), [F.desc("prediction_id")], limit, skip)
+    older = predictions if before_id is None else predictions.where(F.col("prediction_id") < before_id)
+    newest = page(scrub_non_finite(older), [F.desc("prediction_id")], limit, skip)
     return newest.withColumn("total", row_count(predictions))
 
 
@@ -53,8 +58,8 @@ def high_risk(predictions: DataFrame, *, threshold: int = labels.SEVERE_LEVEL, l
 
 def by_name(predictions: DataFrame, patients: DataFrame, pattern: str) -> DataFrame:
     """Predictions whose own name, or a name registered for their patient, matches a regular expression."""
-    registered = matching_patients(patients, pattern).select("patient_id", F.lit(True).alias("by_registry"))
-    flagged = lookup_few(predictions, registered.distinct(), "patient_id", spread_by="prediction_id").withColumns(
+    registered = matching_patients(patients, pattern).groupBy("patient_id").agg(F.lit(True).alias("by_registry"))
+    flagged = lookup_few(predictions, registered, "patient_id", spread_by="prediction_id").withColumns(
         {
             "by_own_name": name_matches(F.col("patient_name"), pattern),
             "by_registry": F.col("by_registry").isNotNull(),

@@ -13,7 +13,7 @@ from scanward.functions.text import has_text
 from scanward.operators.bounded import collect_at_most
 from scanward.operators.cases import first_finding, has_findings
 
-MOST_DISEASES = 10_000
+MOST_RULE_LINES = 10_000
 
 Grade = Mapping[str, object]
 UNGRADED: Grade = {"severity_level": 0, "severity_name": labels.UNGRADED_NAME, "description": ""}
@@ -27,29 +27,25 @@ FAILED: Grade = {"severity_level": labels.FAILED_LEVEL, "severity_name": labels.
 _GRADE_FIELDS = "severity_level:int,severity_name:string,description:string"
 
 
-def current_rules(rules: DataFrame) -> DataFrame:
-    """Each disease's last line as `grade`, and its `line_count`."""
-    return (
-        rules.where(F.col("disease").isNotNull())
-        .groupBy("disease")
-        .agg(F.max_by(F.struct(*UNGRADED), "line_no").alias("grade"), F.count("*").alias("line_count"))
-    )
-
-
 def load_grades(rules: DataFrame) -> dict[str, Grade]:
-    """The current grade of every disease. The list is kept by hand, so it fits into a query plan."""
-    rows = collect_at_most(current_rules(rules), MOST_DISEASES, "diseases in the severity list")
-    return {row.disease: row.grade.asDict() for row in rows}
+    """The grade on each disease's last line. The list is kept by hand, so it fits into a query plan."""
+    lines = collect_at_most(rules.where("disease IS NOT NULL"), MOST_RULE_LINES, "lines in the severity list")
+    in_file_order = sorted(lines, key=lambda line: line.line_no)
+    return {line.disease: {name: line[name] for name in UNGRADED} for line in in_file_order}
 
 
 def severity_lookup(rules: DataFrame, classes: DataFrame) -> DataFrame:
     """The grade that each listed or detectable disease gets; `line_count` 0 shows a gap in the list."""
-    detectable = classes.where(has_text(F.col("disease"))).select("disease", F.lit(True).alias("in_model"))
+    last_line = F.max_by(F.struct(*UNGRADED), "line_no")
     return (
-        current_rules(rules.where(has_text(F.col("disease"))))
-        .join(detectable.distinct(), "disease", "full")
-        .withColumn("grade", F.coalesce("grade", constant(UNGRADED, f"struct<{_GRADE_FIELDS}>")))
-        .fillna({"line_count": 0, "in_model": False})
+        rules.unionByName(classes.select("disease", "class_no"), allowMissingColumns=True)
+        .where(has_text(F.col("disease")))
+        .groupBy("disease")
+        .agg(
+            F.coalesce(last_line, constant(UNGRADED, f"struct<{_GRADE_FIELDS}>")).alias("grade"),
+            F.count("line_no").alias("line_count"),
+            (F.count("class_no") > 0).alias("in_model"),
+        )
         .select("disease", "grade.*", "line_count", "in_model")
     )
 

@@ -5,7 +5,7 @@ side is nearly always an aggregate, so hot keys are found and salted explicitly.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +25,14 @@ class HotKeys:
     """
 
     column: str
-    pieces_by_hash: dict[int, int]
+    pieces_by_hash: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
 
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.pieces_by_hash)
-        return F.expr(f"xxhash64(`{self.column}`) IN ({hashes})")
+        return F.expr(f"xxhash64(`{self.column}`) IN ({hashes})") if self else F.lit(False)
 
     def pieces(self) -> Column:
         entries = ", ".join(f"{key_hash}L, {pieces}L" for key_hash, pieces in self.pieces_by_hash.items())
@@ -101,5 +101,5 @@ def groups_absent_from(groups: DataFrame, other: DataFrame, on: str) -> DataFram
 
     Catalyst may move an anti join below the aggregation, onto the skewed rows. An outer join stays put.
     """
-    present = other.select(on, F.lit(True).alias("_present")).distinct()
+    present = other.select(on).distinct().withColumn("_present", F.lit(True))
     return groups.join(present, on, "left").where("_present IS NULL").drop("_present")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanward.jobs.registry import RegistryUpdate, apply_requests
+from scanward.jobs.registry import apply_requests
 from scanward.operators import identity, patients, registry
 from scanward.operators.skew import lookup
+from scanward.plans.defaults import WALK_IN_PATIENT_ID
 from scanward.sources.tables import read_table
 from scanward.workspace import run_folder
 
@@ -30,6 +31,15 @@ def patient_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.histories(*_registry_and_results(spark, data_dir))
 
 
+def patient_profile_page(
+    spark: SparkSession, data_dir: str, *, patient_id: str = WALK_IN_PATIENT_ID, limit: int = 200, skip: int = 0
+) -> DataFrame:
+    """One patient's record as the detail view shows it, with a page of their predictions nested in it."""
+    records, predictions = _registry_and_results(spark, data_dir)
+    shown = predictions.select("prediction_id", "patient_id", "image_index", "predicted_label")
+    return patients.profile(records, shown, patient_id, limit=limit, skip=skip)
+
+
 def unregistered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with predictions whom the registry does not know."""
     return patients.unregistered(*_registry_and_results(spark, data_dir))
@@ -47,15 +57,14 @@ def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_register(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply the pending create requests and tell how each one fared."""
-    update = _apply(spark, data_dir, output_dir, registry.CREATE)
-    return update.decisions.select("request_id", "patient_id", "outcome")
+    return _apply_only(spark, data_dir, output_dir, registry.CREATE).select("request_id", "patient_id", "outcome")
 
 
 def patient_delete(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply the pending delete requests and tell what each removed and how many predictions remain."""
-    update = _apply(spark, data_dir, output_dir, registry.DELETE)
+    decisions = _apply_only(spark, data_dir, output_dir, registry.DELETE)
     counts = patients.prediction_counts(read_table(spark, data_dir, "predictions"))
-    return lookup(update.decisions, counts, "patient_id", spread_by="request_id").select(
+    return lookup(decisions, counts, "patient_id", spread_by="request_id").select(
         "request_id",
         "patient_id",
         "record_id",
@@ -66,7 +75,8 @@ def patient_delete(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def patient_registry_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply all pending requests in their order and list the registry with each record's origin."""
-    update = _apply(spark, data_dir, output_dir)
+    requests = read_table(spark, data_dir, "patient_requests")
+    update = apply_requests(read_table(spark, data_dir, "patients"), requests, run_folder(spark, output_dir))
     creators = update.decisions.where(F.col("outcome") == registry.CREATED).select("record_id", "request_id")
     origin = F.coalesce(F.concat(F.lit("request:"), F.col("request_id").cast("string")), "record_id")
     return update.patients.join(creators, "record_id", "left").select(
@@ -78,8 +88,9 @@ def _registry_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return read_table(spark, data_dir, "patients"), read_table(spark, data_dir, "predictions")
 
 
-def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, kind: str | None = None) -> RegistryUpdate:
-    requests = read_table(spark, data_dir, "patient_requests")
-    if kind is not None:
-        requests = requests.where(F.col("request_kind") == kind)
-    return apply_requests(read_table(spark, data_dir, "patients"), requests, run_folder(spark, output_dir))
+def _apply_only(spark: SparkSession, data_dir: str, output_dir: str | None, kind: str) -> DataFrame:
+    """Apply the requests of one kind and return their decisions."""
+    is_of_kind = F.col("request_kind") == kind
+    requests = read_table(spark, data_dir, "patient_requests").where(is_of_kind)
+    update = apply_requests(read_table(spark, data_dir, "patients"), requests, run_folder(spark, output_dir))
+    return update.decisions.where(is_of_kind)

@@ -30,6 +30,19 @@ SELECT patient_id,
 FROM first_records LEFT JOIN cases USING (patient_id)
 """
 
+PATIENT_PROFILE_PAGE = """
+WITH history AS (
+    SELECT row_number() OVER (ORDER BY prediction_id DESC)::INT AS row_no, prediction_id, patient_id,
+        image_index, predicted_label
+    FROM predictions WHERE patient_id = 'P00000000000'
+)
+SELECT *, (SELECT count(*) FROM history) AS total_predictions,
+    (SELECT coalesce(list(history ORDER BY row_no), []) FROM history WHERE row_no <= 200) AS predictions
+FROM patients
+WHERE patient_id = 'P00000000000'
+ORDER BY record_id LIMIT 1
+"""
+
 UNREGISTERED_PATIENTS = """
 SELECT patient_id, count(*) AS total_predictions, count(*) FILTER (examined IS NOT TRUE) AS open_cases,
     max(prediction_id) AS latest_prediction_id,

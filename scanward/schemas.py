@@ -46,5 +46,5 @@ BY_TABLE = {
 
 
 def column_names(schema: str) -> list[str]:
-    """Column names of one of the flat declarations above."""
+    """Column names of a declaration written like those above, with a comma and a space between columns only."""
     return [column.split()[0] for column in schema.split(", ")]

@@ -42,6 +42,8 @@ ODD_LABELS = [
     '[{"disease": "Alpha", "severity_level": 4}]]',
     '{"disease": "Alpha"}, {"disease": "Beta"}',
     "[{'disease': 'Alpha'}]",
+    '{"severity_level" :\t-0.1e1}',
+    '[{"severity_level": 2, "other": -1}, {"severity_level": -1}]',
     '[{"disease": "Alpha", "severity_level":\n 4, "descri',
     '\n{"disease": "G\\u00e1mma", "severity_level": 3.0, "probability": 87.25}',
     '[{"Disease": "Alpha", "SEVERITY_LEVEL": 4, "other": {"disease": "Beta"}}]',
@@ -156,7 +158,7 @@ class Awkward(random.Random):
         image = self.mostly(self.image(), None, "", share=0.95)
         found = [(self.choice([*DISEASES, "No Finding"]), self.randrange(5)) for _ in range(self.randint(1, 4))]
         return (
-            self.mostly(timed, timed.upper(), f"import-{serial}", timed + "\n"),
+            self.mostly(timed, timed.upper(), f"import-{serial}", timed + "\n", f"-{serial}"),
             image,
             self.one_of("0", "3", None),
             self.mostly(self.patient_id(), None, f"unregistered-{serial % 9}"),
@@ -245,7 +247,8 @@ class Awkward(random.Random):
             self.mostly("|".join(self.sample(DISEASES, 2)), "No Finding", "", "Alpha|Alpha"),
             "surplus",
         ]
-        return self.mostly(",".join(fields[: self.mostly(7, 1, 3, 8)]), "", "   ", ",,,", "#note,1", share=0.95)
+        line = ",".join(fields[: self.mostly(7, 1, 3, 8)])
+        return self.mostly(line, "", "   ", "\t", ",,,", "#note,1", line + "," * 25_000, share=0.95)
 
     def caption_line(self) -> str:
         record = {

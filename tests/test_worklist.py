@@ -91,6 +91,13 @@ def test_one_level_can_be_paged(frame):
     assert [(row.row_no, row.prediction_id[-1], row.total) for row in rows] == [(2, "3", 5), (3, "2", 5)]
 
 
+def test_paging_by_id_continues_where_the_last_page_ended(frame):
+    predictions = frame("predictions", *[{"prediction_id": key} for key in "abcde"])
+    for following in ({"skip": 2}, {"before_id": "d"}):
+        rows = search.recent_page(predictions, limit=2, **following).orderBy("row_no").collect()
+        assert [(row.prediction_id, row.total) for row in rows] == [("c", 5), ("b", 5)]
+
+
 def test_the_first_prediction_of_one_image(frame):
     rows = [{"prediction_id": key, "image_index": "a.png", "patient_age": NAN} for key in "213"]
     predictions = frame("predictions", *rows)
