@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 SIGNATURE = b"\xff\xd8"
+END = b"\xff\xd9"
 
 _HUFFMAN, _SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
 _FRAMES = frozenset(range(0xC0, 0xD0)) - {_HUFFMAN, 0xC8, 0xCC}
@@ -40,7 +41,7 @@ def decode(data: bytes) -> np.ndarray:
         elif marker == _HUFFMAN:
             codes |= _huffman_tables(body)
         elif marker == _SCAN:
-            coded, end_marker, _ = data[end:].partition(b"\xff\xd9")
+            coded, end_marker, _ = data[end:].partition(END)
             if end_marker:
                 return _brightness(frame, body, coded, steps, codes, restart_every)
     raise ValueError("the JPEG pixel data is cut off")

@@ -66,12 +66,21 @@ def grid_features(prepared: np.ndarray) -> np.ndarray:
 
 
 def _read_pixels(codec: ModuleType, data: bytes) -> np.ndarray:
-    """Rare variants, such as progressive JPEG, are left to Pillow where the executors have it."""
+    """Pillow, where the executors have it, is the faster reader for JPEG and covers the rare variants."""
+    if codec is jpeg and data.endswith(jpeg.END) and (picture := _read_with_pillow(data)) is not None:
+        return picture
     try:
         return codec.decode(data)
-    except NotImplementedError as unsupported:
-        try:
-            from PIL import Image
-        except ImportError:
-            raise unsupported from None
-        return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))
+    except NotImplementedError:
+        if (picture := _read_with_pillow(data)) is None:
+            raise
+        return picture
+
+
+def _read_with_pillow(data: bytes) -> np.ndarray | None:
+    try:
+        from PIL import Image
+    except ImportError:
+        return None
+    image = Image.open(io.BytesIO(data))
+    return np.atleast_3d(np.asarray(image.convert("L" if image.mode == "L" else "RGB")))

@@ -17,6 +17,7 @@ FORMATS = {"png": ("image/png", (".png",)), "jpeg": ("image/jpeg", (".jpg", ".jp
 
 ACCEPTED = "accepted"
 PATIENT_ID_DIGITS = 11
+# The clinic's note on a record that intake made: "created automatically on upload".
 AUTO_CREATED_NOTE = "Tự động tạo khi upload"
 
 

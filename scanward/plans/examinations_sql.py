@@ -62,3 +62,12 @@ FROM waits
 WHERE hours >= 0
 GROUP BY level
 """
+
+# What predicted waits are held against; `hours` is 0 for a case that was not examined.
+ACTUAL_WAITS = f"""
+WITH {CASES}
+SELECT prediction_id, created, CASE WHEN done THEN epoch(examined_at) END AS ended,
+    coalesce((ended - created) / 3600, 0) AS hours
+FROM cases
+WHERE created IS NOT NULL
+"""

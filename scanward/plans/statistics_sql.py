@@ -94,3 +94,21 @@ FROM sized JOIN findings USING (prediction_id)
 WHERE disease <> ''
 GROUP BY age_decade, sex, disease, group_size
 """
+
+# The exact values that the estimates are held against.
+
+EXACT_PATIENTS_PER_DISEASE = f"""
+WITH {FINDINGS}
+SELECT disease, coalesce(local_day::VARCHAR, 'all') AS period, count(DISTINCT patient_id) AS patient_estimate
+FROM cases JOIN findings USING (prediction_id)
+WHERE created IS NOT NULL AND patient_id <> '' AND disease <> ''
+GROUP BY disease, ROLLUP (local_day)
+"""
+
+SORTED_OPEN_WAITS = f"""
+WITH {CASES}
+SELECT level, list(waited / 3600 ORDER BY waited) AS waits
+FROM cases
+WHERE created IS NOT NULL AND NOT done
+GROUP BY level
+"""

@@ -23,7 +23,7 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", "local[4]", TEST_SETTINGS)
+    session = build_session("tests", "local[4,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

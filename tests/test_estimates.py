@@ -14,8 +14,9 @@ from scanward.operators.scorers import LinearScorer
 from scanward.operators.scoring import class_probabilities
 from scanward.plans import examinations, scoring
 from scanward.plans import statistics as statistics_plans
-from scanward.plans.common_sql import CASES, FINDINGS
 from scanward.plans.defaults import TRAINING_CUTOFF
+from scanward.plans.examinations_sql import ACTUAL_WAITS
+from scanward.plans.statistics_sql import EXACT_PATIENTS_PER_DISEASE, SORTED_OPEN_WAITS
 from scanward.sources.tables import read_table
 from tests.support.awkward import id_at, label, moment
 from tests.support.brute_force import manifest_fields, pair_share
@@ -23,13 +24,8 @@ from tests.support.compare import assert_same_rows, rows_of, sql_rows, table_row
 
 
 def test_patients_per_disease(spark, data_dir):
-    exact = f"""
-        WITH {FINDINGS}
-        SELECT disease, coalesce(local_day::VARCHAR, 'all') AS period, count(DISTINCT patient_id) AS patient_estimate
-        FROM cases JOIN findings USING (prediction_id)
-        WHERE created IS NOT NULL AND patient_id <> '' AND disease <> ''
-        GROUP BY disease, ROLLUP (local_day)"""
-    assert_same_rows(statistics_plans.approx_patients_per_disease(spark, data_dir), sql_rows(exact, data_dir))
+    exact = sql_rows(EXACT_PATIENTS_PER_DISEASE, data_dir)
+    assert_same_rows(statistics_plans.approx_patients_per_disease(spark, data_dir), exact)
 
 
 def test_patient_estimates_beyond_the_exact_range_ignore_repeats(spark):
@@ -44,11 +40,7 @@ def test_patient_estimates_beyond_the_exact_range_ignore_repeats(spark):
 
 
 def test_wait_percentiles(spark, data_dir):
-    exact = f"""
-        WITH {CASES}
-        SELECT level, list(waited / 3600 ORDER BY waited) AS waits FROM cases
-        WHERE created IS NOT NULL AND NOT done GROUP BY level"""
-    waits = {row["level"]: row["waits"] for row in sql_rows(exact, data_dir)}
+    waits = {row["level"]: row["waits"] for row in sql_rows(SORTED_OPEN_WAITS, data_dir)}
     rows = statistics_plans.approx_wait_percentiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((level, pct) for level in waits for pct in (50, 90, 99))
     for level, pct, count, hours in rows:
@@ -121,12 +113,7 @@ def test_a_patients_own_labels_do_not_move_their_predictions(spark):
 
 def test_predicted_waits_beat_the_median(spark, folders):
     cutoff = TRAINING_CUTOFF.timestamp()
-    statement = f"""
-        WITH {CASES}
-        SELECT prediction_id, created, CASE WHEN done THEN epoch(examined_at) END AS ended,
-            coalesce((ended - created) / 3600, 0) AS hours
-        FROM cases WHERE created IS NOT NULL"""
-    cases = sql_rows(statement, folders["sample"])
+    cases = sql_rows(ACTUAL_WAITS, folders["sample"])
     waited = [case for case in cases if case["hours"] > 0]
     median = statistics.median(case["hours"] for case in waited if case["ended"] < cutoff)
     predicted = dict(examinations.predict_examination_wait(spark, folders["sample"]).drop("severity_level").collect())

@@ -17,6 +17,13 @@ shapes = st.tuples(st.integers(1, 12), st.integers(1, 12), st.integers(1, 4))
 filter_cycles = st.lists(st.integers(0, 4), min_size=1, max_size=6)
 
 
+@pytest.fixture(autouse=True, scope="module")
+def without_pillow():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(sys.modules, "PIL", None)
+        yield
+
+
 def noise(*shape: int) -> np.ndarray:
     return np.random.default_rng(0).integers(0, 256, shape, dtype=np.uint8)
 
@@ -84,10 +91,9 @@ def test_damage_never_raises_anything_else(spark, image_format):
 def test_progressive_files_go_to_pillow_or_say_that_they_need_it(spark, monkeypatch, image_format):
     data = java_encode(spark, noise(9, 9), image_format, progressive=True)
     assert pixels.read_header(data) == (image_format, 9, 9)
-    monkeypatch.setitem(sys.modules, "PIL", None)
     with pytest.raises(pixels.UndecodableImage, match="Pillow"):
         pixels.decode(data)
-    opened = SimpleNamespace(convert=lambda mode: noise(9, 9, 3))
+    opened = SimpleNamespace(mode="RGB", convert=lambda mode: noise(9, 9, 3))
     monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=lambda file: opened)))
     np.testing.assert_array_equal(pixels.decode(data), noise(9, 9, 3))
 

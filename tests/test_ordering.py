@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from scanward.operators import bounded
 from scanward.operators.components import connected_components
 from scanward.operators.ordering import number_rows, page, scan_in_order
 from scanward.operators.skew import HotKeys, find_hot_keys, lookup, lookup_few
+from scanward.sources.tables import Table
 from tests.support.compare import assert_same_rows
 
 
@@ -82,6 +84,19 @@ def test_no_task_gets_a_hot_key_whole(rows, setting):
         assert max(task.rows for task in tasks) < 2000
 
 
+def test_numbers_and_tables_are_whole_after_every_task_was_retried(spark, rows, out):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of a task")
+
+    def unreliable(frame):
+        return frame.mapInArrow(die_once, frame.schema)
+
+    written = Table(spark, out).append(unreliable(number_rows(unreliable(rows), ["id"])))
+    assert sorted(written.select("id", "row_no").collect()) == [(n, n + 1) for n in range(6000)]
+
+
 def test_collecting_fails_instead_of_cutting_off(rows):
     with pytest.raises(ValueError, match="at most 10 things"):
         bounded.collect_at_most(rows, 10, "things")
