@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scanward.functions import clock, labels
 from scanward.functions.json_text import constant_rows
 from scanward.operators.backlog import hours_until_examined
-from scanward.operators.cases import case_level, timed_cases
+from scanward.operators.cases import as_cases, case_level, created_between, timed_cases
 
 _LEVELS = (labels.FAILED_LEVEL, *labels.LEVELS)
 _HOURS = 24
@@ -24,10 +24,11 @@ _RANK_ACCURACY = 1000
 
 def fit_wait_model(predictions: DataFrame, ended_before: datetime) -> DataFrame:
     """The model as a table of `expected_hours` for every `level` and `hour`, from waits that had ended."""
-    waits = _with_features(timed_cases(predictions)).withColumn("wait", hours_until_examined())
-    has_ended = F.col("examined_at") < clock.instant(clock.epoch_second(ended_before))
+    cutoff = clock.epoch_second(ended_before)
+    has_ended = F.col("examined") & (F.col("examined_at") < clock.instant(cutoff))
+    waits = _with_features(timed_cases(predictions.where(has_ended))).withColumn("wait", hours_until_examined())
     cells = (
-        waits.where(has_ended & (F.col("wait") > 0))
+        waits.where(F.col("wait") > 0)
         .groupBy("level", "hour")
         .agg(F.count("*"), F.percentile_approx(F.log("wait"), 0.5, _RANK_ACCURACY))
     )
@@ -49,7 +50,7 @@ def fit_wait_model(predictions: DataFrame, ended_before: datetime) -> DataFrame:
 
 def predict_waits(predictions: DataFrame, model: DataFrame, created_from: datetime) -> DataFrame:
     """The expected wait of every case created from a moment on, by what was known at its creation."""
-    cases = timed_cases(predictions).where(F.col("created_at") >= clock.instant(clock.epoch_second(created_from)))
+    cases = as_cases(created_between(predictions, start=clock.epoch_second(created_from)))
     return (
         _with_features(cases)
         .join(model, ["level", "hour"])

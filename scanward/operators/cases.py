@@ -18,9 +18,8 @@ def as_cases(predictions: DataFrame, fields: Sequence[str] = ("disease", "severi
     """
     if _is_archived(predictions):
         return predictions
-    return labels.with_findings(predictions, fields).withColumns(
+    return labels.with_findings(with_creation_time(predictions), fields).withColumns(
         {
-            "created_at": clock.creation_time(F.col("prediction_id")),
             "top_level": F.when(has_findings(), labels.level_of(first_finding())),
             "top_disease": F.when(has_findings(), labels.disease_of(first_finding())),
         }
@@ -29,11 +28,13 @@ def as_cases(predictions: DataFrame, fields: Sequence[str] = ("disease", "severi
 
 def timed_cases(predictions: DataFrame) -> DataFrame:
     """Cases that have a creation time, which imported predictions lack."""
-    if _is_archived(predictions):
-        return predictions.where(F.col("created_at").isNotNull())
-    identifier = F.col("prediction_id")
-    timed = predictions.where(clock.is_timed_id(identifier))
-    return as_cases(timed).withColumn("created_at", clock.time_in(identifier))
+    return as_cases(created_between(predictions))
+
+
+def with_creation_time(predictions: DataFrame) -> DataFrame:
+    if "created_at" in predictions.columns:
+        return predictions
+    return predictions.withColumn("created_at", clock.creation_time(F.col("prediction_id")))
 
 
 def with_failure_flag(predictions: DataFrame) -> DataFrame:
@@ -50,31 +51,39 @@ def with_failure_flag(predictions: DataFrame) -> DataFrame:
     return flagged.select(*predictions.columns, "failed")
 
 
-def cases_on_days(predictions: DataFrame, start_day: str | None, end_day: str | None) -> DataFrame:
-    """Cases created on the clinic's days `start_day` to `end_day` (YYYY-MM-DD); either may be left open.
+def created_between(predictions: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Predictions created from the epoch second `start` until before `end`, with their `created_at`.
 
-    The range ends just before 23:59:59 on the last day, as the service's date filter always has.
+    Ids begin with their time, so the bounds are also put on the id, which lets Parquet skip row groups
+    of the raw store. Capital hex digits sort before small ones, hence the two spellings.
     """
-    if start_day is None and end_day is None:
-        return as_cases(predictions)
-    cases = timed_cases(predictions)
     identifier, created_at = F.col("prediction_id"), F.col("created_at")
-    is_partitioned = "ingest_date" in cases.columns
-    # Ids begin with their time, so the same bounds on the id let Parquet skip row groups of the raw
-    # store. Capital hex digits sort before small ones, hence the two spellings.
-    if start_day is not None:
-        start = clock.local_midnight(start_day)
-        lowest_id = f"{min(max(start, 0), _LAST_ID_SECOND):08X}"
-        cases = cases.where((identifier >= lowest_id) & (created_at >= clock.instant(start)))
+    if "created_at" in predictions.columns:
+        timed = predictions.where(created_at.isNotNull())
+    else:
+        timed = predictions.where(clock.is_timed_id(identifier)).withColumn("created_at", clock.time_in(identifier))
+    is_partitioned = "ingest_date" in predictions.columns
+    if start is not None:
+        timed = timed.where((identifier >= _id_prefix(start).upper()) & (created_at >= clock.instant(start)))
         if is_partitioned:
-            cases = cases.where(F.col("ingest_date") >= clock.utc_date(clock.instant(start)))
-    if end_day is not None:
-        end = clock.local_midnight(end_day) + clock.DAY - 1
-        beyond_ids = f"{min(max(end, 0), _LAST_ID_SECOND):08x}g"
-        cases = cases.where((identifier < beyond_ids) & (created_at < clock.instant(end)))
+            timed = timed.where(F.col("ingest_date") >= clock.utc_date(clock.instant(start)))
+    if end is not None:
+        timed = timed.where((identifier < _id_prefix(end) + "g") & (created_at < clock.instant(end)))
         if is_partitioned:
-            cases = cases.where(F.col("ingest_date") <= clock.utc_date(clock.instant(end)))
-    return cases
+            timed = timed.where(F.col("ingest_date") <= clock.utc_date(clock.instant(end)))
+    return timed
+
+
+def created_on_days(predictions: DataFrame, start_day: str | None, end_day: str | None) -> DataFrame:
+    """Predictions of the clinic's days `start_day` to `end_day` (YYYY-MM-DD); either may be left open.
+
+    The range ends just before 23:59:59 on the last day, as the service's date filter always has.
+    """
+    if start_day is None and end_day is None:
+        return with_creation_time(predictions)
+    start = None if start_day is None else clock.local_midnight(start_day)
+    end = None if end_day is None else clock.local_midnight(end_day) + clock.DAY - 1
+    return created_between(predictions, start, end)
 
 
 def first_finding() -> Column:
@@ -113,3 +122,7 @@ def worklist_disease() -> Column:
 
 def _is_archived(predictions: DataFrame) -> bool:
     return "findings" in predictions.columns
+
+
+def _id_prefix(second: int) -> str:
+    return f"{min(max(second, 0), _LAST_ID_SECOND):08x}"

@@ -9,12 +9,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanward.operators.skew import lookup
 from scanward.workspace import materialize
 
+EDGES_PER_PORTION = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column frame of edges, each `node` with the lowest node of its component as `root`.
@@ -54,20 +57,30 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Turn the edges that share a record batch into stars, which saves passes at no cost in shuffles."""
-    return materialize(edges.distinct().mapInArrow(_stars_per_batch, edges.schema))
+    """Turn the edges that happen to share a task into stars, a bounded portion at a time. This saves passes."""
+    return materialize(edges.distinct().mapInArrow(_stars_per_portion, edges.schema))
 
 
-def _stars_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars_per_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    portion = []
     for batch in batches:
-        ends = pa.concat_arrays(batch.columns)
-        names, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
-        numbers = numbers.reshape(2, -1)
-        root = np.arange(len(names))
-        while ((pairs := root[numbers])[0] != pairs[1]).any():
-            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        children = np.flatnonzero(root != np.arange(len(names)))
-        columns = [pa.array(names[chosen], ends.type) for chosen in (children, root[children])]
-        yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+        portion.append(batch)
+        if sum(map(len, portion)) >= EDGES_PER_PORTION:
+            yield _stars(portion)
+            portion = []
+    if portion:
+        yield _stars(portion)
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Hook each tree under its lowest neighbour and flatten it, until no edge joins two trees."""
+    ends = pa.concat_arrays([batch.column(end) for end in (0, 1) for batch in batches])
+    names = ends.unique().sort()
+    numbers = pc.index_in(ends, names).to_numpy().reshape(2, -1)
+    root = np.arange(len(names))
+    while ((pairs := root[numbers])[0] != pairs[1]).any():
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    children = np.flatnonzero(root != np.arange(len(names)))
+    return pa.RecordBatch.from_arrays([names.take(children), names.take(root[children])], schema=batches[0].schema)

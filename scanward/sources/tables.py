@@ -25,6 +25,8 @@ COMMIT = "commit"
 STREAM_BATCH_BYTES = 64 * 1024**3
 
 _ADDED, _WHOLE = "add", "all"
+# By default Parquet looks at its buffers only every 100 to 10,000 rows, which can be gigabytes of images.
+_LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
 
 
 class Table:
@@ -127,7 +129,9 @@ class Table:
         target = f"{COMMIT}={name}"
         if not self.folder.has(escape_glob(target)):
             staging = f"_staging-{uuid.uuid4().hex}"
-            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{staging}")
+            holds_files = any(kind == "binary" for _, kind in rows.dtypes)
+            writer = rows.write.options(**_LARGE_ROW_OPTIONS) if holds_files else rows.write
+            writer.partitionBy(*partition_by).parquet(f"{self.path}/{staging}")
             self.folder.rename(staging, target)
         written = self.spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{target}"))
         return written.select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scanward.operators import bounded
+from scanward.operators import bounded, components
 from scanward.operators.components import connected_components
 from scanward.operators.ordering import number_rows, page, scan_in_order
 from scanward.operators.skew import HotKeys, find_hot_keys, lookup, lookup_few
@@ -102,7 +102,8 @@ def test_collecting_fails_instead_of_cutting_off(rows):
         bounded.collect_at_most(rows, 10, "things")
 
 
-def test_components_of_long_chains_and_a_large_star(spark, setting):
+def test_components_of_long_chains_and_a_large_star(spark, setting, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_PORTION", 50)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     shuffler = random.Random(0)
     nodes = shuffler.sample(range(2000), 2000)

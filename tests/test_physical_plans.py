@@ -48,6 +48,11 @@ def test_the_worklist_is_a_top_k_over_pruned_row_groups(spark, folders, explaine
     assert "ReadSchema: struct<prediction_id:string,predicted_label:string,examined:boolean>" in text
 
 
+def test_the_whole_worklist_reads_only_the_labels_of_old_cases(spark, folders, explained):
+    text = explained(worklist.priority_worklist(spark, folders["sample"]), "formatted")
+    assert re.search(r"PushedFilters: .*LessThan\(prediction_id", text)
+
+
 def test_the_archive_prunes_days_and_needs_no_parsing(spark, folders, explained, out):
     archive = Archive(spark, out)
     archive.append(read_table(spark, folders["tiny"], "predictions"))

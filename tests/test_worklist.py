@@ -39,6 +39,15 @@ def test_examined_cases_come_last_and_the_summary_adds_up(frame, cases, directio
     assert sum(row.case_count for row in summary) + failures == summary[0].total == len(cases)
 
 
+@pytest.mark.parametrize("direction", worklist.DIRECTIONS)
+@pytest.mark.parametrize("examined", [False, True])
+@pytest.mark.parametrize("hours", [-50, 300])
+def test_a_level_can_make_up_for_a_hundred_hours(frame, direction, examined, hours):
+    rows = [case(1, -1, hours + 99.98, examined=examined), case(2, 4, hours, examined=examined)]
+    (first,) = worklist.worklist(frame("predictions", *rows), as_of=AS_OF, direction=direction, limit=1).collect()
+    assert first.severity_level == (4 if direction == "desc" else -1)
+
+
 @pytest.mark.parametrize(
     ("days", "expected"),
     [
