@@ -1,5 +1,8 @@
 """Checks that refuse a bad argument before any Spark job starts."""
 
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
+
 
 def require_between(name: str, value: int, lowest: int, highest: int | None = None) -> None:
     """Refuse anything but a whole number in `lowest..highest`; `highest` may be left open."""
@@ -17,3 +20,11 @@ def require_one_of(name: str, value: str, choices: tuple[str, ...]) -> None:
 def require_probability(name: str, value: float) -> None:
     if not 0 <= value <= 1:
         raise ValueError(f"{name} must be between 0 and 1, got {value!r}")
+
+
+def require_pattern(spark: SparkSession, pattern: str) -> None:
+    """Spark matches with Java's dialect of regular expressions, so Java has to judge the pattern."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
+        raise ValueError(f"pattern must be a regular expression, got {pattern!r}") from None

@@ -122,10 +122,14 @@ def run(spark: SparkSession, command: str, data_dir: str, save: str | None, **op
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scanward").setLevel(logging.INFO)
-    run(build_session(f"scanward {arguments.command}"), **vars(arguments))
+    try:
+        run(build_session(f"scanward {arguments.command}"), **vars(arguments))
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(2, f"scanward {arguments.command}: {error}\n")
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -26,14 +26,13 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
     parsed = with_parsed(lines.where(text.rlike(r"(?U)\S")), "record", marked, "map<string,string>", allow_nan=False)
     # Every line also counts under a null key, which gives the line totals in the same pass.
-    keys = F.array_append(F.array_distinct(F.map_keys(record)), F.lit(None).cast("string"))
-    last_value = F.try_element_at(F.reverse(F.map_values(record)), _position_from_end(F.map_keys(record), "key"))
+    entries = F.array_append(_last_entry_per_key(record), F.lit(None).cast("struct<key:string,value:string>"))
     tallies = materialize(
-        parsed.select("record", F.explode_outer(keys).alias("key"))
+        parsed.select(record.isNotNull().alias("in_record"), F.inline_outer(entries))
         .select(
             F.substr("key", F.lit(2)).alias("field_name"),
-            _json_type(last_value).alias("json_type"),
-            record.isNotNull().alias("in_record"),
+            _json_type(F.col("value")).alias("json_type"),
+            "in_record",
         )
         .groupBy(field)
         .agg(
@@ -83,9 +82,14 @@ def pair_with_images(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _position_from_end(values: Column, value: str) -> Column:
-    """Of a key that is written twice the last value counts."""
-    return F.array_position(F.reverse(values), F.col(value)).cast("int")
+def _last_entry_per_key(record: Column) -> Column:
+    """Spark keeps both values of a key that is written twice; the last one counts."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
 
 
 def _json_type(marked_value: Column) -> Column:

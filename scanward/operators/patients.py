@@ -1,9 +1,11 @@
 """Reports that bring the patient registry and the predictions together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanward.arguments import require_between
+from scanward.arguments import require_between, require_pattern
 from scanward.functions.demographics import SEXES
 from scanward.functions.numbers import finite_or_null, scrub_non_finite
 from scanward.functions.text import has_text, name_key, name_matches, text_or_null
@@ -27,7 +29,10 @@ def prediction_counts(predictions: DataFrame) -> DataFrame:
 
 def matching_patients(patients: DataFrame, pattern: str | None = None) -> DataFrame:
     """Records whose name matches a regular expression in any letter case; all of them without one."""
-    return patients.where(name_matches(F.col("patient_name"), pattern)) if pattern else patients
+    if not pattern:
+        return patients
+    require_pattern(patients.sparkSession, pattern)
+    return patients.where(name_matches(F.col("patient_name"), pattern))
 
 
 def totals(patients: DataFrame, predictions: DataFrame, pattern: str | None = None) -> DataFrame:
@@ -66,18 +71,19 @@ def histories(patients: DataFrame, predictions: DataFrame) -> DataFrame:
         F.coalesce(text_or_null(first_finding()["disease"]), F.lit(NO_DISEASE)).alias("disease"),
         case_level().alias("severity_level"),
     )
-
-    def numbered(rows: DataFrame, sliced: HotKeys | None) -> DataFrame:
-        one, newest_first = F.lit(1), [F.desc("prediction_id")]
-        counts = {"running": {"history_no": one}, "totals": {"total_predictions": one}}
-        return scan_in_order(rows, group=["patient_id"], order=newest_first, hot=sliced, **counts)
-
-    # Ordinary patients are numbered and joined in one shuffle. Hot ones are few by definition, so their
-    # contact details can be broadcast to their slices.
-    seen = numbered(entries.where(~hot.is_hot()), HotKeys("patient_id")).join(contacts, "patient_id")
+    numbered = partial(
+        scan_in_order,
+        group=["patient_id"],
+        order=[F.desc("prediction_id")],
+        running={"history_no": F.lit(1)},
+        totals={"total_predictions": F.lit(1)},
+    )
+    # Ordinary patients are numbered and joined in one shuffle. There are at most four hot ones per
+    # shuffle partition, so their contact details can be broadcast to their slices.
+    seen = numbered(entries.where(~hot.is_hot()), hot=HotKeys("patient_id")).join(contacts, "patient_id")
     if hot:
         hot_contacts = F.broadcast(contacts.where(hot.is_hot()))
-        seen = seen.unionByName(numbered(entries.where(hot.is_hot()), None).join(hot_contacts, "patient_id"))
+        seen = seen.unionByName(numbered(entries.where(hot.is_hot())).join(hot_contacts, "patient_id"))
     unseen = groups_absent_from(contacts, identified, "patient_id")
     return (
         seen.unionByName(unseen, allowMissingColumns=True)

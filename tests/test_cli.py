@@ -29,6 +29,13 @@ def test_compacting_an_unused_folder_does_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_bad_argument_is_one_line_of_error(spark, folders, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["priority_worklist", folders["tiny"], "--limit", "0"])
+    assert "limit must be a whole number between 1 and 500" in capsys.readouterr().err
+
+
 def test_required_options_are_enforced():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["score_kafka_topic", "data"])

@@ -88,7 +88,7 @@ def test_bad_arguments_are_refused(frame, operator, arguments):
         operator(frame("predictions"), **arguments)
 
 
-@pytest.mark.parametrize("arguments", [{"limit": 0}, {"limit": 201}, {"skip": -1}])
+@pytest.mark.parametrize("arguments", [{"limit": 0}, {"limit": 201}, {"skip": -1}, {"pattern": "(("}])
 def test_bad_directory_pages_are_refused(frame, arguments):
     with pytest.raises(ValueError):
         patients.directory(frame("patients"), frame("predictions"), **arguments)
