@@ -59,11 +59,20 @@ def import_files(
 
 
 def score_kafka_topic(
-    spark: SparkSession, data_dir: str, *, servers: str, topic: str, output_dir: str, interval: str = "500 milliseconds"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    servers: str,
+    topic: str,
+    output_dir: str,
+    image_folder: str | None = None,
+    interval: str = "500 milliseconds",
 ) -> None:
     """Run the scoring stream on a Kafka topic until it is stopped."""
     source = KafkaTopic(spark, servers, topic)
-    streams.stream_score_ingest(spark, data_dir, topic=source, output_dir=output_dir, interval=interval)
+    streams.stream_score_ingest(
+        spark, data_dir, topic=source, image_folder=image_folder, output_dir=output_dir, interval=interval
+    )
 
 
 def score_with_network(

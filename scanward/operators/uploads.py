@@ -1,5 +1,7 @@
 """Validating upload forms and finding the patient behind each."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +85,14 @@ def resolve_patients(uploads: DataFrame, patients: DataFrame, id_digits: int = P
     'created' for the earliest upload of an unknown name, or 'reused' for its later ones.
     """
     name = name_key(F.col("patient_name")).alias("name")
-    nameless = uploads.where(~has_text(F.col("patient_id")) & has_text(F.col("patient_name")))
-    nameless = nameless.select("upload_id", "received_at", name)
+    without_id = uploads.where(~has_text(F.col("patient_id")) & has_text(F.col("patient_name")))
+    without_id = without_id.select("upload_id", "received_at", name)
     namesakes = patients.groupBy(name).agg(
         F.count_distinct("patient_id").alias("candidates"),
         F.min_by("patient_id", "record_id").alias("matched_patient_id"),
     )
     names = materialize(
-        nameless.groupBy("name")
+        without_id.groupBy("name")
         .agg(F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("first_upload"))
         .join(namesakes, "name", "left")
     )
@@ -99,7 +101,7 @@ def resolve_patients(uploads: DataFrame, patients: DataFrame, id_digits: int = P
     names = names.join(_new_patient_ids(names.where(is_unknown), taken, id_digits), "name", "left")
 
     outcome = F.when(~is_unknown, "matched").when(F.col("upload_id") == F.col("first_upload"), "created")
-    return lookup(nameless, names, "name", spread_by="upload_id", how="inner").select(
+    return lookup(without_id, names, "name", spread_by="upload_id", how="inner").select(
         "upload_id",
         outcome.otherwise("reused").alias("outcome"),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
@@ -128,16 +130,15 @@ def _new_patient_ids(names: DataFrame, taken: DataFrame, digits: int) -> DataFra
 
     Each name draws an id from its hash. Among many millions some draws collide; the losers draw again.
     """
-    granted, attempt = None, 0
-    while True:
+    waiting, granted = names, None
+    for attempt in itertools.count():
         number = F.pmod(F.xxhash64("name", F.lit(attempt)), F.lit(10**digits))
-        draws = names.select("name", F.format_string(f"P%0{digits}d", number).alias("patient_id"))
+        draws = waiting.select("name", F.format_string(f"P%0{digits}d", number).alias("patient_id"))
         winners = draws.groupBy("patient_id").agg(F.min("name").alias("name"))
         winners = winners.join(taken.distinct(), "patient_id", "left_anti")
         if granted is not None:
             winners = granted.unionByName(winners.join(granted, "patient_id", "left_anti"))
         granted = materialize(winners)
-        names = names.join(granted, "name", "left_anti")
-        if names.isEmpty():
+        waiting = names.join(granted, "name", "left_anti")
+        if waiting.isEmpty():
             return granted.withColumnRenamed("patient_id", "new_patient_id")
-        attempt += 1

@@ -18,7 +18,7 @@ from scanward.operators.cases import as_cases, top_finding_columns
 from scanward.operators.scoring import TRIAGE_THRESHOLD
 from scanward.plans.defaults import AS_OF, stored_labeller
 from scanward.sources.connectors import Sink
-from scanward.sources.image_store import ImageStore
+from scanward.sources.image_store import ImageFolder, ImageStore
 from scanward.sources.tables import read_table, stream_table
 from scanward.sources.topics import Topic
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
@@ -38,16 +38,21 @@ def stream_score_ingest(
     *,
     threshold: float = TRIAGE_THRESHOLD,
     topic: Topic | None = None,
+    image_folder: str | None = None,
     more_sinks: Sequence[Sink] = (),
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """The main job: score every announced image into the results table and the archive."""
+    """The main job: score every announced image into the results table and the archive.
+
+    Messages and images come from the data folder's tables, unless a `topic` or an `image_folder` is given.
+    """
     job, own_checkpoint = _open(ScoringStream, spark, output_dir, more_sinks)
     messages = topic.stream() if topic else stream_table(spark, data_dir, "scan_messages")
-    files, labeller = ImageStore(spark, data_dir).versions, stored_labeller(spark, data_dir, threshold)
-    job.start(messages, files, labeller, checkpoint_dir or own_checkpoint, interval).awaitTermination()
+    images = ImageFolder(image_folder) if image_folder else ImageStore(spark, data_dir)
+    labeller = stored_labeller(spark, data_dir, threshold)
+    job.start(messages, images, labeller, checkpoint_dir or own_checkpoint, interval).awaitTermination()
     return _results(job).drop("top_disease")
 
 
@@ -187,8 +192,8 @@ def _open(job_class: type[Job], spark: SparkSession, output_dir: str | None, *op
 def _score_landed(spark: SparkSession, data_dir: str, folder: str, threshold: float) -> DataFrame:
     """Score the images that were landed and announced in `folder`, with the data folder's scorer."""
     job, checkpoint = _open(ScoringStream, spark, folder)
-    files, labeller = ImageStore(spark, folder).versions, stored_labeller(spark, data_dir, threshold)
-    job.start(stream_table(spark, folder, "scan_messages"), files, labeller, checkpoint).awaitTermination()
+    images, labeller = ImageStore(spark, folder), stored_labeller(spark, data_dir, threshold)
+    job.start(stream_table(spark, folder, "scan_messages"), images, labeller, checkpoint).awaitTermination()
     return _results(job)
 
 

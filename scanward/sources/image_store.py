@@ -1,13 +1,28 @@
-"""The image store: one table row per file, because billions of small files overwhelm a file system."""
+"""Where images are kept: as rows of a table, or as single files that another system lands."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Protocol
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanward import schemas
+from scanward.functions.paths import store_path
 from scanward.operators.bounded import without_keys
 from scanward.sources.tables import COMMIT, table_in
 
 
+class ImageSource(Protocol):
+    def files_for(self, announcements: DataFrame) -> DataFrame:
+        """`image_files` rows, as of now, that include every existing file named in `hdfs_path`."""
+
+
 class ImageStore:
+    """One table row per file, because billions of small files overwhelm a file system."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.table = table_in(spark, folder, "image_files")
 
@@ -17,16 +32,49 @@ class ImageStore:
             files.select("file_path", F.current_timestamp().alias("modified_at"), "file_bytes")
         )
 
-    def versions(self) -> DataFrame:
-        """Every landed version of every file. Scoring reads this and keeps the newest of what it needs."""
+    def files_for(self, announcements: DataFrame) -> DataFrame:
+        """Every landed version of every file; scoring narrows the scan and keeps the newest."""
         return self.table.read()
 
     def read(self) -> DataFrame:
         """One row per path. Overwritten versions are found on the paths alone, not by shuffling bytes."""
         commits = self.table.live_commits()
         if len(commits) < 2:
-            return self.versions()
+            return self.table.read()
         versions = self.table.read_commits(commits)
         newest = F.max(COMMIT).over(Window.partitionBy("file_path"))
         overwritten = versions.select("file_path", COMMIT, newest.alias("newest")).where(f"`{COMMIT}` < newest")
         return without_keys(versions, overwritten.drop("newest")).drop(COMMIT)
+
+
+@dataclass(frozen=True)
+class ImageFolder:
+    """Single files below a URI such as hdfs://host:9000/imaging/images, on a file system that Arrow reaches.
+
+    Tasks open just the announced files, so the folder is never listed. A path outside it counts as missing.
+    """
+
+    uri: str
+
+    def files_for(self, announcements: DataFrame) -> DataFrame:
+        paths = announcements.select(store_path(F.col("hdfs_path")).alias("file_path")).dropna().distinct()
+        # Paths are tiny, so adaptive execution would otherwise give all their files to one task.
+        tasks = announcements.sparkSession.sparkContext.defaultParallelism
+        return paths.repartition(tasks, F.xxhash64("file_path")).mapInArrow(self._open, schemas.IMAGE_FILES)
+
+    def _open(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(self.uri)
+        for batch in batches:
+            inside = [path for path in batch["file_path"].to_pylist() if _lies_below(root, path)]
+            for found in file_system.get_file_info(inside):
+                if found.is_file:
+                    with file_system.open_input_file(found.path) as file:
+                        row = {"file_path": found.path, "modified_at": found.mtime, "file_bytes": file.read()}
+                    yield pa.RecordBatch.from_pylist([row])
+
+
+def _lies_below(root: str, path: str) -> bool:
+    """Paths come from messages, so they may lead elsewhere or be no possible file name at all."""
+    names = path.split("/")
+    is_possible = "\0" not in path and len(path.encode()) < 4096 and all(len(name.encode()) < 256 for name in names)
+    return is_possible and ".." not in names and path.startswith(f"{root.rstrip('/')}/")

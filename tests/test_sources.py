@@ -173,9 +173,21 @@ def test_kafka_offsets_are_unique_across_partitions(spark):
     assert sorted(messages.collect()) == [(5, "ảnh"), (2**48 + 5, "ảnh")]
 
 
-def test_documents_are_keyed_by_prediction(spark, frame, out):
-    DocumentStore("json", {"path": out}).append(frame("predictions", {"prediction_id": "a"}))
-    assert spark.read.json(out).first()["_id"] == "a"
+def test_predictions_survive_a_document_store(spark, folders, out):
+    predictions = read_table(spark, folders["awkward"], "predictions").drop("examined", "examined_at")
+    store = DocumentStore("json", {"path": out})
+    store.append(predictions)
+    assert {"_id", "Image Index", "Follow-up #"} <= set(spark.read.json(out).columns)
+    assert_same_rows(store.read_predictions(spark).select(*predictions.columns), predictions)
+
+
+def test_document_times_without_an_offset_are_in_the_stores_zone(spark, tmp_path):
+    times = {"local": "2024-01-02T07:00:00.000001", "stated": "2024-01-02T00:00:00Z", "junk": "soon"}
+    lines = [json.dumps({"_id": key, "created_at": text}) for key, text in times.items()]
+    (tmp_path / "patients.json").write_text("\n".join(lines))
+    patients = DocumentStore("json", {"path": str(tmp_path)}, "+07:00").read_patients(spark)
+    read = {row["record_id"]: row["created_at"] for row in rows_of(patients)}
+    assert read == {"local": moment(2, micros=1), "stated": moment(2), "junk": None}
 
 
 def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, setting):
