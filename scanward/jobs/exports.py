@@ -55,6 +55,7 @@ def fetch_predicted_images(predictions: DataFrame, files: DataFrame, output_dir:
         "file_path",
         spread_by="image_index",
         hot=find_hot_keys(located, "file_path"),
+        heavy=True,
     )
     is_found = images.byte_length() > 0
     status = (

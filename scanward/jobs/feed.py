@@ -50,9 +50,7 @@ def feed_manifest(
     inbox = inbox.select(F.col("file_path").alias("inbox_path"), "file_bytes")
     copies = listed.select("inbox_path", F.col("hdfs_path").alias("file_path")).distinct()
     hot = find_hot_keys(listed, "inbox_path")
-    # If the lines were broadcast, the one task that reads a much-listed image would write all its copies.
-    copies = copies.hint("merge") if hot else copies
-    found = lookup(copies, inbox, "inbox_path", spread_by="file_path", how="inner", hot=hot)
+    found = lookup(copies, inbox, "inbox_path", spread_by="file_path", how="inner", hot=hot, heavy=True)
     landed = ImageStore(spark, output_dir).land(found)
 
     sizes = landed.select(F.col("file_path").alias("hdfs_path"), byte_length().alias("byte_length"))

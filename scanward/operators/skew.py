@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanward.operators.bounded import fits_broadcast, measured
+from scanward.session import SHUFFLE_PARTITIONS
 
 SAMPLE_FRACTION = 0.02
 FEWEST_SIGHTINGS = 10
@@ -44,7 +45,7 @@ def find_hot_keys(frame: DataFrame, column: str) -> HotKeys:
 
     A key is hot if it is larger than one of `pieces` equal shares, so fewer than `pieces` keys can be.
     """
-    pieces = PIECES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * _shuffle_partitions(frame)
     largest = (
         frame.select(F.xxhash64(column).alias("key_hash"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -70,18 +71,23 @@ def lookup(
     spread_by: str,
     how: str = "left",
     hot: HotKeys | None = None,
+    heavy: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per key; `how` is left, inner, left_semi or left_anti.
 
     Facts of a hot key are spread by a hash of their own id `spread_by`, which a retried task
     reproduces, and only the hot keys' dimension rows are repeated. Pass `hot` when the keys can be
-    read more cheaply than by computing `facts`.
+    read more cheaply than by computing `facts`, and `heavy` when dimension rows are whole files.
     """
     hot = find_hot_keys(facts, on) if hot is None else hot
     if not hot:
         return facts.join(dimension, on, how)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.pieces()))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+    if heavy:
+        # Judging by their own small size, Spark would broadcast the facts or merge their partitions, and
+        # one task would make all copies of a hot file after all.
+        salted = salted.repartition(_shuffle_partitions(facts), on, "_salt").hint("merge")
     return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
@@ -103,3 +109,7 @@ def groups_absent_from(groups: DataFrame, other: DataFrame, on: str) -> DataFram
     """
     present = other.select(on).distinct().withColumn("_present", F.lit(True))
     return groups.join(present, on, "left").where("_present IS NULL").drop("_present")
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))

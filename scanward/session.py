@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,7 +32,12 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    # Spark's default of 200 partitions, each with its own state store, only slows a single machine down.
-    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, default_partitions(spark))
     return spark
+
+
+def default_partitions(spark: SparkSession) -> int:
+    """Spark's fixed 200 only slow a single machine down, and leave most of a large cluster idle."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if spark.sparkContext.master.startswith("local") else max(200, 2 * cores)

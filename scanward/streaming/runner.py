@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from scanward.session import SHUFFLE_PARTITIONS, default_partitions
 from scanward.sources.filesystem import Folder
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -29,7 +30,8 @@ def start_stream(
     tables skip it, while a query with a new checkpoint can never be mistaken for the old one. An
     error in `write` stops the stream before the checkpoint moves on.
     """
-    may_repeat = Folder(stream.sparkSession, checkpoint_dir).has("offsets")
+    spark = stream.sparkSession
+    may_repeat = Folder(spark, checkpoint_dir).has("offsets")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_repeat
@@ -37,14 +39,15 @@ def start_stream(
             # State is only committed if the batch is computed, which tables that skip it would not do.
             batch.write.format("noop").mode("append").save()
         may_repeat = False
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("streams need PySpark's default pinned-thread mode to identify their batches")
         write(batch, f"{query_id}-{batch_id}")
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    # The first start fixes the number of state partitions for the life of the checkpoint.
+    with _default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(default_partitions(spark))}):
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 

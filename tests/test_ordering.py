@@ -84,6 +84,14 @@ def test_no_task_gets_a_hot_key_whole(rows, setting):
         assert max(task.rows for task in tasks) < 2000
 
 
+def test_copies_of_a_heavy_row_stay_spread_under_adaptive_execution(spark, rows, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", True)
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    files = spark.createDataFrame([("hot", b"bytes")], "key string, content binary")
+    copies = lookup(rows.coalesce(1), files, "key", spread_by="id", how="inner", heavy=True)
+    assert copies.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_numbers_and_tables_are_whole_after_every_task_was_retried(spark, rows, out):
     def die_once(batches):
         yield from batches
