@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanward.jobs import exports
 from scanward.operators import captions, images
+from scanward.sources.image_store import read_images
 from scanward.sources.tables import read_table
 from scanward.workspace import run_folder
 
 
 def store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image store folder by folder."""
-    return images.folder_listing(read_table(spark, data_dir, "image_files"))
+    return images.folder_listing(read_images(spark, data_dir))
 
 
 def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file to find the corrupt and the undersized ones."""
-    return images.scan_files(read_table(spark, data_dir, "image_files"))
+    return images.scan_files(read_images(spark, data_dir))
 
 
 def image_preprocess(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every picture in the scorer's input format and show its digest and brightness."""
-    files = read_table(spark, data_dir, "image_files")
+    files = read_images(spark, data_dir)
     return exports.prepare_images(files, run_folder(spark, output_dir)).drop("pixels")
 
 
@@ -28,7 +29,7 @@ def image_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """Write the file behind every predicted image name and show which cannot be served."""
     return exports.fetch_predicted_images(
         read_table(spark, data_dir, "predictions"),
-        read_table(spark, data_dir, "image_files"),
+        read_images(spark, data_dir),
         run_folder(spark, output_dir),
     ).drop("file_bytes")
 
@@ -41,4 +42,4 @@ def caption_profile(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 def caption_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every caption with the size of its picture, or the reason why that does not open."""
     lines = read_table(spark, data_dir, "caption_lines")
-    return captions.pair_with_images(lines, read_table(spark, data_dir, "image_files"))
+    return captions.pair_with_images(lines, read_images(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanward.functions.messages import MESSAGE_COLUMNS
 from scanward.jobs import exports, feed, intake
 from scanward.operators import manifest, uploads
+from scanward.sources.image_store import read_images
 from scanward.sources.tables import read_table
 from scanward.workspace import run_folder
 
@@ -38,7 +39,7 @@ def manifest_feed(
     """Land and announce the manifest's images in numbered batches, and list the lines that were sent."""
     result = feed.feed_manifest(
         read_table(spark, data_dir, "manifest_lines"),
-        read_table(spark, data_dir, "image_files"),
+        read_images(spark, data_dir),
         run_folder(spark, output_dir),
         batch_size=batch_size,
     )

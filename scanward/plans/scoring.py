@@ -10,6 +10,7 @@ from scanward.operators.cases import top_finding_columns
 from scanward.operators.scorers import LinearScorer, OutputClass, Scorer, load_classes
 from scanward.operators.scoring import DEFAULT_THRESHOLD, TRIAGE_THRESHOLD, Labeller
 from scanward.plans.defaults import stored_labeller
+from scanward.sources.image_store import read_images
 from scanward.sources.tables import read_table, write_table
 from scanward.workspace import run_folder
 
@@ -25,7 +26,7 @@ def batch_score_images(
     """Label every file of the store, with the data folder's linear scorer unless another is given."""
     scorer = scorer or LinearScorer.from_table(read_table(spark, data_dir, "model_classes"))
     labeller = Labeller(scorer, _grades(spark, data_dir), threshold)
-    files = read_table(spark, data_dir, "image_files")
+    files = read_images(spark, data_dir)
     return exports.label_images(files, labeller, run_folder(spark, output_dir)).select(
         "file_path", F.size("findings").alias("finding_count"), *top_finding_columns(), "label_json"
     )
@@ -34,7 +35,7 @@ def batch_score_images(
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disease's probability for every stored picture."""
     scorer = LinearScorer.from_table(read_table(spark, data_dir, "model_classes"))
-    return scoring.class_probabilities(read_table(spark, data_dir, "image_files"), scorer)
+    return scoring.class_probabilities(read_images(spark, data_dir), scorer)
 
 
 def severity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def model_change_matrix(spark: SparkSession, data_dir: str, *, threshold: float
     """Stored levels against those that today's scorer gives the same images, ahead of a backfill."""
     return audits.model_change_matrix(
         read_table(spark, data_dir, "predictions"),
-        read_table(spark, data_dir, "image_files"),
+        read_images(spark, data_dir),
         stored_labeller(spark, data_dir, threshold),
     )
 
@@ -86,7 +87,7 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_finding_scorer(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Learn a scorer from reader labels, save it as `model_classes` and show its held-out predictions."""
-    lines, files = read_table(spark, data_dir, "manifest_lines"), read_table(spark, data_dir, "image_files")
+    lines, files = read_table(spark, data_dir, "manifest_lines"), read_images(spark, data_dir)
     training = finding_scorer.train(finding_scorer.reader_examples(lines, files))
     write_table(training.scorer.to_table(spark), run_folder(spark, output_dir), "model_classes")
     return training.held_out

@@ -18,7 +18,7 @@ from scanward.operators.cases import as_cases, top_finding_columns
 from scanward.operators.scoring import TRIAGE_THRESHOLD
 from scanward.plans.defaults import AS_OF, stored_labeller
 from scanward.sources.connectors import Sink
-from scanward.sources.image_store import ImageFolder, ImageStore
+from scanward.sources.image_store import ImageFolder, ImageStore, read_images
 from scanward.sources.tables import read_table, stream_table
 from scanward.sources.topics import Topic
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
@@ -77,7 +77,7 @@ def feed_and_score(
 ) -> DataFrame:
     """The start-up job: feed the manifest, score what it announces, and count the results."""
     folder = run_folder(spark, output_dir)
-    feed_manifest(read_table(spark, data_dir, "manifest_lines"), read_table(spark, data_dir, "image_files"), folder)
+    feed_manifest(read_table(spark, data_dir, "manifest_lines"), read_images(spark, data_dir), folder)
     return (
         _score_landed(spark, data_dir, folder, threshold)
         .groupBy("top_disease", "top_level")

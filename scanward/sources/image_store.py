@@ -47,6 +47,14 @@ class ImageStore:
         return without_keys(versions, overwritten.drop("newest")).drop(COMMIT)
 
 
+def read_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every file in a data folder's image store."""
+    store = ImageStore(spark, folder)
+    if not store.table.exists():
+        raise FileNotFoundError(f"no table at {store.table.path}")
+    return store.read()
+
+
 @dataclass(frozen=True)
 class ImageFolder:
     """Single files below a URI such as hdfs://host:9000/imaging/images, on a file system that Arrow reaches.

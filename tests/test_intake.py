@@ -8,7 +8,7 @@ from collections import defaultdict
 from scanward.jobs.feed import feed_manifest
 from scanward.jobs.intake import take_in_uploads
 from scanward.operators.uploads import resolve_patients
-from scanward.plans import intake, streams
+from scanward.plans import images, intake, streams
 from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import read_table
 from tests.support.awkward import moment
@@ -183,6 +183,7 @@ def test_the_feed_reports_gaps_overwrites_images_and_announces_once(spark, frame
     assert feed(b"new").messages_sent == 0
     landed = [{"file_path": f"/imaging/images/batch_00{n}/a.png", "file_bytes": b"new"} for n in (1, 2)]
     assert_same_rows(ImageStore(spark, out).read().drop("modified_at"), landed)
+    assert images.image_scan(spark, out).count() == len(landed)
 
     messages = read_table(spark, out, "scan_messages").orderBy("msg_offset").collect()
     assert [row.msg_offset for row in messages] == [1, 2, 3]
