@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanward.llm import mixing, personal_data, quality, secret_scan
+from scanward.llm import decontamination, jaccard_join, line_dedup, mixing, personal_data, quality, secret_scan
 from scanward.llm.expressions import spans_as_text
 from scanward.sources.tables import read_table
 
@@ -18,6 +18,33 @@ MIX_BUDGET = 1.5
 MOST_COPIES = 2
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by a Jaccard similarity of 0.85 on 4-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, and how many lines it lost."""
+    marked = line_dedup.mark_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return marked.select(
+        "doc_id",
+        line_dedup.without_lines("text", "repeated_lines").alias("text"),
+        F.size("repeated_lines").cast("long").alias("n_removed_lines"),
+    )
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and the one that it matches best."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    worst = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("best"))
+    return (
+        docs.select("doc_id")
+        .join(worst, "doc_id", "left")
+        .select("doc_id", F.isnotnull("best").alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), "best.*")
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     plan = production_mix(read_table(spark, data_dir, "documents"))

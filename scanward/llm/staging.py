@@ -10,6 +10,9 @@ from scanward.sources.filesystem import escape_glob
 from scanward.workspace import run_folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BLOOM_WORDS = 2**19
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_OVERHEAD_BYTES = 64
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double")
 
@@ -33,13 +36,18 @@ class Scratch:
         folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
     def table(self, frame: DataFrame) -> DataFrame:
-        """Compute `frame` once and read it back.
+        """Compute `frame` once and read it back. The shuffle files that led to it are released at once.
 
         A join of two such tables shuffles both sides afresh, which is what lets Spark split its hot keys.
         """
         self._tables += 1
         path = f"{self._folder}/table-{self._tables}"
-        frame.write.option("parquet.enable.dictionary", False).parquet(path)
+        usual = self._spark.conf.get(_DROP_SHUFFLE_FILES)
+        self._spark.conf.set(_DROP_SHUFFLE_FILES, True)
+        try:
+            frame.write.option("parquet.enable.dictionary", False).parquet(path)
+        finally:
+            self._spark.conf.set(_DROP_SHUFFLE_FILES, usual)
         return self._spark.read.schema(frame.schema).parquet(escape_glob(path))
 
     def side(self, frame: DataFrame) -> DataFrame:
@@ -49,12 +57,22 @@ class Scratch:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a table or checkpoint, and mark it for broadcasting if it takes at most `BROADCAST_BYTES`."""
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(stored.columns))
-    for name, kind in stored.dtypes:
-        if kind not in _FIXED_WIDTH_TYPES:
-            row_bytes += 2 * F.coalesce(F.octet_length(stored[name].cast("string")).cast("long"), F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _fits(stored) else stored
+
+
+def join_rare_matches(facts: DataFrame, stored: DataFrame, on: str) -> DataFrame:
+    """An inner join on a 64-bit hash that few of the many `facts` survive.
+
+    If `stored` is too large to broadcast, a Bloom filter of at most `BLOOM_WORDS` rows is broadcast instead, and
+    only the facts that pass it are shuffled.
+    """
+    if _fits(stored):
+        return facts.join(F.broadcast(stored), on)
+    word = F.col(on).bitwiseAND(BLOOM_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({on}, {shift}) & 63))" for shift in (24, 30, 36)))
+    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return facts.join(F.broadcast(bloom), passes, "left_semi").join(stored.hint("merge"), on)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -68,3 +86,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def row_key() -> Column:
     """What tells documents apart even if their ids repeat or are null. Joins on it match nulls too."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _fits(stored: DataFrame) -> bool:
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(stored.columns))
+    for name, kind in stored.dtypes:
+        if kind not in _FIXED_WIDTH_TYPES:
+            row_bytes += 2 * F.coalesce(F.octet_length(stored[name].cast("string")).cast("long"), F.lit(0))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
