@@ -48,7 +48,7 @@ def find_hot_keys(frame: DataFrame, column: str) -> HotKeys:
     pieces = PIECES_PER_PARTITION * _shuffle_partitions(frame)
     largest = (
         frame.select(F.xxhash64(column).alias("key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
         .count()
         .where(F.col("count") >= FEWEST_SIGHTINGS)
@@ -82,13 +82,22 @@ def lookup(
     hot = find_hot_keys(facts, on) if hot is None else hot
     if not hot:
         return facts.join(dimension, on, how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.pieces()))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    if heavy:
-        # Judging by their own small size, Spark would broadcast the facts or merge their partitions, and
-        # one task would make all copies of a hot file after all.
-        salted = salted.repartition(_shuffle_partitions(facts), on, "_salt").hint("merge")
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+    if not heavy:
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.pieces()))
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+        return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+
+    # Judging by their own small size, Spark would broadcast the facts or merge their partitions, and hashing
+    # may put a key's few pieces together. So the pieces are sent to consecutive partitions by number.
+    partitions = _shuffle_partitions(facts)
+    pieces = F.least(hot.pieces(), F.lit(partitions))
+
+    def placed(frame: DataFrame, piece: Column) -> DataFrame:
+        task = F.pmod(F.hash(on) + F.col("_task"), F.lit(partitions)).cast("int")
+        return frame.withColumn("_task", piece).withColumn("_task", task).repartitionById(partitions, "_task")
+
+    spread = placed(facts, F.pmod(F.xxhash64(spread_by), pieces)).hint("merge")
+    return spread.join(placed(dimension, F.explode(F.sequence(F.lit(0), pieces - 1))), [on, "_task"], how).drop("_task")
 
 
 def lookup_few(facts: DataFrame, dimension: DataFrame, on: str, *, spread_by: str, how: str = "left") -> DataFrame:

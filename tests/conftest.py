@@ -28,12 +28,18 @@ def spark():
     return session
 
 
+class DataFolders(dict):
+    """Data folders by name. Only tests that ask for sample data need TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], {"tiny": "sf0.001", "sample": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     awkward = tmp_path_factory.mktemp("awkward")
     write_awkward_folder(awkward)
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {"awkward": str(awkward), "tiny": str(root / "sf0.001"), "sample": str(root / "sf0.01")}
+    return DataFolders(awkward=str(awkward))
 
 
 @pytest.fixture(params=["awkward", "sample"], scope="session")

@@ -84,7 +84,25 @@ def test_no_task_gets_a_hot_key_whole(rows, setting):
         assert max(task.rows for task in tasks) < 2000
 
 
-def test_copies_of_a_heavy_row_stay_spread_under_adaptive_execution(spark, rows, setting):
+def test_hot_keys_are_the_same_every_time(rows, setting):
+    setting("spark.sql.shuffle.partitions", 50)
+    first, *others = [find_hot_keys(rows, "key") for _ in range(10)]
+    assert first and others == [first] * 9
+
+
+@pytest.mark.parametrize("partitions", [3, 4, 8])
+def test_every_piece_of_a_heavy_row_gets_its_own_task(spark, rows, setting, partitions):
+    setting("spark.sql.shuffle.partitions", partitions)
+    files = spark.createDataFrame([("hot", b"bytes")], "key string, content binary")
+    hot = HotKeys("key", {files.select(F.xxhash64("key")).first()[0]: 3})
+    copies = lookup(rows, files, "key", spread_by="id", how="inner", hot=hot, heavy=True)
+    tasks = copies.select(F.spark_partition_id()).collect()
+    assert (len(tasks), len(set(tasks))) == (2000, 3)
+
+
+@pytest.mark.parametrize("partitions", [3, 4, 8])
+def test_copies_of_a_heavy_row_stay_spread_under_adaptive_execution(spark, rows, setting, partitions):
+    setting("spark.sql.shuffle.partitions", partitions)
     setting("spark.sql.adaptive.coalescePartitions.enabled", True)
     setting("spark.sql.autoBroadcastJoinThreshold", "10m")
     files = spark.createDataFrame([("hot", b"bytes")], "key string, content binary")
