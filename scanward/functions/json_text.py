@@ -1,25 +1,38 @@
 """Strict JSON reading on top of `from_json`."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
+
 
 def with_parsed(frame: DataFrame, name: str, text: Column, schema: str, *, allow_nan: bool = True) -> DataFrame:
     """Add `text` parsed as exactly one JSON value of type `schema`; null for anything else.
 
     `from_json` stops after the first value and would accept `{"a": 1} junk`. Here the text is read
-    as the first element of a two-element array, which closes properly only if nothing trails it.
+    as the first element of a two-element array, which closes properly only if nothing trails it. The rare
+    text that might close this array by itself must also be the only element of another one.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    envelope = F.concat(F.lit("["), text, F.lit(",null]"))
+    without_nan = F.regexp_replace(text, "NaN|Infinity", "0")
+    is_alone = F.json_array_length(F.concat(F.lit("["), without_nan, F.lit("]"))) == 1
+    is_contained = F.when(text.contains("null") & text.rlike(r",\s*null\s*\]"), is_alone).otherwise(True)
+    envelope = F.when(is_contained, F.concat(F.lit("["), text, F.lit(",null]")))
     pair = with_column_once(frame, name, F.from_json(envelope, f"array<{schema}>", options))
     return pair.withColumn(name, F.expr(f"IF(size({name}) = 2 AND get({name}, 1) IS NULL, get({name}, 0), NULL)"))
 
 
+def numbers_quoted(text: Column, keys: Iterable[str]) -> Column:
+    """JSON text in which the numbers under these keys are strings. Read as text, a bare one passes through a double."""
+    any_key = "|".join(rf"\Q{key}\E" for key in keys)
+    return F.regexp_replace(text, rf'("(?:{any_key})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
 def to_json_with_nulls(value: Column) -> Column:
     """JSON text that spells out null fields and leaves non-ASCII text unescaped."""
     return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanward.functions.json_text import with_column_once, with_parsed
+from scanward.functions.numbers import finite_or_null
 
 NO_FINDING = "No Finding"
 ERROR = "Error"
@@ -99,10 +100,21 @@ def most_severe_first(findings: Column) -> Column:
     return F.when(F.size(findings) > 1, F.sort_array(keyed)["finding"]).otherwise(findings)
 
 
-def probability_pct(probability: Column) -> Column:
-    """A decimal probability as a percentage with one decimal; values above 1 are percentages already."""
-    scaled = (F.round(probability, 3) * 100).cast("double")
-    return F.when(probability <= 1, scaled).otherwise(F.round(probability, 1).cast("double"))
+def probability_pct(written: Column) -> Column:
+    """A probability as a percentage with one decimal, 0 if absent; values above 1 are percentages already.
+
+    It is rounded as a decimal wherever it fits one, because a double would round halves such as 0.6545 down.
+    """
+
+    def percentage(probability: Column) -> Column:
+        scaled = (F.round(probability, 3) * 100).cast("double")
+        return F.when(probability <= 1, scaled).otherwise(F.round(probability, 1).cast("double"))
+
+    return F.coalesce(
+        percentage(written.try_cast("decimal(38,24)")),
+        percentage(finite_or_null(written.try_cast("double"))),
+        F.lit(0.0),
+    )
 
 
 def confidence_band(percentage: Column) -> Column:

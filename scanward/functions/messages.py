@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanward.functions.json_text import to_json_with_nulls, with_parsed
+from scanward.functions.json_text import numbers_quoted, to_json_with_nulls, with_column_once, with_parsed
 
 # The seven fields of the wire format: column name, JSON key and type.
 MESSAGE_FIELDS = (
@@ -25,22 +25,15 @@ def with_message_fields(messages: DataFrame) -> DataFrame:
     """Add `malformed` and the seven fields of `payload`, in batch or streaming.
 
     A payload that is not one JSON object keeps its row with null fields. An age that is no JSON
-    integer is null and spoils nothing else.
+    integer is null and spoils nothing else. A number in a text field is taken as it is written.
     """
-    fields = {
-        column: F.expr(_as_text(f"_body.`{key}`") if kind == "string" else f"_body.`{key}`")
-        for column, key, kind in MESSAGE_FIELDS
-    }
-    parsed = with_parsed(messages, "_body", F.col("payload"), MESSAGE_SCHEMA)
-    return parsed.withColumns({"malformed": F.isnull("_body"), **fields}).drop("_body")
+    quoted = numbers_quoted(F.col("payload"), [key for _, key, kind in MESSAGE_FIELDS if kind == "string"])
+    fields = {column: F.col("_body")[key] for column, key, _ in MESSAGE_FIELDS}
+    parsed = with_parsed(with_column_once(messages, "_quoted", quoted), "_body", F.col("_quoted"), MESSAGE_SCHEMA)
+    return parsed.withColumns({"malformed": F.isnull("_body"), **fields}).drop("_quoted", "_body")
 
 
 def encode_message(extra: Mapping[str, Column] | None = None) -> Column:
     """The payload for a row that has the seven message columns, followed by any `extra` keys."""
     values = {key: F.col(column) for column, key, _ in MESSAGE_FIELDS} | dict(extra or {})
     return to_json_with_nulls(F.struct(*[value.alias(key) for key, value in values.items()]))
-
-
-def _as_text(field: str) -> str:
-    """Spark puts quotes around a bare NaN or Infinity that it reads into a text field."""
-    return f"""IF({field} IN ('"NaN"', '"Infinity"', '"-Infinity"'), btrim({field}, '"'), {field})"""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanward.functions.json_text import with_parsed
+from scanward.functions.json_text import with_column_once, with_parsed
 from scanward.functions.paths import store_path
 from scanward.operators.images import scan_files
 from scanward.operators.skew import lookup
@@ -24,7 +24,8 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     # Read as text, the string "1" looks like the number 1. A mark at the start of every string tells
     # them apart.
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    parsed = with_parsed(lines.where(text.rlike(r"(?U)\S")), "record", marked, "map<string,string>", allow_nan=False)
+    filled = with_column_once(lines.where(text.rlike(r"(?U)\S")), "marked", marked)
+    parsed = with_parsed(filled, "record", F.col("marked"), "map<string,string>", allow_nan=False)
     # Every line also counts under a null key, which gives the line totals in the same pass.
     entries = F.array_append(_last_entry_per_key(record), F.lit(None).cast("struct<key:string,value:string>"))
     tallies = materialize(
@@ -51,9 +52,27 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
-    """One row with the merged `record_schema` of all JSON objects, nested fields included."""
+    """One row per `field_path` of the JSON objects, with its Spark `types`. A null step stands for array elements.
+
+    The values are taken apart one level of nesting at a time, so any number of distinct keys is fine.
+    """
     objects = lines.where(F.col("line_text").rlike(r"\A\s*\{"))
-    return objects.agg(F.schema_of_variant_agg(F.try_parse_json("line_text")).alias("record_schema"))
+    nested = objects.select(
+        F.array().cast("array<string>").alias("field_path"), F.try_parse_json("line_text").alias("parent")
+    )
+    fields = None
+    while fields is None or not nested.isEmpty():
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        members = materialize(
+            nested.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("parent").outer())).select(
+                F.array_append("field_path", F.col("key")).alias("field_path"),
+                kind.alias("type"),
+                F.when(kind.isin("OBJECT", "ARRAY"), F.col("value")).alias("parent"),
+            )
+        )
+        fields = members if fields is None else fields.union(members)
+        nested = members.where("parent IS NOT NULL").drop("type")
+    return fields.groupBy("field_path").agg(F.sort_array(F.collect_set("type")).alias("types"))
 
 
 def pair_with_images(lines: DataFrame, files: DataFrame) -> DataFrame:

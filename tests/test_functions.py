@@ -114,3 +114,19 @@ def test_manifest_fields_survive_a_round_trip(frame, entries):
         lines.append({"line_no": line_no, "line_text": text.getvalue()})
     parsed = parse_manifest(frame("manifest_lines", *lines)).orderBy("line_no").collect()
     assert [(row.image_index or "", row.patient_id or "", row.patient_name or "") for row in parsed] == entries
+
+
+def test_rare_payloads_are_judged_whole_and_their_values_kept_as_written(spark):
+    expected = {
+        '{"Patient ID":"a"},null] junk': (True, None),
+        '{"Patient ID":"a"} , null ]': (True, None),
+        '{"Patient ID":"a", "other": [NaN, null]}': (False, "a"),
+        r'{"Patient ID":"\"NaN\""}': (False, '"NaN"'),
+        '{"Patient ID": NaN}': (False, "NaN"),
+        '{"Patient ID": 1e3 , "Patient Age": 4}': (False, "1e3"),
+        '{"Patient ID": 12345678901234567890.5}': (False, "12345678901234567890.5"),
+        '{"Patient ID": 007}': (True, None),
+        r'{"Patient ID": "{\"Patient ID\": 1}"}': (False, '{"Patient ID": 1}'),
+    }
+    parsed = with_message_fields(spark.createDataFrame([(payload,) for payload in expected], "payload string"))
+    assert {row.payload: (row.malformed, row.patient_id) for row in parsed.collect()} == expected
