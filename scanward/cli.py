@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +49,9 @@ def import_files(
 ) -> None:
     """Load plain files into the data folder, each replacing the content of its table."""
     if image_folder:
-        write_table(files.read_image_folder(spark, image_folder).drop("byte_length"), data_dir, "image_files")
+        write_table(
+            files.read_image_folder(spark, image_folder).sortWithinPartitions("file_path"), data_dir, "image_files"
+        )
     if manifest_csv:
         write_table(files.read_text_lines(spark, manifest_csv, header=True), data_dir, "manifest_lines")
     if caption_file:
@@ -142,7 +144,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a parameter of a plain type. Scorers, topics and sinks can only be passed from Python."""
+    """Offer a parameter of a plain type. Scorers, stores and sinks can only be passed from Python."""
     readers = {str: str, int: int, float: float, datetime: _moment}
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
     if kind in readers:
@@ -150,6 +152,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=readers[kind],
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             required=required,
             default=parameter.default,
             help=None if required else "default: %(default)s",

@@ -1,5 +1,5 @@
-"""Numpy helpers that turn one file's bytes into pixels inside a task.
+"""Numpy helpers that turn one file's bytes or pixels into the scorer's input inside a task.
 
-Spark's own image source decodes files on a file system but not a binary column, and the image store
-keeps its files as table rows.
+Spark's own image source decodes files on a file system but not a binary column, and the image store keeps its
+files as table rows. So plain PNG, the bulk of the store, is unpacked here, and all else is handed to that source.
 """

@@ -1,22 +1,17 @@
-"""The brightness plane of a baseline JPEG file, which is all that scoring looks at."""
+"""What the markers of a JPEG file tell without decoding it."""
 
 import re
 import struct
 from collections.abc import Iterator
 
-import numpy as np
-
 SIGNATURE = b"\xff\xd8"
-END = b"\xff\xd9"
 
-_HUFFMAN, _SCAN, _QUANTISATION, _RESTART_INTERVAL = 0xC4, 0xDA, 0xDB, 0xDD
-_FRAMES = frozenset(range(0xC0, 0xD0)) - {_HUFFMAN, 0xC8, 0xCC}
-_SEQUENTIAL_FRAMES = (0xC0, 0xC1)
+_END = b"\xff\xd9"
+_SCAN = 0xDA
+_FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _SEGMENT = re.compile(rb"\xff+([^\x00\xff])(..)", re.DOTALL)
-
-_ROW, _COLUMN = np.divmod(np.arange(64), 8)
-_FROM_ZIGZAG = np.argsort(np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN)))
-_COSINES = (np.cos((2 * _COLUMN + 1) * _ROW * np.pi / 16) / np.where(_ROW, 2, np.sqrt(8))).reshape(8, 8)
+# Even a blank block of 8 x 8 pixels takes a bit.
+_MOST_PIXELS_PER_BYTE = 512
 
 
 def dimensions(data: bytes) -> tuple[int, int] | None:
@@ -26,25 +21,10 @@ def dimensions(data: bytes) -> tuple[int, int] | None:
     return None
 
 
-def decode(data: bytes) -> np.ndarray:
-    """8-bit brightness as height x width x 1."""
-    steps, codes, frame, restart_every = {}, {}, b"", 0
-    for marker, body, end in _segments(data):
-        if marker in _FRAMES:
-            if marker not in _SEQUENTIAL_FRAMES or body[0] != 8:
-                raise NotImplementedError("JPEG other than sequential 8-bit needs Pillow")
-            frame = body
-        elif marker == _RESTART_INTERVAL:
-            restart_every = int.from_bytes(body)
-        elif marker == _QUANTISATION:
-            steps |= _quantisation_tables(body)
-        elif marker == _HUFFMAN:
-            codes |= _huffman_tables(body)
-        elif marker == _SCAN:
-            coded, end_marker, _ = data[end:].partition(END)
-            if end_marker:
-                return _brightness(frame, body, coded, steps, codes, restart_every)
-    raise ValueError("the JPEG pixel data is cut off")
+def is_cut_off(data: bytes, pixel_count: int) -> bool:
+    """Decoders make up the missing pixels of such a file, so it has to be told apart beforehand."""
+    ends_properly = any(marker == _SCAN and data.find(_END, end) >= 0 for marker, _, end in _segments(data))
+    return not ends_properly or pixel_count > _MOST_PIXELS_PER_BYTE * len(data)
 
 
 def _segments(data: bytes) -> Iterator[tuple[int, bytes, int]]:
@@ -53,76 +33,3 @@ def _segments(data: bytes) -> Iterator[tuple[int, bytes, int]]:
     while marker != _SCAN and (found := _SEGMENT.match(data, at)):
         marker, at = found[1][0], found.start(2) + int.from_bytes(found[2])
         yield marker, data[found.end() : at], at
-
-
-def _quantisation_tables(body: bytes) -> dict[int, np.ndarray]:
-    tables = {}
-    while body:
-        table = tables[body[0] & 15] = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
-        body = body[1 + table.nbytes :]
-    return tables
-
-
-def _huffman_tables(body: bytes) -> dict[int, tuple[bytes, bytes]]:
-    """For each table, the code length and the symbol under every 16-bit lookahead."""
-    tables = {}
-    while body:
-        lengths = np.repeat(np.arange(1, 17, dtype=np.uint8), list(body[1:17]))
-        symbols = np.frombuffer(body, np.uint8, len(lengths), 17)
-        spans = 65536 >> lengths.astype(int)
-        tables[body[0]] = lengths.repeat(spans).tobytes(), symbols.repeat(spans).tobytes()
-        body = body[17 + len(lengths) :]
-    return tables
-
-
-def _brightness(
-    frame: bytes, scan: bytes, coded: bytes, steps: dict, codes: dict, restart_every: int
-) -> np.ndarray:
-    height, width, components = struct.unpack_from(">HHB", frame, 1)
-    sampling = [divmod(factors, 16) for factors in frame[7::3]] if components > 1 else [(1, 1)]
-    if components not in (1, 3) or scan[0] != components or sampling[0] != max(sampling):
-        raise NotImplementedError("JPEG other than gray and interleaved YCbCr needs Pillow")
-    across, down = sampling[0]
-    columns, rows = -(-width // (8 * across)), -(-height // (8 * down))
-    unit = [
-        (codes[choice >> 4], codes[16 | choice & 15])
-        for choice, (wide, high) in zip(scan[2::2], sampling)
-        for _ in range(wide * high)
-    ]
-
-    blocks = np.zeros((rows * columns, len(unit), 64), np.int32)
-    intervals = re.split(rb"\xff[\xd0-\xd7]", coded)
-    restart_every = restart_every or len(blocks)
-    for first in range(0, len(blocks), restart_every):
-        run = blocks[first : first + restart_every]
-        _read_coefficients(intervals[first // restart_every].replace(b"\xff\x00", b"\xff"), unit, run)
-        levels = run[:, : across * down, 0]
-        levels[:] = levels.cumsum().reshape(levels.shape)
-
-    spectra = (blocks[:, : across * down] * steps[frame[8]])[..., _FROM_ZIGZAG]
-    tiles = _COSINES.T @ spectra.reshape(rows, columns, down, across, 8, 8) @ _COSINES
-    plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)[:height, :width, None]
-    return np.clip(plane + 128.500001, 0, 255).astype(np.uint8)
-
-
-def _read_coefficients(coded: bytes, unit: list, blocks: np.ndarray) -> None:
-    """Fill `blocks` in zigzag order; each first coefficient is still a difference to the previous one."""
-    padded = np.frombuffer(coded + bytes(5), np.uint8).astype(np.int64)
-    ahead = (np.lib.stride_tricks.sliding_window_view(padded, 5) @ 256 ** np.arange(4, -1, -1)).tolist()
-    flat, bit = blocks.reshape(-1), 0
-    for block in range(len(flat) // 64):
-        (lengths, symbols), later_codes = unit[block % len(unit)]
-        place = 0
-        while place < 64:
-            window = ahead[bit >> 3] >> (8 - (bit & 7)) & 0xFFFFFFFF
-            length, (zeros, size) = lengths[window >> 16], divmod(symbols[window >> 16], 16)
-            bit += length + size
-            if size:
-                value = window >> (32 - length - size) & ((1 << size) - 1)
-                flat[block * 64 + place + zeros] = value if value >> (size - 1) else value + 1 - (1 << size)
-            elif place and zeros < 15:
-                break
-            place += zeros + 1
-            lengths, symbols = later_codes
-    if bit > 8 * len(coded):
-        raise ValueError("the JPEG pixel data is cut off")

@@ -1,9 +1,9 @@
 """From a file's bytes to the scorer's input."""
 
-import io
 import struct
 import zlib
-from types import ModuleType
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,11 +13,8 @@ SIDE = 224
 GRID = 8
 FEATURE_COUNT = GRID * GRID
 
-# A small file can claim a huge picture; refusing it protects the executor's memory.
-LONGEST_SIDE = 10_000
-
 _FORMATS = {"png": png, "jpeg": jpeg}
-_DAMAGE = (ValueError, LookupError, ArithmeticError, RuntimeError, OSError, SyntaxError, struct.error, zlib.error)
+_DAMAGE = (ValueError, LookupError, struct.error, zlib.error)
 _GRAY_PER_MILLE = (299, 587, 114)
 
 
@@ -25,6 +22,16 @@ class UndecodableImage(Exception):
     """Not all pixels of a file can be read; the message says why."""
 
 
+class Picture(NamedTuple):
+    """What is kept of a decoded picture. `prepared` is gray, 224 x 224 by nearest neighbour, one byte per pixel."""
+
+    height: int
+    width: int
+    channels: int
+    sample_sum: int
+    prepared: np.ndarray
+
+
 def read_header(data: bytes | None) -> tuple[str, int | None, int | None]:
     """True format, width and height. The format is 'none' unless a header gives both dimensions."""
     for name, codec in _FORMATS.items():
@@ -34,28 +41,35 @@ def read_header(data: bytes | None) -> tuple[str, int | None, int | None]:
     return "none", None, None
 
 
-def decode(data: bytes | None) -> np.ndarray:
-    """All samples of a picture as height x width x channels."""
+def decode(data: bytes | None) -> Picture | None:
+    """The picture in a plain PNG file of any size, or None for a file that Spark's image source has to decode."""
     image_format, width, height = read_header(data)
     if image_format == "none":
         raise UndecodableImage("not a PNG or JPEG picture" if data else "the file is empty")
-    if not 0 < min(width, height) <= max(width, height) <= LONGEST_SIDE:
-        raise UndecodableImage(f"a picture of {width} x {height} pixels is refused")
+    if not width * height:
+        raise UndecodableImage("the picture has no pixels")
+    if image_format == "jpeg" and jpeg.is_cut_off(data, width * height):
+        raise UndecodableImage("the JPEG pixel data is cut off")
     try:
-        return _read_pixels(_FORMATS[image_format], data)
+        return from_bands(png.bands(data), height) if image_format == "png" and png.is_plain(data) else None
     except _DAMAGE as error:
-        raise UndecodableImage(f"unreadable {image_format} file: {error}") from error
+        raise UndecodableImage(f"unreadable png file: {error}") from error
 
 
-def prepare(picture: np.ndarray) -> np.ndarray:
-    """Gray, 224 x 224 by nearest neighbour, one byte per pixel."""
-    height, width, channels = picture.shape
-    if (height, width) != (SIDE, SIDE):
-        steps = np.arange(SIDE)
-        picture = picture.take(steps * height // SIDE, axis=0).take(steps * width // SIDE, axis=1)
-    if channels == 1:
-        return picture[:, :, 0]
-    return ((picture @ np.array(_GRAY_PER_MILLE, np.int32) + 500) // 1000).astype(np.uint8)
+def from_bands(bands: Iterable[np.ndarray], height: int) -> Picture:
+    """Take in a picture as bands of rows x width x (1 or 3) samples, holding one band at a time."""
+    steps = np.arange(SIDE)
+    wanted_rows = steps * height // SIDE
+    top, sample_sum, picked = 0, 0, []
+    for band in bands:
+        rows, width, channels = band.shape
+        own_rows = wanted_rows[(top <= wanted_rows) & (wanted_rows < top + rows)] - top
+        picked.append(band.take(own_rows, axis=0).take(steps * width // SIDE, axis=1))
+        sample_sum += int(band.sum(axis=0, dtype=np.uint32).sum())
+        top += rows
+    small = np.concatenate(picked)
+    gray = small[:, :, 0] if channels == 1 else (small @ np.array(_GRAY_PER_MILLE, np.int32) + 500) // 1000
+    return Picture(height, width, channels, sample_sum, gray.astype(np.uint8))
 
 
 def grid_features(prepared: np.ndarray) -> np.ndarray:
@@ -63,24 +77,3 @@ def grid_features(prepared: np.ndarray) -> np.ndarray:
     square = SIDE // GRID
     bands = prepared.reshape(GRID, square, SIDE).sum(axis=1, dtype=np.uint32)
     return bands.reshape(FEATURE_COUNT, square).sum(axis=1) / (square * square * 255)
-
-
-def _read_pixels(codec: ModuleType, data: bytes) -> np.ndarray:
-    """Pillow, where the executors have it, is the faster reader for JPEG and covers the rare variants."""
-    if codec is jpeg and data.endswith(jpeg.END) and (picture := _read_with_pillow(data)) is not None:
-        return picture
-    try:
-        return codec.decode(data)
-    except NotImplementedError:
-        if (picture := _read_with_pillow(data)) is None:
-            raise
-        return picture
-
-
-def _read_with_pillow(data: bytes) -> np.ndarray | None:
-    try:
-        from PIL import Image
-    except ImportError:
-        return None
-    image = Image.open(io.BytesIO(data))
-    return np.atleast_3d(np.asarray(image.convert("L" if image.mode == "L" else "RGB")))

@@ -2,11 +2,15 @@
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 HEADER_BYTES = 24
+# A picture is unpacked in bands of at most this many rows and about this many bytes.
+BAND_ROWS = 2048
+BAND_BYTES = 16 * 1024 * 1024
 
 # Samples per pixel of each colour type: gray, RGB, palette, gray with alpha, RGB with alpha.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -21,25 +25,39 @@ def dimensions(data: bytes) -> tuple[int, int] | None:
     return None
 
 
-def decode(data: bytes) -> np.ndarray:
-    """8-bit samples as height x width x (1 or 3); alpha is dropped."""
-    width, height, depth, colour, _, _, interlaced = struct.unpack_from(">IIBBBBB", data, 16)
-    if interlaced or depth not in (8, 16):
-        raise NotImplementedError("interlaced PNG and samples under 8 bits need Pillow")
+def is_plain(data: bytes) -> bool:
+    """Whether `bands` can read the file: it is not interlaced and has whole bytes per sample."""
+    depth, colour, _, _, interlaced = struct.unpack_from(">BBBBB", data, HEADER_BYTES)
+    if interlaced == 1 and depth == 16 and _SAMPLES[colour] < 3 and b"IEND" in _chunks(data):
+        raise NotImplementedError(
+            "no decoder at hand reads interlaced 16-bit gray PNG; save the file without interlacing"
+        )
+    return not interlaced and depth in (8, 16)
+
+
+def bands(data: bytes) -> Iterator[np.ndarray]:
+    """8-bit samples as rows x width x (1 or 3), from top to bottom; alpha is dropped."""
+    width, height, depth, colour = struct.unpack_from(">IIBB", data, 16)
     chunks = _chunks(data)
     pixel_bytes = _SAMPLES[colour] * depth // 8
-    expected = height * (1 + width * pixel_bytes)
-    raw = zlib.decompressobj().decompress(chunks.get(b"IDAT", b""), expected)
-    if len(raw) < expected:
-        raise ValueError("the PNG pixel data is cut off")
-
-    lines = np.frombuffer(raw, np.uint8).reshape(height, -1)
-    filters, rows = lines[:, 0], lines[:, 1:].reshape(height, width, pixel_bytes)
-    undo = _undo_by_sums if filters.max() <= _UP else _undo_by_diagonals
-    samples = undo(rows, filters)[:, :, :: depth // 8]
-    if colour == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
-    return samples[:, :, : 3 if _SAMPLES[colour] >= 3 else 1]
+    line_bytes = 1 + width * pixel_bytes
+    band_rows = min(BAND_BYTES // line_bytes + 1, BAND_ROWS)
+    inflater, packed, row_above = zlib.decompressobj(), chunks.get(b"IDAT", b""), b""
+    for top in range(0, height, band_rows):
+        count = min(band_rows, height - top)
+        raw, packed = inflater.decompress(packed, count * line_bytes), inflater.unconsumed_tail
+        if len(raw) < count * line_bytes:
+            raise ValueError("the PNG pixel data is cut off")
+        lines = np.frombuffer(row_above + raw, np.uint8).reshape(-1, line_bytes)
+        filters, rows = lines[:, 0], lines[:, 1:].reshape(-1, width, pixel_bytes)
+        rows = (_undo_by_sums if filters.max() <= _UP else _undo_by_diagonals)(rows, filters)[-count:]
+        # The next band's filters refer to this band's last row, which goes before it as an unfiltered one.
+        row_above = bytes([_NONE]) + rows[-1].tobytes()
+        samples = rows[:, :, :: depth // 8]
+        if colour == _PALETTE:
+            yield np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
+        else:
+            yield samples[:, :, : 3 if _SAMPLES[colour] >= 3 else 1]
 
 
 def _chunks(data: bytes) -> dict[bytes, bytearray]:

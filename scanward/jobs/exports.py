@@ -5,17 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanward.functions.json_text import to_json_with_nulls
+from scanward.functions.json_text import constant_rows, to_json_with_nulls
 from scanward.functions.messages import with_message_fields
 from scanward.functions.paths import store_path
 from scanward.operators import captions, images
+from scanward.operators.decoding import narrowed
 from scanward.operators.outputs import with_output_findings
 from scanward.operators.scorers import OutputClass
 from scanward.operators.scoring import TRIAGE_THRESHOLD, Labeller
-from scanward.operators.search import first_per_image
+from scanward.operators.search import first_per_image, of_images
 from scanward.operators.severity import Grade
 from scanward.operators.skew import find_hot_keys, lookup
 from scanward.sources.tables import write_table
+from scanward.workspace import materialize
 
 
 def label_images(files: DataFrame, labeller: Labeller, output_dir: str) -> DataFrame:
@@ -57,22 +59,24 @@ def fetch_predicted_images(predictions: DataFrame, files: DataFrame, output_dir:
         hot=find_hot_keys(located, "file_path"),
         heavy=True,
     )
-    is_found = images.byte_length() > 0
-    status = (
-        F.when(F.col("file_path").isNull(), "no_path")
-        .when(F.col("file_bytes").isNull(), "no_file")
-        .when(is_found, "found")
-        .otherwise("empty_file")
+    return write_table(
+        _with_delivery(fetched.select("image_index", "file_path", "file_bytes")), output_dir, "predicted_images"
     )
-    described = fetched.select(
-        "image_index",
-        "file_path",
-        status.alias("status"),
-        F.when(is_found, images.byte_length()).alias("byte_length"),
-        F.when(is_found, F.sha2("file_bytes", 256)).alias("content_sha256"),
-        F.when(is_found, F.col("file_bytes")).alias("file_bytes"),
+
+
+def fetch_named_images(predictions: DataFrame, files: DataFrame, names: Sequence[str], output_dir: str) -> DataFrame:
+    """Write `named_images`: for each of a few names, its first prediction and its file, or why there is none.
+
+    The names, and then the paths, are pushed into the scans.
+    """
+    first = materialize(of_images(predictions, names).withColumn("file_path", store_path(F.col("hdfs_path"))))
+    found = narrowed(files.select("file_path", "file_bytes"), first)
+    asked = constant_rows(
+        predictions.sparkSession, [{"image_index": name} for name in set(names)], "image_index string"
     )
-    return write_table(described, output_dir, "predicted_images")
+    fetched = _with_delivery(asked.join(first, "image_index", "left").join(found, "file_path", "left"))
+    status = F.when(F.col("prediction_id").isNull(), "not_found").otherwise(F.col("status"))
+    return write_table(fetched.withColumn("status", status), output_dir, "named_images")
 
 
 def quarantine_messages(messages: DataFrame, output_dir: str) -> DataFrame:
@@ -86,3 +90,22 @@ def profile_captions(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the inferred `caption_schema` and return the profile of the top-level fields."""
     write_table(captions.infer_schema(lines), output_dir, "caption_schema")
     return captions.profile_fields(lines)
+
+
+def _with_delivery(fetched: DataFrame) -> DataFrame:
+    """Add `status` to rows with a `file_path` and `file_bytes`; only a found file has a length, a digest and bytes."""
+    is_found = images.byte_length() > 0
+    status = (
+        F.when(F.col("file_path").isNull(), "no_path")
+        .when(F.col("file_bytes").isNull(), "no_file")
+        .when(is_found, "found")
+        .otherwise("empty_file")
+    )
+    return fetched.withColumns(
+        {
+            "status": status,
+            "byte_length": F.when(is_found, images.byte_length()),
+            "content_sha256": F.when(is_found, F.sha2("file_bytes", 256)),
+            "file_bytes": F.when(is_found, F.col("file_bytes")),
+        }
+    )

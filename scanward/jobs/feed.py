@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scanward.functions.messages import encode_message
 from scanward.functions.paths import INBOX_ROOT, LANDED_ROOT
-from scanward.operators.images import byte_length
 from scanward.operators.manifest import BATCH_SIZE, in_batches
 from scanward.operators.skew import find_hot_keys, lookup
 from scanward.sources.image_store import ImageStore
@@ -53,7 +52,7 @@ def feed_manifest(
     found = lookup(copies, inbox, "inbox_path", spread_by="file_path", how="inner", hot=hot, heavy=True)
     landed = ImageStore(spark, output_dir).land(found)
 
-    sizes = landed.select(F.col("file_path").alias("hdfs_path"), byte_length().alias("byte_length"))
+    sizes = landed.select(F.col("file_path").alias("hdfs_path"), "byte_length")
     named = listed.where(F.col("image_index").isNotNull())
     sent = materialize(named.join(sizes, "hdfs_path"))
     missing = listed.join(sent, "line_no", "left_anti").select("line_no", "batch_no", "image_index")

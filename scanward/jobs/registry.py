@@ -21,14 +21,7 @@ def apply_requests(patients: DataFrame, requests: DataFrame, output_dir: str) ->
     A request is decided once. A rerun therefore creates and deletes nothing more, whether it is given
     the old registry or the one written here. Predictions are never touched.
     """
-    journal = table_in(patients.sparkSession, output_dir, "request_decisions", DECISIONS)
-    current = patients
-    if journal.exists():
-        current = with_decisions_applied(patients, journal.read())
-        requests = requests.distinct().join(journal.read(), "request_id", "left_anti")
-    journal.append(decide_requests(current, requests))
-
-    decisions = journal.read()
+    decisions = decide_once(patients, requests, output_dir)
     refused = decisions.where(~F.col("outcome").isin(CREATED, DELETED)).drop("record_id")
     registry, _ = write_tables(
         output_dir,
@@ -36,3 +29,13 @@ def apply_requests(patients: DataFrame, requests: DataFrame, output_dir: str) ->
         refused_requests=refused.withColumnRenamed("outcome", "reason"),
     )
     return RegistryUpdate(registry, decisions)
+
+
+def decide_once(patients: DataFrame, requests: DataFrame, output_dir: str) -> DataFrame:
+    """Add the requests that it lacks to `request_decisions`, and return all of that table."""
+    journal = table_in(patients.sparkSession, output_dir, "request_decisions", DECISIONS)
+    if journal.exists():
+        patients = with_decisions_applied(patients, journal.read())
+        requests = requests.distinct().join(journal.read(), "request_id", "left_anti")
+    journal.append(decide_requests(patients, requests))
+    return journal.read()

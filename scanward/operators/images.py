@@ -1,7 +1,6 @@
-"""Decoding stored files where they lie. Pixels never cross a shuffle; only what is measured does."""
+"""What can be read from stored files: headers, sizes, the scorer's input and folder listings."""
 
 import hashlib
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,53 +11,12 @@ from pyspark.sql.types import StructType
 
 from scanward.functions import paths
 from scanward.imaging import pixels, png
+from scanward.operators.decoding import measure_pictures
 
 MOST_FILE_BYTES = 10 * 1024 * 1024
 SMALLEST_SIDE = pixels.SIDE
 
-# Up to this many wanted paths go into the Parquet filter; up to that many 8-byte hashes are broadcast.
-MOST_LISTED_PATHS = 200
-MOST_BROADCAST_PATHS = 5_000_000
-# If this share of the files is wanted, decoding the rest too costs less than shuffling them all.
-_DECODE_ALL_SHARE = 0.75
-
-Measure = Callable[[np.ndarray], dict[str, object]]
-
 _HEADER = "image_format string, width int, height int"
-_PICTURES_PER_BATCH = 256
-
-
-def measure_pictures(
-    files: DataFrame, measure: Measure, schema: str, wanted: DataFrame | None = None
-) -> DataFrame:
-    """Replace `file_bytes` by the columns of `schema`, which `measure` takes from each picture.
-
-    A file that cannot be decoded keeps its row, with nulls and the cause in `decode_error`. With
-    `wanted`, a frame of `file_path`, other files are skipped as far as that pays.
-    """
-    files = _on_all_cores(files)
-    if wanted is not None:
-        files = _narrowed(files, wanted)
-    kept = files.drop("file_bytes").schema
-    measured = StructType.fromDDL(f"{schema}, decode_error string")
-    measured_type = to_arrow_type(measured)
-
-    def measure_file(data: bytes | None) -> dict[str, object]:
-        try:
-            return measure(pixels.decode(data))
-        except pixels.UndecodableImage as error:
-            return {"decode_error": str(error)}
-
-    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Small files can unpack into large results, so these go back in small portions.
-            for start in range(0, len(batch), _PICTURES_PER_BATCH):
-                portion = batch.slice(start, _PICTURES_PER_BATCH)
-                results = pa.array([measure_file(data.as_py()) for data in portion["file_bytes"]], measured_type)
-                columns = [*portion.select(kept.names).columns, *results.flatten()]
-                yield pa.RecordBatch.from_arrays(columns, [*kept.names, *measured.names])
-
-    return files.mapInArrow(measure_batches, StructType([*kept, *measured]))
 
 
 def header_of(data: Column) -> Column:
@@ -77,10 +35,8 @@ def header_of(data: Column) -> Column:
 def scan_files(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Size, channels and sample sum of every file, and whether it is `decodable` and `usable` for scoring."""
 
-    def describe(picture: np.ndarray) -> dict[str, object]:
-        height, width, channels = picture.shape
-        sample_sum = int(picture.sum(axis=0, dtype=np.uint32).sum())
-        return {"width": width, "height": height, "channels": channels, "sample_sum": sample_sum}
+    def describe(picture: pixels.Picture) -> dict[str, object]:
+        return {name: getattr(picture, name) for name in ("width", "height", "channels", "sample_sum")}
 
     sized = files.select("file_path", byte_length().alias("byte_length"), "file_bytes")
     described = measure_pictures(sized, describe, "width int, height int, channels int, sample_sum bigint", wanted)
@@ -100,8 +56,8 @@ def scan_files(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
 def prepare_files(files: DataFrame) -> DataFrame:
     """The scorer's input as `pixels`, one gray byte each, with its digest and its range on a 0..1 scale."""
 
-    def prepare(picture: np.ndarray) -> dict[str, object]:
-        prepared = pixels.prepare(picture)
+    def prepare(picture: pixels.Picture) -> dict[str, object]:
+        prepared = picture.prepared
         data = prepared.tobytes()
         return {
             "pixels": data,
@@ -118,8 +74,8 @@ def prepare_files(files: DataFrame) -> DataFrame:
 def file_features(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The 64 grid `features` of every decodable picture."""
 
-    def features(picture: np.ndarray) -> dict[str, object]:
-        return {"features": pixels.grid_features(pixels.prepare(picture))}
+    def features(picture: pixels.Picture) -> dict[str, object]:
+        return {"features": pixels.grid_features(picture.prepared)}
 
     measured = measure_pictures(files.select("file_path", "file_bytes"), features, "features array<double>", wanted)
     return measured.where(F.col("decode_error").isNull()).drop("decode_error")
@@ -139,25 +95,3 @@ def folder_listing(files: DataFrame) -> DataFrame:
 
 def byte_length() -> Column:
     return F.octet_length("file_bytes").cast("bigint")
-
-
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """Deal out a store too small to give every core a split. A larger one is left where it is."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_path") if files.rdd.getNumPartitions() < cores else files
-
-
-def _narrowed(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the wanted files, found by reading and moving as few bytes as possible."""
-    path = F.col("file_path")
-    wanted = wanted.select(path).where(path.isNotNull())
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(path), F.max(path)).first()
-    if count <= MOST_LISTED_PATHS:
-        return files.where(path.isin([row.file_path for row in wanted.collect()]))
-    files = files.where(path.between(lowest, highest))
-    if count <= MOST_BROADCAST_PATHS:
-        hashes = wanted.select(F.xxhash64(path).alias("path_hash"))
-        return files.join(F.broadcast(hashes), F.xxhash64(path) == F.col("path_hash"), "left_semi")
-    if wanted.agg(F.approx_count_distinct(path)).first()[0] >= _DECODE_ALL_SHARE * files.count():
-        return files
-    return files.join(wanted.distinct(), "file_path", "left_semi")

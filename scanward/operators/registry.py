@@ -12,7 +12,7 @@ from scanward import schemas
 from scanward.functions.clock import timed_id
 from scanward.functions.demographics import is_bad_age, is_bad_sex
 from scanward.operators.ordering import scan_in_order
-from scanward.operators.skew import find_hot_keys
+from scanward.operators.skew import find_hot_keys, lookup_few
 from scanward.workspace import materialize
 
 CREATE, DELETE = "create", "delete"
@@ -44,8 +44,10 @@ def decide_requests(patients: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("previous_kind") == CREATE, -F.col("place"))
         .otherwise(F.col("deletes") + 1)
     )
+    records = patients.select("patient_id", F.col("record_id").alias("stored_id"))
+    requested = sound.select("patient_id").distinct()
     stored = scan_in_order(
-        patients.select("patient_id", F.col("record_id").alias("stored_id")),
+        lookup_few(records, requested, "patient_id", spread_by="stored_id", how="left_semi"),
         group=["patient_id"],
         order=["stored_id"],
         running={"slot": F.lit(1)},

@@ -3,19 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanward.arguments import require_probability
-from scanward.functions.labels import NO_FINDING
 from scanward.functions.numbers import sigmoid
 from scanward.functions.paths import store_path
 from scanward.imaging import pixels
-from scanward.operators.images import measure_pictures
+from scanward.operators.decoding import measure_pictures
 from scanward.operators.ordering import last_per_key
 from scanward.operators.scorers import LinearScorer, Scorer, named_classes
-from scanward.operators.severity import CLEAR, Grade, detected_findings, label_findings, load_grades
+from scanward.operators.severity import Grade, detected_findings, label_findings, load_grades
 from scanward.operators.skew import lookup
 
 # A probability at or above the threshold is a finding. Triage uses a more sensitive one than the default.
@@ -26,8 +24,8 @@ TRIAGE_THRESHOLD = 0.65
 def file_logits(files: DataFrame, scorer: Scorer, wanted: DataFrame | None = None) -> DataFrame:
     """Files with `logits` in place of their bytes, or with a `decode_error`."""
 
-    def score(picture: np.ndarray) -> dict[str, object]:
-        return {"logits": scorer.logits(pixels.prepare(picture))}
+    def score(picture: pixels.Picture) -> dict[str, object]:
+        return {"logits": scorer.logits(picture.prepared)}
 
     return measure_pictures(files, score, "logits array<double>", wanted)
 
@@ -77,7 +75,7 @@ class Labeller:
         logits = F.col("logits")
         diseases = [each.disease for each in self.scorer.classes]
         cause = F.coalesce("decode_error", F.concat(F.lit("no file at "), "file_path"), F.lit("no image path"))
-        findings = label_findings(F.col("findings"), logits.isNull(), cause, self.grades.get(NO_FINDING, CLEAR))
+        findings = label_findings(F.col("findings"), logits.isNull(), cause)
         return (
             scored.withColumn("findings", detected_findings(logits, diseases, self.grades, self.threshold))
             .withColumn("findings", findings)

@@ -1,5 +1,7 @@
 """Finding predictions: by recency, patient, image, risk and name. A higher id counts as newer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def first_per_image(predictions: DataFrame) -> DataFrame:
     return first_per_key(named, ["image_index"], ["prediction_id"])
 
 
-def of_image(predictions: DataFrame, image_index: str) -> DataFrame:
-    """The first stored prediction of one image, or no row."""
-    return first_per_image(predictions.where(F.col("image_index") == image_index))
+def of_images(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The first stored prediction of each of the named images that has one."""
+    return first_per_image(predictions.where(F.col("image_index").isin(list(names))))
 
 
 def high_risk(predictions: DataFrame, *, threshold: int = labels.SEVERE_LEVEL, limit: int = 20) -> DataFrame:

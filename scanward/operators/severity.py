@@ -67,10 +67,10 @@ def detected_findings(
     return F.array_compact(F.zip_with(constant(unscored, labels.findings_type()), logits, if_detected))
 
 
-def label_findings(detected: Column, failed: Column, cause: Column, clear: Grade = CLEAR) -> Column:
+def label_findings(detected: Column, failed: Column, cause: Column) -> Column:
     """A label's findings: the detected ones most severe first, else one 'No Finding' or one 'Error'."""
     error = {"disease": labels.ERROR, "probability": 0.0, **FAILED}
-    no_finding = {"disease": labels.NO_FINDING, "probability": 1.0, **clear, "severity_level": 0}
+    no_finding = {"disease": labels.NO_FINDING, "probability": 1.0, **CLEAR}
     stand_ins = constant([error, no_finding], labels.findings_type())
     description = F.concat_ws("", F.lit(labels.FAILED_DESCRIPTION), cause)
     return (

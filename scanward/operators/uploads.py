@@ -9,9 +9,10 @@ from scanward.functions import paths
 from scanward.functions.clock import timed_id
 from scanward.functions.demographics import is_bad_age, is_bad_sex
 from scanward.functions.json_text import with_column_once
-from scanward.functions.text import has_text, name_key
+from scanward.functions.text import has_text, name_key, text_or_null
 from scanward.operators.images import MOST_FILE_BYTES, SMALLEST_SIDE, byte_length, header_of
-from scanward.operators.skew import lookup
+from scanward.operators.ordering import scan_in_order
+from scanward.operators.skew import find_hot_keys, lookup
 from scanward.workspace import materialize
 
 # The content type and the extensions that go with each accepted format.
@@ -110,6 +111,48 @@ def resolve_patients(uploads: DataFrame, patients: DataFrame, id_digits: int = P
     )
 
 
+def repeated_uploads(uploads: DataFrame, patients: DataFrame) -> DataFrame:
+    """Accepted uploads whose patient sent the same bytes before, each with the original and its `repeat_no`.
+
+    A patient is the given id, else the oldest registered one of the given name, else that name itself. Files are
+    compared by their SHA-256, so none is shuffled.
+    """
+    given_id, name = text_or_null(F.col("patient_id")), name_key(F.col("patient_name"))
+    accepted = materialize(
+        validate(uploads)
+        .where(is_accepted())
+        .select(
+            "upload_id",
+            "received_at",
+            given_id.alias("given_id"),
+            F.when(given_id.isNull(), name).alias("name"),
+            F.sha2("file_bytes", 256).alias("digest"),
+        )
+    )
+    registered = patients.groupBy(name.alias("name")).agg(F.min_by("patient_id", "record_id").alias("registered_id"))
+    known_id = F.coalesce("given_id", "registered_id")
+    submission = F.struct(
+        known_id.alias("known_patient_id"), F.when(known_id.isNull(), F.col("name")).alias("name"), "digest"
+    )
+    keyed = materialize(
+        lookup(accepted, registered, "name", spread_by="upload_id").select(
+            "upload_id", "received_at", submission.alias("submission")
+        )
+    )
+
+    order, hot = ["received_at", "upload_id"], find_hot_keys(keyed, "submission")
+    originals = keyed.groupBy("submission").agg(F.min(F.struct(*order))["upload_id"].alias("original_upload_id"))
+    repeats = lookup(keyed, originals, "submission", spread_by="upload_id", how="inner", hot=hot)
+    numbered = scan_in_order(
+        repeats.where("upload_id != original_upload_id"),
+        group=["submission"],
+        order=order,
+        running={"repeat_no": F.lit(1)},
+        hot=hot,
+    )
+    return numbered.select("upload_id", "original_upload_id", "repeat_no", "submission.known_patient_id", "received_at")
+
+
 def new_patient_records(resolved_uploads: DataFrame) -> DataFrame:
     """A registry record for each upload with the outcome 'created', filled in from its form."""
     return resolved_uploads.where(F.col("outcome") == "created").select(

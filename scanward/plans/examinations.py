@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from scanward.jobs import upkeep
 from scanward.learning import wait_model
 from scanward.operators import backlog, marks
-from scanward.plans.defaults import AS_OF, PERIOD_START, TRAINING_CUTOFF
-from scanward.sources.tables import read_table, write_table
+from scanward.sources.tables import read_for_rewrite, read_table, write_table
 from scanward.workspace import run_folder
 
 
 def apply_examined_marks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the pending examined marks into the predictions and show every case's new state."""
-    return upkeep.apply_marks(*_results_and_marks(spark, data_dir), run_folder(spark, output_dir))
+    predictions = read_for_rewrite(spark, data_dir, "predictions")
+    return upkeep.apply_marks(predictions, read_table(spark, data_dir, "examined_marks"), run_folder(spark, output_dir))
 
 
 def mark_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +22,12 @@ def mark_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.mark_outcomes(*_results_and_marks(spark, data_dir))
 
 
-def backlog_aging(spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF) -> DataFrame:
+def backlog_aging(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Cases still open after the pending marks, by level and days of waiting."""
     return backlog.aging(*_results_and_marks(spark, data_dir), as_of=as_of)
 
 
-def backlog_by_hour(
-    spark: SparkSession, data_dir: str, *, start: datetime = PERIOD_START, hours: int = 720
-) -> DataFrame:
+def backlog_by_hour(spark: SparkSession, data_dir: str, *, start: datetime, hours: int = 24) -> DataFrame:
     """How the worklist grew and shrank, hour by hour."""
     return backlog.timeline(read_table(spark, data_dir, "predictions"), start, hours)
 
@@ -40,7 +38,7 @@ def time_to_examination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_examination_wait(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, cutoff: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save `wait_model` on waits that ended before a cutoff, and predict the cases after it."""
     predictions = read_table(spark, data_dir, "predictions")

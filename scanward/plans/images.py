@@ -1,5 +1,7 @@
 """The image store and the captions that point into it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanward.jobs import exports
@@ -34,6 +36,20 @@ def image_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     ).drop("file_bytes")
 
 
+def named_image_lookup(
+    spark: SparkSession, data_dir: str, *, names: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Write the files of the named images and show each one's prediction, or why it cannot be served."""
+    fetched = exports.fetch_named_images(
+        read_table(spark, data_dir, "predictions"),
+        read_images(spark, data_dir),
+        [names] if isinstance(names, str) else names,
+        run_folder(spark, output_dir),
+    )
+    prediction = ("prediction_id", "patient_id", "patient_name", "patient_age", "predicted_label")
+    return fetched.select("image_index", "status", *prediction, "byte_length", "content_sha256")
+
+
 def caption_profile(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The fields and types found in the caption file."""
     return exports.profile_captions(read_table(spark, data_dir, "caption_lines"), run_folder(spark, output_dir))

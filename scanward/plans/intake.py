@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scanward.functions.messages import MESSAGE_COLUMNS
 from scanward.jobs import exports, feed, intake
 from scanward.operators import manifest, uploads
+from scanward.operators.bounded import without_keys
 from scanward.sources.image_store import read_images
-from scanward.sources.tables import read_table
+from scanward.sources.tables import read_table, table_in, write_table
+from scanward.sources.topics import Topic, open_topic
 from scanward.workspace import run_folder
 
 
@@ -20,9 +22,24 @@ def upload_patient_resolution(spark: SparkSession, data_dir: str, *, output_dir:
     return intake.register_named_patients(*_uploads_and_registry(spark, data_dir), run_folder(spark, output_dir))
 
 
-def upload_intake(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Validate all uploads, register their new patients, land their images and announce them."""
-    result = intake.take_in_uploads(*_uploads_and_registry(spark, data_dir), run_folder(spark, output_dir))
+def double_submissions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """List the uploads that repeat an earlier one's file and patient, so that intake can hold them back."""
+    repeats = uploads.repeated_uploads(*_uploads_and_registry(spark, data_dir))
+    return write_table(repeats, run_folder(spark, output_dir), "double_submissions")
+
+
+def upload_intake(
+    spark: SparkSession, data_dir: str, *, topic: str | Topic | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Validate all uploads, register their new patients, land their images and announce them.
+
+    Uploads that `double_submissions` has listed in the same `output_dir` are held back.
+    """
+    folder = run_folder(spark, output_dir)
+    received, registry = _uploads_and_registry(spark, data_dir)
+    if (repeats := table_in(spark, folder, "double_submissions")).exists():
+        received = without_keys(received, repeats.read().select("upload_id"))
+    result = intake.take_in_uploads(received, registry, folder, topic=open_topic(spark, topic, folder))
     return result.verdicts.select(
         "upload_id", "status", "known_patient_id", "new_patient_id", "folder", "image_index"
     )
@@ -34,13 +51,20 @@ def manifest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_feed(
-    spark: SparkSession, data_dir: str, *, batch_size: int = manifest.BATCH_SIZE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_size: int = manifest.BATCH_SIZE,
+    topic: str | Topic | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Land and announce the manifest's images in numbered batches, and list the lines that were sent."""
+    folder = run_folder(spark, output_dir)
     result = feed.feed_manifest(
         read_table(spark, data_dir, "manifest_lines"),
         read_images(spark, data_dir),
-        run_folder(spark, output_dir),
+        folder,
+        topic=open_topic(spark, topic, folder),
         batch_size=batch_size,
     )
     return result.sent_lines.select(

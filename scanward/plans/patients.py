@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from scanward.jobs.registry import apply_requests
 from scanward.operators import identity, patients, registry
 from scanward.operators.skew import lookup
-from scanward.plans.defaults import WALK_IN_PATIENT_ID
 from scanward.sources.tables import read_table
 from scanward.workspace import run_folder
 
 
 def patient_directory(
-    spark: SparkSession, data_dir: str, *, pattern: str | None = "đrạm", limit: int = 50, skip: int = 0
+    spark: SparkSession, data_dir: str, *, pattern: str | None = None, limit: int = 50, skip: int = 0
 ) -> DataFrame:
-    """A page of the newest patients that match a name pattern, with their numbers of predictions."""
+    """A page of the newest patients, or of those that match a name pattern, with their numbers of predictions."""
     found = patients.directory(*_registry_and_results(spark, data_dir), pattern=pattern, limit=limit, skip=skip)
     return found.select(
         "row_no", "record_id", "patient_id", "patient_name", "created_at", "total_predictions", "total"
@@ -32,7 +31,7 @@ def patient_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_profile_page(
-    spark: SparkSession, data_dir: str, *, patient_id: str = WALK_IN_PATIENT_ID, limit: int = 200, skip: int = 0
+    spark: SparkSession, data_dir: str, *, patient_id: str, limit: int = 200, skip: int = 0
 ) -> DataFrame:
     """One patient's record as the detail view shows it, with a page of their predictions nested in it."""
     records, predictions = _registry_and_results(spark, data_dir)

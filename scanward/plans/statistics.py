@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scanward.operators import findings, sketches, statistics
-from scanward.plans.defaults import AS_OF
 from scanward.sources.tables import read_table
 
 
-def overall_statistics(spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF) -> DataFrame:
+def overall_statistics(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """All cases, the last 24 hours, and counts by leading level and disease."""
     return statistics.overall_statistics(read_table(spark, data_dir, "predictions"), as_of=as_of)
 
@@ -44,7 +43,7 @@ def approx_patients_per_disease(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.patients_per_disease(read_table(spark, data_dir, "predictions"))
 
 
-def approx_wait_percentiles(spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF) -> DataFrame:
+def approx_wait_percentiles(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """An estimate of the median and the long tail of current waits per level."""
     return sketches.wait_percentiles(read_table(spark, data_dir, "predictions"), as_of=as_of)
 

@@ -16,7 +16,7 @@ WITH {CASES}
 SELECT prediction_id, DATE '1970-01-01' + (created // 86400)::INT AS ingest_date, image_index, label_state,
     [f.disease FOR f IN findings] AS diseases
 FROM cases
-ORDER BY prediction_id LIMIT 10
+ORDER BY created NULLS LAST, prediction_id LIMIT 10
 """
 
 SEVERITY_REGRADE = f"""

@@ -1,7 +1,8 @@
 """Streaming jobs. Each runs until its input is drained and returns what it has written.
 
 Called again with the same `output_dir`, a job resumes from its checkpoint and reads only new files.
-With an `interval` such as '5 seconds' it keeps running instead and looks for input that often.
+With an `interval` such as '5 seconds' it keeps running instead and looks for input that often. A job
+stops with an error if a table that it has begun to follow is rewritten.
 """
 
 from collections.abc import Sequence
@@ -16,13 +17,13 @@ from scanward.jobs.feed import feed_manifest
 from scanward.jobs.intake import take_in_uploads
 from scanward.operators.cases import as_cases, top_finding_columns
 from scanward.operators.scoring import TRIAGE_THRESHOLD
-from scanward.plans.defaults import AS_OF, stored_labeller
+from scanward.plans.defaults import stored_labeller
 from scanward.sources.connectors import Sink
 from scanward.sources.image_store import ImageFolder, ImageStore, read_images
 from scanward.sources.tables import read_table, stream_table
 from scanward.sources.topics import Topic
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
-from scanward.streaming.dashboard import DashboardStatistics
+from scanward.streaming.dashboard import PUBLISH_INTERVAL, DashboardStatistics
 from scanward.streaming.latency import ScoringLatency
 from scanward.streaming.scoring import ScoringStream
 from scanward.streaming.topic_monitors import FirstAnnouncements, HourlyIntake, PatientVisits
@@ -49,10 +50,11 @@ def stream_score_ingest(
     Messages and images come from the data folder's tables, unless a `topic` or an `image_folder` is given.
     """
     job, own_checkpoint = _open(ScoringStream, spark, output_dir, more_sinks)
-    messages = topic.stream() if topic else stream_table(spark, data_dir, "scan_messages")
+    checkpoint = checkpoint_dir or own_checkpoint
+    messages = topic.stream() if topic else stream_table(spark, data_dir, "scan_messages", checkpoint)
     images = ImageFolder(image_folder) if image_folder else ImageStore(spark, data_dir)
     labeller = stored_labeller(spark, data_dir, threshold)
-    job.start(messages, images, labeller, checkpoint_dir or own_checkpoint, interval).awaitTermination()
+    job.start(messages, images, labeller, checkpoint, interval).awaitTermination()
     return _results(job).drop("top_disease")
 
 
@@ -89,13 +91,13 @@ def stream_dashboard_stats(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
-    interval: str | None = None,
+    interval: str | None = PUBLISH_INTERVAL,
 ) -> DataFrame:
-    """The dashboard's statistics, updated as predictions arrive."""
+    """The dashboard's statistics, updated as predictions arrive; by default every five seconds until stopped."""
     job, checkpoint = _open(DashboardStatistics, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "predictions"), checkpoint, interval, as_of).awaitTermination()
+    job.start(stream_table(spark, data_dir, "predictions", checkpoint), checkpoint, interval, as_of).awaitTermination()
     return job.read()
 
 
@@ -103,13 +105,13 @@ def stream_live_worklist(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """The most urgent cases, updated as predictions and examined marks arrive."""
     job, checkpoint = _open(LiveWorklist, spark, output_dir)
-    job.start(*_results_and_marks(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
+    job.start(*_results_and_marks(spark, data_dir, checkpoint), checkpoint, interval, as_of).awaitTermination()
     return job.read()
 
 
@@ -118,7 +120,7 @@ def stream_examined_state(
 ) -> DataFrame:
     """Each prediction's examined flag, from marks that come late and more than once."""
     job, checkpoint = _open(ExaminedState, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "examined_marks"), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "examined_marks", checkpoint), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -127,7 +129,7 @@ def stream_high_risk_alerts(
 ) -> DataFrame:
     """An alert with contact details for each arriving open case that has a severe finding."""
     job, checkpoint = _open(HighRiskAlerts, spark, output_dir)
-    predictions = stream_table(spark, data_dir, "predictions")
+    predictions = stream_table(spark, data_dir, "predictions", checkpoint)
     job.start(predictions, lambda: read_table(spark, data_dir, "patients"), checkpoint, interval).awaitTermination()
     return job.read()
 
@@ -136,13 +138,13 @@ def stream_overdue_cases(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Whether each severe case was marked as examined within a day."""
     job, checkpoint = _open(OverdueCases, spark, output_dir)
-    job.start(*_results_and_marks(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
+    job.start(*_results_and_marks(spark, data_dir, checkpoint), checkpoint, interval, as_of).awaitTermination()
     return job.read(as_of)
 
 
@@ -151,7 +153,7 @@ def stream_hourly_intake(
 ) -> DataFrame:
     """Messages, malformed payloads, images and patients on the topic, per hour."""
     job, checkpoint = _open(HourlyIntake, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages", checkpoint), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -160,7 +162,7 @@ def stream_announce_once(
 ) -> DataFrame:
     """The topic without repeats: the first message about each image."""
     job, checkpoint = _open(FirstAnnouncements, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages", checkpoint), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -169,7 +171,7 @@ def stream_patient_visits(
 ) -> DataFrame:
     """Each patient's announcements, grouped into visits."""
     job, checkpoint = _open(PatientVisits, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages", checkpoint), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -178,8 +180,9 @@ def stream_scoring_latency(
 ) -> DataFrame:
     """Seconds from each announcement to its result; null if none came within an hour."""
     job, checkpoint = _open(ScoringLatency, spark, output_dir)
-    messages = stream_table(spark, data_dir, "scan_messages")
-    job.start(messages, stream_table(spark, data_dir, "predictions"), checkpoint, interval).awaitTermination()
+    messages = stream_table(spark, data_dir, "scan_messages", checkpoint)
+    predictions = stream_table(spark, data_dir, "predictions", checkpoint)
+    job.start(messages, predictions, checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -203,5 +206,5 @@ def _results(job: ScoringStream) -> DataFrame:
     return cases.select("msg_offset", "image_index", "patient_id", diseases, *top_finding_columns())
 
 
-def _results_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stream_table(spark, data_dir, "predictions"), stream_table(spark, data_dir, "examined_marks")
+def _results_and_marks(spark: SparkSession, data_dir: str, checkpoint: str) -> list[DataFrame]:
+    return [stream_table(spark, data_dir, name, checkpoint) for name in ("predictions", "examined_marks")]

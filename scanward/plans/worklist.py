@@ -5,8 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scanward.operators import worklist
-from scanward.plans import defaults
-from scanward.plans.defaults import AS_OF
 from scanward.sources.tables import read_table
 
 
@@ -14,7 +12,7 @@ def priority_worklist(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = AS_OF,
+    as_of: datetime | None = None,
     direction: str = "desc",
     limit: int = 100,
 ) -> DataFrame:
@@ -27,13 +25,13 @@ def priority_worklist_by_dates(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = AS_OF,
-    start_day: str | None = defaults.REVIEW_START_DAY,
-    end_day: str | None = defaults.REVIEW_END_DAY,
-    direction: str = "asc",
+    as_of: datetime | None = None,
+    start_day: str | None = None,
+    end_day: str | None = None,
+    direction: str = "desc",
     limit: int = 100,
 ) -> DataFrame:
-    """The worklist of the cases from a range of clinic days, by default from its least urgent end."""
+    """The worklist of the cases from a range of clinic days; either end may be left open."""
     return worklist.worklist(
         read_table(spark, data_dir, "predictions"),
         as_of=as_of,
@@ -48,19 +46,20 @@ def priority_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    start_day: str | None = defaults.REVIEW_START_DAY,
-    end_day: str | None = defaults.REVIEW_END_DAY,
+    start_day: str | None = None,
+    end_day: str | None = None,
+    direction: str = "desc",
 ) -> DataFrame:
     """How the cases from a range of clinic days divide over the five severity levels."""
     predictions = read_table(spark, data_dir, "predictions")
-    return worklist.severity_summary(predictions, start_day=start_day, end_day=end_day)
+    return worklist.severity_summary(predictions, start_day=start_day, end_day=end_day, direction=direction)
 
 
 def severity_level_pages(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = AS_OF,
+    as_of: datetime | None = None,
     level: int | None = None,
     limit: int = 50,
     skip: int = 0,
@@ -70,12 +69,12 @@ def severity_level_pages(
     return worklist.level_pages(predictions, as_of=as_of, level=level, limit=limit, skip=skip)
 
 
-def worklist_full_ranking(spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF) -> DataFrame:
+def worklist_full_ranking(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Wait, score and place on the worklist for every case."""
     return worklist.full_ranking(read_table(spark, data_dir, "predictions"), as_of=as_of)
 
 
-def patient_worklist(spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF) -> DataFrame:
+def patient_worklist(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """A call list: each waiting patient's most urgent case and phone number."""
     predictions = read_table(spark, data_dir, "predictions")
     return worklist.call_list(predictions, read_table(spark, data_dir, "patients"), as_of=as_of)
@@ -85,14 +84,14 @@ def worklist_snapshots(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_day: str = defaults.FIRST_SNAPSHOT_DAY,
-    last_day: str = defaults.LAST_SNAPSHOT_DAY,
+    first_day: str,
+    last_day: str,
     limit: int = 100,
 ) -> DataFrame:
     """What the worklist showed at each past midnight, for audits and handovers."""
     return worklist.midnight_snapshots(read_table(spark, data_dir, "predictions"), first_day, last_day, limit)
 
 
-def overtaken_severe_cases(spark: SparkSession, data_dir: str, *, as_of: datetime | None = AS_OF) -> DataFrame:
+def overtaken_severe_cases(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Severe open cases that stand behind milder ones which have merely waited longer."""
     return worklist.overtaken_severe_cases(read_table(spark, data_dir, "predictions"), as_of=as_of)

@@ -1,15 +1,24 @@
 """Readers that turn the clinic's plain files into the tables that the jobs expect."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward.functions.csv_text import csv_fields, is_blank
 from scanward.operators.ordering import number_rows
 
+logger = logging.getLogger(__name__)
+
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder as `image_files` rows, plus `byte_length`. Spark skips empty files."""
+    """All files below a folder as `image_files` rows, plus `byte_length`.
+
+    Spark gives no row for an empty file, so their number is logged as a warning.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    if empty := len(files._jdf.inputFiles()) - files.count():
+        logger.warning("%d empty files in %s are left out", empty, folder)
     return files.select(
         F.regexp_replace("path", r"\A(hdfs://[^/]+|file:)", "").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
@@ -35,11 +44,13 @@ def read_text_lines(spark: SparkSession, path: str, *, header: bool = False) ->
         F.monotonically_increasing_id().alias("place_in_split"),
     )
     numbered = number_rows(lines, ["file_path", "file_block_start", "place_in_split"])
-    numbered = numbered.select(F.col("row_no").alias("line_no"), "line_text")
     if header:
-        first_line = numbered.agg(F.min_by("line_text", "line_no")).scalar()
-        numbered = numbered.where(F.col("line_text") != first_line)
-    return numbered
+        tops = numbered.groupBy("file_path").agg(
+            F.min("row_no").alias("row_no"), F.min_by("line_text", "row_no").alias("top")
+        )
+        headers = tops.where(F.col("top") == numbered.where("row_no = 1").select("line_text").scalar())
+        numbered = numbered.join(headers, "row_no", "left_anti")
+    return numbered.select(F.col("row_no").alias("line_no"), "line_text")
 
 
 def read_severity_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -51,5 +62,5 @@ def read_severity_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON-lines file with an inferred schema, for exploring. Lines that do not parse are left out."""
-    return spark.read.option("mode", "DROPMALFORMED").json(path)
+    """A JSON-lines file with an inferred schema. A line that does not parse is kept as `unparsed_line`."""
+    return spark.read.option("columnNameOfCorruptRecord", "unparsed_line").json(path)

@@ -1,7 +1,6 @@
 """Listing and renaming on whichever file system Spark itself would use for a path."""
 
 import re
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,24 +12,39 @@ def escape_glob(path: str) -> str:
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(configuration)
 
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path(self.path))
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """Relative paths that match a glob, highest first. They are fetched lazily, one at a time."""
-        found = self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
+    def names(self, pattern: str) -> list[str]:
+        """Relative paths that match a glob, ascending. However many there are, they leave the JVM in one call."""
+        found = self._glob(pattern)
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("//\n")
         depth = pattern.count("/") + 1
-        for index in reversed(range(len(found))):
-            yield "/".join(found[index].getPath().toString().split("/")[-depth:])
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("//\n"))
 
     def has(self, pattern: str) -> bool:
-        return any(self.names_descending(pattern))
+        return bool(self._glob(pattern))
+
+    def make(self, name: str) -> None:
+        self._file_system.mkdirs(self._hadoop_path(f"{self.path}/{name}"))
 
     def rename(self, name: str, new_name: str) -> None:
+        """Never overwrites. The folder that is to hold `new_name` is made if need be."""
         source, target = (self._hadoop_path(f"{self.path}/{entry}") for entry in (name, new_name))
+        self._file_system.mkdirs(target.getParent())
         if self._file_system.exists(target) or not self._file_system.rename(source, target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def _glob(self, pattern: str) -> object:
+        return self._file_system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))

@@ -27,10 +27,13 @@ class ImageStore:
         self.table = table_in(spark, folder, "image_files")
 
     def land(self, files: DataFrame) -> DataFrame:
-        """Store `file_bytes` under `file_path`, taking the place of any earlier file with that path."""
-        return self.table.append(
-            files.select("file_path", F.current_timestamp().alias("modified_at"), "file_bytes")
-        )
+        """Store `file_bytes` under `file_path`, taking the place of any earlier file with that path.
+
+        Rows are sorted by path, which lets a lookup skip the pages of other files, and carry their `byte_length`.
+        """
+        size = F.octet_length("file_bytes").cast("bigint").alias("byte_length")
+        rows = files.select("file_path", F.current_timestamp().alias("modified_at"), "file_bytes", size)
+        return self.table.append(rows.sortWithinPartitions("file_path"))
 
     def files_for(self, announcements: DataFrame) -> DataFrame:
         """Every landed version of every file; scoring narrows the scan and keeps the newest."""

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scanward import schemas
 from scanward.functions.json_text import constant_rows
@@ -25,8 +27,14 @@ COMMIT = "commit"
 STREAM_BATCH_BYTES = 64 * 1024**3
 
 _ADDED, _WHOLE = "add", "all"
+_COMPACTED = f"{_ADDED}.{_WHOLE}"
 # By default Parquet looks at its buffers only every 100 to 10,000 rows, which can be gigabytes of images.
-_LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+# A filter skips whole pages of the column that it tests, so these are kept short too.
+_LARGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.page.row.count.limit": "32",
+}
 
 
 class Table:
@@ -59,14 +67,23 @@ class Table:
         folders = [escape_glob(f"{self.path}/{COMMIT}={commit}") for commit in commits]
         return reader.option("basePath", self.path).parquet(*folders)
 
-    def stream(self, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
-        """Appended rows as a stream, from the earliest on, in batches of about `batch_bytes` at most."""
-        path = escape_glob(self.path)
-        return (
-            self.spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-            .parquet(path if self._is_plain() else f"{path}/{COMMIT}=*.{_ADDED}")
+    def stream(self, checkpoint_dir: str | None = None, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+        """The table's rows and all that are appended later, in batches of about `batch_bytes` at most.
+
+        A stream cannot take back rows, so it fails if the table is replaced after its start. Pass the stream's
+        `checkpoint_dir` to have that start remembered across restarts.
+        """
+        reader = self.spark.readStream.schema(self.schema).options(
+            recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
         )
+        if self._is_plain():
+            return reader.parquet(escape_glob(self.path))
+        origin = self._origin(checkpoint_dir)
+        commit = F.substring_index(F.substring_index("_metadata.file_path", f"/{COMMIT}=", -1), "/", 1)
+        refusal = F.raise_error(f"{self.path} was rewritten after this stream began; start it anew in another folder")
+        is_new = F.when(commit.endswith(_ADDED), True).when(commit.endswith(_COMPACTED), False).otherwise(refusal)
+        rows = reader.parquet(f"{escape_glob(self.path)}/{COMMIT}=*")
+        return rows.where(F.when(commit <= origin, commit == origin).otherwise(is_new))
 
     def append(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows, unless a commit has this `tag` already. Returns the commit's rows, read back."""
@@ -93,20 +110,15 @@ class Table:
 
     def live_commits(self) -> list[str]:
         """The last commit that holds the whole table and all after it, oldest first."""
-        commits = []
-        for name in self.folder.names_descending(f"{COMMIT}=*"):
-            commits.append(name.removeprefix(f"{COMMIT}="))
-            if name.endswith(f".{_WHOLE}"):
-                break
-        return commits[::-1]
+        commits = self._commits()
+        return commits[max((at for at, name in enumerate(commits) if name.endswith(_WHOLE)), default=0) :]
 
     def superseded_folders(self) -> list[str]:
         """Commit folders that no new reader opens; a stream that follows the table may still need them.
 
         The newest of them is never listed, because a restarted stream looks for its tag.
         """
-        names = list(self.folder.names_descending(f"{COMMIT}=*"))
-        return [f"{self.path}/{name}" for name in reversed(names[len(self.live_commits()) + 1 :])]
+        return [f"{self.path}/{COMMIT}={name}" for name in self._commits()[: -len(self.live_commits()) - 1]]
 
     def exists(self) -> bool:
         return self.folder.is_file() or self.folder.has("[^_.]*")
@@ -114,13 +126,24 @@ class Table:
     def _is_plain(self) -> bool:
         return self.exists() and not self.folder.has(f"{COMMIT}=*")
 
+    def _commits(self) -> list[str]:
+        return [name.removeprefix(f"{COMMIT}=") for name in self.folder.names(f"{COMMIT}=*")]
+
+    def _origin(self, checkpoint_dir: str | None) -> str:
+        """The whole commit that a stream starts from, or a name below all commits."""
+        whole = ["0", *[name for name in self._commits() if name.endswith(_WHOLE)]]
+        if checkpoint_dir is None:
+            return next(name for name in reversed(whole) if not name.endswith(_COMPACTED))
+        noted = Folder(self.spark, f"{checkpoint_dir}/origins/{self.path.rpartition('/')[2]}")
+        if not noted.has("*"):
+            noted.make(whole[-1])
+        return noted.names("*")[0]
+
     def _name(self, tag: str | None, kind: str) -> str:
         """The name of the commit with this tag if there is one, else the next free name."""
         ending = f"-{tag or uuid.uuid4().hex}.{kind}"
-        for name in self.folder.names_descending(f"{COMMIT}={'[0-9]' * 10}{escape_glob(ending)}"):
-            return name.removeprefix(f"{COMMIT}=")
-        for name in self.folder.names_descending(f"{COMMIT}=*"):
-            return f"{int(name.removeprefix(f'{COMMIT}=')[:10]) + 1:010d}{ending}"
+        if commits := self._commits():
+            return next((name for name in commits if name[10:] == ending), f"{int(commits[-1][:10]) + 1:010d}{ending}")
         if self.exists():
             raise ValueError(f"{self.path} holds files of another writer; choose a new folder")
         return f"{0:010d}{ending}"
@@ -148,8 +171,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _existing(spark, folder, name).read()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return _existing(spark, folder, name).stream()
+def read_for_rewrite(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`read_table` plus the stored columns that the table does not declare, so that writing it anew loses none."""
+    table = _existing(spark, folder, name)
+    fields = {field.name: field for field in StructType.fromDDL(table.schema)}
+    commits = table.live_commits()
+    for path in sorted({f"{table.path}/{COMMIT}={commit}" for commit in commits[:1] + commits[-1:]}) or [table.path]:
+        for field in spark.read.parquet(escape_glob(path)).schema:
+            fields.setdefault(field.name, field)
+    return Table(spark, table.path, StructType(list(fields.values())).toDDL()).read()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, checkpoint_dir: str | None = None) -> DataFrame:
+    return _existing(spark, folder, name).stream(checkpoint_dir)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -157,6 +191,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return table_in(rows.sparkSession, folder, name).replace(rows)
 
 
+def start_from(spark: SparkSession, source_folder: str, folder: str, name: str) -> None:
+    """Give `folder` the table `name` of `source_folder`, unless it has one already."""
+    table = table_in(spark, folder, name)
+    if not table.exists():
+        table.append(read_for_rewrite(spark, source_folder, name))
+
+
 def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     """`write_table` for several independent tables at the same time."""
     spark = next(iter(tables.values())).sparkSession

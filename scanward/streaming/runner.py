@@ -44,7 +44,7 @@ def start_stream(
             raise RuntimeError("streams need PySpark's default pinned-thread mode to identify their batches")
         write(batch, f"{query_id}-{batch_id}")
 
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
     # The first start fixes the number of state partitions for the life of the checkpoint.
     with _default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(default_partitions(spark))}):

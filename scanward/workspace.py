@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,17 @@ def run_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A folder with a new name under the shared root. It is removed again when the block ends."""
+    folder = f"{shared_root(spark)}/scanward-scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared root and cut its lineage."""
     shared_root(frame.sparkSession)

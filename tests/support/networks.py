@@ -1,7 +1,6 @@
-"""Exporting a linear scorer as a two-layer convolutional network in ONNX format.
+"""A network made up for the tests: a linear scorer as two convolutional layers in ONNX format.
 
-The export runs wherever a pretrained network would, so the network path can be rehearsed on a cluster
-against known results. An ONNX file is a protocol buffer; the numbers below are its field numbers.
+An ONNX file is a protocol buffer; the numbers below are its field numbers.
 """
 
 import numpy as np

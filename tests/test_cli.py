@@ -39,3 +39,18 @@ def test_a_bad_argument_is_one_line_of_error(spark, folders, capsys, monkeypatch
 def test_required_options_are_enforced():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["score_kafka_topic", "data"])
+
+
+def test_without_options_a_command_gives_the_first_unfiltered_page_as_of_now():
+    parse = cli.build_parser().parse_args
+    assert parse(["priority_worklist", "data"]).as_of is None
+    assert parse(["recent_predictions", "data"]).skip == 0
+    assert parse(["patient_directory", "data"]).pattern is None
+    assert parse(["stream_dashboard_stats", "data"]).interval == "5 seconds"
+
+
+def test_names_topics_and_directions_are_options():
+    parse = cli.build_parser().parse_args
+    assert parse(["named_image_lookup", "data", "--names", "a.png", "b.png"]).names == ["a.png", "b.png"]
+    assert parse(["manifest_feed", "data", "--topic", "kafka://host:1/scans"]).topic == "kafka://host:1/scans"
+    assert parse(["priority_summary", "data", "--direction", "asc"]).direction == "asc"

@@ -14,7 +14,7 @@ from scanward.operators.scorers import LinearScorer
 from scanward.operators.scoring import class_probabilities
 from scanward.plans import examinations, scoring
 from scanward.plans import statistics as statistics_plans
-from scanward.plans.defaults import TRAINING_CUTOFF
+from scanward.plans.january_review import TRAINING_CUTOFF
 from scanward.plans.examinations_sql import ACTUAL_WAITS
 from scanward.plans.statistics_sql import EXACT_PATIENTS_PER_DISEASE, SORTED_OPEN_WAITS
 from scanward.sources.tables import read_table
@@ -116,7 +116,8 @@ def test_predicted_waits_beat_the_median(spark, folders):
     cases = sql_rows(ACTUAL_WAITS, folders["sample"])
     waited = [case for case in cases if case["hours"] > 0]
     median = statistics.median(case["hours"] for case in waited if case["ended"] < cutoff)
-    predicted = dict(examinations.predict_examination_wait(spark, folders["sample"]).drop("severity_level").collect())
+    forecast = examinations.predict_examination_wait(spark, folders["sample"], cutoff=TRAINING_CUTOFF)
+    predicted = dict(forecast.drop("severity_level").collect())
     assert predicted.keys() == {case["prediction_id"] for case in cases if case["created"] >= cutoff}
 
     later = [case for case in waited if case["created"] >= cutoff]

@@ -1,7 +1,5 @@
 import struct
-import sys
 from contextlib import suppress
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from scanward.imaging import pixels
+from scanward.imaging import pixels, png
+from scanward.operators import images
 from tests.support import brute_force
 from tests.support.pictures import decode_with_spark, java_encode, png_bytes
 
@@ -17,56 +16,55 @@ shapes = st.tuples(st.integers(1, 12), st.integers(1, 12), st.integers(1, 4))
 filter_cycles = st.lists(st.integers(0, 4), min_size=1, max_size=6)
 
 
-@pytest.fixture(autouse=True, scope="module")
-def without_pillow():
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setitem(sys.modules, "PIL", None)
-        yield
-
-
 def noise(*shape: int) -> np.ndarray:
     return np.random.default_rng(0).integers(0, 256, shape, dtype=np.uint8)
 
 
-@given(arrays(np.uint8, shapes), filter_cycles, st.sampled_from([7, 10**6]))
+def samples_of(data: bytes) -> np.ndarray:
+    return np.concatenate(list(png.bands(data)))
+
+
+def stored(frame, files: dict[str, bytes]):
+    return frame("image_files", *[{"file_path": path, "file_bytes": data} for path, data in files.items()])
+
+
+@given(arrays(np.uint8, shapes), filter_cycles, st.sampled_from([7, 10**6]), st.sampled_from([1, 5, 2048]))
 @settings(deadline=None, database=None)
-def test_png_round_trip(samples, filters, chunk_bytes):
-    decoded = pixels.decode(png_bytes(samples, filters, chunk_bytes=chunk_bytes))
+def test_png_round_trip(samples, filters, chunk_bytes, band_rows):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(png, "BAND_ROWS", band_rows)
+        decoded = samples_of(png_bytes(samples, filters, chunk_bytes=chunk_bytes))
     np.testing.assert_array_equal(decoded, samples[:, :, : 3 if samples.shape[2] >= 3 else 1])
 
 
 def test_png_with_sixteen_bits_keeps_the_high_byte():
     samples = noise(9, 7, 1).astype(np.uint16) * 257 - noise(9, 7, 1) // 2
-    np.testing.assert_array_equal(pixels.decode(png_bytes(samples, (4, 1, 3))), samples >> 8)
+    np.testing.assert_array_equal(samples_of(png_bytes(samples, (4, 1, 3))), samples >> 8)
 
 
 def test_png_with_a_palette():
     palette, indexes = noise(256, 3), noise(5, 6)
-    np.testing.assert_array_equal(pixels.decode(png_bytes(indexes, (2,), palette=palette)), palette[indexes])
-
-
-@pytest.mark.parametrize("shape", [(8, 8), (37, 50), (224, 225)])
-def test_gray_jpeg_agrees_with_the_jvm(spark, tmp_path, shape):
-    data = java_encode(spark, noise(*shape), "jpeg")
-    expected = decode_with_spark(spark, {0: data}, tmp_path)[0]
-    assert pixels.read_header(data) == ("jpeg", shape[1], shape[0])
-    assert abs(pixels.decode(data).astype(int) - expected).max() <= 1
-
-
-def test_colour_jpeg_gives_its_brightness(spark, tmp_path):
-    gray = noise(50, 37) // 2 + 60
-    data = java_encode(spark, np.stack([gray + 20, gray, gray - 20], axis=2), "jpeg")
-    expected = brute_force.prepared(decode_with_spark(spark, {0: data}, tmp_path)[0])
-    assert abs(pixels.prepare(pixels.decode(data)).astype(int) - expected).max() <= 2
-
-
-def test_jpeg_with_restart_markers(spark):
-    """Two separately coded strips, joined by a restart marker, are the two halves of one picture."""
-    strips = [java_encode(spark, strip, "jpeg") for strip in noise(2, 8, 24)]
-    scan, frame = strips[0].index(b"\xff\xda"), strips[0].index(b"\xff\xc0")
-    head = strips[0][: frame + 5] + struct.pack(">H", 16) + strips[0][frame + 7 : scan]
-    joined = head + b"\xff\xdd\x00\x04\x00\x03" + strips[0][scan:-2] + b"\xff\xd0" + strips[1][scan + 10 :]
-    np.testing.assert_array_equal(pixels.decode(joined), np.vstack([pixels.decode(strip) for strip in strips]))
+    np.testing.assert_array_equal(samples_of(png_bytes(indexes, (2,), palette=palette)), palette[indexes])
+
+
+def test_jpeg_and_interlaced_png_are_decoded_by_the_jvm(spark, frame, tmp_path):
+    files = {
+        f"/{image_format}-{channels}-{progressive}": java_encode(
+            spark, noise(37, 50, channels), image_format, progressive=progressive
+        )
+        for image_format in ("png", "jpeg")
+        for channels in (1, 3)
+        for progressive in (False, True)
+    }
+    expected = {
+        path: brute_force.prepared(picture).tobytes()
+        for path, picture in decode_with_spark(spark, files, tmp_path).items()
+    }
+    assert len(expected) == 8 and all(pixels.read_header(data)[1:] == (50, 37) for data in files.values())
+    halves = {f"{path}-cut": data[: len(data) // 2] for path, data in files.items()}
+    prepared = images.prepare_files(stored(frame, files | halves)).collect()
+    assert {row.file_path: row.pixels for row in prepared} == expected | dict.fromkeys(halves)
+    assert {row.file_path for row in prepared if row.decode_error} == set(halves)
 
 
 @pytest.mark.parametrize(("image_format", "trailer_bytes"), [("png", 22), ("jpeg", 0)])
@@ -84,26 +82,28 @@ def test_damage_never_raises_anything_else(spark, image_format):
     for at in range(len(data)):
         for value in (0, 17, 255):
             with suppress(pixels.UndecodableImage):
-                pixels.prepare(pixels.decode(data[:at] + bytes([value]) + data[at + 1 :]))
+                pixels.decode(data[:at] + bytes([value]) + data[at + 1 :])
 
 
-@pytest.mark.parametrize("image_format", ["png", "jpeg"])
-def test_progressive_files_go_to_pillow_or_say_that_they_need_it(spark, monkeypatch, image_format):
-    data = java_encode(spark, noise(9, 9), image_format, progressive=True)
-    assert pixels.read_header(data) == (image_format, 9, 9)
-    with pytest.raises(pixels.UndecodableImage, match="Pillow"):
-        pixels.decode(data)
-    opened = SimpleNamespace(mode="RGB", convert=lambda mode: noise(9, 9, 3))
-    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=lambda file: opened)))
-    np.testing.assert_array_equal(pixels.decode(data), noise(9, 9, 3))
+def test_a_small_file_that_claims_a_huge_size_is_cut_off(spark):
+    as_png, as_jpeg = png_bytes(noise(2, 2)), java_encode(spark, noise(8, 8), "jpeg")
+    size_at = as_jpeg.index(b"\xff\xc0") + 5
+    for data in (
+        as_png[:16] + struct.pack(">II", 60000, 60000) + as_png[24:],
+        as_jpeg[:size_at] + struct.pack(">HH", 60000, 60000) + as_jpeg[size_at + 4 :],
+    ):
+        with pytest.raises(pixels.UndecodableImage, match="cut off"):
+            pixels.decode(data)
 
 
-def test_a_huge_claimed_size_is_refused_unread():
-    data = png_bytes(noise(2, 2))
-    with pytest.raises(pixels.UndecodableImage, match="refused"):
-        pixels.decode(data[:16] + struct.pack(">II", 60000, 60000) + data[24:])
+def test_a_sound_file_that_no_decoder_reads_is_an_error_and_not_a_result():
+    data = png_bytes(noise(1, 1).astype(np.uint16))
+    with pytest.raises(NotImplementedError, match="interlaced 16-bit gray"):
+        pixels.decode(data[:28] + b"\x01" + data[29:])
 
 
-@pytest.mark.parametrize("shape", [(224, 224, 1), (64, 100, 3), (331, 225, 3), (1024, 840, 1)])
-def test_preparation(shape):
-    np.testing.assert_array_equal(pixels.prepare(noise(*shape)), brute_force.prepared(noise(*shape)))
+@pytest.mark.parametrize("shape", [(224, 224, 1), (64, 100, 3), (331, 225, 3), (224, 10_001, 1), (10_001, 224, 1)])
+def test_pictures_of_any_size_are_prepared(shape):
+    picture = pixels.decode(png_bytes(noise(*shape), (2, 1)))
+    assert picture[:4] == (*shape, noise(*shape).sum())
+    np.testing.assert_array_equal(picture.prepared, brute_force.prepared(noise(*shape)))

@@ -5,12 +5,15 @@ import re
 import struct
 from collections import defaultdict
 
+import pytest
+
 from scanward.jobs.feed import feed_manifest
 from scanward.jobs.intake import take_in_uploads
-from scanward.operators.uploads import resolve_patients
-from scanward.plans import images, intake, streams
+from scanward.operators.uploads import repeated_uploads, resolve_patients
+from scanward.plans import images, intake, store, streams
 from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import read_table
+from scanward.sources.topics import KafkaTopic
 from tests.support.awkward import moment
 from tests.support.brute_force import Model
 from tests.support.compare import assert_same_rows, rows_of, table_rows
@@ -197,3 +200,44 @@ def test_the_feed_reports_gaps_overwrites_images_and_announces_once(spark, frame
         "hdfs_path": "/imaging/images/batch_001/a.png",
         "Finding Labels": "Alpha|Beta",
     }
+
+
+def test_double_submissions_are_listed_and_then_held_back(spark, data_dir, out):
+    registered, sent_before, expected = ids_by_name(data_dir), defaultdict(list), []
+    uploads = sorted(table_rows(data_dir, "uploads"), key=lambda row: (row["received_at"], row["upload_id"]))
+    for upload in (upload for upload in uploads if status(upload) == "accepted"):
+        name = (upload["patient_name"] or "").lower()
+        known_id = upload["patient_id"] or next(iter(registered[name]), None)
+        earlier = sent_before[known_id, name if known_id is None else None, upload["file_bytes"]]
+        if earlier:
+            found = {"original_upload_id": earlier[0], "repeat_no": len(earlier), "known_patient_id": known_id}
+            expected.append({"upload_id": upload["upload_id"], "received_at": upload["received_at"], **found})
+        earlier.append(upload["upload_id"])
+    assert_same_rows(intake.double_submissions(spark, data_dir, output_dir=out), expected)
+    assert intake.upload_intake(spark, data_dir, output_dir=out).count() == len(uploads) - len(expected)
+
+
+def test_a_repeat_needs_the_same_patient_whether_by_id_or_by_name(frame):
+    form = {
+        "received_at": moment(1),
+        "file_name": "a.png",
+        "content_type": "image/png",
+        "file_bytes": png_bytes(spotted([])),
+    }
+    senders = [("P1", None), ("", "KRÀO"), (None, "P1"), (None, "p1"), ("P2", "Krào"), ("P1", "Other")]
+    rows = [form | {"upload_id": n, "patient_id": key, "patient_name": name} for n, (key, name) in enumerate(senders)]
+    registry = frame("patients", {"record_id": "1", "patient_id": "P1", "patient_name": "Krào"})
+    repeats = repeated_uploads(frame("uploads", *rows), registry).drop("received_at")
+    assert sorted(repeats.collect()) == [(1, 0, 1, "P1"), (3, 2, 1, None), (5, 0, 2, "P1")]
+
+
+@pytest.mark.parametrize("plan", [intake.upload_intake, intake.manifest_feed, store.republish_failed])
+def test_publishing_plans_take_a_kafka_address(spark, folders, monkeypatch, plan):
+    sent = []
+
+    def record(topic: KafkaTopic, records) -> None:
+        sent.append((topic.options["kafka.bootstrap.servers"], topic.name, records.count() > 0))
+
+    monkeypatch.setattr(KafkaTopic, "send", record)
+    assert not plan(spark, folders["tiny"], topic="kafka://broker.example:9092/scans").isEmpty()
+    assert sent == [("broker.example:9092", "scans", True)]

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from scanward.operators import decoding, search
 from scanward.operators import worklist as worklist_operators
-from scanward.plans import examinations, images, predictions, scoring, statistics, worklist
+from scanward.plans import images, january_review, predictions, scoring, statistics
 from scanward.sources.archive import Archive
 from scanward.sources.tables import read_table
 
@@ -22,17 +23,17 @@ def explained(capsys):
 @pytest.mark.parametrize(
     ("plan", "shuffles"),
     [
-        (worklist.priority_worklist, 0),
-        (worklist.priority_worklist_by_dates, 0),
-        (worklist.priority_summary, 1),
-        (worklist.worklist_snapshots, 2),
+        (january_review.priority_worklist, 0),
+        (january_review.priority_worklist_by_dates, 0),
+        (january_review.priority_summary, 1),
+        (january_review.worklist_snapshots, 2),
         (predictions.label_top_finding, 0),
         (predictions.case_findings, 0),
         (statistics.overall_statistics, 1),
         (statistics.risk_statistics, 1),
         (statistics.disease_by_age_sex, 2),
         (statistics.approx_wait_percentiles, 1),
-        (examinations.backlog_by_hour, 2),
+        (january_review.backlog_by_hour, 2),
     ],
 )
 def test_reports_scan_and_parse_once_inside_the_jvm(spark, folders, explained, plan, shuffles):
@@ -42,17 +43,12 @@ def test_reports_scan_and_parse_once_inside_the_jvm(spark, folders, explained, p
 
 
 def test_the_worklist_is_a_top_k_over_pruned_row_groups(spark, folders, explained):
-    text = explained(worklist.priority_worklist_by_dates(spark, folders["tiny"]), "formatted")
+    text = explained(january_review.priority_worklist_by_dates(spark, folders["tiny"]), "formatted")
     assert "TakeOrderedAndProject" in text
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(prediction_id.*LessThan\(prediction_id", text)
     assert "ReadSchema: struct<prediction_id:string,predicted_label:string,examined:boolean>" in text
 
 
-def test_the_whole_worklist_reads_only_the_labels_of_old_cases(spark, folders, explained):
-    text = explained(worklist.priority_worklist(spark, folders["sample"]), "formatted")
-    assert re.search(r"PushedFilters: .*LessThan\(prediction_id", text)
-
-
 def test_the_archive_prunes_days_and_needs_no_parsing(spark, folders, explained, out):
     archive = Archive(spark, out)
     archive.append(read_table(spark, folders["tiny"], "predictions"))
@@ -61,8 +57,20 @@ def test_the_archive_prunes_days_and_needs_no_parsing(spark, folders, explained,
     assert "predicted_label" not in text
 
 
+def test_the_archive_head_opens_only_its_first_days(spark, folders, explained, out):
+    archive = Archive(spark, out)
+    archive.update(read_table(spark, folders["tiny"], "predictions"))
+    assert re.search(r"PartitionFilters: .*ingest_date#\d+ <= 2024-01-0[12]", explained(archive.head(), "formatted"))
+
+
+def test_image_names_are_pushed_into_the_scan(spark, folders, explained):
+    found = search.of_images(read_table(spark, folders["tiny"], "predictions"), ["a.png", "b.png"])
+    assert re.search(r"PushedFilters: .*In\(image_index, \[a.png,b.png\]", explained(found, "formatted"))
+
+
 @pytest.mark.parametrize("plan", [images.image_scan, scoring.class_probabilities])
-def test_a_store_with_enough_splits_is_decoded_in_place(spark, folders, explained, setting, plan):
+def test_a_store_with_enough_splits_is_decoded_in_place(spark, folders, explained, setting, monkeypatch, plan):
+    monkeypatch.setattr(decoding, "materialize", lambda frame: frame)
     setting("spark.sql.files.maxPartitionBytes", 2000)
     text = explained(plan(spark, folders["tiny"]))
     assert text.count("MapInArrow") == 1

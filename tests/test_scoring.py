@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from scanward.learning.onnx_export import to_onnx
-from scanward.operators import images as image_operators
+from scanward.operators import decoding
 from scanward.operators.scorers import LinearScorer, NetworkScorer
+from scanward.operators.severity import CLEAR
 from scanward.plans import images, scoring, store, streams
 from scanward.plans.defaults import stored_labeller
 from scanward.sources.archive import Archive
@@ -17,6 +17,7 @@ from tests.support import brute_force
 from tests.support.awkward import moment
 from tests.support.brute_force import Model, as_text, json_object, path_of, stored_level
 from tests.support.compare import assert_same_rows, rows_of, table_rows
+from tests.support.networks import to_onnx
 from tests.support.pictures import decode_with_spark, png_bytes, spotted
 
 
@@ -88,7 +89,7 @@ def test_batch_scoring(spark, data_dir, files, pictures, model):
         assert (row["top_disease"], row["top_level"], row["top_probability"]) == pytest.approx(expected[0])
         assert [(each["disease"], each["severity_level"]) for each in label] == [each[:2] for each in expected]
         for finding in label:
-            rule = model.rules.get(finding["disease"], finding)
+            rule = (model.rules | {"No Finding": CLEAR}).get(finding["disease"], finding)
             assert (finding["severity_name"], finding["description"]) == (rule["severity_name"], rule["description"])
 
 
@@ -194,8 +195,8 @@ def test_feed_and_score(spark, data_dir, files, pictures, model):
 
 @pytest.mark.parametrize(("listed", "broadcast", "others"), [(200, 200, 9), (0, 200, 9), (0, 0, 9), (0, 0, 0)])
 def test_rows_get_the_newest_version_or_a_cause(spark, frame, folders, monkeypatch, listed, broadcast, others):
-    monkeypatch.setattr(image_operators, "MOST_LISTED_PATHS", listed)
-    monkeypatch.setattr(image_operators, "MOST_BROADCAST_PATHS", broadcast)
+    monkeypatch.setattr(decoding, "MOST_LISTED_PATHS", listed)
+    monkeypatch.setattr(decoding, "MOST_BROADCAST_PATHS", broadcast)
     versions = frame(
         "image_files",
         {"file_path": "/a.png", "modified_at": moment(2), "file_bytes": png_bytes(spotted([0]))},

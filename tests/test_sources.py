@@ -1,18 +1,20 @@
+import itertools
 import json
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from scanward import workspace
-from scanward.operators import bounded, images, statistics, worklist
-from scanward.plans.defaults import AS_OF
+from scanward.operators import bounded, decoding, images, statistics, worklist
+from scanward.plans.january_review import AS_OF
 from scanward.sources import files
 from scanward.sources.archive import Archive
 from scanward.sources.connectors import DocumentStore
 from scanward.sources.filesystem import Folder
+from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import Table, read_table
 from scanward.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.support.awkward import id_at, moment
@@ -99,8 +101,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_reports_give_the_same_answers_from_the_archive(spark, folders, out):
     predictions, archive = read_table(spark, folders["awkward"], "predictions"), Archive(spark, out)
-    archive.append_missing(predictions.where("examined"))
-    archive.append_missing(predictions)
+    archive.update(predictions.where("examined"))
+    archive.update(predictions)
     for report in (
         lambda rows: worklist.worklist(rows, as_of=AS_OF, start_day="2024-01-08", end_day="2024-01-14", limit=500),
         lambda rows: worklist.level_pages(rows, as_of=AS_OF),
@@ -109,41 +111,77 @@ def test_reports_give_the_same_answers_from_the_archive(spark, folders, out):
         assert_same_rows(report(archive.read()), report(predictions))
 
 
-def test_compaction_survives_a_stop_and_late_rows(spark, frame, out, monkeypatch):
-    archive = Archive(spark, out)
+def files_on_disk(archive: str) -> dict[str, set[str]]:
+    return {day.name[-2:]: {file.name for file in day.glob("*.parquet")} for day in Path(archive).glob("ingest_date=*")}
+
+
+@pytest.mark.parametrize("renames_before_stop", [0, 1, 2, 3])
+def test_compaction_survives_a_stop_and_late_rows(spark, frame, out, monkeypatch, renames_before_stop):
+    archive, renames = Archive(spark, out), itertools.count()
 
     def add(serial: int, *days: int) -> None:
         ids = [id_at(moment(day), serial) for day in days] + [f"imported-{serial}"]
         archive.append(frame("predictions", *[{"prediction_id": key} for key in ids]))
 
-    def files_per_day() -> dict[int | None, int]:
-        days = archive.read_with_files().groupBy(F.day("ingest_date"))
-        return dict(days.agg(F.count_distinct("data_file")).collect())
+    def rename_until_stop(*arguments, rename=Folder.rename):
+        (crash if next(renames) == renames_before_stop else rename)(*arguments)
 
     add(1, 1, 2, 3, 30)
     add(2, 1, 2, 30)
     before = rows_of(archive.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "rename", crash)
+        patch.setattr(Folder, "rename", rename_until_stop)
         archive.compact(date(2024, 1, 30))
-    assert_same_rows(archive.read(), before)
 
-    assert archive.compact(date(2024, 1, 30)) == [date(2024, 1, 1), date(2024, 1, 2)]
-    assert_same_rows(archive.read(), before)
-    assert files_per_day() == {1: 1, 2: 1, 3: 1, 30: 2, None: 2}
+    archive.compact(date(2024, 1, 30))
+    assert_same_rows(spark.read.parquet(out), before)
+    assert {day: len(names) for day, names in files_on_disk(out).items()} == {
+        "01": 1, "02": 1, "03": 1, "30": 2, "__": 2
+    }
     assert archive.compact(date(2024, 1, 30)) == []
 
     add(3, 2)
     assert archive.compact(date(2024, 1, 30)) == [date(2024, 1, 2)]
     assert archive.read().select("prediction_id").distinct().count() == archive.read().count() == len(before) + 2
+    assert len(archive.superseded_folders()) == 3
+
 
-    superseded = archive.superseded_folders()
-    assert len(superseded) == 6
-    for folder in superseded:
-        for file in Path(folder).glob("*.parquet"):
-            # Made-up damage shows that these files are no longer opened.
-            file.write_bytes(b"not parquet")
-    assert len(rows_of(archive.read())) == len(before) + 2
+def test_an_update_rewrites_just_the_days_that_differ(spark, frame, out):
+    archive = Archive(spark, out)
+    rows = {day: {"prediction_id": id_at(moment(day)), "patient_id": "P1"} for day in (1, 2, 3, 4)}
+    archive.update(frame("predictions", *rows.values(), {"prediction_id": "imported"}))
+    before = files_on_disk(out)
+
+    changed = rows[2] | {"examined": True}, rows[3] | {"patient_id": None, "patient_name": "P1"}
+    current = frame("predictions", rows[1], *changed, {"prediction_id": "imported", "predicted_label": "[]"})
+    archive.update(current)
+    after = files_on_disk(out)
+    assert_same_rows(spark.read.parquet(out).select(*current.columns), current.fillna({"examined": False}))
+    assert [day for day in after if after[day] == before[day]] == ["01"]
+    archive.update(current)
+    assert files_on_disk(out) == after
+
+
+@pytest.mark.parametrize("listed", [20_000, 100])
+def test_bytes_read_follow_the_batch_and_not_the_image_store(spark, out, monkeypatch, listed):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    monkeypatch.setattr(decoding, "MOST_LISTED_PATHS", listed)
+    paths = [f"/images/batch_{number // 100:02}/{number:04}.png" for number in range(4_000)]
+    shuffled = [(path, random.randbytes(12_000)) for path in random.Random(0).sample(paths, len(paths))]
+    store = ImageStore(spark, out)
+    store.land(spark.createDataFrame(shuffled, "file_path string, file_bytes binary").coalesce(1))
+    wanted = spark.createDataFrame([(path,) for path in [paths[0], *paths[-250:]]], "file_path string")
+
+    # Vectored reads bypass the file system's counters.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", False)
+    try:
+        before = bytes_read()
+        assert len(decoding.narrowed(store.read(), wanted).collect()) == 251
+        assert 251 * 12_000 < bytes_read() - before < 3 * 251 * 12_000
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
 def keyed_messages(spark, *keys: str):
@@ -192,7 +230,7 @@ def test_document_times_without_an_offset_are_in_the_stores_zone(spark, tmp_path
 
 def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 400)
-    lines = [f"line {number * 7919 % 1000}" for number in range(300)]
+    lines = [f"line {number * 7919 % 1000}" for number in range(300)] + ["header"]
     for name, part in (("a.csv", lines[:100]), ("b.csv", lines[100:])):
         (tmp_path / name).write_text("\n".join(["header", *part]))
     read = files.read_text_lines(spark, str(tmp_path), header=True).orderBy("line_no")
@@ -206,11 +244,13 @@ def test_severity_csv(spark, tmp_path):
     assert rules == [(2, "Alpha", 1, "Nhẹ", None), (4, "Alpha", 4, "Rất nặng", 'a, "b"')]
 
 
-def test_an_image_folder_reads_like_the_store(spark, tmp_path):
+def test_an_image_folder_reads_like_the_store(spark, tmp_path, caplog):
+    (tmp_path / "empty.png").touch()
     (tmp_path / "batch").mkdir()
     (tmp_path / "batch" / "ảnh 1+2.png").write_bytes(png_bytes(spotted([], side=64)))
     (tmp_path / "note.txt").write_text("text")
     scanned = images.scan_files(files.read_image_folder(spark, str(tmp_path)))
+    assert "1 empty files" in caplog.text
     widths = {row.file_path: row.width for row in scanned.collect()}
     assert widths == {f"{tmp_path}/batch/ảnh 1+2.png": 64, f"{tmp_path}/note.txt": -1}
     listing = images.folder_listing(files.list_image_folder(spark, str(tmp_path)))
@@ -219,4 +259,7 @@ def test_an_image_folder_reads_like_the_store(spark, tmp_path):
 
 def test_json_lines_get_an_inferred_schema(spark, tmp_path):
     (tmp_path / "captions.json").write_text(json.dumps({"image_id": 7, "caption": "clear"}) + "\n{cut")
-    assert rows_of(files.read_json_lines(spark, str(tmp_path))) == [{"caption": "clear", "image_id": 7}]
+    assert rows_of(files.read_json_lines(spark, str(tmp_path))) == [
+        {"caption": "clear", "image_id": 7, "unparsed_line": None},
+        {"caption": None, "image_id": None, "unparsed_line": "{cut"},
+    ]

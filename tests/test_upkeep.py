@@ -76,7 +76,7 @@ def test_failures_are_republished_once_as_strict_json(spark, data_dir, out):
             expected.append({name: row[name] for name in shown} | {"payload": payload})
     published = rows_of(store.republish_failed(spark, data_dir, output_dir=out))
     assert_same_rows([row | {"payload": json.loads(row["payload"])} for row in published], expected)
-    assert upkeep.republish_failures(read_table(spark, data_dir, "predictions"), FolderTopic(spark, out)) == 0
+    assert upkeep.republish_failures(read_table(spark, data_dir, "predictions"), FolderTopic(spark, out))[1] == 0
 
 
 def test_found_images_are_written_with_their_bytes(spark, folders, out):

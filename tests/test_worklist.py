@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scanward.operators import patients, search, worklist
-from scanward.plans.defaults import AS_OF
+from scanward.plans.january_review import AS_OF
 from tests.support.awkward import NAN, id_at, label, moment
 
 
@@ -39,6 +39,13 @@ def test_examined_cases_come_last_and_the_summary_adds_up(frame, cases, directio
     assert sum(row.case_count for row in summary) + failures == summary[0].total == len(cases)
 
 
+@pytest.mark.parametrize("limit", [1, 2, 3])
+def test_the_first_row_does_not_depend_on_the_limit(frame, limit):
+    predictions = frame("predictions", case(1, 9, 50), case(2, 0, 220), case(3, 0, 210))
+    first = worklist.worklist(predictions, as_of=AS_OF, limit=limit).where("row_no = 1").first()
+    assert (first.severity_level, first.priority_score) == (9, 115)
+
+
 @pytest.mark.parametrize("direction", worklist.DIRECTIONS)
 @pytest.mark.parametrize("examined", [False, True])
 @pytest.mark.parametrize("hours", [-50, 300])
@@ -110,9 +117,9 @@ def test_paging_by_id_continues_where_the_last_page_ended(frame):
 def test_the_first_prediction_of_one_image(frame):
     rows = [{"prediction_id": key, "image_index": "a.png", "patient_age": NAN} for key in "213"]
     predictions = frame("predictions", *rows)
-    (first,) = search.of_image(predictions, "a.png").collect()
+    (first,) = search.of_images(predictions, ["a.png"]).collect()
     assert (first.prediction_id, first.patient_age) == ("1", None)
-    assert search.of_image(predictions, "A.png").isEmpty()
+    assert search.of_images(predictions, ["A.png"]).isEmpty()
 
 
 def test_a_profile_nests_a_page_of_the_history(frame):
