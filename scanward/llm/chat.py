@@ -114,7 +114,9 @@ def _pieces(blocks: Column) -> Column:
 def _rendered(pieces: Column, learned_role: str) -> Column:
     def loss_span(piece: Column, piece_end: Column) -> Column:
         end = piece_end - F.length(piece.after)
-        return F.when(piece.role == learned_role, F.struct((end - F.length(piece.text)).alias("start"), end.alias("end")))
+        return F.when(
+            piece.role == learned_role, F.struct((end - F.length(piece.text)).alias("start"), end.alias("end"))
+        )
 
     def joined(written: Column) -> Column:
         piece_ends = running(F.transform(written, lambda piece: F.length(piece)), operator.add)

@@ -76,7 +76,9 @@ def with_single_lines(benchmark: DataFrame, fewest_words: int = 8) -> DataFrame:
     return benchmark.select("item_id", "text").union(lines.where(F.size(_words("text")) >= fewest_words))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, radius: int, threshold: float, scratch: Scratch) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, width: int, radius: int, threshold: float, scratch: Scratch
+) -> DataFrame:
     """Every leaking window: key, item_id, similarity, distance, first_word, n_words."""
     require_between("shingle_words", width, 1, 16)
     require_between("radius", radius, 0, 23)
@@ -110,7 +112,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, radius: int, thres
         near.join(stretches, stretch)
         .withColumn("shingle", F.explode(_shingle_set(window_words, width)))
         .join(weights, "shingle", "left")
-        .join(broadcast_if_small(contents.select("passage", "shingle", "passage_weight")), ["passage", "shingle"], "left")
+        .join(
+            broadcast_if_small(contents.select("passage", "shingle", "passage_weight")), ["passage", "shingle"], "left"
+        )
         .groupBy("key", "passage", "distance", "first_word", "n_words")
         .agg(
             F.sum(F.when(is_shared, shingle_weight)).alias("common"),
@@ -146,7 +150,9 @@ def _heaviest_shingles(contents: DataFrame, limit: Threshold) -> DataFrame:
     """(shingle, n_words) for so much of each passage that a window without any of it stays below the threshold."""
     heaviest_first = Window.partitionBy("passage").orderBy(F.desc("weight"), "shingle")
     ranked = contents.withColumn("weight_before", F.sum("weight").over(heaviest_first) - F.col("weight"))
-    return ranked.where(F.col("weight_before") <= limit.spare(F.col("passage_weight"))).select("shingle", "n_words").distinct()
+    return ranked.where(
+        F.col("weight_before") <= limit.spare(F.col("passage_weight"))
+    ).select("shingle", "n_words").distinct()
 
 
 def _stretches(texts: DataFrame, heaviest: DataFrame, width: int, scratch: Scratch) -> DataFrame:

@@ -124,6 +124,9 @@ def _fingerprints(texts: list[bytes]) -> pa.Array:
     ordered = Sequences(keys.astype(">u4"), np.searchsorted(keys, numbers << _HALF))
     sketches = ordered.take(np.flatnonzero(~ordered.repeats_previous())).split()
     return pa.array(
-        [f"{root:016x}:{sketch[:SKETCH_NAMES].tobytes().hex(',', 4)}" for root, sketch in zip(roots.tolist(), sketches)],
+        [
+            f"{root:016x}:{sketch[:SKETCH_NAMES].tobytes().hex(',', 4)}"
+            for root, sketch in zip(roots.tolist(), sketches)
+        ],
         pa.string(),
     )

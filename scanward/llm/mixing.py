@@ -61,7 +61,9 @@ def plan_mix(
         sizes = scratch.table(docs.select(source, doc_id, word_count("text").alias("size")))
         weights = weights.where("weight > 0").select(source, F.col("weight").cast("decimal(28,12)"))
         sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
-        sources = scratch.table(sources.join(weights.groupBy("source").agg(F.sum("weight").alias("weight")), "source", "left"))
+        sources = scratch.table(
+            sources.join(weights.groupBy("source").agg(F.sum("weight").alias("weight")), "source", "left")
+        )
         targets = scratch.side(_targets(sources, budget, most_copies))
         contenders = (
             sizes.groupBy("source", "doc_id")

@@ -88,7 +88,9 @@ def find_personal_data(
     require_between("min_support", min_support, 1)
     require_probability("min_confidence", min_confidence)
     with Scratch(docs.sparkSession) as scratch:
-        numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _mentions("text").alias("mentions"))
+        numbered = docs.select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", _mentions("text").alias("mentions")
+        )
         rows = scratch.table(numbered)
         mentions = rows.select("row", F.inline("mentions"))
         discovered = _bootstrap(mentions, rounds, min_confidence, min_support, scratch)
@@ -97,7 +99,10 @@ def find_personal_data(
             mentions.where("kind IS NULL")
             .drop("kind")
             .join(discovered, "value")
-            .select("row", F.struct(rank, "start", "end", F.concat(F.lit(LIKELY_PREFIX), "kind").alias("kind")).alias("span"))
+            .select(
+                "row",
+                F.struct(rank, "start", "end", F.concat(F.lit(LIKELY_PREFIX), "kind").alias("kind")).alias("span"),
+            )
             .groupBy("row")
             .agg(F.sort_array(F.collect_list("span")).alias("added"))
         )
@@ -106,7 +111,9 @@ def find_personal_data(
         return materialize(rows.join(scratch.side(added), "row", "left").select("doc_id", spans.alias("spans")))
 
 
-def _bootstrap(mentions: DataFrame, rounds: int, min_confidence: float, min_support: int, scratch: Scratch) -> DataFrame:
+def _bootstrap(
+    mentions: DataFrame, rounds: int, min_confidence: float, min_support: int, scratch: Scratch
+) -> DataFrame:
     """The values that trusted patterns discover, as (value, kind, confidence)."""
     edges = scratch.table(
         mentions.select(F.explode("patterns").alias("pattern"), "value", "kind")
@@ -126,7 +133,10 @@ def _bootstrap(mentions: DataFrame, rounds: int, min_confidence: float, min_supp
         trusted = (
             seed_votes.unionByName(open_edges.join(discovered, "value").drop("seed_kind"))
             .groupBy("pattern", "degree", "kind")
-            .agg((F.sum("confidence").cast("double") / (F.col("degree") + 1)).alias("trust"), F.count("*").alias("support"))
+            .agg(
+                (F.sum("confidence").cast("double") / (F.col("degree") + 1)).alias("trust"),
+                F.count("*").alias("support"),
+            )
             .where((F.col("trust") >= min_confidence) & (F.col("support") >= min_support))
         )
         doubt = F.exp(F.sum(F.log1p(-F.col("trust")).cast("decimal(18, 12)")))
@@ -213,4 +223,6 @@ def _of_kind(mentions: Column, kind: str) -> Column:
 
 
 def _spans(mentions: Column) -> Column:
-    return F.transform(mentions, lambda found: F.struct(*[found[name].alias(name) for name in ("kind", "start", "end")]))
+    return F.transform(
+        mentions, lambda found: F.struct(*[found[name].alias(name) for name in ("kind", "start", "end")])
+    )

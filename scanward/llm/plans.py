@@ -37,7 +37,9 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and the one that it matches best."""
     docs = read_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    worst = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("best"))
+    worst = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("best")
+    )
     return (
         docs.select("doc_id")
         .join(worst, "doc_id", "left")

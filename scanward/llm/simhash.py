@@ -34,7 +34,9 @@ def simhash(feature_hashes: Column) -> Column:
 
     return let(
         F.array_distinct(feature_hashes),
-        lambda features: functools.reduce(lambda bits, bit: bits.bitwiseOR(majorities(features, bit)), range(8), F.lit(0)),
+        lambda features: functools.reduce(
+            lambda bits, bit: bits.bitwiseOR(majorities(features, bit)), range(8), F.lit(0)
+        ),
     )
 
 

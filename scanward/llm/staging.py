@@ -1,13 +1,12 @@
 """Intermediate tables of operators that make several passes."""
 
-from types import TracebackType
-from typing import Self
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward.sources.filesystem import escape_glob
-from scanward.workspace import run_folder
+from scanward.workspace import scratch_folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 BLOOM_WORDS = 2**19
@@ -17,24 +16,18 @@ _ROW_OVERHEAD_BYTES = 64
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double")
 
 
-class Scratch:
+class Scratch(ExitStack):
     """A new folder of Parquet tables in the cluster's shared storage, removed when the `with` block ends.
 
     The tables survive lost executors. Whatever is needed after the block has to be checkpointed inside it.
     """
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self._spark = spark
-        self._folder = run_folder(spark)
+        self._folder = self.enter_context(scratch_folder(spark))
         self._tables = 0
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once and read it back. The shuffle files that led to it are released at once.
 

@@ -54,7 +54,9 @@ class UrlModel:
 
 def url_host(url: Column | str) -> Column:
     """What follows the first `://` up to a `/`, `?` or `#`, with A-Z in lower case; empty without `://`."""
-    return F.translate(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return F.translate(
+        F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase
+    )
 
 
 def url_path(url: Column | str) -> Column:

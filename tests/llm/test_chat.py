@@ -11,7 +11,9 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def test_adjacent_turns_of_one_role_share_a_block_and_only_the_assistant_is_learned(spark):
-    rows = [(1, 3, "assistant", "é"), (1, 0, "user", "Hi <|im_end|>"), (1, 2, "assistant", "Hello"), (1, None, None, None)]
+    rows = [
+        (1, 3, "assistant", "é"), (1, 0, "user", "Hi <|im_end|>"), (1, 2, "assistant", "Hello"), (1, None, None, None)
+    ]
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS part", "2 AS turns", "3 AS long_id")
     (row,) = format_conversations(turns).collect()
     assert row.formatted == (
@@ -29,17 +31,26 @@ def test_every_turn_is_read_back_exactly(spark, part_chars):
     pieces = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<", "|", "\\", "<\\n", "\n", "$1", "assistant", "😀", " "]
     roles = ["user", "assistant", "assistant", None, "two\nlines<", "<\\n<|im_end|>\n"]
     rows = [
-        (rng.choice([None, 1, rng.randrange(80)]), rng.choice([None, *range(50)]), rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(6))))
+        (
+            rng.choice([None, 1, rng.randrange(80)]),
+            rng.choice([None, *range(50)]),
+            rng.choice(roles),
+            "".join(rng.choices(pieces, k=rng.randrange(6))),
+        )
         for _ in range(900)
     ]
     rows += [*rows[:20], (90, 0, "assistant", None), (91, 0, "assistant", "<|" * 200_000)]
     expected = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
+    for conv_id, _, role, text in sorted(
+        rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")
+    ):
         expected[conv_id].append((role or "", text or ""))
 
     parts = format_conversations(spark.createDataFrame(rows, TURNS), part_chars=part_chars).orderBy("part")
     found = defaultdict(list)
-    for conv_id, turns, learned in parts.select("conv_id", read_turns("formatted"), learned_texts("formatted", "loss_spans")).collect():
+    for conv_id, turns, learned in parts.select(
+        "conv_id", read_turns("formatted"), learned_texts("formatted", "loss_spans")
+    ).collect():
         assert learned == [turn.text for turn in turns if turn.role == "assistant"]
         assert len(turns) <= part_chars / 256 + 1
         found[conv_id] += map(tuple, turns)

@@ -38,7 +38,9 @@ def test_the_block_index_finds_every_fingerprint_within_the_radius(spark):
     probes = [value ^ sum(1 << bit for bit in rng.sample(range(64), flips)) for value in indexed for flips in range(20)]
     # The worst case: the flipped bits are spread as evenly over the blocks as they can be.
     probes.append(indexed[0] ^ 0x000F_000F_0007_000F)
-    expected = [(p, i, (probe ^ value).bit_count()) for p, probe in enumerate(probes) for i, value in enumerate(indexed)]
+    expected = [
+        (p, i, (probe ^ value).bit_count()) for p, probe in enumerate(probes) for i, value in enumerate(indexed)
+    ]
     frames = [
         spark.createDataFrame(list(enumerate(map(signed, values))), f"{name} int, fingerprint bigint")
         for name, values in (("probe", probes), ("entry", indexed))
@@ -54,9 +56,15 @@ def test_leaks_are_those_that_trying_every_window_finds(spark, monkeypatch, broa
     rng = random.Random(5)
     template = words(rng, 12)
     items = [words(rng, rng.randrange(5, 70)) for _ in range(6)] + [template + words(rng, 9) for _ in range(6)]
-    texts = [words(rng, rng.randrange(30)) + edited(rng, item, edits) + words(rng, rng.randrange(30)) for item in items for edits in range(4)]
+    texts = [
+        words(rng, rng.randrange(30)) + edited(rng, item, edits) + words(rng, rng.randrange(30))
+        for item in items
+        for edits in range(4)
+    ]
     texts += [words(rng, 80), template + words(rng, 20), items[0], items[1][:-2], items[2] + items[3] + items[2]]
-    vocabulary = spark.createDataFrame([(word,) for word in {word for text in texts + items for word in text}], "word string")
+    vocabulary = spark.createDataFrame(
+        [(word,) for word in {word for text in texts + items for word in text}], "word string"
+    )
     hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
     holders = Counter(shingle for item in items for shingle in shingle_set(item, 5))
 
@@ -84,7 +92,9 @@ def test_leaks_are_those_that_trying_every_window_finds(spark, monkeypatch, broa
 def test_disguised_partial_and_buried_leaks_go_and_odd_rows_stay(spark):
     rng = random.Random(6)
     question, answer, essay = (" ".join(words(rng, count)) for count in (30, 12, 400))
-    items = [(1, f"{question}\n{answer}"), (1, f"{question}\n{answer}"), (None, essay), (3, None), (4, ""), (5, "yes or no")]
+    items = [
+        (1, f"{question}\n{answer}"), (1, f"{question}\n{answer}"), (None, essay), (3, None), (4, ""), (5, "yes or no")
+    ]
     leaking = [
         (1, re.sub(" ", ",\n", f"{question} {answer}").upper()),
         (2, f"the answer is {answer} of course"),

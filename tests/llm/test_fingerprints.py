@@ -9,12 +9,16 @@ def test_a_passage_keeps_its_inner_phrases_at_every_offset(spark):
     rng = random.Random(11)
     passage = " ".join(words(rng, 400)) + "é😀" + "a" * 50 + "ab" * 50 + "".join(rng.choices("acgt", k=2_000))
     texts = ["".join(rng.choices("xyz 😀", k=offset)) + passage + "!" * offset for offset in range(12)]
-    phrases = phrase_signatures(documents(spark, [*enumerate(texts), (20, ""), (21, None), (22, "x")]), level=3).collect()
+    phrases = phrase_signatures(
+        documents(spark, [*enumerate(texts), (20, ""), (21, None), (22, "x")]), level=3
+    ).collect()
     inner = []
     for offset, text in enumerate(texts):
         own = [row for row in phrases if row.doc_id == offset]
         assert [0, *[row.end for row in own]] == [*[row.start for row in own], len(text)]
-        inner.append([(row.start - offset, row.signature) for row in own if 300 < row.start - offset < len(passage) - 300])
+        inner.append(
+            [(row.start - offset, row.signature) for row in own if 300 < row.start - offset < len(passage) - 300]
+        )
     assert len(inner[0]) > 50 and all(found == inner[0] for found in inner)
     assert [row[:3] for row in phrases if row.doc_id >= 20] == [(22, 0, 1)]
 
@@ -38,7 +42,9 @@ def test_likeness_follows_the_share_of_common_text(spark):
     first, second, third = (" ".join(words(rng, 500, vocabulary=10**9)) for _ in range(3))
     whole = first + second
     pairs = [(whole, whole), (whole, second + first), (whole, first + third), (whole, third), (whole, ""), (None, "")]
-    frame = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    frame = spark.createDataFrame(pairs, "a string, b string").select(
+        fingerprint("a").alias("a"), fingerprint("b").alias("b")
+    )
     same, moved, half, unrelated, emptied, both_empty = (row[0] for row in frame.select(likeness("a", "b")).collect())
     assert same == both_empty == 1 and moved > 0.9 and 0.2 < half < 0.5 and unrelated < 0.05 and emptied == 0
 

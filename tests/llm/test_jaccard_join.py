@@ -16,7 +16,9 @@ from tests.llm.corpus import are_similar, documents, edited, shingle_set, with_c
 
 def corpus() -> list[tuple[int, str | None]]:
     rng = random.Random(1)
-    texts = [None, "", " \t\n", "one", "ONE", "one two", "two one", "É a", "é a", "a b", "a b", "a a a a a a a", "a a a a a"]
+    texts = [
+        None, "", " \t\n", "one", "ONE", "one two", "two one", "É a", "é a", "a b", "a b", "a a a a a a a", "a a a a a"
+    ]
     boilerplate, crowd, chain = words(rng, 12), words(rng, 90), words(rng, 120)
     for _ in range(25):
         original = words(rng, rng.randrange(8, 200)) + boilerplate
@@ -26,7 +28,9 @@ def corpus() -> list[tuple[int, str | None]]:
         chain = edited(rng, chain, 2)
         texts.append("\n".join(chain).upper())
     very_long = words(rng, 30_000)
-    texts += [" ".join(very_long), " ".join(edited(rng, very_long, 300)), " ".join(very_long[:15_000] + words(rng, 15_000))]
+    texts += [
+        " ".join(very_long), " ".join(edited(rng, very_long, 300)), " ".join(very_long[:15_000] + words(rng, 15_000))
+    ]
     return list(zip(rng.sample(range(-50, 5_000), len(texts)), texts))
 
 

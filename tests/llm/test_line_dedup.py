@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from scanward.llm import staging
+from scanward.llm import set_filters, staging
 from scanward.llm.line_dedup import mark_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import are_similar, documents, edited, shingle_set, with_clashing_columns, words
 
@@ -25,6 +25,7 @@ def corpus() -> list[tuple[int, str]]:
 @pytest.mark.parametrize("width, percent, broadcast_bytes", [(5, 80, 0), (1, 75, 10**7)])
 def test_a_line_goes_exactly_if_any_earlier_line_is_similar(spark, monkeypatch, width, percent, broadcast_bytes):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(set_filters, "SAMPLE_FRACTION", 0.3)
     rows, seen, expected = corpus(), [], {}
     for doc_id, text in sorted(rows):
         kept = []
@@ -33,12 +34,21 @@ def test_a_line_goes_exactly_if_any_earlier_line_is_similar(spark, monkeypatch,
             kept += [] if any(are_similar(tokens, earlier, percent) for earlier in seen) else [line]
             seen.append(tokens)
         expected[doc_id] = "\n".join(kept)
+    rows += rows[::3]
     cut = remove_repeated_lines(documents(spark, rows), shingle_words=width, threshold=percent / 100)
-    assert dict(cut.collect()) == expected
+    assert sorted(cut.collect()) == sorted((doc_id, expected[doc_id]) for doc_id, _ in rows)
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(None, "menu\nfirst"), (1, "Menu\n\nown\nown"), (2, "twin"), (2, "twin"), (3, "menu\n \nown"), (4, None), (5, "")]
+    rows = [
+        (None, "menu\nfirst"),
+        (1, "Menu\n\nown\nown"),
+        (2, "twin"),
+        (2, "twin"),
+        (3, "menu\n \nown"),
+        (4, None),
+        (5, ""),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     cut = remove_repeated_lines(docs, drop_emptied=True)
     assert cut.columns == docs.columns

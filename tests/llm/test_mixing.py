@@ -51,16 +51,27 @@ def test_short_and_long_documents_are_equally_likely_to_be_taken(spark):
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "x"), (2, "a", None), (3, "void", ""), (4, "unweighted", "x " * 90_000)]
+    rows = [
+        (1, "a", "x y"),
+        (1, "a", "x y"),
+        (None, None, "x"),
+        (2, "a", None),
+        (3, "void", ""),
+        (4, "unweighted", "x " * 90_000),
+    ]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
-    weights = spark.createDataFrame([("a", 0.5), (None, 1.0), ("void", 1.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame(
+        [("a", 0.5), (None, 1.0), ("void", 1.0), ("absent", 9.0)], "source string, weight double"
+    )
     plan = plan_mix(docs, weights)
     assert Counter((row.doc_id, row.target, row.taken) for row in plan.collect()) == Counter(
         [(1, 8, 4), (1, 8, 4), (None, 2, 2), (2, 8, 0), (3, 0, 0), (4, 0, 0)]
     )
     mixed = apply_mix(docs, plan)
     assert mixed.columns == [*docs.columns, "copy_no"]
-    assert Counter((row.doc_id, row.copy_no) for row in mixed.collect()) == {(1, 1): 2, (1, 2): 2, (None, 1): 1, (None, 2): 1}
+    assert Counter((row.doc_id, row.copy_no) for row in mixed.collect()) == {
+        (1, 1): 2, (1, 2): 2, (None, 1): 1, (None, 2): 1
+    }
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -39,12 +39,16 @@ def seeds_of(text: str | None) -> tuple:
 
 def test_seeds_are_the_valid_matches_of_the_plain_patterns(spark):
     rng = random.Random(14)
-    pieces = ["a@b.test", "x_y", "@", "10.0.0.1", "256.1.1.1", "0001.02.3.255", "4111 1111 1111 1111", "4111-1111-1111-1112"]
+    pieces = [
+        "a@b.test", "x_y", "@", "10.0.0.1", "256.1.1.1", "0001.02.3.255", "4111 1111 1111 1111", "4111-1111-1111-1112"
+    ]
     pieces += ["+1 (202) 555-0100", "+12", "7", ".", "-", " ", " ", "\n", "é", "😀", "word"]
     rows = [(doc_id, "".join(rng.choices(pieces, k=rng.randrange(14)))) for doc_id in range(1_500)]
     rows += [(None, "a@b.test"), (1, "a@b.c_d@e.f"), (1, "a@b.c_d@e.f"), (2, None), (3, "")]
     found = find_personal_data(with_clashing_columns(documents(spark, rows)), rounds=0).collect()
-    assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == Counter((i, seeds_of(text)) for i, text in rows)
+    assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == Counter(
+        (i, seeds_of(text)) for i, text in rows
+    )
 
 
 def test_very_long_runs_and_very_many_matches_are_no_problem(spark):
@@ -74,7 +78,12 @@ def test_trusted_patterns_discover_values_and_these_make_more_patterns_trusted(s
 
 
 def test_redaction_replaces_spans_and_merges_overlapping_ones(spark):
-    rows = [("😀 abcdefg hi", [("b", 4, 8), ("a", 2, 5), ("c", 10, 12), ("d", 3, 4)]), ("plain", []), (None, []), ("xy", [("a", 0, 1)])]
+    rows = [
+        ("😀 abcdefg hi", [("b", 4, 8), ("a", 2, 5), ("c", 10, 12), ("d", 3, 4)]),
+        ("plain", []),
+        (None, []),
+        ("xy", [("a", 0, 1)]),
+    ]
     frame = spark.createDataFrame(rows, f"text string, spans {SPANS}").select(redacted(F.col("text"), F.col("spans")))
     assert [row[0] for row in frame.collect()] == ["😀 [a]g [c]", "plain", None, "[a]y"]
 

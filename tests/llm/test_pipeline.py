@@ -18,7 +18,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     # A made-up text in two layouts: they share no line, so only the document join can tell that they are copies.
     prose = [word for row in docs if labels.get(row["doc_id"]) == 1 for word in row["text"].split()]
     twin = rng.sample(prose, 400) + words(rng, 1)
-    layouts = ["\n".join(" ".join(twin[start : start + width]) for start in range(0, len(twin), width)) for width in (23, 71)]
+    layouts = [
+        "\n".join(" ".join(twin[start : start + width]) for start in range(0, len(twin), width)) for width in (23, 71)
+    ]
     odd = [(5_001, layouts[0]), (5_001, layouts[0]), (5_002, layouts[1]), (5_003, None), (None, "")]
     stored = read_table(spark, sample, "documents")
     extra = spark.createDataFrame(odd, "doc_id bigint, text string")
@@ -38,7 +40,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     assert len(lines) == len(set(lines)) and frames[1].where("n_chars != length(text)").isEmpty()
     assert 5_002 in cut and [row.doc_id for row in frames[2].where("doc_id IN (5001, 5002)").collect()] == [5_001]
     assert not any(item in text for text in clean.values() for item in items)
-    assert all(any(item[:25] in good[i] or item[-25:] in good[i] for item in items) for i in unique.keys() - clean.keys())
+    assert all(
+        any(item[:25] in good[i] or item[-25:] in good[i] for item in items) for i in unique.keys() - clean.keys()
+    )
     assert {row.doc_id for row in mix.collect()} <= clean.keys() and mix.agg(F.max("copy_no")).first()[0] == 2
     taken = sum(len(row.text.split()) for row in mix.collect())
     assert taken == pytest.approx(1.5 * sum(len(text.split()) for text in clean.values()), rel=0.03)

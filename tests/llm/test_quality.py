@@ -44,7 +44,9 @@ def test_the_bounded_sample_depends_on_neither_partitioning_nor_repeated_rows(ta
 
 def test_whole_texts_count_and_odd_rows_are_scored(spark, tables):
     rng = random.Random(8)
-    good, bad = ("\n".join(made_up_text(rng, is_good) for _ in range(count)) for is_good, count in ((True, 50), (False, 900)))
+    good, bad = (
+        "\n".join(made_up_text(rng, is_good) for _ in range(count)) for is_good, count in ((True, 50), (False, 900))
+    )
     model = train_quality_model(*tables)
     docs = with_clashing_columns(documents(spark, [(1, good), (1, good), (2, good + bad), (None, None), (4, "")]))
     scores = {row.doc_id: row.score for row in score_quality(docs.withColumn("score", docs.doc_id), model).collect()}

@@ -35,7 +35,21 @@ def test_incremental_entropy_equals_counting_each_window_anew(run, window):
 
 def test_known_formats_are_the_long_enough_matches_of_the_plain_patterns(spark):
     rng = random.Random(15)
-    pieces = ["PassWord", "api_key", "APIKEY", "toKen", "ſecret", " = ", ":", '"', "'", "short", "long-enough.1", "AKIA", "MADEUP"]
+    pieces = [
+        "PassWord",
+        "api_key",
+        "APIKEY",
+        "toKen",
+        "ſecret",
+        " = ",
+        ":",
+        '"',
+        "'",
+        "short",
+        "long-enough.1",
+        "AKIA",
+        "MADEUP",
+    ]
     pieces += ["AKIAMADEUP000000", "00ff" * 4, "1e" * 16, " ", "\n", "😀"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(1_500)]
     texts += [None, "", "", "x" * 300_000 + " token=at-the-very-end", "token=12345678 " * 20_000]
@@ -49,7 +63,9 @@ def test_known_formats_are_the_long_enough_matches_of_the_plain_patterns(spark):
         assert [span for span in spans if span[0] in FORMS] == sorted(expected, key=lambda span: span[1])
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"])
+@pytest.mark.parametrize(
+    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+)
 def test_random_keys_of_unknown_formats_are_found_whole(spark, alphabet):
     rng = random.Random(16)
     found = spans_in(spark, [f"é: {''.join(rng.choices(alphabet, k=40))}." for _ in range(300)])

@@ -7,7 +7,12 @@ import pytest
 from scanward.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 
 LABELLED = "url string, blocked boolean"
-RULES = (UrlRule(BLOCK, "net", "/"), UrlRule(ALLOW, "example.net", "/en/"), UrlRule(ALLOW, "tie.test"), UrlRule(BLOCK, "tie.test"))
+RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(ALLOW, "tie.test"),
+    UrlRule(BLOCK, "tie.test"),
+)
 
 
 @pytest.fixture(scope="module")
