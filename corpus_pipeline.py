@@ -37,7 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item or, since lines may have been cut from it, a long line of one."""
-    return decontamination.drop_contaminated(docs, decontamination.with_single_lines(read_table(spark, sf_dir, "benchmark")))
+    return decontamination.drop_contaminated(
+        docs, decontamination.with_single_lines(read_table(spark, sf_dir, "benchmark"))
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,4 +72,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    print(run(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir).count(), "documents in the mix")
+    print(
+        run(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir).count(), "documents in the mix"
+    )
