@@ -22,7 +22,7 @@ from scanward.imaging import pixels
 from scanward.sources.filesystem import Folder, escape_glob
 from scanward.workspace import materialize, scratch_folder
 
-# Up to this many wanted paths or folders are listed on the driver, and merged into that many ranges for the
+# Up to this many wanted paths or folders are collected, and merged into that many ranges for the
 # Parquet filter. Up to `MOST_BROADCAST_PATHS` 8-byte hashes of paths are broadcast.
 MOST_LISTED_PATHS = 20_000
 MOST_PUSHED_RANGES = 32

@@ -1,4 +1,4 @@
-"""A worked example: the plans that need a time, a name or a page, set up for a review of January 2024.
+"""A worked example: the plans that need a time, a name or a page, set up for the month of January 2024.
 
 The plans themselves default to now and to the first, unfiltered page. Their DuckDB statements use these arguments.
 """

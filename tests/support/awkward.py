@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scanward import schemas
-from scanward.plans.january_review import WALK_IN_PATIENT_ID
+from scanward.plans.worked_example import WALK_IN_PATIENT_ID
 from tests.support.pictures import png_bytes, spotted
 
 NAN, INF = float("nan"), float("inf")

@@ -8,13 +8,13 @@ import pytest
 from scanward.operators import captions
 from scanward.plans import (
     examinations,
-    january_review,
     patients,
     predictions,
     scoring,
     statistics,
     store,
     streams,
+    worked_example,
     worklist,
 )
 from tests.support.awkward import id_at, label, moment, write_rows
@@ -156,7 +156,7 @@ def test_stream_overdue_cases(spark, folder):
     ]
     data_dir = folder(predictions=rows, examined_marks=[(n, ids[own], *rest) for n, (own, *rest) in enumerate(marks)])
     assert_rows(
-        january_review.stream_overdue_cases(spark, data_dir),
+        worked_example.stream_overdue_cases(spark, data_dir),
         (ids[0], 3, moment(2), moment(2), "in_time"),
         (ids[1], 4, moment(2), None, "overdue"),
         (ids[2], 3, moment(31), None, "pending"),

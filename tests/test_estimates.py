@@ -14,7 +14,7 @@ from scanward.operators.scorers import LinearScorer
 from scanward.operators.scoring import class_probabilities
 from scanward.plans import examinations, scoring
 from scanward.plans import statistics as statistics_plans
-from scanward.plans.january_review import TRAINING_CUTOFF
+from scanward.plans.worked_example import TRAINING_CUTOFF
 from scanward.plans.examinations_sql import ACTUAL_WAITS
 from scanward.plans.statistics_sql import EXACT_PATIENTS_PER_DISEASE, SORTED_OPEN_WAITS
 from scanward.sources.tables import read_table

@@ -6,7 +6,7 @@ import pytest
 
 from scanward.operators import decoding, search
 from scanward.operators import worklist as worklist_operators
-from scanward.plans import images, january_review, predictions, scoring, statistics
+from scanward.plans import images, predictions, scoring, statistics, worked_example
 from scanward.sources.archive import Archive
 from scanward.sources.tables import read_table
 
@@ -23,17 +23,17 @@ def explained(capsys):
 @pytest.mark.parametrize(
     ("plan", "shuffles"),
     [
-        (january_review.priority_worklist, 0),
-        (january_review.priority_worklist_by_dates, 0),
-        (january_review.priority_summary, 1),
-        (january_review.worklist_snapshots, 2),
+        (worked_example.priority_worklist, 0),
+        (worked_example.priority_worklist_by_dates, 0),
+        (worked_example.priority_summary, 1),
+        (worked_example.worklist_snapshots, 2),
         (predictions.label_top_finding, 0),
         (predictions.case_findings, 0),
         (statistics.overall_statistics, 1),
         (statistics.risk_statistics, 1),
         (statistics.disease_by_age_sex, 2),
         (statistics.approx_wait_percentiles, 1),
-        (january_review.backlog_by_hour, 2),
+        (worked_example.backlog_by_hour, 2),
     ],
 )
 def test_reports_scan_and_parse_once_inside_the_jvm(spark, folders, explained, plan, shuffles):
@@ -43,7 +43,7 @@ def test_reports_scan_and_parse_once_inside_the_jvm(spark, folders, explained, p
 
 
 def test_the_worklist_is_a_top_k_over_pruned_row_groups(spark, folders, explained):
-    text = explained(january_review.priority_worklist_by_dates(spark, folders["tiny"]), "formatted")
+    text = explained(worked_example.priority_worklist_by_dates(spark, folders["tiny"]), "formatted")
     assert "TakeOrderedAndProject" in text
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(prediction_id.*LessThan\(prediction_id", text)
     assert "ReadSchema: struct<prediction_id:string,predicted_label:string,examined:boolean>" in text

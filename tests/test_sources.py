@@ -9,7 +9,7 @@ import pytest
 
 from scanward import workspace
 from scanward.operators import bounded, decoding, images, statistics, worklist
-from scanward.plans.january_review import AS_OF
+from scanward.plans.worked_example import AS_OF
 from scanward.sources import files
 from scanward.sources.archive import Archive
 from scanward.sources.connectors import DocumentStore

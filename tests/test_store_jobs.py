@@ -10,7 +10,7 @@ import pytest
 from scanward import schemas
 from scanward.jobs.write_back import DocumentClinicStore, TableClinicStore, write_back
 from scanward.plans import examinations, examinations_sql, images, store, streams
-from scanward.plans.january_review import AS_OF
+from scanward.plans.worked_example import AS_OF
 from scanward.sources.connectors import DocumentStore
 from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import read_for_rewrite, read_table, table_in

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scanward.operators import patients, search, worklist
-from scanward.plans.january_review import AS_OF
+from scanward.plans.worked_example import AS_OF
 from tests.support.awkward import NAN, id_at, label, moment
 
 
