@@ -1,8 +1,8 @@
 """Finding personal data by bootstrapping from well-formed identifiers, with DataFrame operations only.
 
 Emails, IP addresses, card numbers and phone numbers in their standard forms are the seeds. The words around them
-make lexical patterns. A pattern is trusted if the values it surrounds are mostly known ones of one kind; the other
-values it surrounds then become known, and may make further patterns trusted. See Agichtein and Gravano,
+make lexical patterns. A pattern is trusted if the values it suriterations are mostly known ones of one kind; the other
+values it suriterations then become known, and may make further patterns trusted. See Agichtein and Gravano,
 "Snowball: Extracting Relations from Large Plain-Text Collections" (2000).
 """
 
@@ -71,20 +71,20 @@ _MENTIONS = "array<struct<start:int,end:int,kind:string,value:bigint,patterns:ar
 
 
 def find_personal_data(
-    docs: DataFrame, *, rounds: int = 3, min_confidence: float = 0.6, min_support: int = 3
+    docs: DataFrame, *, iterations: int = 3, min_confidence: float = 0.6, min_support: int = 3
 ) -> DataFrame:
     """One row (doc_id, spans) for each row of `docs` (doc_id, text).
 
     A span is (kind, start, end) in code points, the end exclusive. The seeds come first, by kind as in `SEEDS`
     and then by start. Discovered values follow in the same order, with kinds such as `likely_phone`; they never
-    overlap a seed. A pattern is trusted for a kind if it surrounds `min_support` distinct known values of it, and
+    overlap a seed. A pattern is trusted for a kind if it suriterations `min_support` distinct known values of it, and
     their confidences make up `min_confidence` of all its distinct values plus one. So copies of a document add
-    no evidence. Patterns and values are scored in turn, `rounds` times or until nothing changes.
+    no evidence. Patterns and values are scored in turn, `iterations` times or until nothing changes.
 
     Null and empty texts have no spans. Rows with null or repeated ids each keep their own result, and other
     columns are ignored.
     """
-    require_between("rounds", rounds, 0)
+    require_between("iterations", iterations, 0)
     require_between("min_support", min_support, 1)
     require_probability("min_confidence", min_confidence)
     with Scratch(docs.sparkSession) as scratch:
@@ -93,7 +93,7 @@ def find_personal_data(
         )
         rows = scratch.table(numbered)
         mentions = rows.select("row", F.inline("mentions"))
-        discovered = _bootstrap(mentions, rounds, min_confidence, min_support, scratch)
+        discovered = _bootstrap(mentions, iterations, min_confidence, min_support, scratch)
         rank = F.array_position(F.lit([seed.kind for seed in SEEDS]), F.col("kind"))
         added = (
             mentions.where("kind IS NULL")
@@ -112,7 +112,7 @@ def find_personal_data(
 
 
 def _bootstrap(
-    mentions: DataFrame, rounds: int, min_confidence: float, min_support: int, scratch: Scratch
+    mentions: DataFrame, iterations: int, min_confidence: float, min_support: int, scratch: Scratch
 ) -> DataFrame:
     """The values that trusted patterns discover, as (value, kind, confidence)."""
     edges = scratch.table(
@@ -120,7 +120,7 @@ def _bootstrap(
         .groupBy("pattern", "value")
         .agg(F.min("kind").alias("seed_kind"))
     )
-    # A pattern can only discover something if it surrounds more values than it needs as support.
+    # A pattern can only discover something if it suriterations more values than it needs as support.
     useful = edges.groupBy("pattern").agg(F.count("*").alias("degree")).where(F.col("degree") > min_support)
     edges = scratch.table(edges.join(scratch.side(useful), "pattern"))
     open_edges = edges.where("seed_kind IS NULL")
@@ -129,7 +129,7 @@ def _bootstrap(
         "pattern", "degree", "value", "seed_kind AS kind", "CAST(1 AS decimal(12, 9)) AS confidence"
     )
     discovered, state = seed_votes.select("value", "kind", "confidence").limit(0), (0, None)
-    for _ in range(rounds):
+    for _ in range(iterations):
         trusted = (
             seed_votes.unionByName(open_edges.join(discovered, "value").drop("seed_kind"))
             .groupBy("pattern", "degree", "kind")

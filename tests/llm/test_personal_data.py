@@ -45,7 +45,7 @@ def test_seeds_are_the_valid_matches_of_the_plain_patterns(spark):
     pieces += ["+1 (202) 555-0100", "+12", "7", ".", "-", " ", " ", "\n", "é", "😀", "word"]
     rows = [(doc_id, "".join(rng.choices(pieces, k=rng.randrange(14)))) for doc_id in range(1_500)]
     rows += [(None, "a@b.test"), (1, "a@b.c_d@e.f"), (1, "a@b.c_d@e.f"), (2, None), (3, "")]
-    found = find_personal_data(with_clashing_columns(documents(spark, rows)), rounds=0).collect()
+    found = find_personal_data(with_clashing_columns(documents(spark, rows)), iterations=0).collect()
     assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == Counter(
         (i, seeds_of(text)) for i, text in rows
     )
@@ -68,13 +68,13 @@ def test_trusted_patterns_discover_values_and_these_make_more_patterns_trusted(s
     texts += [f"see also 10.0.0.{number}" for number in range(4)] + [f"see also ISO-900{number}" for number in range(6)]
     docs = documents(spark, list(enumerate(texts)))
 
-    def discovered(rounds: int) -> Counter:
-        spans = find_personal_data(docs, rounds=rounds).select("doc_id", F.inline("spans")).where("kind LIKE 'likely%'")
+    def discovered(iterations: int) -> Counter:
+        spans = find_personal_data(docs, iterations=iterations).select("doc_id", F.inline("spans")).where("kind LIKE 'likely%'")
         return Counter((row.kind, texts[row.doc_id][row.start : row.end]) for row in spans.collect())
 
-    first_round = Counter(("likely_phone", number) for number in [*local, *local, local[0]])
-    assert discovered(1) == first_round
-    assert discovered(3) == first_round + Counter([("likely_phone", "555-0142x7")])
+    directly = Counter(("likely_phone", number) for number in [*local, *local, local[0]])
+    assert discovered(1) == directly
+    assert discovered(3) == directly + Counter([("likely_phone", "555-0142x7")])
 
 
 def test_redaction_replaces_spans_and_merges_overlapping_ones(spark):
