@@ -1,5 +1,6 @@
 """Column expressions over words, shingles and spans. All of them run in the JVM."""
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -27,29 +28,23 @@ def hashed(words: Column) -> Column:
 
 
 def shingles(word_hashes: Column, width: int) -> Column:
-    """A 64-bit hash of every `width` consecutive words, in text order; fewer words make one shingle, none make none.
-
-    Each word's hash is shifted by its place in the shingle. Runs of words are doubled in length, so this
-    takes about log2(width) passes over the array.
-    """
-
-    def joined(left: Column, right: Column, left_width: int) -> Column:
-        following = F.slice(right, left_width + 1, F.size(right))
-        return F.zip_with(left, following, lambda a, b: a.bitwiseXOR(F.shiftleft(b, left_width)))
-
-    def runs(words: Column, length: int) -> Column:
-        if length == 1:
-            return words
-        if length % 2:
-            return joined(runs(words, length - 1), words, length - 1)
-        return let(runs(words, length // 2), lambda halves: joined(halves, halves, length // 2))
-
-    return let(
-        word_hashes,
-        lambda words: F.when(F.size(words) >= width, F.slice(runs(words, width), 1, F.size(words) - (width - 1)))
-        .when(F.size(words) > 0, F.array(F.xxhash64(words)))
-        .otherwise(words),
-    )
+    """A 64-bit hash of every `width` consecutive words, in text order; fewer words make one shingle, none make none."""
+    return let(shingles_at_each_word(word_hashes, width), lambda started: whole_shingles(started, width))
+
+
+def shingles_at_each_word(word_hashes: Column, width: int) -> Column:
+    """For each word, a hash of it and the up to `width - 1` words after it, each shifted by its place."""
+
+    def from_word(words: Column, first: Column, at: Column) -> Column:
+        following = [F.shiftleft(F.coalesce(F.get(words, at + place), F.lit(0)), place) for place in range(1, width)]
+        return functools.reduce(lambda so_far, word: so_far.bitwiseXOR(word), following, first)
+
+    return let(word_hashes, lambda words: F.transform(words, lambda first, at: from_word(words, first, at)))
+
+
+def whole_shingles(at_each_word: Column, width: int) -> Column:
+    """`shingles_at_each_word` without those that the end of the text cuts short, except for the very first."""
+    return F.slice(at_each_word, 1, F.greatest(F.size(at_each_word) - (width - 1), F.lit(1)))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

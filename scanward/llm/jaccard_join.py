@@ -56,18 +56,19 @@ def keep_one_per_group(
 
     Null ids come last, and of rows with equal id and text one stays.
     """
-    key = unused_name(docs, "kept")
+    key = unused_name(docs, "key")
     with Scratch(docs.sparkSession) as scratch:
         rows = _ShardedSets(docs, shingle_words, threshold, shard_shingles, scratch).grouped_rows()
-        kept = scratch.table(rows.where("key = first").groupBy(F.col("key").alias(key)).count())
-        single, repeated = [materialize(kept.where(rule).select(key)) for rule in ("count = 1", "count > 1")]
+        counted = rows.groupBy(F.col("key").alias(key), F.expr("key = first").alias("is_first")).count()
+        affected = materialize(counted.where("count > 1 OR NOT is_first"))
 
-    def among(keys: DataFrame) -> DataFrame:
-        return docs.join(broadcast_if_small(keys), row_key() == F.col(key), "left_semi")
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(keys.select(key)), row_key() == F.col(key), how)
 
+    untouched, repeated = matching(affected, "left_anti"), affected.where("is_first")
     if repeated.isEmpty():
-        return among(single)
-    return among(single).union(among(repeated).dropDuplicates(["doc_id", "text"]))
+        return untouched
+    return untouched.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_pairs(
@@ -124,13 +125,15 @@ class _ShardedSets:
 
         suspects = self.distinct.join(possibly_similar(self.distinct, self.threshold, scratch), "id")
         self.tokens = scratch.table(
-            texts.join(scratch.side(suspects.select("first.key", "id")), "key")
+            texts.join(scratch.side(suspects.select("first.key", "id", "size")), "key")
             .dropDuplicates(["id"])
-            .select("id", _tokens("text", shingle_words).alias("tokens"))
+            .select("id", "size", _tokens("text", shingle_words).alias("tokens"))
         )
         prefixes = scratch.table(rare_prefixes(self.tokens, self.threshold, scratch))
         placed = scan_in_order(
-            self.distinct.select("id", "size", F.slice("lowest", 1, 4).alias("lowest")).join(prefixes.select("id").distinct(), "id"),
+            self.distinct.select("id", "size", F.slice("lowest", 1, 4).alias("lowest")).join(
+                prefixes.select("id").distinct(), "id"
+            ),
             order=["lowest", "id"],
             running={"so_far": F.col("size")},
         )
@@ -156,7 +159,9 @@ class _ShardedSets:
         )
         firsts = self.scratch.side(linked.groupBy("component").agg(F.min("first")["key"].alias("group_first")))
         names = self.scratch.side(linked.join(firsts, "component").select("id", "group_first"))
-        return self.rows.join(names, "id", "left").select("key", "size", F.coalesce("group_first", "key").alias("first"))
+        return self.rows.join(names, "id", "left").select(
+            "key", "size", F.coalesce("group_first", "key").alias("first")
+        )
 
     def _components(self) -> DataFrame:
         """(id, component) for the sharded sets, after two searches.
@@ -166,7 +171,9 @@ class _ShardedSets:
         common shingle, so only such outsiders go visiting afterwards.
         """
         elsewhere = F.col("host") != F.col("shard")
-        leaders = self.postings.groupBy("token").agg(F.min(F.struct("position", "id", "size", "reach", "shard")).alias("leader"))
+        leaders = self.postings.groupBy("token").agg(
+            F.min(F.struct("position", "id", "size", "reach", "shard")).alias("leader")
+        )
         visits = self._visits(leaders.select("token", "leader.*"), elsewhere)
         homes = self.homes.withColumn("component", F.col("id"))
         homes = self._merged(homes, self._search(homes, visits, _spanning_links))
@@ -181,10 +188,14 @@ class _ShardedSets:
         )
         outsiders = postings.join(self.scratch.side(contested), "token").where("component != dominant")
         visits = self._visits(outsiders, elsewhere)
-        return self._merged(homes, self._search(homes, visits, _visitor_links)).drop("shard")
+        if not visits.isEmpty():
+            homes = self._merged(homes, self._search(homes, visits, _visitor_links))
+        return homes.drop("shard")
 
     def _merged(self, homes: DataFrame, links: DataFrame) -> DataFrame:
         """`homes` after uniting the components that `links` connect."""
+        if links.isEmpty():
+            return homes
         roots = self.scratch.side(connected_components(links.select("id", "other_id")).toDF("component", "root"))
         relabelled = homes.join(roots, "component", "left")
         return self.scratch.table(relabelled.select("id", "shard", F.coalesce("root", "component").alias("component")))
@@ -206,10 +217,14 @@ class _ShardedSets:
             .repartition("shard")
             .sortWithinPartitions("shard", "is_visitor")
         )
-        return self.scratch.table(arrivals.mapInArrow(functools.partial(_search_shards, search, self.threshold), _LINKS))
+        return self.scratch.table(
+            arrivals.mapInArrow(functools.partial(_search_shards, search, self.threshold), _LINKS)
+        )
 
 
-def _search_shards(search: _ShardSearch, threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    search: _ShardSearch, threshold: Threshold, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def sets_in(batch: pa.RecordBatch) -> Iterator[_Set]:
         *plain, tokens = batch.columns
         return map(_Set, *[column.to_pylist() for column in plain], (row.values.to_numpy() for row in tokens))

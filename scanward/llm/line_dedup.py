@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanward.arguments import require_between
-from scanward.llm.expressions import hashed, let, shingles
+from scanward.functions.json_text import with_column_once
+from scanward.llm.expressions import hashed, let, shingles_at_each_word, whole_shingles
 from scanward.llm.set_filters import Threshold, possibly_similar, rare_prefixes
-from scanward.llm.staging import Scratch, broadcast_if_small, row_key, unused_name
+from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches, row_key, unused_name
 from scanward.workspace import materialize
 
 # Lines that share a token with more lines than this are first compared with a few likely partners.
@@ -46,9 +47,13 @@ def mark_repeated_lines(
     require_between("shingle_words", shingle_words, 1, 16)
     key, numbers = unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_numbers")
     with Scratch(docs.sparkSession) as scratch:
-        places = _repeated_places(docs.select(row_key().alias("key"), "text"), shingle_words, Threshold.of(threshold), scratch)
+        places = _repeated_places(
+            docs.select(row_key().alias("key"), "text"), shingle_words, Threshold.of(threshold), scratch
+        )
         by_row = materialize(
-            places.groupBy(F.col("place.key").alias(key)).agg(F.sort_array(F.collect_set("place.line_no")).alias(numbers))
+            places.groupBy(F.col("place.key").alias(key)).agg(
+                F.sort_array(F.collect_set("place.line_no")).alias(numbers)
+            )
         )
     marked = docs.join(broadcast_if_small(by_row), row_key() == F.col(key), "left")
     return marked.withColumn(name, F.coalesce(numbers, F.array().cast("array<int>"))).drop(key, numbers)
@@ -66,45 +71,57 @@ def without_lines(text: Column | str, line_numbers: Column | str) -> Column:
 
 def _repeated_places(texts: DataFrame, width: int, threshold: Threshold, scratch: Scratch) -> DataFrame:
     """The `place` (key, line_no) of every repeated line. Lines with equal sets enter the join once, as their first."""
-    size = F.size("tokens").cast("long")
-    lines = scratch.table(
-        texts.select("key", F.posexplode(F.transform(F.split("text", "\n"), lambda line: _tokens(line, width))).alias("line_no", "tokens"))
-        .where(size > 0)
-        .select(
-            F.struct("key", "line_no").alias("place"),
-            F.xxhash64("tokens").alias("id"),
-            size.alias("size"),
-            F.slice("tokens", 1, threshold.screening_length(size).cast("int")).alias("lowest"),
-        )
-    )
-    sets = scratch.table(
-        lines.groupBy("id", "size").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies"), F.any_value("lowest").alias("lowest")
-        )
+    every_line = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lowest = F.slice("tokens", 1, threshold.screening_length(F.col("size")).cast("int"))
+    lines = scratch.table(_token_sets(every_line, width).select("place", "id", "size", lowest.alias("lowest")))
+
+    def places_of(ids: DataFrame) -> DataFrame:
+        return join_rare_matches(lines.select("id", "place"), scratch.table(ids), "id")
+
+    def first_places(places: DataFrame) -> DataFrame:
+        return places.groupBy("id").agg(F.min("place").alias("first"))
+
+    wanted = first_places(places_of(possibly_similar(lines, threshold, scratch)))
+    wanted = scratch.side(wanted.groupBy("first.key").agg(F.collect_list("first.line_no").alias("line_no")))
+    own_lines = let(F.split("text", "\n"), lambda all_lines: F.transform("line_no", lambda number: all_lines[number]))
+    suspects = texts.join(wanted, "key").select(
+        "key", F.inline(F.arrays_zip("line_no", own_lines)).alias("line_no", "line")
     )
+    suspects = scratch.table(_token_sets(suspects.distinct(), width).withColumnRenamed("place", "first"))
 
-    wanted = (
-        sets.join(possibly_similar(sets, threshold, scratch), "id")
-        .groupBy("first.key")
-        .agg(F.collect_list(F.struct("id", "first")).alias("wanted"))
+    copies = scratch.table(places_of(lines.groupBy("id").count().where("count > 1").select("id")))
+    later_copies = copies.join(scratch.side(first_places(copies)), "id").where("place != first")
+    return later_copies.select("place").union(
+        places_of(_sets_with_earlier_match(suspects, threshold, scratch)).select("place")
     )
 
-    def with_tokens(own_lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("tokens", _tokens(own_lines[line.first.line_no], width)))
 
-    suspects = texts.join(scratch.side(wanted), "key").select(F.inline(let(F.split("text", "\n"), with_tokens)))
-    matched = _sets_with_earlier_match(scratch.table(suspects), threshold, scratch).withColumn("matched", F.lit(True))
-    affected = sets.join(matched, "id", "left").where("matched OR copies > 1").select("id", "first", "matched")
-    return lines.join(scratch.side(affected), "id").where("matched OR place != first").select("place")
+def _token_sets(lines: DataFrame, width: int) -> DataFrame:
+    """From (key, line_no, line) to (place, id, size, tokens) for the lines with words; `id` is a hash of the set."""
+    # Splitting at a blank needs no pattern matcher, so only lines with other white space are run through one.
+    line = F.col("line")
+    has_other_space = line.contains("\t") | line.contains("\r") | line.contains("\v") | line.contains("\f")
+    spaced = F.when(has_other_space, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    words = F.array_remove(hashed(F.split(F.lower(spaced), " ")), F.xxhash64(F.lit("")))
+    # Lambdas are interpreted, so all that can do without them gets steps of its own, which Spark compiles.
+    started = lines.select(
+        F.struct("key", "line_no").alias("place"), shingles_at_each_word(words, width).alias("started")
+    )
+    sets = with_column_once(started, "tokens", F.array_distinct(F.sort_array(whole_shingles(F.col("started"), width))))
+    return sets.select(
+        "place", F.xxhash64("tokens").alias("id"), F.size("tokens").cast("long").alias("size"), "tokens"
+    ).where("size > 0")
 
 
 def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The `id` of those of the distinct sets (id, first, tokens) that are similar to an earlier one.
+    """The `id` of those of the distinct sets (id, first, size, tokens) that are similar to an earlier one.
 
     One match settles a line. So where many lines share a token, each is first compared with the token's leaders,
     and only the lines that are still unmatched then meet all earlier ones. Near copies are not paired up.
     """
-    postings = scratch.table(rare_prefixes(sets, threshold, scratch).join(broadcast_if_small(sets.select("id", "first")), "id"))
+    postings = scratch.table(
+        rare_prefixes(sets, threshold, scratch).join(broadcast_if_small(sets.select("id", "first")), "id")
+    )
     is_crowded = F.col("frequency") > CROWDED_FREQUENCY
     crowded = postings.where(is_crowded)
     likely = _candidates(postings, postings.where(~is_crowded).unionByName(_leaders(crowded)))
@@ -134,9 +151,3 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
     both = pairs.join(tokens, "id").join(tokens.toDF("earlier_id", "earlier_tokens"), "earlier_id")
     required = threshold.required_overlap(F.size("tokens").cast("long"), F.size("earlier_tokens"))
     return both.where(F.size(F.array_intersect("tokens", "earlier_tokens")) >= required).select("id").distinct()
-
-
-def _tokens(line: Column, width: int) -> Column:
-    # Java splits at a single character without running its pattern matcher.
-    words = F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[\x09-\x0D]", " "), " "), "")
-    return F.sort_array(F.array_distinct(shingles(hashed(words), width)))

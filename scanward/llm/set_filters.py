@@ -14,14 +14,19 @@ from fractions import Fraction
 from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanward.llm.staging import Scratch, join_rare_matches
+from scanward.llm.staging import Scratch
 
 # In hash order a prefix is one token longer per this many, and must share as many more. One boilerplate
 # sentence then does not make a long text a suspect.
-TOKENS_PER_EXTRA_MATCH = 32
+TOKENS_PER_EXTRA_MATCH = 16
+# Tokens that a sample of the sets shows to be common are never gathered in one task. This steers where they
+# are counted and has no effect on the result.
+SAMPLE_FRACTION = 0.02
+FEWEST_SIGHTINGS = 4
+MOST_COMMON_TOKENS = 50_000
 
 Size = TypeVar("Size", int, np.ndarray, Column)
 
@@ -56,38 +61,45 @@ class Threshold:
 
 
 def possibly_similar(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The `id` of every set that has a similar one, and of a few more, from distinct sets (id, size, lowest)."""
-    needed = _screening_matches(F.col("size") - threshold.spare(F.col("size")))
-    postings = sets.select("id", needed.alias("needed"), F.explode("lowest").alias("token"))
-    shared = scratch.table(_shared_tokens(postings).select("token"))
-    matches = join_rare_matches(postings, shared, "token").groupBy("id", "needed").count()
-    return matches.where("count >= needed").select("id")
+    """The `id` of every set that is similar to one with another id, and of a few more, from (id, size, lowest)."""
+    rare, common = _postings(sets, "lowest", scratch)
+    same_token = Window.partitionBy("token")
+    shared = rare.withColumn("shared", F.min("id").over(same_token) < F.max("id").over(same_token)).where("shared")
+    matches = shared.drop("shared").union(common).groupBy("id", "size").count()
+    size = F.col("size")
+    return matches.where(F.col("count") >= _screening_matches(size - threshold.spare(size))).select("id")
 
 
 def rare_prefixes(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The prefixes of distinct sets (id, tokens) in order of rarity: id, size, position, frequency, token, reach.
+    """The prefixes of distinct sets (id, size, tokens) in order of rarity: token, id, size, frequency, position, reach.
 
     Tokens of just one set come first; they use up positions but get no rows. Two rows of a token pass both the
     length and the positional filter if each one's size is within the other's `reach`.
     """
-    postings = sets.select("id", F.size("tokens").cast("long").alias("size"), F.explode("tokens").alias("token"))
-    frequencies = scratch.table(_shared_tokens(postings))
-    size, unshared = F.col("size"), F.col("unshared")
-    prefix = F.slice(F.sort_array("shared"), 1, (threshold.spare(size) + 1 - unshared).cast("int"))
-    position = unshared + F.col("pos")
+    rare, common = _postings(sets, "tokens", scratch)
+    counted = rare.withColumn("frequency", F.count("*").over(Window.partitionBy("token"))).union(
+        common.join(F.broadcast(common.groupBy("token").count()), "token")
+    )
+    rarest_first = Window.partitionBy("id").orderBy("frequency", "token")
+    shared_size = F.count("*").over(rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    size, position = F.col("size"), F.col("position")
     return (
-        join_rare_matches(postings, frequencies, "token")
-        .groupBy("id", "size")
-        .agg(F.collect_list(F.struct("frequency", "token")).alias("shared"))
-        .withColumn("unshared", size - F.size("shared"))
-        .where(unshared <= threshold.spare(size))
-        .select("id", "size", "unshared", F.posexplode(prefix))
-        .select("id", "size", position.alias("position"), "col.*", threshold.reach(size, position).alias("reach"))
+        counted.where("frequency > 1")
+        .withColumn("position", size - shared_size + F.row_number().over(rarest_first) - 1)
+        .where(position <= threshold.spare(size))
+        .withColumn("reach", threshold.reach(size, position))
     )
 
 
-def _shared_tokens(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
+def _postings(sets: DataFrame, tokens: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows (token, id, size) of the rare tokens, and those of the at most `MOST_COMMON_TOKENS` common ones."""
+    posting = F.explode(tokens).alias("token"), "id", "size"
+    sightings = sets.sample(fraction=SAMPLE_FRACTION, seed=0).select(*posting).groupBy("token").count()
+    most_seen = sightings.where(F.col("count") >= FEWEST_SIGHTINGS).orderBy(F.desc("count")).limit(MOST_COMMON_TOKENS)
+    common = F.broadcast(scratch.table(most_seen.select("token")))
+    return sets.select(*posting).join(common, "token", "left_anti"), sets.select(*posting).join(
+        common, "token", "left_semi"
+    )
 
 
 def _screening_matches(size: Size) -> Size:

@@ -11,7 +11,12 @@ from scanward.workspace import scratch_folder
 BROADCAST_BYTES = 32 * 1024 * 1024
 BLOOM_WORDS = 2**19
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHED_ON = (
+    # Shuffle files are released as soon as the table that they led to is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A join's hot keys are split even if an aggregation by the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 _ROW_OVERHEAD_BYTES = 64
 _FIXED_WIDTH_TYPES = ("boolean", "int", "bigint", "double")
 
@@ -20,6 +25,7 @@ class Scratch(ExitStack):
     """A new folder of Parquet tables in the cluster's shared storage, removed when the `with` block ends.
 
     The tables survive lost executors. Whatever is needed after the block has to be checkpointed inside it.
+    Two session settings that change no result are switched on for the length of the block.
     """
 
     def __init__(self, spark: SparkSession):
@@ -27,20 +33,18 @@ class Scratch(ExitStack):
         self._spark = spark
         self._folder = self.enter_context(scratch_folder(spark))
         self._tables = 0
+        for setting in _SWITCHED_ON:
+            self.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, True)
 
     def table(self, frame: DataFrame) -> DataFrame:
-        """Compute `frame` once and read it back. The shuffle files that led to it are released at once.
+        """Compute `frame` once and read it back.
 
         A join of two such tables shuffles both sides afresh, which is what lets Spark split its hot keys.
         """
         self._tables += 1
         path = f"{self._folder}/table-{self._tables}"
-        usual = self._spark.conf.get(_DROP_SHUFFLE_FILES)
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, True)
-        try:
-            frame.write.option("parquet.enable.dictionary", False).parquet(path)
-        finally:
-            self._spark.conf.set(_DROP_SHUFFLE_FILES, usual)
+        frame.write.option("parquet.enable.dictionary", False).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(escape_glob(path))
 
     def side(self, frame: DataFrame) -> DataFrame:
