@@ -104,5 +104,6 @@ def test_output_labels_keep_accents_and_quote_the_error(spark, folders, out):
 
 def test_the_caption_schema_is_inferred(spark, folders, out):
     images.caption_profile(spark, folders["sample"], output_dir=out)
-    schema = read_table(spark, out, "caption_schema").first().record_schema
-    assert all(field in schema for field in ("Caption: STRING", "caption: STRING", "tags: ARRAY<STRING>"))
+    schema = {tuple(path): types for path, types in read_table(spark, out, "caption_schema").collect()}
+    assert all("STRING" in schema[path] for path in [("Caption",), ("caption",), ("tags", None)])
+    assert schema["tags",] == ["ARRAY"]
