@@ -5,6 +5,7 @@ grows with the logarithm of a component's size rather than with the length of it
 number of edges never grows. An edge is kept as (`node`, `parent`) with the parent the lower end.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +20,18 @@ from scanward.workspace import materialize
 EDGES_PER_PORTION = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
     """For a two-column frame of edges, each `node` with the lowest node of its component as `root`.
 
-    Roots themselves and nodes without edges get no row.
+    Roots themselves and nodes without edges get no row. Pass `edge_count` if it is known: every task then gets a
+    full portion of edges, which saves passes where there are many more partitions than portions.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = _contracted(edges.where("node != parent"))
+    tasks = edge_count and math.ceil(edge_count / EDGES_PER_PORTION)
+    edges = _contracted(edges.where("node != parent"), tasks)
     while not _are_stars(edges):
-        edges = _contracted(_small_star(_contracted(_large_star(edges))))
+        edges = _contracted(_small_star(_contracted(_large_star(edges), tasks)), tasks)
     return edges.distinct().withColumnRenamed("parent", "root")
 
 
@@ -56,9 +59,10 @@ def _are_stars(edges: DataFrame) -> bool:
     return claims.groupBy("node").agg(F.expr("min(parent) < max(parent) AS torn")).where("torn").isEmpty()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, tasks: int | None) -> DataFrame:
     """Turn the edges that happen to share a task into stars, a bounded portion at a time. This saves passes."""
-    return materialize(edges.distinct().mapInArrow(_stars_per_portion, edges.schema))
+    edges = edges.distinct().coalesce(tasks) if tasks else edges.distinct()
+    return materialize(edges.mapInArrow(_stars_per_portion, edges.schema))
 
 
 def _stars_per_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
