@@ -123,20 +123,16 @@ class _ShardedSets:
             )
         )
 
-        suspects = self.distinct.join(possibly_similar(self.distinct, self.threshold, scratch), "id")
+        suspects = possibly_similar(self.distinct, self.threshold, scratch)
         self.tokens = scratch.table(
             texts.join(scratch.side(suspects.select("first.key", "id", "size")), "key")
             .dropDuplicates(["id"])
             .select("id", "size", _tokens("text", shingle_words).alias("tokens"))
         )
         prefixes = scratch.table(rare_prefixes(self.tokens, self.threshold, scratch))
-        placed = scan_in_order(
-            self.distinct.select("id", "size", F.slice("lowest", 1, 4).alias("lowest")).join(
-                prefixes.select("id").distinct(), "id"
-            ),
-            order=["lowest", "id"],
-            running={"so_far": F.col("size")},
-        )
+        searchable = self.tokens.select("id", "size", F.slice("tokens", 1, 4).alias("lowest"))
+        searchable = scratch.table(searchable.join(prefixes.select("id").distinct(), "id"))
+        placed = scan_in_order(searchable, order=["lowest", "id"], running={"so_far": F.col("size")})
         shard = F.floor((F.col("so_far") - F.col("size")) / shard_shingles)
         self.homes = scratch.table(placed.select("id", shard.alias("shard")))
         self.postings = prefixes.join(broadcast_if_small(self.homes), "id")
@@ -194,10 +190,10 @@ class _ShardedSets:
 
     def _merged(self, homes: DataFrame, links: DataFrame) -> DataFrame:
         """`homes` after uniting the components that `links` connect."""
-        if links.isEmpty():
+        if not (count := links.count()):
             return homes
-        roots = self.scratch.side(connected_components(links.select("id", "other_id")).toDF("component", "root"))
-        relabelled = homes.join(roots, "component", "left")
+        roots = connected_components(links.select("id", "other_id"), count).toDF("component", "root")
+        relabelled = homes.join(self.scratch.side(roots), "component", "left")
         return self.scratch.table(relabelled.select("id", "shard", F.coalesce("root", "component").alias("component")))
 
     def _visits(self, postings: DataFrame, wanted: Column) -> DataFrame:

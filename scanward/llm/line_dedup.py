@@ -6,6 +6,9 @@ the Jaccard threshold with it. Lines are ordered by `doc_id` and then by their p
 compared by 64-bit hashes.
 """
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,42 +78,43 @@ def _repeated_places(texts: DataFrame, width: int, threshold: Threshold, scratch
     lowest = F.slice("tokens", 1, threshold.screening_length(F.col("size")).cast("int"))
     lines = scratch.table(_token_sets(every_line, width).select("place", "id", "size", lowest.alias("lowest")))
 
+    suspect_lines = _first_lines(texts, possibly_similar(lines, threshold, scratch), scratch)
+    suspects = scratch.table(_token_sets(suspect_lines, width))
+    matched = _sets_with_earlier_match(suspects.withColumnRenamed("place", "first"), threshold, scratch)
+
     def places_of(ids: DataFrame) -> DataFrame:
         return join_rare_matches(lines.select("id", "place"), scratch.table(ids), "id")
 
-    def first_places(places: DataFrame) -> DataFrame:
-        return places.groupBy("id").agg(F.min("place").alias("first"))
+    copies = scratch.table(places_of(lines.groupBy("id").count().where("count > 1").select("id")))
+    later_copies = copies.join(scratch.side(_first_places(copies)), "id").where("place != first")
+    return later_copies.select("place").union(places_of(matched).select("place"))
 
-    wanted = first_places(places_of(possibly_similar(lines, threshold, scratch)))
-    wanted = scratch.side(wanted.groupBy("first.key").agg(F.collect_list("first.line_no").alias("line_no")))
-    own_lines = let(F.split("text", "\n"), lambda all_lines: F.transform("line_no", lambda number: all_lines[number]))
-    suspects = texts.join(wanted, "key").select(
-        "key", F.inline(F.arrays_zip("line_no", own_lines)).alias("line_no", "line")
-    )
-    suspects = scratch.table(_token_sets(suspects.distinct(), width).withColumnRenamed("place", "first"))
 
-    copies = scratch.table(places_of(lines.groupBy("id").count().where("count > 1").select("id")))
-    later_copies = copies.join(scratch.side(first_places(copies)), "id").where("place != first")
-    return later_copies.select("place").union(
-        places_of(_sets_with_earlier_match(suspects, threshold, scratch)).select("place")
-    )
+def _first_places(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("id").agg(F.min("place").alias("first"))
+
+
+def _first_lines(texts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """(key, line_no, line) for the first of the `lines` of each id. Fetching these few anew beats storing all."""
+    wanted = _first_places(lines).groupBy("first.key").agg(F.collect_list("first.line_no").alias("numbers"))
+    picked = let(F.split("text", "\n"), lambda own: F.transform("numbers", lambda number: own[number]))
+    numbered = F.inline(F.arrays_zip("numbers", picked)).alias("line_no", "line")
+    return texts.join(scratch.side(wanted), "key").select("key", numbered).distinct()
 
 
 def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     """From (key, line_no, line) to (place, id, size, tokens) for the lines with words; `id` is a hash of the set."""
     # Splitting at a blank needs no pattern matcher, so only lines with other white space are run through one.
     line = F.col("line")
-    has_other_space = line.contains("\t") | line.contains("\r") | line.contains("\v") | line.contains("\f")
-    spaced = F.when(has_other_space, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
-    words = F.array_remove(hashed(F.split(F.lower(spaced), " ")), F.xxhash64(F.lit("")))
+    is_irregular = functools.reduce(operator.or_, map(line.contains, ("  ", "\t", "\v", "\f", "\r")))
+    spaced = F.trim(F.when(is_irregular, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line))
+    lines = with_column_once(lines, "line", spaced).where(line != "")
     # Lambdas are interpreted, so all that can do without them gets steps of its own, which Spark compiles.
-    started = lines.select(
-        F.struct("key", "line_no").alias("place"), shingles_at_each_word(words, width).alias("started")
-    )
+    started = lines.withColumn("started", shingles_at_each_word(hashed(F.split(F.lower(line), " ")), width))
     sets = with_column_once(started, "tokens", F.array_distinct(F.sort_array(whole_shingles(F.col("started"), width))))
-    return sets.select(
-        "place", F.xxhash64("tokens").alias("id"), F.size("tokens").cast("long").alias("size"), "tokens"
-    ).where("size > 0")
+    return sets.selectExpr(
+        "struct(key, line_no) AS place", "xxhash64(tokens) AS id", "bigint(size(tokens)) AS size", "tokens"
+    )
 
 
 def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
@@ -119,9 +123,7 @@ def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scr
     One match settles a line. So where many lines share a token, each is first compared with the token's leaders,
     and only the lines that are still unmatched then meet all earlier ones. Near copies are not paired up.
     """
-    postings = scratch.table(
-        rare_prefixes(sets, threshold, scratch).join(broadcast_if_small(sets.select("id", "first")), "id")
-    )
+    postings = scratch.table(rare_prefixes(sets, threshold, scratch))
     is_crowded = F.col("frequency") > CROWDED_FREQUENCY
     crowded = postings.where(is_crowded)
     likely = _candidates(postings, postings.where(~is_crowded).unionByName(_leaders(crowded)))

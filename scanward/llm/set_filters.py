@@ -17,16 +17,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanward.llm.staging import Scratch
+from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches
 
 # In hash order a prefix is one token longer per this many, and must share as many more. One boilerplate
 # sentence then does not make a long text a suspect.
 TOKENS_PER_EXTRA_MATCH = 16
-# Tokens that a sample of the sets shows to be common are never gathered in one task. This steers where they
-# are counted and has no effect on the result.
-SAMPLE_FRACTION = 0.02
-FEWEST_SIGHTINGS = 4
-MOST_COMMON_TOKENS = 50_000
 
 Size = TypeVar("Size", int, np.ndarray, Column)
 
@@ -61,45 +56,51 @@ class Threshold:
 
 
 def possibly_similar(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The `id` of every set that is similar to one with another id, and of a few more, from (id, size, lowest)."""
-    rare, common = _postings(sets, "lowest", scratch)
-    same_token = Window.partitionBy("token")
-    shared = rare.withColumn("shared", F.min("id").over(same_token) < F.max("id").over(same_token)).where("shared")
-    matches = shared.drop("shared").union(common).groupBy("id", "size").count()
-    size = F.col("size")
-    return matches.where(F.col("count") >= _screening_matches(size - threshold.spare(size))).select("id")
+    """The rows of `sets` (id, size, lowest, ...) that are similar to a set with another id, and a few more."""
+    matches = _shared_postings(sets, "lowest", scratch).groupBy("id").agg(F.sum("weight").alias("matches"))
+    needed = _screening_matches(F.col("size") - threshold.spare(F.col("size")))
+    counted = join_rare_matches(sets, scratch.table(matches), "id")
+    return counted.where(F.col("matches") >= needed).drop("matches")
 
 
 def rare_prefixes(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The prefixes of distinct sets (id, size, tokens) in order of rarity: token, id, size, frequency, position, reach.
+    """The prefixes of distinct `sets` (id, size, tokens, ...) in order of rarity.
 
-    Tokens of just one set come first; they use up positions but get no rows. Two rows of a token pass both the
-    length and the positional filter if each one's size is within the other's `reach`.
+    In place of `tokens`, each row has a `token` with its `frequency`, `position` and `reach`. Tokens of just one set
+    come first; they use up positions but get no rows. Two rows of a token pass both the length and the positional
+    filter if each one's size is within the other's reach.
     """
-    rare, common = _postings(sets, "tokens", scratch)
-    counted = rare.withColumn("frequency", F.count("*").over(Window.partitionBy("token"))).union(
-        common.join(F.broadcast(common.groupBy("token").count()), "token")
-    )
-    rarest_first = Window.partitionBy("id").orderBy("frequency", "token")
-    shared_size = F.count("*").over(rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("token"))
+    remaining = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     size, position = F.col("size"), F.col("position")
     return (
-        counted.where("frequency > 1")
-        .withColumn("position", size - shared_size + F.row_number().over(rarest_first) - 1)
+        _shared_postings(sets, "tokens", scratch)
+        .withColumn("remaining", remaining)
+        .join(broadcast_if_small(sets.drop("tokens")), "id")
+        .withColumn("position", size - F.col("remaining"))
         .where(position <= threshold.spare(size))
         .withColumn("reach", threshold.reach(size, position))
+        .drop("weight", "remaining")
     )
 
 
-def _postings(sets: DataFrame, tokens: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The rows (token, id, size) of the rare tokens, and those of the at most `MOST_COMMON_TOKENS` common ones."""
-    posting = F.explode(tokens).alias("token"), "id", "size"
-    sightings = sets.sample(fraction=SAMPLE_FRACTION, seed=0).select(*posting).groupBy("token").count()
-    most_seen = sightings.where(F.col("count") >= FEWEST_SIGHTINGS).orderBy(F.desc("count")).limit(MOST_COMMON_TOKENS)
-    common = F.broadcast(scratch.table(most_seen.select("token")))
-    return sets.select(*posting).join(common, "token", "left_anti"), sets.select(*posting).join(
-        common, "token", "left_semi"
+def _shared_postings(sets: DataFrame, tokens: str, scratch: Scratch) -> DataFrame:
+    """(token, id, frequency, weight) for the tokens that occur under several ids.
+
+    Most of these occur just twice, and counting them already tells where. All such tokens of the same two sets
+    are equally rare, so they are ranked side by side, and the lowest stands for `weight` of them.
+    """
+    postings = sets.select(F.explode(tokens).alias("token"), "id")
+    counts = F.count("*").alias("frequency"), F.min("id").alias("low"), F.max("id").alias("high")
+    shared = scratch.table(postings.groupBy("token").agg(*counts).where("low < high"))
+    of_two = (
+        shared.where("frequency = 2")
+        .groupBy("low", "high", "frequency")
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+        .select("token", F.explode(F.array("low", "high")).alias("id"), "frequency", "weight")
     )
+    of_more = join_rare_matches(postings, shared.where("frequency > 2").select("token", "frequency"), "token")
+    return of_two.unionByName(of_more.withColumn("weight", F.lit(1)))
 
 
 def _screening_matches(size: Size) -> Size:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from scanward.llm import set_filters, staging
+from scanward.llm import staging
 from scanward.llm.line_dedup import mark_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import are_similar, documents, edited, shingle_set, with_clashing_columns, words
 
@@ -16,7 +16,7 @@ def corpus() -> list[tuple[int, str]]:
     lines += [" ".join(edited(rng, crowd, rng.randrange(1, 4))) for _ in range(150)]
     lines += [" ".join(words(rng, rng.randrange(1, 9), vocabulary=6)) for _ in range(150)]
     lines += [" ".join(crowd), " ".join(very_long), " ".join(edited(rng, very_long, 200))]
-    lines += ["", "", " \t", " \t", "Read more", "READ\t more\r", "read less"]
+    lines += ["", "", " \t", " \t", "Read more", "READ\t more\r", " read  more ", "read less"]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
     return list(zip(rng.sample(range(-20, 900), len(texts)), texts))
@@ -25,7 +25,6 @@ def corpus() -> list[tuple[int, str]]:
 @pytest.mark.parametrize("width, percent, broadcast_bytes", [(5, 80, 0), (1, 75, 10**7)])
 def test_a_line_goes_exactly_if_any_earlier_line_is_similar(spark, monkeypatch, width, percent, broadcast_bytes):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(set_filters, "SAMPLE_FRACTION", 0.3)
     rows, seen, expected = corpus(), [], {}
     for doc_id, text in sorted(rows):
         kept = []
