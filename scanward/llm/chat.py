@@ -21,6 +21,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # A turn counts as this many characters more than it has, which bounds the number of turns in a part.
 TURN_OVERHEAD_CHARS = 256
 
+_TIE_CHARS = 64
 _NEWLINE_IN_ROLE = r"<\n"
 
 
@@ -31,8 +32,9 @@ def format_conversations(turns: DataFrame, *, learned_role: str = "assistant", p
     A conversation gives one row, with `is_whole` true, unless it exceeds `part_chars`. Then it is cut between
     turns into parts of about that size, each well formed by itself; `part` ascends and may skip numbers.
 
-    Turns go by `turn` with nulls last, then by role and text. A null role or text is empty, a null `conv_id` is
-    a conversation like any other, repeated rows are repeated turns, and other columns are ignored.
+    Turns go by `turn` with nulls last, then by role and text; at a cut, by the first 64 characters of these and
+    a hash. A null role or text is empty, a null `conv_id` is a conversation like any other, repeated rows are
+    repeated turns, and other columns are ignored.
     """
     require_between("part_chars", part_chars, 1)
     order = F.struct(
@@ -46,8 +48,11 @@ def format_conversations(turns: DataFrame, *, learned_role: str = "assistant", p
         return _formatted(turns, F.lit(0), True, learned_role)
 
     long_ones, is_long = broadcast_if_small(long_ones), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    # Cutting into ranges collects a sample of the sort keys, so these must not hold whole texts.
+    beginnings = [F.left(f"turn.{field}", F.lit(_TIE_CHARS)) for field in ("role", "text")]
+    short_order = ["turn.unnumbered", "turn.turn", *beginnings, F.xxhash64("turn")]
     measured = scan_in_order(
-        turns.join(long_ones, is_long, "left_semi"), group=["conv_id"], order=["turn"], running={"so_far": chars}
+        turns.join(long_ones, is_long, "left_semi"), group=["conv_id"], order=short_order, running={"so_far": chars}
     )
     parts = _formatted(measured, F.floor((F.col("so_far") - chars) / part_chars), False, learned_role)
     return _formatted(turns.join(long_ones, is_long, "left_anti"), F.lit(0), True, learned_role).unionByName(parts)

@@ -60,10 +60,9 @@ def plan_mix(
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.table(docs.select(source, doc_id, word_count("text").alias("size")))
         weights = weights.where("weight > 0").select(source, F.col("weight").cast("decimal(28,12)"))
+        weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
         sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
-        sources = scratch.table(
-            sources.join(weights.groupBy("source").agg(F.sum("weight").alias("weight")), "source", "left")
-        )
+        sources = scratch.table(sources.join(weights, "source", "left"))
         targets = scratch.side(_targets(sources, budget, most_copies))
         contenders = (
             sizes.groupBy("source", "doc_id")
@@ -74,14 +73,11 @@ def plan_mix(
         )
         largest = targets.agg(F.max("source_docs")).first()[0] or 0
         settled = _round_in_tree(contenders, largest, fan_in, seed, scratch)
-        copies = F.coalesce("copies", F.lit(0))
         return materialize(
             sizes.join(settled, ["source", "doc_id"], "left")
             .join(targets, "source")
-            .select(
-                "doc_id.*", "source.*", "size", "source_size", "target", copies.alias("copies"),
-                (copies * F.col("size")).alias("taken"),
-            )
+            .fillna({"copies": 0})
+            .selectExpr("doc_id.*", "source.*", "size", "source_size", "target", "copies", "copies * size AS taken")
         )
 
 
