@@ -30,6 +30,7 @@ THRESHOLD = 0.5
 WEIGHT_UNIT = 1000
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_STRETCH = ["key", "n_words", "first_start"]
 
 
 def find_leaks(
@@ -94,35 +95,32 @@ def _leaks(
 
     texts = docs.select(row_key().alias("key"), "text")
     stretches = scratch.table(_stretches(texts, scratch.table(_heaviest_shingles(contents, limit)), width, scratch))
-    stretch = ["key", "n_words", "first_start"]
-    window_words = F.slice("words", F.col("first_word") - F.col("first_start") + 1, F.col("n_words"))
-    windows = stretches.withColumn("first_word", F.explode(F.sequence("first_start", "last_start")))
-    near = hamming_join(
-        scratch.table(windows.select(*stretch, "first_word", simhash(window_words).alias("fingerprint"))),
-        passages.select("passage", "n_words", simhash(F.col("words")).alias("fingerprint")),
-        ["n_words"],
-        radius,
-        scratch,
-    )
+    probes = _windows(stretches).select(*_STRETCH, "first_word", simhash(_window_words()).alias("fingerprint"))
+    indexed = passages.select("passage", "n_words", simhash(F.col("words")).alias("fingerprint"))
+    near = hamming_join(scratch.table(probes), indexed, ["n_words"], radius, scratch).join(stretches, _STRETCH)
 
     # A shingle that no item has weighs as much as one that a single item has.
-    shingle_weight = F.coalesce("weight", F.lit(round(WEIGHT_UNIT * math.log1p(total))))
-    is_shared = F.col("passage_weight").isNotNull()
+    compared = _compared(near, contents, weights, round(WEIGHT_UNIT * math.log1p(total)), width)
+    return (
+        compared.where(F.col("common") * limit.denominator >= F.col("either") * limit.numerator)
+        .join(broadcast_if_small(items.select("passage", "item_id")), "passage")
+        .selectExpr("key", "item_id", "common / either AS similarity", "distance", "first_word", "n_words")
+    )
+
+
+def _compared(near: DataFrame, contents: DataFrame, weights: DataFrame, unknown_weight: int, width: int) -> DataFrame:
+    """For pairs of a window and a passage, the weight of their `common` shingles and of those in `either`."""
+    weight, is_shared = F.coalesce("weight", F.lit(unknown_weight)), F.col("passage_weight").isNotNull()
+    of_passages = broadcast_if_small(contents.select("passage", "shingle", "passage_weight"))
     return (
-        near.join(stretches, stretch)
-        .withColumn("shingle", F.explode(_shingle_set(window_words, width)))
+        near.withColumn("shingle", F.explode(_shingle_set(_window_words(), width)))
         .join(weights, "shingle", "left")
-        .join(
-            broadcast_if_small(contents.select("passage", "shingle", "passage_weight")), ["passage", "shingle"], "left"
-        )
+        .join(of_passages, ["passage", "shingle"], "left")
         .groupBy("key", "passage", "distance", "first_word", "n_words")
         .agg(
-            F.sum(F.when(is_shared, shingle_weight)).alias("common"),
-            (F.max("passage_weight") + F.sum(F.when(is_shared, 0).otherwise(shingle_weight))).alias("either"),
+            F.sum(F.when(is_shared, weight)).alias("common"),
+            (F.max("passage_weight") + F.sum(F.when(is_shared, 0).otherwise(weight))).alias("either"),
         )
-        .where(F.col("common") * limit.denominator >= F.col("either") * limit.numerator)
-        .join(broadcast_if_small(items.select("passage", "item_id")), "passage")
-        .selectExpr("key", "item_id", "common / either AS similarity", "distance", "first_word", "n_words")
     )
 
 
@@ -187,6 +185,14 @@ def _stretches(texts: DataFrame, heaviest: DataFrame, width: int, scratch: Scrat
     return found.where("first_start <= last_start")
 
 
+def _windows(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("first_word", F.explode(F.sequence("first_start", "last_start")))
+
+
+def _window_words() -> Column:
+    return F.slice("words", F.col("first_word") - F.col("first_start") + 1, F.col("n_words"))
+
+
 def _words(text: str) -> Column:
     return hashed(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0))
 

@@ -49,15 +49,11 @@ def mark_repeated_lines(
     """
     require_between("shingle_words", shingle_words, 1, 16)
     key, numbers = unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_numbers")
+    texts = docs.select(row_key().alias("key"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        places = _repeated_places(
-            docs.select(row_key().alias("key"), "text"), shingle_words, Threshold.of(threshold), scratch
-        )
-        by_row = materialize(
-            places.groupBy(F.col("place.key").alias(key)).agg(
-                F.sort_array(F.collect_set("place.line_no")).alias(numbers)
-            )
-        )
+        places = _repeated_places(texts, shingle_words, Threshold.of(threshold), scratch)
+        by_row = places.groupBy("place.key").agg(F.sort_array(F.collect_set("place.line_no")))
+        by_row = materialize(by_row.toDF(key, numbers))
     marked = docs.join(broadcast_if_small(by_row), row_key() == F.col(key), "left")
     return marked.withColumn(name, F.coalesce(numbers, F.array().cast("array<int>"))).drop(key, numbers)
 

@@ -1,8 +1,8 @@
 """Finding personal data by bootstrapping from well-formed identifiers, with DataFrame operations only.
 
 Emails, IP addresses, card numbers and phone numbers in their standard forms are the seeds. The words around them
-make lexical patterns. A pattern is trusted if the values it suriterations are mostly known ones of one kind; the other
-values it suriterations then become known, and may make further patterns trusted. See Agichtein and Gravano,
+make lexical patterns. A pattern is trusted if the values it surrounds are mostly known ones of one kind; the other
+values it surrounds then become known, and may make further patterns trusted. See Agichtein and Gravano,
 "Snowball: Extracting Relations from Large Plain-Text Collections" (2000).
 """
 
@@ -77,7 +77,7 @@ def find_personal_data(
 
     A span is (kind, start, end) in code points, the end exclusive. The seeds come first, by kind as in `SEEDS`
     and then by start. Discovered values follow in the same order, with kinds such as `likely_phone`; they never
-    overlap a seed. A pattern is trusted for a kind if it suriterations `min_support` distinct known values of it, and
+    overlap a seed. A pattern is trusted for a kind if it surrounds `min_support` distinct known values of it, and
     their confidences make up `min_confidence` of all its distinct values plus one. So copies of a document add
     no evidence. Patterns and values are scored in turn, `iterations` times or until nothing changes.
 
@@ -88,23 +88,18 @@ def find_personal_data(
     require_between("min_support", min_support, 1)
     require_probability("min_confidence", min_confidence)
     with Scratch(docs.sparkSession) as scratch:
-        numbered = docs.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", _mentions("text").alias("mentions")
-        )
-        rows = scratch.table(numbered)
+        row_number = F.monotonically_increasing_id().alias("row")
+        rows = scratch.table(docs.select(row_number, "doc_id", _mentions("text").alias("mentions")))
         mentions = rows.select("row", F.inline("mentions"))
         discovered = _bootstrap(mentions, iterations, min_confidence, min_support, scratch)
         rank = F.array_position(F.lit([seed.kind for seed in SEEDS]), F.col("kind"))
+        span = F.struct(rank, "start", "end", F.concat(F.lit(LIKELY_PREFIX), "kind").alias("kind"))
         added = (
             mentions.where("kind IS NULL")
             .drop("kind")
             .join(discovered, "value")
-            .select(
-                "row",
-                F.struct(rank, "start", "end", F.concat(F.lit(LIKELY_PREFIX), "kind").alias("kind")).alias("span"),
-            )
             .groupBy("row")
-            .agg(F.sort_array(F.collect_list("span")).alias("added"))
+            .agg(F.sort_array(F.collect_list(span)).alias("added"))
         )
         seeds = [_spans(_of_kind(F.col("mentions"), seed.kind)) for seed in SEEDS]
         spans = F.concat(*seeds, F.coalesce(_spans(F.col("added")), F.array().cast(SPANS)))
@@ -120,7 +115,7 @@ def _bootstrap(
         .groupBy("pattern", "value")
         .agg(F.min("kind").alias("seed_kind"))
     )
-    # A pattern can only discover something if it suriterations more values than it needs as support.
+    # A pattern can only discover something if it surrounds more values than it needs as support.
     useful = edges.groupBy("pattern").agg(F.count("*").alias("degree")).where(F.col("degree") > min_support)
     edges = scratch.table(edges.join(scratch.side(useful), "pattern"))
     open_edges = edges.where("seed_kind IS NULL")

@@ -69,7 +69,9 @@ def test_trusted_patterns_discover_values_and_these_make_more_patterns_trusted(s
     docs = documents(spark, list(enumerate(texts)))
 
     def discovered(iterations: int) -> Counter:
-        spans = find_personal_data(docs, iterations=iterations).select("doc_id", F.inline("spans")).where("kind LIKE 'likely%'")
+        spans = find_personal_data(docs, iterations=iterations).select("doc_id", F.inline("spans")).where(
+            "kind LIKE 'likely%'"
+        )
         return Counter((row.kind, texts[row.doc_id][row.start : row.end]) for row in spans.collect())
 
     directly = Counter(("likely_phone", number) for number in [*local, *local, local[0]])

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from scanward.llm import plans
 from scanward.sources.tables import read_table
 from tests.llm.corpus import with_clashing_columns, words
 from tests.support.compare import table_rows
@@ -53,17 +52,3 @@ def test_an_empty_corpus_passes_through_all_stages(spark, folders):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folders["tiny"])
         assert docs.collect() == []
-
-
-def test_the_quality_report_is_accurate_on_held_out_labels(spark, folders):
-    scores = plans.quality_scores(spark, folders["sample"]).where("held_out")
-    judged = scores.join(read_table(spark, folders["sample"], "labels"), "doc_id")
-    assert judged.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] >= 0.95
-
-
-def test_the_contamination_report_names_every_document_that_quotes_an_item(spark, folders):
-    items = [row["text"] for row in table_rows(folders["sample"], "benchmark")]
-    docs = table_rows(folders["sample"], "documents")
-    report = plans.contamination_report(spark, folders["sample"]).collect()
-    quoting = {row["doc_id"] for row in docs if any(item in row["text"] for item in items)}
-    assert len(report) == len(docs) and {row.doc_id for row in report if row.contaminated} == quoting

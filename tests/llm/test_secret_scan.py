@@ -21,6 +21,16 @@ FORMS = {
 }
 
 
+def known_formats(text: str) -> list[tuple]:
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, group, shortest) in FORMS.items()
+        for match in re.finditer(pattern, text, re.ASCII)
+        if len(match[group]) >= shortest
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
 def spans_in(spark, texts: list, **options) -> list[list[tuple]]:
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts])).selectExpr("*", "1 AS spans")
     return [list(map(tuple, row.spans)) for row in find_secrets(docs, **options).collect()]
@@ -54,13 +64,7 @@ def test_known_formats_are_the_long_enough_matches_of_the_plain_patterns(spark):
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(1_500)]
     texts += [None, "", "", "x" * 300_000 + " token=at-the-very-end", "token=12345678 " * 20_000]
     for text, spans in zip(texts, spans_in(spark, texts), strict=True):
-        expected = [
-            (kind, *match.span())
-            for kind, (pattern, group, shortest) in FORMS.items()
-            for match in re.finditer(pattern, text or "", re.ASCII)
-            if len(match[group]) >= shortest
-        ]
-        assert [span for span in spans if span[0] in FORMS] == sorted(expected, key=lambda span: span[1])
+        assert [span for span in spans if span[0] in FORMS] == known_formats(text or "")
 
 
 @pytest.mark.parametrize(
