@@ -4,7 +4,6 @@ Plain PNG is decoded in the task that reads it. JPEG and the rarer kinds of PNG
 single files, so that Spark's image source can decode them with the JVM's native readers.
 """
 
-import itertools
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,20 +11,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scanward.functions import paths
+from scanward.functions.ranges import merged, within
 from scanward.imaging import pixels
 from scanward.sources.filesystem import Folder, escape_glob
 from scanward.workspace import materialize, scratch_folder
 
-# Up to this many wanted paths or folders are collected, and merged into that many ranges for the
-# Parquet filter. Up to `MOST_BROADCAST_PATHS` 8-byte hashes of paths are broadcast.
+# Up to this many wanted paths or folders go into the Parquet filter; up to that many 8-byte hashes are broadcast.
 MOST_LISTED_PATHS = 20_000
-MOST_PUSHED_RANGES = 32
 MOST_BROADCAST_PATHS = 5_000_000
 # If this share of the files is wanted, decoding the rest too costs less than shuffling them all.
 _DECODE_ALL_SHARE = 0.75
@@ -87,8 +85,9 @@ def narrowed(files: DataFrame, wanted: DataFrame) -> DataFrame:
     else:
         by_folder = wanted.groupBy(paths.folder_of(path).alias("folder")).agg(F.min(path), F.max(path))
         ranges = by_folder.drop("folder").limit(MOST_LISTED_PATHS + 1).collect()
-    ranges = sorted(set(map(tuple, ranges))) if len(ranges) <= MOST_LISTED_PATHS else [(lowest, highest)]
-    files = files.where(_within(path, _merged(ranges)))
+    ranges = ranges if len(ranges) <= MOST_LISTED_PATHS else [(lowest, highest)]
+    # Two paths lie the further apart the earlier they differ.
+    files = files.where(within(path, merged(ranges, lambda low, high: -len(os.path.commonprefix([low, high])))))
     if count <= MOST_BROADCAST_PATHS:
         hashes = wanted.select(F.xxhash64(path).alias("path_hash"))
         return files.join(F.broadcast(hashes), F.xxhash64(path) == F.col("path_hash"), "left_semi")
@@ -97,23 +96,6 @@ def narrowed(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return files.join(wanted.distinct(), "file_path", "left_semi")
 
 
-def _merged(ranges: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """At most `MOST_PUSHED_RANGES` that cover the sorted ranges, leaving open the gaps whose ends differ earliest."""
-    if len(ranges) <= MOST_PUSHED_RANGES:
-        return ranges
-    widest_first = sorted(
-        range(1, len(ranges)), key=lambda at: len(os.path.commonprefix([ranges[at - 1][1], ranges[at][0]]))
-    )
-    cuts = [0, *sorted(widest_first[: MOST_PUSHED_RANGES - 1]), len(ranges)]
-    return [(ranges[start][0], max(high for _, high in ranges[start:end])) for start, end in itertools.pairwise(cuts)]
-
-
-def _within(value: Column, ranges: list[tuple[str, str]]) -> Column:
-    if len(ranges) <= 1:
-        return value.between(*ranges[0]) if ranges else F.lit(False)
-    return _within(value, ranges[: len(ranges) // 2]) | _within(value, ranges[len(ranges) // 2 :])
-
-
 def _on_all_cores(files: DataFrame) -> DataFrame:
     """Deal out a store too small to give every core a split. A larger one is left where it is."""
     cores = files.sparkSession.sparkContext.defaultParallelism

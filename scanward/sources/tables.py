@@ -85,9 +85,9 @@ class Table:
         rows = reader.parquet(f"{escape_glob(self.path)}/{COMMIT}=*")
         return rows.where(F.when(commit <= origin, commit == origin).otherwise(is_new))
 
-    def append(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, unless a commit has this `tag` already. Returns the commit's rows, read back."""
-        return self._commit(rows, self._name(tag, _ADDED), partition_by)
+        return self._commit(rows, self._name(tag, _ADDED))
 
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` the table lacks. Only keys are shuffled unless very many are known."""
@@ -148,13 +148,13 @@ class Table:
             raise ValueError(f"{self.path} holds files of another writer; choose a new folder")
         return f"{0:010d}{ending}"
 
-    def _commit(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _commit(self, rows: DataFrame, name: str) -> DataFrame:
         target = f"{COMMIT}={name}"
         if not self.folder.has(escape_glob(target)):
             staging = f"_staging-{uuid.uuid4().hex}"
             holds_files = any(kind == "binary" for _, kind in rows.dtypes)
             writer = rows.write.options(**_LARGE_ROW_OPTIONS) if holds_files else rows.write
-            writer.partitionBy(*partition_by).parquet(f"{self.path}/{staging}")
+            writer.parquet(f"{self.path}/{staging}")
             self.folder.rename(staging, target)
         written = self.spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{target}"))
         return written.select(*rows.columns)

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from scanward import schemas
 from scanward.functions import clock
 from scanward.functions.messages import with_message_fields
+from scanward.functions.ranges import merged, within
 from scanward.functions.text import has_text
+from scanward.operators.bounded import collect_at_most
 from scanward.operators.skew import lookup, lookup_few
 from scanward.sources.tables import table_in
 from scanward.streaming.runner import start_stream
@@ -15,6 +17,8 @@ from scanward.workspace import materialize
 
 ANSWER_WITHIN_SECONDS = clock.HOUR
 
+# An id holds 32 bits of seconds, which span fewer days than this.
+_MOST_DAYS = 50_000
 _EVENTS = "image_index string, second bigint, msg_offset bigint, prediction_id string"
 _IS_MESSAGE, _IS_RESULT = "msg_offset IS NOT NULL", "prediction_id IS NOT NULL"
 
@@ -56,13 +60,14 @@ class ScoringLatency:
         nearby = arrived = self.events.append(batch, tag)
         questions = arrived.where(_IS_MESSAGE)
         if has_history:
-            first, last = arrived.agg(F.min("second"), F.max("second")).first()
-            if first is None:
+            second, hour = F.col("second"), ANSWER_WITHIN_SECONDS
+            days = arrived.groupBy(F.floor(second / clock.DAY).alias("day")).agg(F.min(second), F.max(second))
+            busy = merged(collect_at_most(days.drop("day"), _MOST_DAYS, "days"), lambda end, start: start - end)
+            if not busy:
                 return
-            # The time range reaches Parquet, which skips the rest of the log.
-            reach = F.col("second").between(first - ANSWER_WITHIN_SECONDS, last + ANSWER_WITHIN_SECONDS)
-            nearby = self.events.read().where(reach)
-            askable = nearby.where(_IS_MESSAGE).where(F.col("second") <= last)
+            # The time ranges reach Parquet, which skips the rest of the log. A late row adds just its own hours.
+            nearby = self.events.read().where(within(second, [(first - hour, last + hour) for first, last in busy]))
+            askable = nearby.where(_IS_MESSAGE).where(within(second, [(first - hour, last) for first, last in busy]))
             questions = materialize(_about_images_of(arrived, askable, "msg_offset"))
         results = _about_images_of(questions, nearby.where(_IS_RESULT), "prediction_id")
         self.table.append(_answers(questions, results), tag)

@@ -14,7 +14,7 @@ from scanward.operators.scorers import LinearScorer
 from scanward.operators.scoring import class_probabilities
 from scanward.plans import examinations, scoring
 from scanward.plans import statistics as statistics_plans
-from scanward.plans.worked_example import TRAINING_CUTOFF
+from scanward.plans.worked_example import AS_OF, TRAINING_CUTOFF
 from scanward.plans.examinations_sql import ACTUAL_WAITS
 from scanward.plans.statistics_sql import EXACT_PATIENTS_PER_DISEASE, SORTED_OPEN_WAITS
 from scanward.sources.tables import read_table
@@ -41,7 +41,7 @@ def test_patient_estimates_beyond_the_exact_range_ignore_repeats(spark):
 
 def test_wait_percentiles(spark, data_dir):
     waits = {row["level"]: row["waits"] for row in sql_rows(SORTED_OPEN_WAITS, data_dir)}
-    rows = statistics_plans.approx_wait_percentiles(spark, data_dir).collect()
+    rows = statistics_plans.approx_wait_percentiles(spark, data_dir, as_of=AS_OF).collect()
     assert sorted(row[:2] for row in rows) == sorted((level, pct) for level in waits for pct in (50, 90, 99))
     for level, pct, count, hours in rows:
         assert count == len(waits[level])
