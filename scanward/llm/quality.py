@@ -117,11 +117,11 @@ def _features(texts: list[bytes]) -> list[Sequences]:
 
 
 def _bags(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets and the share of its features that falls into each."""
+    """Each text's distinct buckets and how many of its features fall into each."""
     bags = []
     for kinds in zip(*[kind.split() for kind in _features(texts)]):
         buckets, counts = np.unique(np.concatenate(kinds).astype(np.int32), return_counts=True)
-        bags.append((buckets, (counts / counts.sum()).astype(np.float32)))
+        bags.append((buckets, counts.astype(np.min_scalar_type(counts.max()))))
     return bags
 
 
@@ -132,7 +132,8 @@ def _fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[float], random:
     epochs = max(EPOCHS, math.ceil(FEWEST_STEPS / len(bags))) if bags else 0
     visits = [example for _ in range(epochs) for example in random.permutation(len(bags))]
     for step, example in enumerate(visits):
-        buckets, shares = bags[example]
+        buckets, counts = bags[example]
+        shares = (counts / counts.sum()).astype(np.float32)
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         logits = mean @ output + bias
