@@ -7,8 +7,8 @@ from collections.abc import Iterator
 SIGNATURE = b"\xff\xd8"
 
 _END = b"\xff\xd9"
-_SCAN = 0xDA
-_FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+SCAN = 0xDA
+FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _SEGMENT = re.compile(rb"\xff+([^\x00\xff])(..)", re.DOTALL)
 # Even a blank block of 8 x 8 pixels takes a bit.
 _MOST_PIXELS_PER_BYTE = 512
@@ -16,20 +16,20 @@ _MOST_PIXELS_PER_BYTE = 512
 
 def dimensions(data: bytes) -> tuple[int, int] | None:
     for marker, body, _ in _segments(data):
-        if marker in _FRAMES and len(body) >= 5:
+        if marker in FRAMES and len(body) >= 5:
             return struct.unpack_from(">HH", body, 1)[::-1]
     return None
 
 
 def is_cut_off(data: bytes, pixel_count: int) -> bool:
     """Decoders make up the missing pixels of such a file, so it has to be told apart beforehand."""
-    ends_properly = any(marker == _SCAN and data.find(_END, end) >= 0 for marker, _, end in _segments(data))
+    ends_properly = any(marker == SCAN and data.find(_END, end) >= 0 for marker, _, end in _segments(data))
     return not ends_properly or pixel_count > _MOST_PIXELS_PER_BYTE * len(data)
 
 
 def _segments(data: bytes) -> Iterator[tuple[int, bytes, int]]:
     """Marker, body and end position of each segment, up to the first scan."""
     at, marker = len(SIGNATURE), None
-    while marker != _SCAN and (found := _SEGMENT.match(data, at)):
+    while marker != SCAN and (found := _SEGMENT.match(data, at)):
         marker, at = found[1][0], found.start(2) + int.from_bytes(found[2])
         yield marker, data[found.end() : at], at

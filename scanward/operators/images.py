@@ -1,36 +1,18 @@
-"""What can be read from stored files: headers, sizes, the scorer's input and folder listings."""
+"""What can be read from stored files: sizes, the scorer's input and folder listings."""
 
 import hashlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from scanward.functions import paths
-from scanward.imaging import pixels, png
+from scanward.imaging import pixels
 from scanward.operators.decoding import measure_pictures
 
 MOST_FILE_BYTES = 10 * 1024 * 1024
 SMALLEST_SIDE = pixels.SIDE
 
-_HEADER = "image_format string, width int, height int"
-
-
-def header_of(data: Column) -> Column:
-    """A struct of `image_format` ('png', 'jpeg' or 'none'), `width` and `height`, by the bytes alone."""
-    header_type = to_arrow_type(StructType.fromDDL(_HEADER))
-
-    @F.arrow_udf(_HEADER)
-    def read_headers(files: pa.Array) -> pa.Array:
-        return pa.array([pixels.read_header(file.as_py()) for file in files], header_type)
-
-    # A PNG header has a fixed length, so the rest of such a file need not leave the JVM.
-    is_png = F.startswith(data, F.lit(png.SIGNATURE))
-    return read_headers(F.when(is_png, F.substring(data, 1, png.HEADER_BYTES)).otherwise(data))
-
 
 def scan_files(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Size, channels and sample sum of every file, and whether it is `decodable` and `usable` for scoring."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from scanward.functions import paths
 from scanward.functions.clock import timed_id
 from scanward.functions.demographics import is_bad_age, is_bad_sex
+from scanward.functions.image_headers import header_of
 from scanward.functions.json_text import with_column_once
 from scanward.functions.text import has_text, name_key, text_or_null
-from scanward.operators.images import MOST_FILE_BYTES, SMALLEST_SIDE, byte_length, header_of
+from scanward.operators.images import MOST_FILE_BYTES, SMALLEST_SIDE, byte_length
 from scanward.operators.ordering import scan_in_order
 from scanward.operators.skew import find_hot_keys, lookup
 from scanward.workspace import materialize
