@@ -8,8 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanward.llm import decontamination, jaccard_join, line_dedup, mixing, personal_data, quality, secret_scan
-from scanward.llm.expressions import spans_as_text
+from scanward.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    minhash_dedup,
+    mixing,
+    periodic_runs,
+    personal_data,
+    quality,
+    secret_scan,
+)
+from scanward.llm.expressions import or_empty, spans_as_text
 from scanward.sources.tables import read_table
 
 HOLD_OUT_FOLDS = 5
@@ -23,6 +33,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by MinHash, at a similarity of 0.8 on word pairs, and whether it stays."""
+    return minhash_dedup.minhash_groups(read_table(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, and how many lines it lost."""
     marked = line_dedup.mark_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -72,6 +87,32 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, [known.kind for known in secret_scan.FORMATS])
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the one that repeats most often, and digests of the runs and the rest.
+
+    Of runs that repeat equally often, the one that starts first is shown, and then the one with the shortest period.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.trim(F.regexp_replace(or_empty("collapsed"), r"[\x09-\x0D]\s*|\x20\s+", " "))
+    top = F.aggregate("runs", F.get("runs", 0), more_repetitive)
+    return (
+        periodic_runs.find_runs(docs.select("doc_id", "text"))
+        .withColumn("top", top)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "top.*",
+            F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+            F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+            F.sha2(kept_words, 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def is_held_out() -> Column:
     """Whether a row's `doc_id` belongs to the fifth whose labels are kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT_FOLDS == 0

@@ -9,6 +9,7 @@ import pytest
 
 from scanward.llm import plans
 from tests.llm.corpus import are_similar, shingle_set
+from tests.llm.test_minhash_dedup import groups_by_comparing_all
 from tests.llm.test_mixing import reshared_targets
 from tests.llm.test_personal_data import seeds_of
 from tests.llm.test_secret_scan import known_formats
@@ -41,6 +42,10 @@ def test_near_duplicates(spark, corpus_dir, texts):
     assert sorted(plans.near_duplicates(spark, corpus_dir).collect()) == expected
 
 
+def test_minhash_duplicates(spark, corpus_dir, texts):
+    assert sorted(plans.minhash_duplicates(spark, corpus_dir).collect()) == groups_by_comparing_all(texts, 2, 80)
+
+
 def test_source_mix(spark, corpus_dir, texts):
     rows = plans.source_mix(spark, corpus_dir).collect()
     assert {row.doc_id: row.size for row in rows} == {
