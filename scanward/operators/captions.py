@@ -13,6 +13,31 @@ _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Patterns of values that all have one type, and a short value of that type: strings but not keys, integers, decimals.
+_STAND_INS = {
+    rf"{_STRING}(?!\s*+:)": '""',
+    r"-?[0-9]{1,18}+(?![.0-9eE])": "0",
+    r"-?[0-9]{1,18}+\.[0-9]{1,20}+(?![0-9eE])": "0.5",
+}
+# The JSON parser accepts 1,000 levels of nesting. LIMIT ALL lifts Spark's limit on the rows of a recursion.
+_FIELD_TYPES = """
+WITH RECURSIVE fields(field_path, type, container) MAX RECURSION LEVEL 1002 AS (
+    SELECT CAST(array() AS array<string>), 'OBJECT', try_parse_json(shape) FROM {shapes}
+    UNION ALL
+    SELECT field_path, type, IF(type IN ('OBJECT', 'ARRAY'), value, NULL)
+    FROM (
+        SELECT array_append(field_path, key) AS field_path, value,
+            regexp_extract(schema_of_variant(value), '^[A-Z]+', 0) AS type
+        FROM fields, LATERAL variant_explode(container)
+    )
+)
+SELECT field_path, sort_array(collect_set(type)) AS types
+FROM (SELECT field_path, type FROM fields LIMIT ALL)
+WHERE size(field_path) > 0
+GROUP BY field_path
+"""
+
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key of the lines that are JSON objects: how often it occurs and with which types.
@@ -54,25 +79,16 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 def infer_schema(lines: DataFrame) -> DataFrame:
     """One row per `field_path` of the JSON objects, with its Spark `types`. A null step stands for array elements.
 
-    The values are taken apart one level of nesting at a time, so any number of distinct keys is fine.
+    Lines are first reduced to their distinct shapes, in which a value only stands for its type. One recursive query
+    then takes these apart and carries on with just the containers, so any number of distinct keys is fine.
     """
-    objects = lines.where(F.col("line_text").rlike(r"\A\s*\{"))
-    nested = objects.select(
-        F.array().cast("array<string>").alias("field_path"), F.try_parse_json("line_text").alias("parent")
-    )
-    fields = None
-    while fields is None or not nested.isEmpty():
-        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-        members = materialize(
-            nested.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("parent").outer())).select(
-                F.array_append("field_path", F.col("key")).alias("field_path"),
-                kind.alias("type"),
-                F.when(kind.isin("OBJECT", "ARRAY"), F.col("value")).alias("parent"),
-            )
-        )
-        fields = members if fields is None else fields.union(members)
-        nested = members.where("parent IS NOT NULL").drop("type")
-    return fields.groupBy("field_path").agg(F.sort_array(F.collect_set("type")).alias("types"))
+    text = F.col("line_text")
+    objects = lines.where(text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull())
+    for value, stand_in in _STAND_INS.items():
+        # Each match goes from the last one over whole tokens to the next such value, so it never starts inside a string.
+        others = rf'(?:[^"0-9-]++|(?!{value})(?:{_STRING}|[-+.0-9eE]++))*+'
+        text = F.regexp_replace(text, rf"(?s)\G({others}){value}", f"$1 {stand_in}")
+    return lines.sparkSession.sql(_FIELD_TYPES, shapes=objects.select(text.alias("shape")).distinct())
 
 
 def pair_with_images(lines: DataFrame, files: DataFrame) -> DataFrame:
