@@ -27,6 +27,8 @@ from scanward.plans import (
 from scanward.session import build_session
 from scanward.sources import files
 from scanward.sources.archive import Archive
+from scanward.sources.image_folder import ImageFolder
+from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import Table, write_table
 from scanward.sources.topics import KafkaTopic
 from scanward.streaming import upkeep
@@ -47,11 +49,9 @@ def import_files(
     caption_file: str | None = None,
     severity_csv: str | None = None,
 ) -> None:
-    """Load plain files into the data folder, each replacing the content of its table."""
+    """Load plain files into the data folder. Images are added to its store; other files replace their table."""
     if image_folder:
-        write_table(
-            files.read_image_folder(spark, image_folder).sortWithinPartitions("file_path"), data_dir, "image_files"
-        )
+        ImageStore(spark, data_dir).take_over(ImageFolder(spark, image_folder).read(spark))
     if manifest_csv:
         write_table(files.read_text_lines(spark, manifest_csv, header=True), data_dir, "manifest_lines")
     if caption_file:
@@ -93,10 +93,10 @@ def score_with_network(
 
 def compact(spark: SparkSession, data_dir: str, *, closed_before: str) -> None:
     """Merge the small files in a streaming output folder: its tables, and the archive's closed days."""
-    superseded = upkeep.compact_stream_tables(spark, data_dir)
+    upkeep.compact_stream_tables(spark, data_dir)
     archive = Archive(spark, f"{data_dir}/archive")
     logger.info("compacted %d days of the archive", len(archive.compact(parse_day(closed_before))))
-    for folder in superseded + archive.superseded_folders():
+    for folder in archive.superseded_folders():
         logger.info("no longer read: %s", folder)
 
 
@@ -147,10 +147,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     """Offer a parameter of a plain type. Scorers, stores and sinks can only be passed from Python."""
     readers = {str: str, int: int, float: float, datetime: _moment}
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
-    if kind in readers:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+    elif kind in readers:
         required = parameter.default is parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=readers[kind],
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             required=required,

@@ -12,7 +12,10 @@ from scanward.imaging import jpeg, png
 SIDE = 224
 GRID = 8
 FEATURE_COUNT = GRID * GRID
+SIGNATURES = (png.SIGNATURE, jpeg.SIGNATURE)
 
+# Spark's image source fails its whole task on a picture of a billion bytes, which these are at four per pixel.
+_TOO_MANY_PIXELS_FOR_SPARK = 250_000_000
 _FORMATS = {"png": png, "jpeg": jpeg}
 _DAMAGE = (ValueError, LookupError, struct.error, zlib.error)
 _GRAY_PER_MILLE = (299, 587, 114)
@@ -43,7 +46,11 @@ def read_header(data: bytes | None) -> tuple[str, int | None, int | None]:
 
 def decode(data: bytes | None) -> Picture | None:
     """The picture in a plain PNG file of any size, or None for a file that Spark's image source has to decode."""
+    if data is None:
+        raise UndecodableImage("the file cannot be read")
     image_format, width, height = read_header(data)
+    if image_format == "none" and data.startswith(SIGNATURES):
+        raise UndecodableImage("the picture's header is damaged or cut off")
     if image_format == "none":
         raise UndecodableImage("not a PNG or JPEG picture" if data else "the file is empty")
     if not width * height:
@@ -51,9 +58,13 @@ def decode(data: bytes | None) -> Picture | None:
     if image_format == "jpeg" and jpeg.is_cut_off(data, width * height):
         raise UndecodableImage("the JPEG pixel data is cut off")
     try:
-        return from_bands(png.bands(data), height) if image_format == "png" and png.is_plain(data) else None
+        if image_format == "png" and png.is_plain(data):
+            return from_bands(png.bands(data), height)
     except _DAMAGE as error:
         raise UndecodableImage(f"unreadable png file: {error}") from error
+    if width * height >= _TOO_MANY_PIXELS_FOR_SPARK:
+        raise UndecodableImage(f"{width} x {height} pixels are too many for this format; save the file as plain PNG")
+    return None
 
 
 def from_bands(bands: Iterable[np.ndarray], height: int) -> Picture:

@@ -29,9 +29,7 @@ def is_plain(data: bytes) -> bool:
     """Whether `bands` can read the file: it is not interlaced and has whole bytes per sample."""
     depth, colour, _, _, interlaced = struct.unpack_from(">BBBBB", data, HEADER_BYTES)
     if interlaced == 1 and depth == 16 and _SAMPLES[colour] < 3 and b"IEND" in _chunks(data):
-        raise NotImplementedError(
-            "no decoder at hand reads interlaced 16-bit gray PNG; save the file without interlacing"
-        )
+        raise ValueError("no decoder at hand reads interlaced 16-bit gray PNG; save the file without interlacing")
     return not interlaced and depth in (8, 16)
 
 

@@ -9,7 +9,7 @@ from scanward.functions.json_text import constant_rows, to_json_with_nulls
 from scanward.functions.messages import with_message_fields
 from scanward.functions.paths import store_path
 from scanward.operators import captions, images
-from scanward.operators.decoding import narrowed
+from scanward.operators.narrowing import WantedKeys
 from scanward.operators.outputs import with_output_findings
 from scanward.operators.scorers import OutputClass
 from scanward.operators.scoring import TRIAGE_THRESHOLD, Labeller
@@ -17,7 +17,7 @@ from scanward.operators.search import first_per_image, of_images
 from scanward.operators.severity import Grade
 from scanward.operators.skew import find_hot_keys, lookup
 from scanward.sources.tables import write_table
-from scanward.workspace import materialize
+from scanward.workspace import concurrently, materialize
 
 
 def label_images(files: DataFrame, labeller: Labeller, output_dir: str) -> DataFrame:
@@ -67,10 +67,11 @@ def fetch_predicted_images(predictions: DataFrame, files: DataFrame, output_dir:
 def fetch_named_images(predictions: DataFrame, files: DataFrame, names: Sequence[str], output_dir: str) -> DataFrame:
     """Write `named_images`: for each of a few names, its first prediction and its file, or why there is none.
 
-    The names, and then the paths, are pushed into the scans.
+    The names, and then the paths, are pushed into the scans. A store that this library wrote has Bloom filters on
+    the names, so only the row groups that hold one are read.
     """
     first = materialize(of_images(predictions, names).withColumn("file_path", store_path(F.col("hdfs_path"))))
-    found = narrowed(files.select("file_path", "file_bytes"), first)
+    found = WantedKeys(first, "file_path").narrow(files.select("file_path", "file_bytes"))
     asked = constant_rows(
         predictions.sparkSession, [{"image_index": name} for name in set(names)], "image_index string"
     )
@@ -88,8 +89,12 @@ def quarantine_messages(messages: DataFrame, output_dir: str) -> DataFrame:
 
 def profile_captions(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the inferred `caption_schema` and return the profile of the top-level fields."""
-    write_table(captions.infer_schema(lines), output_dir, "caption_schema")
-    return captions.profile_fields(lines)
+    profile, _ = concurrently(
+        lines.sparkSession,
+        lambda: captions.profile_fields(lines),
+        lambda: write_table(captions.infer_schema(lines), output_dir, "caption_schema"),
+    )
+    return profile
 
 
 def _with_delivery(fetched: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanward.functions.messages import encode_message
-from scanward.functions.paths import INBOX_ROOT, LANDED_ROOT
+from scanward.functions.paths import INBOX_ROOT
 from scanward.operators.manifest import BATCH_SIZE, in_batches
 from scanward.operators.skew import find_hot_keys, lookup
-from scanward.sources.image_store import ImageStore
+from scanward.sources.image_store import ImageStore, Landing
 from scanward.sources.tables import write_table
 from scanward.sources.topics import FolderTopic, Topic
 from scanward.workspace import concurrently, materialize
@@ -31,7 +31,7 @@ def feed_manifest(
     feed_name: str = "manifest",
     batch_size: int = BATCH_SIZE,
     inbox_root: str = INBOX_ROOT,
-    landed_root: str = LANDED_ROOT,
+    landing: Landing | None = None,
 ) -> FeedResult:
     """Land each listed image in its numbered batch folder, then publish one message per line.
 
@@ -39,10 +39,11 @@ def feed_manifest(
     the images anew but announces no line of the same `feed_name` twice.
     """
     spark = lines.sparkSession
+    landing = landing or ImageStore(spark, output_dir)
     listed = in_batches(lines, batch_size).withColumns(
         {
             "inbox_path": F.concat(F.lit(inbox_root), "image_index"),
-            "hdfs_path": F.concat(F.lit(landed_root), "landed_path"),
+            "hdfs_path": F.concat(F.lit(landing.landed_root), "landed_path"),
         }
     )
     inbox = files.where(F.col("file_path").startswith(inbox_root))
@@ -50,7 +51,7 @@ def feed_manifest(
     copies = listed.select("inbox_path", F.col("hdfs_path").alias("file_path")).distinct()
     hot = find_hot_keys(listed, "inbox_path")
     found = lookup(copies, inbox, "inbox_path", spread_by="file_path", how="inner", hot=hot, heavy=True)
-    landed = ImageStore(spark, output_dir).land(found)
+    landed = landing.land(found)
 
     sizes = landed.select(F.col("file_path").alias("hdfs_path"), "byte_length")
     named = listed.where(F.col("image_index").isNotNull())
@@ -58,6 +59,7 @@ def feed_manifest(
     missing = listed.join(sent, "line_no", "left_anti").select("line_no", "batch_no", "image_index")
     messages = sent.select(
         F.format_string("%s:%019d:%s", F.lit(feed_name), "line_no", "landed_path").alias("message_key"),
+        F.col("line_no").alias("source_id"),
         F.current_timestamp().alias("published_at"),
         encode_message({"Finding Labels": F.array_join("finding_labels", "|")}).alias("payload"),
     )

@@ -2,20 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward import schemas
 from scanward.functions.messages import encode_message
-from scanward.functions.paths import LANDED_ROOT
 from scanward.functions.text import text_or_null
+from scanward.operators.bounded import without_keys
 from scanward.operators.registry import with_records_added
 from scanward.operators.uploads import is_accepted, new_patient_records, resolve_patients, validate
-from scanward.sources.image_store import ImageStore
-from scanward.sources.tables import table_in, write_table, write_tables
+from scanward.sources.image_store import ImageStore, Landing
+from scanward.sources.store import PATIENTS, Store
+from scanward.sources.tables import Table, table_in, write_table
 from scanward.sources.topics import FolderTopic, Topic
 from scanward.workspace import concurrently, materialize
 
+HELD_BACK = "held_back"
+
 _FORM = schemas.UPLOADS.replace("file_bytes binary, ", "")
 _VERDICTS = (
     f"{_FORM}, image_format string, status string, folder string, image_index string, outcome string, "
@@ -35,39 +38,46 @@ def take_in_uploads(
     output_dir: str,
     *,
     topic: Topic | None = None,
-    landed_root: str = LANDED_ROOT,
+    landing: Landing | None = None,
+    held_back: DataFrame | None = None,
 ) -> IntakeResult:
-    """Write `upload_verdicts`, `rejected_uploads`, `patients` and `image_files`, then publish to the topic.
+    """Write `upload_verdicts` and `rejected_uploads`, register new patients, land the images and publish to the topic.
 
-    The verdict on an upload is stored first and never revised. Every later step only adds what the
-    verdicts call for and its table lacks, so a run that died anywhere is finished by running it again.
+    Every upload gets a verdict. A sound one whose `upload_id` is in `held_back` gets the status 'held_back' and goes
+    no further. The verdict is stored first and never revised. Every later step only adds what the verdicts call for
+    and its table lacks, so a run that died anywhere is finished by running it again.
     """
     spark = uploads.sparkSession
-    journal = table_in(spark, output_dir, "upload_verdicts", _VERDICTS)
-    if journal.exists():
+    landing, journal = landing or ImageStore(spark, output_dir), verdict_journal(spark, output_dir)
+    if is_rerun := journal.exists():
         registry = with_records_added(patients, new_patient_records(journal.read()))
-        journal.append(_verdicts(journal.missing(uploads, "upload_id"), registry))
+        journal.append_any(_verdicts(journal.missing(uploads, "upload_id"), registry, held_back))
         verdicts = journal.read().join(uploads, "upload_id", "left_semi")
     else:
-        verdicts = journal.append(_verdicts(uploads, patients))
+        verdicts = journal.append(_verdicts(uploads, patients, held_back))
 
     history = journal.read()
     rejected = history.where(~is_accepted()).select(*schemas.column_names(_FORM), F.col("status").alias("reason"))
-    registry = with_records_added(patients, new_patient_records(history))
+    if is_rerun or held_back is not None:
+        uploads = without_keys(uploads, history.where(F.col("status") == HELD_BACK).select("upload_id"))
     # Validating a second time is far cheaper than shuffling the bytes to meet their verdicts.
-    path = F.concat(F.lit(landed_root), "folder", F.lit("/"), "image_index")
+    path = F.concat(F.lit(landing.landed_root), "folder", F.lit("/"), "image_index")
     images = validate(uploads).where(is_accepted()).select(path.alias("file_path"), "file_bytes")
-    store = ImageStore(spark, output_dir)
     concurrently(
         spark,
-        lambda: store.land(store.table.missing(images, "file_path")),
-        lambda: write_tables(output_dir, rejected_uploads=rejected, patients=registry),
+        lambda: landing.land(images, again=False),
+        lambda: write_table(rejected, output_dir, "rejected_uploads"),
+        lambda: Store(spark, output_dir).start_with(PATIENTS, patients).record_patients(new_patient_records(history)),
     )
 
     messages = _announcements(verdicts.where(is_accepted()).withColumn("hdfs_path", path))
     return IntakeResult(verdicts, (topic or FolderTopic(spark, output_dir)).publish(messages))
 
 
+def verdict_journal(spark: SparkSession, output_dir: str) -> Table:
+    return table_in(spark, output_dir, "upload_verdicts", _VERDICTS)
+
+
 def register_named_patients(uploads: DataFrame, patients: DataFrame, output_dir: str) -> DataFrame:
     """Resolve the uploads that give only a name, valid or not, and write their `new_patients`."""
     resolutions = write_table(resolve_patients(uploads, patients), output_dir, "patient_resolutions")
@@ -75,8 +85,16 @@ def register_named_patients(uploads: DataFrame, patients: DataFrame, output_dir:
     return resolutions
 
 
-def _verdicts(uploads: DataFrame, patients: DataFrame) -> DataFrame:
-    checked = materialize(validate(uploads).drop("file_bytes"))
+def _verdicts(uploads: DataFrame, patients: DataFrame, held_back: DataFrame | None) -> DataFrame:
+    checked = validate(uploads).drop("file_bytes")
+    if held_back is not None:
+        held = held_back.select("upload_id").distinct().withColumn("is_held", F.lit(True))
+        checked = (
+            checked.join(held, "upload_id", "left")
+            .withColumn("status", F.when(F.col("is_held") & is_accepted(), HELD_BACK).otherwise(F.col("status")))
+            .withColumns({name: F.when(is_accepted(), F.col(name)) for name in ("folder", "image_index")})
+        )
+    checked = materialize(checked)
     resolved = checked.join(resolve_patients(checked.where(is_accepted()), patients), "upload_id", "left")
     known_id = F.when(is_accepted(), F.coalesce(text_or_null(F.col("patient_id")), "matched_patient_id"))
     return resolved.withColumn("known_patient_id", known_id).select(*schemas.column_names(_VERDICTS))
@@ -91,6 +109,7 @@ def _announcements(accepted: DataFrame) -> DataFrame:
     )
     return completed.select(
         F.col("image_index").alias("message_key"),
+        F.col("upload_id").alias("source_id"),
         F.col("received_at").alias("published_at"),
         encode_message({"timestamp": F.col("received_at")}).alias("payload"),
     )

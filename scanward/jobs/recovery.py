@@ -8,6 +8,7 @@ from scanward.functions.messages import MESSAGE_FIELDS, encode_message
 from scanward.operators import audits
 from scanward.operators.skew import lookup_few
 
+RECOVERY_SOURCE = "recovery"
 UNSCORED, UNANNOUNCED = "unscored", "unannounced"
 
 

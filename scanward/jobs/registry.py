@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanward.operators.registry import CREATED, DECISIONS, DELETED, decide_requests, with_decisions_applied
-from scanward.sources.tables import table_in, write_tables
+from scanward.sources.store import PATIENTS, Store
+from scanward.sources.tables import table_in, write_table
+from scanward.workspace import concurrently
 
 
 @dataclass(frozen=True)
@@ -16,19 +18,27 @@ class RegistryUpdate:
 
 
 def apply_requests(patients: DataFrame, requests: DataFrame, output_dir: str) -> RegistryUpdate:
-    """Write `request_decisions`, the requests without effect as `refused_requests`, and `patients`.
+    """Write `request_decisions`, set those without effect aside as `refused_requests`, and log the others as changes.
 
-    A request is decided once. A rerun therefore creates and deletes nothing more, whether it is given
-    the old registry or the one written here. Predictions are never touched.
+    A new registry in `output_dir` starts as `patients`. A request is decided once, so a rerun creates and deletes
+    nothing more. Predictions are never touched.
     """
-    decisions = decide_once(patients, requests, output_dir)
+    store = Store(patients.sparkSession, output_dir).start_with(PATIENTS, patients)
+    decisions = decide_once(store.patients(), requests, output_dir)
     refused = decisions.where(~F.col("outcome").isin(CREATED, DELETED)).drop("record_id")
-    registry, _ = write_tables(
-        output_dir,
-        patients=with_decisions_applied(patients, decisions),
-        refused_requests=refused.withColumnRenamed("outcome", "reason"),
+    concurrently(
+        store.spark,
+        lambda: store.record_patients(*effects(decisions)),
+        lambda: write_table(refused.withColumnRenamed("outcome", "reason"), output_dir, "refused_requests"),
     )
-    return RegistryUpdate(registry, decisions)
+    return RegistryUpdate(store.patients(), decisions)
+
+
+def effects(decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that decided requests create and those that they delete, each with its `request_id`."""
+    created = decisions.where(F.col("outcome") == CREATED).withColumnRenamed("requested_at", "created_at")
+    deleted = decisions.where(F.col("outcome") == DELETED).withColumnRenamed("requested_at", "deleted_at")
+    return created, deleted.select("record_id", "patient_id", "deleted_at", "request_id")
 
 
 def decide_once(patients: DataFrame, requests: DataFrame, output_dir: str) -> DataFrame:

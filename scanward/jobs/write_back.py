@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward import schemas
-from scanward.jobs.registry import decide_once
-from scanward.operators.marks import changed_states, with_states
-from scanward.operators.registry import CREATED, DELETED, with_records_added
+from scanward.jobs.registry import decide_once, effects
+from scanward.operators.changes import DELETE, INSERT, UPDATE
+from scanward.operators.marks import changed_states
 from scanward.sources.connectors import DocumentStore
-from scanward.sources.tables import read_for_rewrite, read_table, write_table
+from scanward.sources.store import Store
 from scanward.workspace import materialize
 
-UPDATE, INSERT, DELETE = "update", "insert", "delete"
-
 
 class ClinicStore(Protocol):
     """Predictions and patients that can be changed by id. A change that fails must raise."""
@@ -26,31 +24,32 @@ class ClinicStore(Protocol):
     def read_patients(self, spark: SparkSession) -> DataFrame: ...
 
     def set_examined(self, states: DataFrame) -> None:
-        """Set `examined` and `examined_at` by `prediction_id`, on existing predictions only."""
+        """Set `examined` and `examined_at` by `prediction_id`, on existing predictions only.
+
+        Each row also holds the mark behind it.
+        """
 
     def change_patients(self, inserted: DataFrame, deleted: DataFrame) -> None:
-        """Add the `inserted` records, and remove those whose `record_id` is in `deleted`."""
+        """Add the `inserted` records, and remove those whose `record_id` is in `deleted`; see `registry.effects`."""
 
 
 @dataclass(frozen=True)
 class TableClinicStore:
-    """The tables `predictions` and `patients` that this library wrote into a folder."""
+    """The `Store` in a folder, where each change is one appended record."""
 
     folder: str
 
     def read_predictions(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.folder, "predictions")
+        return Store(spark, self.folder).predictions()
 
     def read_patients(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.folder, "patients")
+        return Store(spark, self.folder).patients()
 
     def set_examined(self, states: DataFrame) -> None:
-        stored = read_for_rewrite(states.sparkSession, self.folder, "predictions")
-        write_table(with_states(stored, states), self.folder, "predictions")
+        Store(states.sparkSession, self.folder).record_marks(states)
 
     def change_patients(self, inserted: DataFrame, deleted: DataFrame) -> None:
-        remaining = self.read_patients(inserted.sparkSession).join(deleted, "record_id", "left_anti")
-        write_table(with_records_added(remaining, inserted), self.folder, "patients")
+        Store(inserted.sparkSession, self.folder).record_patients(inserted, deleted)
 
 
 @dataclass(frozen=True)
@@ -76,7 +75,7 @@ class DocumentClinicStore:
     def change_patients(self, inserted: DataFrame, deleted: DataFrame) -> None:
         delete = self.delete_patients
         deleted.foreachPartition(lambda rows: delete(row.record_id for row in rows))
-        self.patients.insert_patients(inserted)
+        self.patients.insert_patients(inserted.select(*schemas.column_names(schemas.PATIENTS)))
 
 
 @dataclass(frozen=True)
@@ -93,18 +92,16 @@ def write_back(store: ClinicStore, marks: DataFrame, requests: DataFrame, journa
     """
     spark = marks.sparkSession
     patients = store.read_patients(spark)
-    decisions = decide_once(patients, requests, journal_dir)
-    gone = decisions.where(F.col("outcome") == DELETED).select("record_id")
-    created = decisions.where(F.col("outcome") == CREATED).withColumnRenamed("requested_at", "created_at")
+    created, gone = effects(decide_once(patients, requests, journal_dir))
 
     updated = materialize(changed_states(store.read_predictions(spark), marks))
-    inserted = materialize(created.join(gone.union(patients.select("record_id")), "record_id", "left_anti"))
-    deleted = materialize(patients.select("record_id", "patient_id").join(gone, "record_id", "left_semi"))
+    inserted = materialize(created.join(gone, "record_id", "left_anti").join(patients, "record_id", "left_anti"))
+    deleted = materialize(gone.join(patients, "record_id", "left_semi"))
     counts = {UPDATE: updated.count(), INSERT: inserted.count(), DELETE: deleted.count()}
     if counts[UPDATE]:
         store.set_examined(updated.drop("patient_id"))
     if counts[INSERT] or counts[DELETE]:
-        store.change_patients(inserted.select(*schemas.column_names(schemas.PATIENTS)), deleted.select("record_id"))
+        store.change_patients(inserted, deleted)
 
     def listed(rows: DataFrame, collection: str, document_id: str, action: str, *details: str) -> DataFrame:
         heading = f"'{collection}' AS collection", f"{document_id} AS document_id", f"'{action}' AS action"

@@ -1,32 +1,32 @@
 """Decoding stored files where they lie. Pixels never cross a shuffle; only what is measured does.
 
-Plain PNG is decoded in the task that reads it. JPEG and the rarer kinds of PNG are put into the shared folder as
-single files, so that Spark's image source can decode them with the JVM's native readers.
+Plain PNG is decoded in the task that reads it. JPEG and the rarer kinds of PNG are left to Spark's image source, which
+uses the JVM's readers but takes only single files. A picture that is such a file already, as its `file_uri` tells, is
+read there. One that is a table row is put into the shared folder for the time being.
 """
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from scanward.functions import paths
-from scanward.functions.ranges import merged, within
 from scanward.imaging import pixels
+from scanward.operators.narrowing import WantedKeys
+from scanward.operators.ordering import number_rows
 from scanward.sources.filesystem import Folder, escape_glob
-from scanward.workspace import materialize, scratch_folder
+from scanward.workspace import materialize, materialize_counting, scratch_folder
+
+# The image source lists its files on the driver, so it is given at most this many paths at a time.
+MOST_IMAGES_AT_ONCE = 250_000
 
-# Up to this many wanted paths or folders go into the Parquet filter; up to that many 8-byte hashes are broadcast.
-MOST_LISTED_PATHS = 20_000
-MOST_BROADCAST_PATHS = 5_000_000
-# If this share of the files is wanted, decoding the rest too costs less than shuffling them all.
-_DECODE_ALL_SHARE = 0.75
 _PICTURES_PER_BATCH = 256
 
 Measure = Callable[[pixels.Picture], dict[str, object]]
@@ -35,65 +35,91 @@ Measure = Callable[[pixels.Picture], dict[str, object]]
 def measure_pictures(files: DataFrame, measure: Measure, schema: str, wanted: DataFrame | None = None) -> DataFrame:
     """Replace `file_bytes` by the columns of `schema`, which `measure` takes from each picture.
 
-    A file that cannot be decoded keeps its row, with nulls and the cause in `decode_error`. With
-    `wanted`, a frame of `file_path`, other files are skipped as far as that pays.
+    A file on which decoding or `measure` fails, for whatever reason, keeps its row, with nulls and the cause in
+    `decode_error`. With `wanted`, a frame of `file_path`, other files are skipped as far as that pays.
     """
-    spark, schema = files.sparkSession, f"{schema}, decode_error string"
-    files = _on_all_cores(files)
+    files, schema = _on_all_cores(files), f"{schema}, decode_error string"
     if wanted is not None:
-        files = narrowed(files, wanted)
-    with scratch_folder(spark) as path:
-        spool = Folder(spark, path)
-        spool_uri = spool.uri()
-
-        def measure_file(data: bytes | None) -> dict[str, object]:
-            try:
-                picture = pixels.decode(data)
-            except pixels.UndecodableImage as error:
-                return {"decode_error": str(error)}
-            return measure(picture) if picture else {"spooled": _spool(data, spool_uri)}
+        paths = WantedKeys(wanted, "file_path")
+        files = paths.narrow(files)
+        if paths.count <= MOST_IMAGES_AT_ONCE:
+            return _measure_portion(files, measure, schema)
+
+    first_pass = _measure_in_tasks(files, measure, f"{schema}, is_left boolean", lambda file: {"is_left": True})
+    measured, counts = materialize_counting(first_pass, left=F.col("is_left"))
+    if not counts["left"]:
+        return measured.drop("is_left")
+    left = number_rows(measured.where("is_left").select("file_path").distinct(), ["file_path"])
+    with scratch_folder(files.sparkSession) as folder:
+        for first in range(1, counts["left"] + 1, MOST_IMAGES_AT_ONCE):
+            portion = materialize(left.where(F.col("row_no").between(first, first + MOST_IMAGES_AT_ONCE - 1)))
+            results = _measure_portion(WantedKeys(portion, "file_path").narrow(files), measure, schema)
+            results.join(portion, "file_path", "left_semi").write.mode("append").parquet(folder)
+        later = materialize(files.sparkSession.read.parquet(escape_glob(folder)))
+    return measured.drop("is_left").join(left, "file_path", "left_anti").unionByName(later)
+
+
+def _measure_portion(files: DataFrame, measure: Measure, schema: str) -> DataFrame:
+    """Measure so few files that all of them may go to the image source."""
+    spark = files.sparkSession
+    with scratch_folder(spark) as spool:
+        spool_uri = Folder(spark, spool).uri()
+
+        def hand_over(file: dict) -> dict[str, object]:
+            if file["uri"]:
+                return {"lies_at": file["uri"], "handed_path": "/" + file["uri"].split("/", 3)[3]}
+            return {"handed_path": _spool(file["data"], spool_uri)}
 
         def measure_image(image: dict) -> dict[str, object]:
-            if image["height"] < 0:
-                return {"decode_error": "the pixel data is damaged"}
-            samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-            # The source gives blue, green, red and perhaps alpha.
-            return measure(pixels.from_bands([samples[:, :, 2::-1]], image["height"]))
-
-        measured = materialize(_replace_column(files, "file_bytes", measure_file, f"{schema}, spooled string"))
-        direct = measured.where("spooled IS NULL").drop("spooled")
-        if not spool.has("*"):
-            return direct
-        images = spark.read.format("image").load(escape_glob(path))
-        decoded = _replace_column(
-            images.withColumn("spooled", paths.file_name(F.col("image.origin"))), "image", measure_image, schema
+            return {"handed_path": unquote(urlsplit(image["origin"]).path)} | _attempt(_from_source, measure, image)
+
+        measured, counts = materialize_counting(
+            _measure_in_tasks(files, measure, f"{schema}, handed_path string, lies_at string", hand_over),
+            handed=F.isnotnull("handed_path"),
+            in_place=F.isnotnull("lies_at"),
         )
-        waiting = measured.select(*files.drop("file_bytes").columns, "spooled")
-        return direct.unionByName(materialize(waiting.join(decoded, "spooled").drop("spooled")))
+        direct = measured.where("handed_path IS NULL").drop("handed_path", "lies_at")
+        if not counts["handed"]:
+            return direct
+        locations = [spool] if counts["handed"] > counts["in_place"] else []
+        if counts["in_place"]:
+            locations += measured.select("lies_at").dropna().toArrow()["lies_at"].unique().to_pylist()
+        images = spark.read.load(list(map(escape_glob, locations)), "image", recursiveFileLookup=True)
+        decoded = _replace_column(images, "image", measure_image, f"{schema}, handed_path string")
+        waiting = measured.drop("lies_at", *decoded.drop("handed_path").columns)
+        return direct.unionByName(materialize(waiting.join(decoded, "handed_path").drop("handed_path")))
 
 
-def narrowed(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the wanted files, found by reading and moving as few bytes as possible.
+def _measure_in_tasks(files: DataFrame, measure: Measure, schema: str, otherwise: Callable[[dict], dict]) -> DataFrame:
+    """Measure what can be decoded on the spot. For any other file, `otherwise` is given its `data` and `uri`."""
+    uri = F.col("file_uri") if "file_uri" in files.columns else F.lit(None).cast("string")
+    packed = files.withColumn("file", F.struct(F.col("file_bytes").alias("data"), uri.alias("uri")))
 
-    The store is sorted by path, so Parquet skips the pages outside the ranges that hold the wanted paths.
-    """
-    path = F.col("file_path")
-    wanted = wanted.select(path).where(path.isNotNull())
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(path), F.max(path)).first()
-    if count <= MOST_LISTED_PATHS:
-        ranges = wanted.select(path, path).collect()
-    else:
-        by_folder = wanted.groupBy(paths.folder_of(path).alias("folder")).agg(F.min(path), F.max(path))
-        ranges = by_folder.drop("folder").limit(MOST_LISTED_PATHS + 1).collect()
-    ranges = ranges if len(ranges) <= MOST_LISTED_PATHS else [(lowest, highest)]
-    # Two paths lie the further apart the earlier they differ.
-    files = files.where(within(path, merged(ranges, lambda low, high: -len(os.path.commonprefix([low, high])))))
-    if count <= MOST_BROADCAST_PATHS:
-        hashes = wanted.select(F.xxhash64(path).alias("path_hash"))
-        return files.join(F.broadcast(hashes), F.xxhash64(path) == F.col("path_hash"), "left_semi")
-    if wanted.agg(F.approx_count_distinct(path)).first()[0] >= _DECODE_ALL_SHARE * files.count():
-        return files
-    return files.join(wanted.distinct(), "file_path", "left_semi")
+    def measure_file(file: dict) -> dict[str, object]:
+        return _attempt(pixels.decode, measure, file["data"]) or otherwise(file)
+
+    return _replace_column(packed.drop("file_bytes", "file_uri"), "file", measure_file, schema)
+
+
+def _attempt(decode: Callable[..., pixels.Picture | None], measure: Measure, content: object) -> dict | None:
+    """One picture must never stop the work on all others. A missing package, though, is no picture's fault."""
+    try:
+        picture = decode(content)
+        return picture and measure(picture)
+    except pixels.UndecodableImage as error:
+        return {"decode_error": str(error)}
+    except ImportError:
+        raise
+    except Exception as error:
+        return {"decode_error": f"{type(error).__name__}: {error}"}
+
+
+def _from_source(image: dict) -> pixels.Picture:
+    if image["height"] < 0:
+        raise pixels.UndecodableImage("the pixel data is damaged")
+    samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    # The source gives blue, green, red and perhaps alpha.
+    return pixels.from_bands([samples[:, :, 2::-1]], image["height"])
 
 
 def _on_all_cores(files: DataFrame) -> DataFrame:
@@ -119,11 +145,12 @@ def _replace_column(frame: DataFrame, name: str, compute: Callable[[object], dic
     return frame.mapInArrow(replace, StructType([*kept, *added]))
 
 
-def _spool(data: bytes, folder_uri: str) -> str:
-    """Write a file under a new name and return that. Files that a failed task leaves behind match no row."""
-    file_system, folder = fs.FileSystem.from_uri(folder_uri)
-    name = uuid.uuid4().hex
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(f"{folder}/{name}") as file:
+def _spool(data: bytes, spool_uri: str) -> str:
+    """Write a new file into the task's own subfolder and return its path. A failed task's files match no row."""
+    file_system, spool = fs.FileSystem.from_uri(spool_uri)
+    task = TaskContext.get().partitionId()
+    name = f"{task}/{uuid.uuid4().hex}"
+    file_system.create_dir(f"{spool}/{task}")
+    with file_system.open_output_stream(f"{spool}/{name}") as file:
         file.write(data)
-    return name
+    return f"{unquote(urlsplit(spool_uri).path)}/{name}"

@@ -41,21 +41,18 @@ def with_marks_applied(predictions: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def changed_states(predictions: DataFrame, marks: DataFrame) -> DataFrame:
-    """`prediction_id`, `patient_id` and the new `examined` and `examined_at`, where the latest mark alters either."""
-    latest = marks.where(has_valid_id()).groupBy("prediction_id").agg(F.max(mark_in_order()).alias("mark"))
-    state = F.struct("mark.examined", examined_time(F.col("mark")).alias("examined_at"))
-    altered = predictions.join(latest, "prediction_id").where(state != F.struct("examined", "examined_at"))
-    return altered.select("prediction_id", "patient_id", state.alias("state")).select(
-        "prediction_id", "patient_id", "state.*"
-    )
-
+    """The latest mark of each prediction whose state it alters, with the `patient_id` and the new `examined_at`.
 
-def with_states(predictions: DataFrame, states: DataFrame) -> DataFrame:
-    """Predictions with `examined` and `examined_at` taken from their row in `states`, if they have one."""
-    new = states.select("prediction_id", F.struct("examined", "examined_at").alias("_state"))
-    state = F.coalesce("_state", F.struct("examined", "examined_at"))
-    joined = predictions.join(new, "prediction_id", "left")
-    return joined.withColumns({name: state[name] for name in ("examined", "examined_at")}).drop("_state")
+    A prediction that tells its `last_mark` is not altered by an earlier one.
+    """
+    mark = F.col("mark")
+    latest = marks.where(has_valid_id()).groupBy("prediction_id").agg(F.max(mark_in_order()).alias("mark"))
+    new_time = examined_time(mark).alias("examined_at")
+    alters = F.struct("mark.examined", new_time) != F.struct("examined", "examined_at")
+    if "last_mark" in predictions.columns:
+        alters &= mark == F.greatest(mark, "last_mark")
+    altered = predictions.join(latest, "prediction_id").where(alters)
+    return altered.select("prediction_id", "patient_id", "mark.*", new_time)
 
 
 def refused_marks(predictions: DataFrame, marks: DataFrame) -> DataFrame:

@@ -31,20 +31,12 @@ def replayed_images(predictions: DataFrame) -> DataFrame:
     )
 
 
-def without_replays(predictions: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Predictions with only the kept copy of each of the `replayed` images, in its merged state."""
-    merged = replayed.select("image_index", F.struct("kept_id", "examined", "examined_at").alias("merged"))
-    is_single = F.col("merged").isNull()
-    state = {
-        name: F.when(is_single, F.col(name)).otherwise(F.col("merged")[name])
-        for name in ("examined", "examined_at")
-    }
-    return (
-        lookup(predictions, merged, "image_index", spread_by="prediction_id")
-        .where(is_single | (F.col("prediction_id") == F.col("merged.kept_id")))
-        .withColumns(state)
-        .select(*predictions.columns)
-    )
+def replayed_copies(predictions: DataFrame, replayed: DataFrame) -> DataFrame:
+    """All predictions of the `replayed` images, in the merged state, and whether each `is_kept`."""
+    merged = replayed.select("image_index", "kept_id", "examined", "examined_at")
+    stateless = predictions.drop("examined", "examined_at")
+    copies = lookup(stateless, merged, "image_index", spread_by="prediction_id", how="inner")
+    return copies.select(*predictions.columns, (F.col("prediction_id") == F.col("kept_id")).alias("is_kept"))
 
 
 def images_to_retry(predictions: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Scoring images. Python decodes and computes logits; thresholds, grades and labels are Spark expressions."""
 
+import functools
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanward.arguments import require_probability
@@ -57,27 +59,54 @@ class Labeller:
 
     def label_files(self, files: DataFrame) -> DataFrame:
         """`file_path` and `findings` of every file. One that cannot be decoded gets an 'Error' finding."""
-        return self._with_findings(file_logits(files.select("file_path", "file_bytes"), self.scorer))
+        scored = file_logits(files.select("file_path", *_content_columns(files)), self.scorer)
+        return self._with_findings(scored, F.col("decode_error")).select("file_path", "findings")
 
     def label_rows(self, rows: DataFrame, files: DataFrame, id_column: str) -> DataFrame:
-        """Add `findings` to rows that name an image in `hdfs_path` and are identified by `id_column`.
+        """Add `findings` and `failure` to rows that name an image in `hdfs_path` and are identified by `id_column`.
+
+        `failure` is null, or tells why the finding is 'Error': its `cause`, the file's `byte_length` and a `detail` in
+        words. The cause is the first that fits of 'malformed' (if the rows have that flag), 'no_path', 'no_file',
+        'empty_file', 'not_a_picture' and 'undecodable', which stands for all else.
 
         Only the named files are decoded, each once however often it is named. `rows` is read
         several times, so pass a stored or cached frame.
         """
         located = rows.withColumn("file_path", store_path(F.col("hdfs_path")))
-        versions = file_logits(files.select("file_path", "modified_at", "file_bytes"), self.scorer, located)
-        newest = last_per_key(versions, ["file_path"], ["modified_at"]).drop("modified_at")
+        data = F.col("file_bytes")
+        is_picture = functools.reduce(operator.or_, [F.substring(data, 1, len(own)) == own for own in pixels.SIGNATURES])
+        described = files.select(
+            "file_path",
+            "modified_at",
+            F.octet_length(data).cast("bigint").alias("byte_length"),
+            is_picture.alias("is_picture"),
+            *_content_columns(files),
+        )
+        newest = last_per_key(file_logits(described, self.scorer, located), ["file_path"], ["modified_at"])
         scored = lookup(located, newest, "file_path", spread_by=id_column)
-        return self._with_findings(scored).select(*rows.columns, "findings")
+        judged = scored.withColumn("failure", _failure(F.col("malformed") if "malformed" in rows.columns else F.lit(False)))
+        return self._with_findings(judged, F.col("failure.detail")).select(*rows.columns, "findings", "failure")
 
-    def _with_findings(self, scored: DataFrame) -> DataFrame:
+    def _with_findings(self, scored: DataFrame, cause: Column) -> DataFrame:
         logits = F.col("logits")
         diseases = [each.disease for each in self.scorer.classes]
-        cause = F.coalesce("decode_error", F.concat(F.lit("no file at "), "file_path"), F.lit("no image path"))
-        findings = label_findings(F.col("findings"), logits.isNull(), cause)
-        return (
-            scored.withColumn("findings", detected_findings(logits, diseases, self.grades, self.threshold))
-            .withColumn("findings", findings)
-            .drop("logits", "decode_error")
-        )
+        detected = scored.withColumn("findings", detected_findings(logits, diseases, self.grades, self.threshold))
+        return detected.withColumn("findings", label_findings(F.col("findings"), logits.isNull(), cause))
+
+
+def _content_columns(files: DataFrame) -> list[str]:
+    return [name for name in ("file_bytes", "file_uri") if name in files.columns]
+
+
+def _failure(is_malformed: Column) -> Column:
+    def because(cause: str, detail: str | Column = F.col("decode_error")) -> Column:
+        return F.struct(F.lit(cause).alias("cause"), "byte_length", F.lit(detail).alias("detail"))
+
+    return (
+        F.when(is_malformed, because("malformed", "the message is not a JSON object"))
+        .when(F.isnull("file_path"), because("no_path", "no image path"))
+        .when(F.isnull("logits") & F.isnull("decode_error"), because("no_file", F.expr("'no file at ' || file_path")))
+        .when(F.col("byte_length") == 0, because("empty_file"))
+        .when(~F.col("is_picture"), because("not_a_picture"))
+        .when(F.isnull("logits"), because("undecodable"))
+    )

@@ -1,6 +1,6 @@
 """Dashboard and census statistics. Each is one pass over the predictions into a small aggregate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +37,9 @@ def dashboard_items(recent_item: Column) -> dict[str, Column]:
     }
 
 
-def sum_dashboard_counts(counts: DataFrame) -> DataFrame:
-    """Add up `case_count` per metric and item, with zeros for the items that are always shown."""
-    always = [("total", ALL), ("recent", ALL), *[("severity", str(level)) for level in labels.LEVELS]]
+def sum_dashboard_counts(counts: DataFrame, by_level: Sequence[str] = ("severity",)) -> DataFrame:
+    """Add up `case_count` per metric and item, with zeros for the totals and for all levels of the metrics `by_level`."""
+    always = [("total", ALL), ("recent", ALL), *[(metric, str(level)) for metric in by_level for level in labels.LEVELS]]
     zeros = constant_rows(
         counts.sparkSession,
         [{"metric": metric, "item": item, "case_count": 0} for metric, item in always],

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from scanward.jobs import upkeep
 from scanward.learning import wait_model
 from scanward.operators import backlog, marks
-from scanward.sources.tables import read_for_rewrite, read_table, write_table
+from scanward.sources.store import PREDICTIONS, Store
+from scanward.sources.tables import read_table, write_table
 from scanward.workspace import run_folder
 
 
 def apply_examined_marks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the pending examined marks into the predictions and show every case's new state."""
-    predictions = read_for_rewrite(spark, data_dir, "predictions")
-    return upkeep.apply_marks(predictions, read_table(spark, data_dir, "examined_marks"), run_folder(spark, output_dir))
+    """Merge the pending examined marks into the predictions and show every case's new state.
+
+    A new store in `output_dir` starts as the data folder's predictions. Only the marks are added to an existing one.
+    """
+    store = Store(spark, run_folder(spark, output_dir))
+    if not store.stored[PREDICTIONS].exists():
+        store.start_with(PREDICTIONS, Store(spark, data_dir).export(PREDICTIONS).fillna({"examined": False}))
+    return upkeep.apply_marks(store, read_table(spark, data_dir, "examined_marks"))
 
 
 def mark_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanward.jobs import exports
 from scanward.operators import captions, images
+from scanward.sources.image_folder import ImageFolder
 from scanward.sources.image_store import read_images
 from scanward.sources.tables import read_table
 from scanward.workspace import run_folder
 
 
-def store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image store folder by folder."""
-    return images.folder_listing(read_images(spark, data_dir))
+def store_listing(spark: SparkSession, data_dir: str, *, image_folder: str | None = None) -> DataFrame:
+    """The image store, or the single files below `image_folder`, folder by folder."""
+    files = ImageFolder(spark, image_folder).listing(spark) if image_folder else read_images(spark, data_dir)
+    return images.folder_listing(files)
 
 
 def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scanward.functions.messages import MESSAGE_COLUMNS
 from scanward.jobs import exports, feed, intake
 from scanward.operators import manifest, uploads
-from scanward.operators.bounded import without_keys
 from scanward.sources.image_store import read_images
-from scanward.sources.tables import read_table, table_in, write_table
+from scanward.sources.tables import read_table, write_table
 from scanward.sources.topics import Topic, open_topic
 from scanward.workspace import run_folder
 
@@ -29,17 +28,24 @@ def double_submissions(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def upload_intake(
-    spark: SparkSession, data_dir: str, *, topic: str | Topic | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    hold_back: bool = False,
+    topic: str | Topic | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Validate all uploads, register their new patients, land their images and announce them.
 
-    Uploads that `double_submissions` has listed in the same `output_dir` are held back.
+    With `hold_back`, the `double_submissions` get the status 'held_back' and are neither landed nor announced.
     """
     folder = run_folder(spark, output_dir)
-    received, registry = _uploads_and_registry(spark, data_dir)
-    if (repeats := table_in(spark, folder, "double_submissions")).exists():
-        received = without_keys(received, repeats.read().select("upload_id"))
-    result = intake.take_in_uploads(received, registry, folder, topic=open_topic(spark, topic, folder))
+    result = intake.take_in_uploads(
+        *_uploads_and_registry(spark, data_dir),
+        folder,
+        topic=open_topic(spark, topic, folder),
+        held_back=double_submissions(spark, data_dir, output_dir=folder) if hold_back else None,
+    )
     return result.verdicts.select(
         "upload_id", "status", "known_patient_id", "new_patient_id", "folder", "image_index"
     )

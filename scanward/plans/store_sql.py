@@ -1,6 +1,7 @@
 """DuckDB statements of the plans on the results store."""
 
 from scanward.plans.common_sql import CASES, FINDINGS, FINITE_AGE, MESSAGES, STORE_PATH
+from scanward.plans.examinations_sql import MARK_OUTCOMES
 
 PREDICTION_ARCHIVE = f"""
 WITH {CASES}
@@ -82,3 +83,58 @@ SELECT to_timestamp(created // 3600 * 3600) AS hour_start, count(*) AS case_coun
 FROM attempts
 GROUP BY hour_start
 """
+
+STORE_AS_OF = """
+WITH marks AS (
+    SELECT * FROM examined_marks
+    WHERE regexp_full_match(prediction_id, '[0-9a-fA-F]{24}') AND epoch(marked_at) <= epoch(TIMESTAMP '2024-01-16')
+    QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY marked_at DESC, mark_id DESC) = 1
+)
+SELECT p.* REPLACE (
+    coalesce(m.examined, p.examined) AS examined,
+    CASE WHEN m.examined IS NULL THEN p.examined_at WHEN m.examined THEN m.marked_at END AS examined_at
+)
+FROM predictions AS p LEFT JOIN marks AS m USING (prediction_id)
+"""
+
+# Each patient id's requests are replayed one by one on the list of its current records.
+STORE_CHANGE_HISTORY = f"""
+WITH RECURSIVE requests AS (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY requested_at, request_id) AS step
+    FROM (SELECT DISTINCT * FROM patient_requests)
+    WHERE request_kind = 'delete' OR request_kind = 'create' AND patient_name IS NOT NULL
+        AND coalesce(patient_age, 0) BETWEEN 0 AND 150 AND coalesce(patient_sex, '') IN ('M', 'F', '')
+),
+replay(patient_id, step, records, action, document_id) AS (
+    SELECT patient_id, 0::BIGINT, coalesce(list(record_id ORDER BY record_id) FILTER (record_id IS NOT NULL), []),
+        NULL::VARCHAR, NULL::VARCHAR
+    FROM (SELECT DISTINCT patient_id FROM requests) LEFT JOIN patients USING (patient_id)
+    GROUP BY patient_id
+    UNION ALL
+    SELECT r.patient_id, r.step,
+        CASE WHEN request_kind = 'delete' THEN records[2:] WHEN len(records) = 0 THEN ['request:' || request_id]
+            ELSE records END,
+        IF(request_kind = 'delete', 'delete', 'insert'),
+        CASE WHEN request_kind = 'delete' THEN records[1] WHEN len(records) = 0 THEN 'request:' || request_id END
+    FROM replay JOIN requests AS r ON r.patient_id = replay.patient_id AND r.step = replay.step + 1
+),
+versions AS (
+    SELECT 'predictions' AS collection, prediction_id AS document_id, 'stored' AS action, patient_id, examined,
+        examined_at
+    FROM predictions
+    UNION ALL BY NAME
+    SELECT 'predictions' AS collection, m.prediction_id AS document_id, 'update' AS action, patient_id, m.examined,
+        CASE WHEN m.examined THEN marked_at END AS examined_at, marked_at AS valid_from, mark_id AS serial
+    FROM (SELECT DISTINCT * FROM examined_marks) AS m JOIN predictions USING (prediction_id)
+    WHERE mark_id IN (SELECT mark_id FROM ({MARK_OUTCOMES}) WHERE outcome = 'updated')
+    UNION ALL BY NAME
+    SELECT 'patients' AS collection, record_id AS document_id, 'stored' AS action, patient_id FROM patients
+    UNION ALL BY NAME
+    SELECT 'patients' AS collection, document_id, action, patient_id, requested_at AS valid_from, request_id AS serial
+    FROM replay JOIN requests USING (patient_id, step)
+    WHERE document_id IS NOT NULL
+)
+SELECT * EXCLUDE (serial), count(serial) OVER in_time AS version_no, lead(valid_from) OVER in_time AS valid_to
+FROM versions
+WINDOW in_time AS (PARTITION BY collection, document_id ORDER BY valid_from NULLS FIRST, serial)
+"""

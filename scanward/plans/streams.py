@@ -1,8 +1,8 @@
 """Streaming jobs. Each runs until its input is drained and returns what it has written.
 
 Called again with the same `output_dir`, a job resumes from its checkpoint and reads only new files.
-With an `interval` such as '5 seconds' it keeps running instead and looks for input that often. A job
-stops with an error if a table that it has begun to follow is rewritten.
+With an `interval` such as '5 seconds' it keeps running instead and looks for input that often. Jobs that
+follow the predictions also follow their changes, so marks and rescoring need no restart.
 """
 
 from collections.abc import Sequence
@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward.functions import labels
+from scanward.jobs import upkeep
 from scanward.jobs.feed import feed_manifest
 from scanward.jobs.intake import take_in_uploads
-from scanward.operators.cases import as_cases, top_finding_columns
+from scanward.jobs.shared_ingest import SharedIngest
+from scanward.operators.cases import as_cases, has_failed, top_finding_columns
 from scanward.operators.scoring import TRIAGE_THRESHOLD
-from scanward.plans.defaults import stored_labeller
+from scanward.plans.defaults import image_source, main_topic, stored_labeller
 from scanward.sources.connectors import Sink
-from scanward.sources.image_store import ImageFolder, ImageStore, read_images
-from scanward.sources.tables import read_table, stream_table
-from scanward.sources.topics import Topic
+from scanward.sources.image_folder import ImageFolder
+from scanward.sources.image_store import ImageSource, ImageStore, read_images
+from scanward.sources.store import PREDICTIONS, Store
+from scanward.sources.tables import existing_table, read_table, stream_table, table_in
+from scanward.sources.topics import MAIN_SOURCE, FolderTopic, Topic, open_topic
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
-from scanward.streaming.dashboard import PUBLISH_INTERVAL, DashboardStatistics
+from scanward.streaming.dashboard import OPEN_METRIC, PUBLISH_INTERVAL, DashboardStatistics
 from scanward.streaming.latency import ScoringLatency
 from scanward.streaming.scoring import ScoringStream
+from scanward.streaming.store_monitor import StoreMonitor
 from scanward.streaming.topic_monitors import FirstAnnouncements, HourlyIntake, PatientVisits
 from scanward.streaming.worklist import LiveWorklist
 from scanward.workspace import run_folder
@@ -38,8 +43,8 @@ def stream_score_ingest(
     data_dir: str,
     *,
     threshold: float = TRIAGE_THRESHOLD,
-    topic: Topic | None = None,
-    image_folder: str | None = None,
+    topic: str | Topic | None = None,
+    image_folder: str | ImageSource | None = None,
     more_sinks: Sequence[Sink] = (),
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
@@ -50,14 +55,65 @@ def stream_score_ingest(
     Messages and images come from the data folder's tables, unless a `topic` or an `image_folder` is given.
     """
     job, own_checkpoint = _open(ScoringStream, spark, output_dir, more_sinks)
-    checkpoint = checkpoint_dir or own_checkpoint
-    messages = topic.stream() if topic else stream_table(spark, data_dir, "scan_messages", checkpoint)
-    images = ImageFolder(image_folder) if image_folder else ImageStore(spark, data_dir)
+    messages, images = main_topic(spark, data_dir, topic).stream(), image_source(spark, data_dir, image_folder)
     labeller = stored_labeller(spark, data_dir, threshold)
-    job.start(messages, images, labeller, checkpoint, interval).awaitTermination()
+    job.start(messages, images, labeller, checkpoint_dir or own_checkpoint, interval).awaitTermination()
     return _results(job).drop("top_disease")
 
 
+def stream_dead_letters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str | Topic | None = None,
+    image_folder: str | ImageSource | None = None,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
+    """Score the waiting announcements, and list all that could not be scored, with their cause and payload."""
+    folder = run_folder(spark, output_dir)
+    stream_score_ingest(
+        spark, data_dir, topic=topic, image_folder=image_folder, output_dir=folder, checkpoint_dir=checkpoint_dir
+    )
+    letters = ScoringStream(spark, folder).dead_letters.read()
+    return letters.where(F.col("source") == MAIN_SOURCE).drop("source", "prediction_id")
+
+
+def shared_store_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = TRIAGE_THRESHOLD,
+    topic: str | Topic | None = None,
+    upload_topic: str | Topic | None = None,
+    feed_topic: str | Topic | None = None,
+    image_dir: str | None = None,
+    store_dir: str | None = None,
+    archive_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Run the message topic, upload intake and the manifest feed into one store, and trace each result to its source.
+
+    Uploads and fed images land as single files in `image_dir`. Locations that are left out lie in `store_dir`.
+    """
+    folder = run_folder(spark, store_dir)
+    job = SharedIngest(
+        scoring=ScoringStream(spark, folder, archive_dir=archive_dir),
+        topic=main_topic(spark, data_dir, topic),
+        upload_topic=open_topic(spark, upload_topic, folder, "upload_messages"),
+        feed_topic=open_topic(spark, feed_topic, folder, "feed_messages"),
+        given_images=ImageStore(spark, data_dir),
+        landing=ImageFolder(spark, image_dir or f"{folder}/images"),
+    )
+    job.take_in(*[read_table(spark, data_dir, name) for name in ("uploads", "patients", "manifest_lines")])
+    checkpoint = checkpoint_dir or f"{folder}/checkpoints/{SharedIngest.__name__}"
+    job.score(stored_labeller(spark, data_dir, threshold), checkpoint, interval)
+    return as_cases(job.results(), ("disease", "probability", "severity_level")).select(
+        "source", "source_id", "prediction_id", "known_patient_id", has_failed().alias("failed"), *top_finding_columns()
+    )
+
+
 def upload_to_prediction(
     spark: SparkSession, data_dir: str, *, threshold: float = TRIAGE_THRESHOLD, output_dir: str | None = None
 ) -> DataFrame:
@@ -97,8 +153,40 @@ def stream_dashboard_stats(
 ) -> DataFrame:
     """The dashboard's statistics, updated as predictions arrive; by default every five seconds until stopped."""
     job, checkpoint = _open(DashboardStatistics, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "predictions", checkpoint), checkpoint, interval, as_of).awaitTermination()
-    return job.read()
+    job.start(_follow_predictions(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
+    return job.read().where(F.col("metric") != OPEN_METRIC)
+
+
+def live_store_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = None,
+    threshold: float = TRIAGE_THRESHOLD,
+    output_dir: str | None = None,
+    interval: str | None = PUBLISH_INTERVAL,
+) -> DataFrame:
+    """Keep the dashboard and the alerts right while a store is loaded, marked and rescored, and show each stage's counts.
+
+    The store is the one in `output_dir`. The monitor catches up with each stage before the next is written, and what it
+    shows when a stage is first reached is kept in `stage_counts`. With an `interval` it then goes on until stopped.
+    """
+    store = Store(spark, run_folder(spark, output_dir))
+    monitor = StoreMonitor(store, store.folder, contacts=Store(spark, data_dir))
+    images, labeller = ImageStore(spark, data_dir), stored_labeller(spark, data_dir, threshold)
+    stages = {
+        "loaded": lambda: store.start_from(data_dir, PREDICTIONS),
+        "marked": lambda: store.record_marks(read_table(spark, data_dir, "examined_marks")),
+        "rescored": lambda: upkeep.rescore_failures(store, images, labeller),
+    }
+    counts = table_in(spark, store.folder, "stage_counts")
+    for stage, change_store in stages.items():
+        change_store()
+        monitor.run(None, as_of)
+        counts.append(monitor.read().select(F.lit(stage).alias("stage"), "*"), stage)
+    if interval:
+        monitor.run(interval, as_of)
+    return counts.read()
 
 
 def stream_live_worklist(
@@ -111,7 +199,7 @@ def stream_live_worklist(
 ) -> DataFrame:
     """The most urgent cases, updated as predictions and examined marks arrive."""
     job, checkpoint = _open(LiveWorklist, spark, output_dir)
-    job.start(*_results_and_marks(spark, data_dir, checkpoint), checkpoint, interval, as_of).awaitTermination()
+    job.start(*_results_and_marks(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
     return job.read()
 
 
@@ -120,7 +208,7 @@ def stream_examined_state(
 ) -> DataFrame:
     """Each prediction's examined flag, from marks that come late and more than once."""
     job, checkpoint = _open(ExaminedState, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "examined_marks", checkpoint), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "examined_marks"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -129,7 +217,7 @@ def stream_high_risk_alerts(
 ) -> DataFrame:
     """An alert with contact details for each arriving open case that has a severe finding."""
     job, checkpoint = _open(HighRiskAlerts, spark, output_dir)
-    predictions = stream_table(spark, data_dir, "predictions", checkpoint)
+    predictions = _follow_predictions(spark, data_dir)
     job.start(predictions, lambda: read_table(spark, data_dir, "patients"), checkpoint, interval).awaitTermination()
     return job.read()
 
@@ -144,7 +232,7 @@ def stream_overdue_cases(
 ) -> DataFrame:
     """Whether each severe case was marked as examined within a day."""
     job, checkpoint = _open(OverdueCases, spark, output_dir)
-    job.start(*_results_and_marks(spark, data_dir, checkpoint), checkpoint, interval, as_of).awaitTermination()
+    job.start(*_results_and_marks(spark, data_dir), checkpoint, interval, as_of).awaitTermination()
     return job.read(as_of)
 
 
@@ -153,7 +241,7 @@ def stream_hourly_intake(
 ) -> DataFrame:
     """Messages, malformed payloads, images and patients on the topic, per hour."""
     job, checkpoint = _open(HourlyIntake, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages", checkpoint), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -162,7 +250,7 @@ def stream_announce_once(
 ) -> DataFrame:
     """The topic without repeats: the first message about each image."""
     job, checkpoint = _open(FirstAnnouncements, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages", checkpoint), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -171,7 +259,7 @@ def stream_patient_visits(
 ) -> DataFrame:
     """Each patient's announcements, grouped into visits."""
     job, checkpoint = _open(PatientVisits, spark, output_dir)
-    job.start(stream_table(spark, data_dir, "scan_messages", checkpoint), checkpoint, interval).awaitTermination()
+    job.start(stream_table(spark, data_dir, "scan_messages"), checkpoint, interval).awaitTermination()
     return job.read()
 
 
@@ -180,8 +268,8 @@ def stream_scoring_latency(
 ) -> DataFrame:
     """Seconds from each announcement to its result; null if none came within an hour."""
     job, checkpoint = _open(ScoringLatency, spark, output_dir)
-    messages = stream_table(spark, data_dir, "scan_messages", checkpoint)
-    predictions = stream_table(spark, data_dir, "predictions", checkpoint)
+    messages = stream_table(spark, data_dir, "scan_messages")
+    predictions = stream_table(spark, data_dir, "predictions")
     job.start(messages, predictions, checkpoint, interval).awaitTermination()
     return job.read()
 
@@ -196,15 +284,20 @@ def _score_landed(spark: SparkSession, data_dir: str, folder: str, threshold: fl
     """Score the images that were landed and announced in `folder`, with the data folder's scorer."""
     job, checkpoint = _open(ScoringStream, spark, folder)
     images, labeller = ImageStore(spark, folder), stored_labeller(spark, data_dir, threshold)
-    job.start(stream_table(spark, folder, "scan_messages"), images, labeller, checkpoint).awaitTermination()
+    job.start(FolderTopic(spark, folder).stream(), images, labeller, checkpoint).awaitTermination()
     return _results(job)
 
 
 def _results(job: ScoringStream) -> DataFrame:
-    cases = as_cases(job.results.read(), ("disease", "probability", "severity_level"))
+    cases = as_cases(job.store.predictions(), ("disease", "probability", "severity_level"))
     diseases = F.col("findings.disease").alias("diseases")
     return cases.select("msg_offset", "image_index", "patient_id", diseases, *top_finding_columns())
 
 
-def _results_and_marks(spark: SparkSession, data_dir: str, checkpoint: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, name, checkpoint) for name in ("predictions", "examined_marks")]
+def _follow_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    existing_table(spark, data_dir, PREDICTIONS)
+    return Store(spark, data_dir).follow_predictions()
+
+
+def _results_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _follow_predictions(spark, data_dir), stream_table(spark, data_dir, "examined_marks")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanward.plans import examinations, images, patients, predictions, statistics, store, streams, worklist
 
 PERIOD_START = datetime(2024, 1, 1, tzinfo=UTC)
+MID_MONTH = datetime(2024, 1, 16, tzinfo=UTC)
 TRAINING_CUTOFF = datetime(2024, 1, 21, tzinfo=UTC)
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 SECOND_WEEK = {"start_day": "2024-01-08", "end_day": "2024-01-14"}
@@ -97,6 +98,14 @@ def triage_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.triage_cycle(spark, data_dir, as_of=AS_OF)
 
 
+def store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.store_as_of(spark, data_dir, as_of=MID_MONTH)
+
+
+def live_store_monitor(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    return streams.live_store_monitor(spark, data_dir, as_of=AS_OF, output_dir=output_dir, interval=None)
+
+
 def stream_dashboard_stats(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     return streams.stream_dashboard_stats(spark, data_dir, as_of=AS_OF, output_dir=output_dir, interval=None)
 

@@ -29,6 +29,15 @@ SEVERITY_RULES = (
 )
 MODEL_CLASSES = "class_no bigint, disease string, bias double, weights array<double>"
 
+# A prediction that the scoring stream stored also names its message.
+RESULTS = f"{PREDICTIONS}, msg_offset bigint, source string, source_id bigint"
+PREDICTION_CHANGES = (
+    "prediction_id string, patient_id string, action string, changed_at timestamp, mark_id bigint, examined boolean, "
+    "examined_at timestamp, predicted_label string, "
+    "before struct<examined:boolean,examined_at:timestamp,predicted_label:string>"
+)
+PATIENT_CHANGES = f"action string, changed_at timestamp, request_id bigint, {PATIENTS}"
+
 BY_TABLE = {
     "predictions": PREDICTIONS,
     "patients": PATIENTS,

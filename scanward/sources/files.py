@@ -1,36 +1,11 @@
 """Readers that turn the clinic's plain files into the tables that the jobs expect."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward.functions.csv_text import csv_fields, is_blank
 from scanward.operators.ordering import number_rows
 
-logger = logging.getLogger(__name__)
-
-
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder as `image_files` rows, plus `byte_length`.
-
-    Spark gives no row for an empty file, so their number is logged as a warning.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    if empty := len(files._jdf.inputFiles()) - files.count():
-        logger.warning("%d empty files in %s are left out", empty, folder)
-    return files.select(
-        F.regexp_replace("path", r"\A(hdfs://[^/]+|file:)", "").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("byte_length"),
-    )
-
-
-def list_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, time and size of all files below a folder, without opening any."""
-    return read_image_folder(spark, folder).drop("file_bytes")
-
 
 def read_text_lines(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
     """Text files as `line_no` and `line_text`, numbered in file order however the scan is split.

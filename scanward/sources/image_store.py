@@ -1,18 +1,14 @@
-"""Where images are kept: as rows of a table, or as single files that another system lands."""
+"""Where images are kept. This module has the table; `image_folder` has single files."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import functools
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanward import schemas
-from scanward.functions.paths import store_path
+from scanward.functions.paths import LANDED_ROOT
 from scanward.operators.bounded import without_keys
-from scanward.sources.tables import COMMIT, table_in
+from scanward.sources.tables import table_in
 
 
 class ImageSource(Protocol):
@@ -20,20 +16,31 @@ class ImageSource(Protocol):
         """`image_files` rows, as of now, that include every existing file named in `hdfs_path`."""
 
 
+class Landing(Protocol):
+    """A place for new images. Their paths begin with `landed_root`."""
+
+    landed_root: str
+
+    def land(self, files: DataFrame, *, again: bool = True) -> DataFrame:
+        """Store `file_bytes` under each unique `file_path`, and return the `file_path` and `byte_length` of those stored.
+
+        A file takes the place of an earlier one with its path. Without `again`, such a file is left out instead.
+        """
+
+
 class ImageStore:
     """One table row per file, because billions of small files overwhelm a file system."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = table_in(spark, folder, "image_files")
+    def __init__(self, spark: SparkSession, folder: str, landed_root: str = LANDED_ROOT):
+        self.table, self.landed_root = table_in(spark, folder, "image_files"), landed_root
 
-    def land(self, files: DataFrame) -> DataFrame:
-        """Store `file_bytes` under `file_path`, taking the place of any earlier file with that path.
+    def land(self, files: DataFrame, *, again: bool = True) -> DataFrame:
+        files = files if again else self.table.missing(files, "file_path")
+        return self._append(files.withColumn("modified_at", F.current_timestamp()))
 
-        Rows are sorted by path, which lets a lookup skip the pages of other files, and carry their `byte_length`.
-        """
-        size = F.octet_length("file_bytes").cast("bigint").alias("byte_length")
-        rows = files.select("file_path", F.current_timestamp().alias("modified_at"), "file_bytes", size)
-        return self.table.append(rows.sortWithinPartitions("file_path"))
+    def take_over(self, files: DataFrame) -> None:
+        """Add the `image_files` rows that are new or have another time than the stored ones."""
+        self._append(self.table.missing(files, "file_path", "modified_at"))
 
     def files_for(self, announcements: DataFrame) -> DataFrame:
         """Every landed version of every file; scoring narrows the scan and keeps the newest."""
@@ -41,13 +48,29 @@ class ImageStore:
 
     def read(self) -> DataFrame:
         """One row per path. Overwritten versions are found on the paths alone, not by shuffling bytes."""
-        commits = self.table.live_commits()
-        if len(commits) < 2:
-            return self.table.read()
-        versions = self.table.read_commits(commits)
-        newest = F.max(COMMIT).over(Window.partitionBy("file_path"))
-        overwritten = versions.select("file_path", COMMIT, newest.alias("newest")).where(f"`{COMMIT}` < newest")
-        return without_keys(versions, overwritten.drop("newest")).drop(COMMIT)
+        versions = self.table.read()
+        if len(self.table.tags()) < 2:
+            return versions
+        newest = F.max("modified_at").over(Window.partitionBy("file_path"))
+        overwritten = versions.select("file_path", "modified_at", newest.alias("newest")).where("modified_at < newest")
+        return without_keys(versions, overwritten.drop("newest"))
+
+    def _append(self, files: DataFrame) -> DataFrame:
+        """Rows are sorted by path, which lets a lookup skip the pages of other files, and carry their `byte_length`."""
+        size = F.octet_length("file_bytes").cast("bigint").alias("byte_length")
+        rows = files.select("file_path", "modified_at", "file_bytes", size)
+        return self.table.append(rows.sortWithinPartitions("file_path"))
+
+
+class SeveralImageSources:
+    """Looks for each image in all of `sources`. If several have its path, the newest file counts."""
+
+    def __init__(self, *sources: ImageSource):
+        self.sources = sources
+
+    def files_for(self, announcements: DataFrame) -> DataFrame:
+        found = [source.files_for(announcements) for source in self.sources]
+        return functools.reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), found)
 
 
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,36 +79,3 @@ def read_images(spark: SparkSession, folder: str) -> DataFrame:
     if not store.table.exists():
         raise FileNotFoundError(f"no table at {store.table.path}")
     return store.read()
-
-
-@dataclass(frozen=True)
-class ImageFolder:
-    """Single files below a URI such as hdfs://host:9000/imaging/images, on a file system that Arrow reaches.
-
-    Tasks open just the announced files, so the folder is never listed. A path outside it counts as missing.
-    """
-
-    uri: str
-
-    def files_for(self, announcements: DataFrame) -> DataFrame:
-        paths = announcements.select(store_path(F.col("hdfs_path")).alias("file_path")).dropna().distinct()
-        # Paths are tiny, so adaptive execution would otherwise give all their files to one task.
-        tasks = announcements.sparkSession.sparkContext.defaultParallelism
-        return paths.repartition(tasks, F.xxhash64("file_path")).mapInArrow(self._open, schemas.IMAGE_FILES)
-
-    def _open(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(self.uri)
-        for batch in batches:
-            inside = [path for path in batch["file_path"].to_pylist() if _lies_below(root, path)]
-            for found in file_system.get_file_info(inside):
-                if found.is_file:
-                    with file_system.open_input_file(found.path) as file:
-                        row = {"file_path": found.path, "modified_at": found.mtime, "file_bytes": file.read()}
-                    yield pa.RecordBatch.from_pylist([row])
-
-
-def _lies_below(root: str, path: str) -> bool:
-    """Paths come from messages, so they may lead elsewhere or be no possible file name at all."""
-    names = path.split("/")
-    is_possible = "\0" not in path and len(path.encode()) < 4096 and all(len(name.encode()) < 256 for name in names)
-    return is_possible and ".." not in names and path.startswith(f"{root.rstrip('/')}/")

@@ -1,33 +1,31 @@
-"""Parquet tables that are safe to rerun against.
+"""Tables are plain Parquet folders, written so that a job can safely be run again. Nothing is overwritten.
 
-Every write goes to a hidden folder and becomes visible through one rename to `commit=<number>-<tag>`.
-A write that dies half-way is therefore never read, a write that is repeated under its tag is skipped,
-and a job may replace the very table it reads. Nothing is overwritten or deleted.
+A table that grows has a folder `batch=<tag>` for each write. A write looks at no folder but its own, so it costs the same
+however old the table is, and it is skipped if that folder exists. A result that is computed anew each time has a folder
+`run=<time>` for each run, and the last one counts.
 
-A table has one writer at a time and needs a file system with atomic folder renames, such as HDFS.
-Plain Parquet files and folders from other writers can be read and streamed as well.
+Folders are completed under a hidden name and then renamed, which needs a file system with atomic renames, such as HDFS.
+Parquet files and folders of other writers can be read and streamed as well.
 """
 
 import uuid
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Collection
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanward import schemas
 from scanward.functions.json_text import constant_rows
+from scanward.operators import changes
 from scanward.operators.bounded import without_keys
-from scanward.operators.ordering import last_per_key
 from scanward.sources.filesystem import Folder, escape_glob
-from scanward.workspace import concurrently
 
-COMMIT = "commit"
 STREAM_BATCH_BYTES = 64 * 1024**3
 
-_ADDED, _WHOLE = "add", "all"
-_COMPACTED = f"{_ADDED}.{_WHOLE}"
+_BATCH, _RUN = "batch", "run"
+_MERGED = "_merged/*/tags/_SUCCESS"
 # By default Parquet looks at its buffers only every 100 to 10,000 rows, which can be gigabytes of images.
 # A filter skips whole pages of the column that it tests, so these are kept short too.
 _LARGE_ROW_OPTIONS = {
@@ -38,152 +36,122 @@ _LARGE_ROW_OPTIONS = {
 
 
 class Table:
-    """A folder of commits. With a `key`, appending upserts: the latest commit's row counts for each key."""
+    """The table at `path`. Its files are written with the given Parquet `options`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()):
-        self.spark, self.schema, self.key = spark, schema, list(key)
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, **options: object):
+        self.spark, self.schema, self.options = spark, schema, options
         self.folder = Folder(spark, path)
         self.path = self.folder.path
 
+    def exists(self) -> bool:
+        return self.folder.is_file() or self.folder.has("[^_.]*")
+
+    def tags(self) -> set[str]:
+        return {name.partition("=")[2] for name in self.folder.names(f"{_BATCH}=*")}
+
+    def has_batch(self, tag: str) -> bool:
+        return self.folder.has(escape_glob(f"{_BATCH}={tag}"))
+
     def read(self) -> DataFrame:
-        """The rows as they are now; later commits do not change the returned frame."""
-        commits = self.live_commits()
-        if not commits and self._is_plain():
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(escape_glob(self.path))
-        rows = self.read_commits(commits)
-        if self.key and len(commits) > 1:
-            rows = last_per_key(rows, self.key, [COMMIT])
-        return rows.drop(COMMIT)
-
-    def read_commits(self, commits: Sequence[str]) -> DataFrame:
-        """All rows of the given commits, each with its `commit`."""
-        schema = self.schema and f"{self.schema}, {COMMIT} string"
-        if not commits:
-            if not schema:
-                raise FileNotFoundError(f"no table at {self.path}")
-            return constant_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        folders = [escape_glob(f"{self.path}/{COMMIT}={commit}") for commit in commits]
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def stream(self, checkpoint_dir: str | None = None, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
-        """The table's rows and all that are appended later, in batches of about `batch_bytes` at most.
-
-        A stream cannot take back rows, so it fails if the table is replaced after its start. Pass the stream's
-        `checkpoint_dir` to have that start remembered across restarts.
-        """
-        reader = self.spark.readStream.schema(self.schema).options(
-            recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
-        )
-        if self._is_plain():
-            return reader.parquet(escape_glob(self.path))
-        origin = self._origin(checkpoint_dir)
-        commit = F.substring_index(F.substring_index("_metadata.file_path", f"/{COMMIT}=", -1), "/", 1)
-        refusal = F.raise_error(f"{self.path} was rewritten after this stream began; start it anew in another folder")
-        is_new = F.when(commit.endswith(_ADDED), True).when(commit.endswith(_COMPACTED), False).otherwise(refusal)
-        rows = reader.parquet(f"{escape_glob(self.path)}/{COMMIT}=*")
-        return rows.where(F.when(commit <= origin, commit == origin).otherwise(is_new))
+        """The rows as they are now; later writes do not change the returned frame."""
+        if runs := self.folder.names(f"{_RUN}=*"):
+            return self._load(runs[-1:])
+        if self.folder.has(_MERGED):
+            return self._read_merged(self.tags())
+        return self._load([""] if self.exists() else [])
+
+    def read_batches(self, tags: Collection[str]) -> DataFrame:
+        return self._load([f"{_BATCH}={tag}" for tag in tags])
+
+    def stream(self, batch_files: int | None = None) -> DataFrame:
+        """The rows and all that are appended later, by at most `batch_files` files or `STREAM_BATCH_BYTES` at a time."""
+        if self.folder.has(f"_staging-{_RUN}"):
+            raise ValueError(f"{self.path} is written anew by every run, so it cannot be followed")
+        limit = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": STREAM_BATCH_BYTES}
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit)
+        return reader.parquet(escape_glob(self.path) + (f"/{_BATCH}=*" if self._takes(_BATCH) else ""))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows, unless a commit has this `tag` already. Returns the commit's rows, read back."""
-        return self._commit(rows, self._name(tag, _ADDED))
-
-    def missing(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add rows, unless there is a batch with this `tag` already. Returns the batch, read back."""
+        name = f"{_BATCH}={tag or uuid.uuid4().hex}"
+        if not self.folder.has(escape_glob(name)):
+            self.folder.rename(self._stage(rows, _BATCH), name)
+        return self._load([name], rows.schema)
+
+    def append_any(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Add a new batch, unless it would be empty, and return its number of rows."""
+        written = Observation()
+        staged = self._stage(rows.observe(written, F.count("*").alias("rows")), _BATCH)
+        if written.get["rows"]:
+            self.folder.rename(staged, f"{_BATCH}={tag or uuid.uuid4().hex}")
+        return written.get["rows"]
+
+    def missing(self, rows: DataFrame, *key: str) -> DataFrame:
         """The rows whose `key` the table lacks. Only keys are shuffled unless very many are known."""
-        commits = self.live_commits()
-        if not commits:
-            return rows
-        return without_keys(rows, rows.select(key).join(self.read_commits(commits), key, "left_semi"))
+        return without_keys(rows, rows.select(*key).join(self.read(), list(key), "left_semi")) if self.exists() else rows
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them, read back."""
-        return self._commit(rows, self._name(tag, _WHOLE))
-
-    def compact(self) -> None:
-        """Fold the live commits into one. It sorts right after them, so a stream may keep appending."""
-        commits = self.live_commits()
-        if len(commits) > 1:
-            rows = self.read_commits(commits)
-            rows = last_per_key(rows, self.key, [COMMIT]) if self.key else rows
-            self._commit(rows.drop(COMMIT), f"{commits[-1]}.{_WHOLE}")
-
-    def live_commits(self) -> list[str]:
-        """The last commit that holds the whole table and all after it, oldest first."""
-        commits = self._commits()
-        return commits[max((at for at, name in enumerate(commits) if name.endswith(_WHOLE)), default=0) :]
-
-    def superseded_folders(self) -> list[str]:
-        """Commit folders that no new reader opens; a stream that follows the table may still need them.
+        staged, name = self._stage(rows, _RUN), f"{_RUN}={_now()}"
+        self.folder.rename(staged, name)
+        return self._load([name], rows.schema)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Copy the batches so far into a few large files, which `read` then opens instead. Writers may go on."""
+        if len(tags := self.tags()) > 1:
+            copy = f"{self.path}/_merged/{_now()}"
+            reduce(self._read_merged(tags)).write.options(**self.options).parquet(f"{copy}/rows")
+            self.spark.createDataFrame(sorted(tags), "string").write.text(f"{copy}/tags")
+
+    def _read_merged(self, tags: set[str]) -> DataFrame:
+        for done in self.folder.names(_MERGED)[-1:]:
+            copy = done.rsplit("/", 2)[0]
+            copied = {tag for (tag,) in self.spark.read.text(escape_glob(f"{self.path}/{copy}/tags")).collect()}
+            return self._load([f"{copy}/rows", *(f"{_BATCH}={tag}" for tag in tags - copied)])
+        return self.read_batches(tags)
+
+    def _load(self, names: list[str], schema: StructType | None = None) -> DataFrame:
+        if not names and not self.schema:
+            raise FileNotFoundError(f"no table at {self.path}")
+        if not names:
+            return constant_rows(self.spark, [], self.schema)
+        paths = [escape_glob(f"{self.path}/{name}".rstrip("/")) for name in names]
+        return self.spark.read.load(paths, "parquet", schema or self.schema, recursiveFileLookup=True)
+
+    def _takes(self, kind: str) -> bool:
+        return self.folder.has(f"_staging-{kind}") or not self.exists()
+
+    def _stage(self, rows: DataFrame, kind: str) -> str:
+        if not self._takes(kind):
+            raise ValueError(f"{self.path} holds files of another writer; choose a new folder")
+        name = f"_staging-{kind}/{uuid.uuid4().hex}"
+        holds_files = any(column_type == "binary" for _, column_type in rows.dtypes)
+        rows.write.options(**(_LARGE_ROW_OPTIONS if holds_files else {}), **self.options).parquet(f"{self.path}/{name}")
+        return name
 
-        The newest of them is never listed, because a restarted stream looks for its tag.
-        """
-        return [f"{self.path}/{COMMIT}={name}" for name in self._commits()[: -len(self.live_commits()) - 1]]
 
-    def exists(self) -> bool:
-        return self.folder.is_file() or self.folder.has("[^_.]*")
-
-    def _is_plain(self) -> bool:
-        return self.exists() and not self.folder.has(f"{COMMIT}=*")
-
-    def _commits(self) -> list[str]:
-        return [name.removeprefix(f"{COMMIT}=") for name in self.folder.names(f"{COMMIT}=*")]
-
-    def _origin(self, checkpoint_dir: str | None) -> str:
-        """The whole commit that a stream starts from, or a name below all commits."""
-        whole = ["0", *[name for name in self._commits() if name.endswith(_WHOLE)]]
-        if checkpoint_dir is None:
-            return next(name for name in reversed(whole) if not name.endswith(_COMPACTED))
-        noted = Folder(self.spark, f"{checkpoint_dir}/origins/{self.path.rpartition('/')[2]}")
-        if not noted.has("*"):
-            noted.make(whole[-1])
-        return noted.names("*")[0]
-
-    def _name(self, tag: str | None, kind: str) -> str:
-        """The name of the commit with this tag if there is one, else the next free name."""
-        ending = f"-{tag or uuid.uuid4().hex}.{kind}"
-        if commits := self._commits():
-            return next((name for name in commits if name[10:] == ending), f"{int(commits[-1][:10]) + 1:010d}{ending}")
-        if self.exists():
-            raise ValueError(f"{self.path} holds files of another writer; choose a new folder")
-        return f"{0:010d}{ending}"
-
-    def _commit(self, rows: DataFrame, name: str) -> DataFrame:
-        target = f"{COMMIT}={name}"
-        if not self.folder.has(escape_glob(target)):
-            staging = f"_staging-{uuid.uuid4().hex}"
-            holds_files = any(kind == "binary" for _, kind in rows.dtypes)
-            writer = rows.write.options(**_LARGE_ROW_OPTIONS) if holds_files else rows.write
-            writer.parquet(f"{self.path}/{staging}")
-            self.folder.rename(staging, target)
-        written = self.spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{target}"))
-        return written.select(*rows.columns)
-
-
-def table_in(
-    spark: SparkSession, folder: str, name: str, schema: str | None = None, key: Sequence[str] = ()
-) -> Table:
+def table_in(spark: SparkSession, folder: str, name: str, schema: str | None = None, **options: object) -> Table:
     """The table `<folder>/<name>.parquet`. Jobs write this layout too, so their output is valid input."""
-    return Table(spark, f"{folder.rstrip('/')}/{name}.parquet", schema or schemas.BY_TABLE.get(name), key)
+    return Table(spark, f"{folder.rstrip('/')}/{name}.parquet", schema or schemas.BY_TABLE.get(name), **options)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return _existing(spark, folder, name).read()
+def existing_table(spark: SparkSession, folder: str, name: str) -> Table:
+    table = table_in(spark, folder, name)
+    if not table.exists():
+        raise FileNotFoundError(f"no table at {table.path}")
+    return table
 
 
-def read_for_rewrite(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`read_table` plus the stored columns that the table does not declare, so that writing it anew loses none."""
-    table = _existing(spark, folder, name)
-    fields = {field.name: field for field in StructType.fromDDL(table.schema)}
-    commits = table.live_commits()
-    for path in sorted({f"{table.path}/{COMMIT}={commit}" for commit in commits[:1] + commits[-1:]}) or [table.path]:
-        for field in spark.read.parquet(escape_glob(path)).schema:
-            fields.setdefault(field.name, field)
-    return Table(spark, table.path, StructType(list(fields.values())).toDDL()).read()
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a data folder. Predictions and patients come with the changes that the folder has logged for them."""
+    rows = existing_table(spark, folder, name).read()
+    if (log := changes.LOGS.get(name)) and (logged := table_in(spark, folder, log.name, log.schema)).exists():
+        return log.apply(rows, logged.read()).select(*rows.columns)
+    return rows
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, checkpoint_dir: str | None = None) -> DataFrame:
-    return _existing(spark, folder, name).stream(checkpoint_dir)
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return existing_table(spark, folder, name).stream()
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -191,21 +159,5 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return table_in(rows.sparkSession, folder, name).replace(rows)
 
 
-def start_from(spark: SparkSession, source_folder: str, folder: str, name: str) -> None:
-    """Give `folder` the table `name` of `source_folder`, unless it has one already."""
-    table = table_in(spark, folder, name)
-    if not table.exists():
-        table.append(read_for_rewrite(spark, source_folder, name))
-
-
-def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
-    """`write_table` for several independent tables at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    return concurrently(spark, *[partial(write_table, rows, folder, name) for name, rows in tables.items()])
-
-
-def _existing(spark: SparkSession, folder: str, name: str) -> Table:
-    table = table_in(spark, folder, name)
-    if not table.exists():
-        raise FileNotFoundError(f"no table at {table.path}")
-    return table
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"

@@ -10,11 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from scanward import schemas
 from scanward.functions import clock, labels
 from scanward.operators.cases import as_cases, case_level, is_open, timed_cases
+from scanward.operators.changes import weighted
 from scanward.operators.marks import examined_time, has_valid_id, mark_in_order
+from scanward.operators.narrowing import WantedKeys
 from scanward.operators.patients import first_records
 from scanward.operators.skew import lookup, lookup_few
 from scanward.sources.tables import table_in
+from scanward.streaming.keyed import LatestRows
 from scanward.streaming.runner import first_sightings, start_stream, with_batch_cached
+from scanward.workspace import materialize_counting
 
 DUE_AFTER_SECONDS = clock.DAY
 
@@ -27,7 +31,7 @@ class ExaminedState:
             "prediction_id string, examined boolean, examined_at timestamp, last_mark_id bigint, "
             "mark_count bigint"
         )
-        self.table = table_in(spark, output_dir, "examined_state", schema, key=["prediction_id"])
+        self.table = LatestRows(spark, output_dir, "examined_state", schema, key=["prediction_id"])
         self.invalid = table_in(spark, output_dir, "invalid_marks", schemas.EXAMINED_MARKS)
 
     def start(self, marks: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -58,7 +62,12 @@ class ExaminedState:
 
 
 class HighRiskAlerts:
-    """Appends to `high_risk_alerts` every arriving open case with a severe finding, and whom to call."""
+    """Appends to `high_risk_alerts` every case that is open with a severe finding, once, and whom to call.
+
+    Given the signed versions of a store, a case also alerts when it is rescored as severe or opened again. One that was
+    examined before the stream saw it does not alert. The state is a few numbers per severe case, and the alerts so far
+    are consulted only for a case that becomes urgent a second time.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = (
@@ -76,8 +85,14 @@ class HighRiskAlerts:
     ) -> StreamingQuery:
         """`read_patients` is called for every batch, so that alerts carry the current contact details."""
 
-        @with_batch_cached
-        def raise_alerts(severe: DataFrame, tag: str) -> None:
+        def raise_alerts(changed: DataFrame, tag: str) -> None:
+            urgent, is_back = changed.where("is_urgent").select("prediction_id", "times", "latest.*"), F.col("times") > 1
+            severe, counts = materialize_counting(urgent, cases=F.lit(True), returning=is_back)
+            if not counts["cases"]:
+                return
+            if counts["returning"]:
+                earlier = WantedKeys(severe.where(is_back), "prediction_id").narrow(self.table.read())
+                severe = severe.join(earlier, "prediction_id", "left_anti")
             concerned = severe.select("patient_id").distinct()
             records = lookup_few(read_patients(), concerned, "patient_id", spread_by="record_id", how="left_semi")
             contacts = first_records(records, "record_id", "patient_name", "phone")
@@ -87,17 +102,19 @@ class HighRiskAlerts:
 
         levels = F.col("findings.severity_level")
         worst = F.get("findings", (F.array_position(levels, F.array_max(levels)) - 1).cast("int"))
-        severe = (
-            as_cases(predictions)
+        finding = labels.disease_of(worst).alias("disease"), labels.level_of(worst).alias("severity_level")
+        enters = F.col("weight") > 0
+        urgency = (
+            as_cases(weighted(predictions))
             .where(is_open() & (F.array_max(levels) >= labels.SEVERE_LEVEL))
-            .select(
-                "prediction_id",
-                "patient_id",
-                labels.disease_of(worst).alias("disease"),
-                labels.level_of(worst).alias("severity_level"),
+            .groupBy("prediction_id")
+            .agg(
+                (F.sum("weight") > 0).alias("is_urgent"),
+                F.count_if(enters).alias("times"),
+                F.max(F.when(enters, F.struct("changed_at", "patient_id", *finding))).alias("latest"),
             )
         )
-        return start_stream(severe, raise_alerts, checkpoint_dir, mode="append", interval=interval)
+        return start_stream(urgency, raise_alerts, checkpoint_dir, mode="update", interval=interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -107,7 +124,8 @@ class OverdueCases:
     """Upserts into `case_deadlines` whether each severe open case was marked within a day.
 
     A mark's id tells when its case was created, so marks are judged on their own and the two streams
-    meet in an aggregate with two numbers of state per case instead of a join.
+    meet in an aggregate with two numbers of state per case instead of a join. Given the signed versions of a
+    store, a case that is no longer severe and open there leaves the table.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -115,7 +133,7 @@ class OverdueCases:
             "prediction_id string, severity_level int, due_at timestamp, first_marked_at timestamp, "
             "status string"
         )
-        self.table = table_in(spark, output_dir, "case_deadlines", schema, key=["prediction_id"])
+        self.table = LatestRows(spark, output_dir, "case_deadlines", schema, key=["prediction_id"])
 
     def start(
         self,
@@ -133,19 +151,19 @@ class OverdueCases:
             cases = cases.select("prediction_id", "severity_level", due_at.alias("due_at"), "first_marked_at")
             self.table.append(_with_status(cases, as_of), tag)
 
-        severe = timed_cases(predictions).where(is_open() & (case_level() >= labels.SEVERE_LEVEL))
+        severe = timed_cases(weighted(predictions)).where(is_open() & (case_level() >= labels.SEVERE_LEVEL))
         timely = marks.where(F.col("examined") & F.col("marked_at").between(created_at, due_at))
         state = (
-            severe.select("prediction_id", "top_level")
+            severe.select("prediction_id", (F.col("weight") * F.col("top_level")).alias("level"))
             .unionByName(timely.select("prediction_id", "marked_at"), allowMissingColumns=True)
             .groupBy("prediction_id")
-            .agg(F.max("top_level").alias("severity_level"), F.min("marked_at").alias("first_marked_at"))
+            .agg(F.sum("level").cast("int").alias("severity_level"), F.min("marked_at").alias("first_marked_at"))
         )
         return start_stream(state, store, checkpoint_dir, mode="update", interval=interval)
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The statuses at `as_of`: a pending case falls overdue without any row arriving."""
-        return _with_status(self.table.read(), as_of)
+        return _with_status(self.table.read().where("severity_level > 0"), as_of)
 
 
 def _with_status(cases: DataFrame, as_of: datetime | None) -> DataFrame:

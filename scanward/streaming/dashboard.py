@@ -8,15 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanward.functions import clock
 from scanward.operators import statistics
-from scanward.operators.cases import as_cases
+from scanward.operators.cases import as_cases, is_open
+from scanward.operators.changes import weighted
 from scanward.sources.tables import table_in
 from scanward.streaming.runner import start_stream
 
 PUBLISH_INTERVAL = "5 seconds"
+OPEN_METRIC = "open"
 
 
 class DashboardStatistics:
-    """Replaces the table `dashboard_statistics` after every batch."""
+    """Replaces the table `dashboard_statistics` after every batch.
+
+    It holds the overall statistics and, as the metric 'open', the cases per level that wait for a doctor. Given the
+    signed versions of a store, a changed case leaves its old items. The state is one number per item either way.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = "metric string, item string, case_count bigint"
@@ -38,15 +44,17 @@ class DashboardStatistics:
             is_minute = F.col("metric") == "recent"
             current = counts.where(~is_minute | (F.col("item").try_cast("bigint") >= first_recent_minute()))
             current = current.withColumn("item", F.when(is_minute, statistics.ALL).otherwise(F.col("item")))
-            self.table.replace(statistics.sum_dashboard_counts(current), tag)
+            shown = current.where("case_count > 0")
+            self.table.replace(statistics.sum_dashboard_counts(shown, ("severity", OPEN_METRIC)))
 
         # The clock only moves forward, so a minute that is too old now needs no state.
         minute = clock.period_no(F.col("created_at"), clock.MINUTE)
         items = statistics.dashboard_items(F.when(minute >= first_recent_minute(), minute.cast("string")))
+        items[OPEN_METRIC] = F.when(is_open(), items["severity"])
         counts = (
-            statistics.metric_items(as_cases(predictions), items)
+            statistics.metric_items(as_cases(weighted(predictions)), items, F.col("weight"))
             .groupBy("metric", "item")
-            .agg(F.count("*").alias("case_count"))
+            .agg(F.sum("weight").alias("case_count"))
         )
         return start_stream(counts, publish, checkpoint_dir, mode="complete", interval=interval)
 

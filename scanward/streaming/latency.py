@@ -12,6 +12,7 @@ from scanward.functions.text import has_text
 from scanward.operators.bounded import collect_at_most
 from scanward.operators.skew import lookup, lookup_few
 from scanward.sources.tables import table_in
+from scanward.streaming.keyed import LatestRows
 from scanward.streaming.runner import start_stream
 from scanward.workspace import materialize
 
@@ -33,7 +34,7 @@ class ScoringLatency:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = "msg_offset bigint, image_index string, prediction_id string, latency_seconds bigint"
-        self.table = table_in(spark, output_dir, "scoring_latency", schema, key=["msg_offset"])
+        self.table = LatestRows(spark, output_dir, "scoring_latency", schema, key=["msg_offset"])
         self.events = table_in(spark, output_dir, "latency_events", _EVENTS)
 
     def start(

@@ -8,8 +8,8 @@ from scanward import schemas
 from scanward.functions import clock
 from scanward.functions.messages import with_message_fields
 from scanward.functions.text import has_text
-from scanward.sources.tables import table_in
 from scanward.sources.topics import FolderTopic
+from scanward.streaming.keyed import LatestRows
 from scanward.streaming.runner import first_sightings, start_stream
 
 VISIT_GAP_SECONDS = 30 * clock.MINUTE
@@ -23,7 +23,7 @@ class HourlyIntake:
             "hour_start timestamp, message_count bigint, malformed_count bigint, image_count bigint, "
             "patient_count bigint"
         )
-        self.table = table_in(spark, output_dir, "hourly_intake", schema, key=["hour_start"])
+        self.table = LatestRows(spark, output_dir, "hourly_intake", schema, key=["hour_start"])
 
     def start(self, messages: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         parsed = with_message_fields(messages).withColumn("hour_start", clock.hour_start(F.col("published_at")))
@@ -52,7 +52,7 @@ class FirstAnnouncements:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = f"image_index string, {schemas.SCAN_MESSAGES}"
-        self.table = table_in(spark, output_dir, "first_announcements", schema, key=["image_index"])
+        self.table = LatestRows(spark, output_dir, "first_announcements", schema, key=["image_index"])
 
     def start(
         self,
@@ -94,7 +94,7 @@ class PatientVisits:
         schema = (
             "patient_id string, half_hour bigint, first_at timestamp, last_at timestamp, message_count bigint"
         )
-        self.table = table_in(spark, output_dir, "patient_half_hours", schema, key=["patient_id", "half_hour"])
+        self.table = LatestRows(spark, output_dir, "patient_half_hours", schema, key=["patient_id", "half_hour"])
 
     def start(self, messages: DataFrame, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
         published_at = F.col("published_at")

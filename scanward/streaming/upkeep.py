@@ -2,8 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from scanward.sources.store import Store
 from scanward.sources.tables import Table
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
+from scanward.streaming.keyed import LatestRows
 from scanward.streaming.latency import ScoringLatency
 from scanward.streaming.scoring import ScoringStream
 from scanward.streaming.topic_monitors import FirstAnnouncements, HourlyIntake, PatientVisits
@@ -22,13 +24,9 @@ _APPENDING_JOBS = (
 )
 
 
-def compact_stream_tables(spark: SparkSession, output_dir: str) -> list[str]:
-    """Fold the one commit per batch that streams leave in `output_dir`, and return the superseded folders.
-
-    The streams may keep running meanwhile.
-    """
+def compact_stream_tables(spark: SparkSession, output_dir: str) -> None:
+    """Merge the small files that streams and change logs leave in `output_dir`. The streams may keep running."""
     jobs = [job_class(spark, output_dir) for job_class in _APPENDING_JOBS]
-    tables = [member for job in jobs for member in vars(job).values() if isinstance(member, Table)]
-    for table in tables:
+    tables = [member for job in jobs for member in vars(job).values() if isinstance(member, Table | LatestRows)]
+    for table in (*tables, *Store(spark, output_dir).logs.values()):
         table.compact()
-    return [folder for table in tables for folder in table.superseded_folders()]

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from scanward import schemas
 from scanward.arguments import require_between
 from scanward.functions import clock, priority
-from scanward.operators.cases import as_cases, case_level
+from scanward.operators.cases import as_cases, case_level, is_open
+from scanward.operators.changes import weighted
 from scanward.operators.marks import has_valid_id, mark_in_order
 from scanward.operators.ordering import TOP_K_DEPTH, page
 from scanward.operators.worklist import LONGEST_WORKLIST, worklist_order
 from scanward.sources.tables import table_in
+from scanward.streaming.keyed import LatestRows
 from scanward.streaming.runner import start_stream
 
 _CASE = "prediction_id string, severity_level int, examined boolean"
@@ -33,7 +35,7 @@ class LiveWorklist:
         require_between("limit", limit, 1, LONGEST_WORKLIST)
         require_between("head_rows", head_rows, limit, TOP_K_DEPTH)
         self.limit, self.head_rows = limit, head_rows
-        self.cases = table_in(spark, output_dir, "worklist_cases", _CASE, key=["prediction_id"])
+        self.cases = LatestRows(spark, output_dir, "worklist_cases", _CASE, key=["prediction_id"])
         self.head = table_in(spark, output_dir, "worklist_head", f"{_CASE}, tick bigint, score bigint, row_no int")
 
     def start(
@@ -44,24 +46,29 @@ class LiveWorklist:
         interval: str | None = None,
         as_of: datetime | None = None,
     ) -> StreamingQuery:
-        """Waiting is measured at `as_of` or at each batch, in the 72-second ticks in which scores move."""
+        """Waiting is measured at `as_of` or at each batch, in the 72-second ticks in which scores move.
+
+        `predictions` may be the signed versions of a store. A case that is deleted there is kept without a level.
+        """
 
         def publish(touched: DataFrame, tag: str) -> None:
-            examined = F.coalesce("mark.examined", "stored", F.lit(False)).alias("examined")
-            arrived = touched.where(F.col("severity_level").isNotNull())
-            changed = self.cases.append(arrived.select("prediction_id", "severity_level", examined), tag)
+            examined = F.coalesce("mark.examined", F.col("stored") > 0).alias("examined")
+            level = F.when(F.col("copies") > 0, F.col("level")).cast("int").alias("severity_level")
+            changed = self.cases.append(touched.where("copies IS NOT NULL").select("prediction_id", level, examined), tag)
             tick = clock.epoch_second(as_of) // _TICK
             contenders = self._merged_head(changed, tick)
             if contenders is None:
                 contenders = _scored(self.cases.read(), tick)
-            self.head.replace(page(contenders, worklist_order(), self.head_rows), tag)
+            self.head.replace(page(contenders, worklist_order(), self.head_rows))
 
-        stored = as_cases(predictions).select("prediction_id", case_level().alias("level"), "examined")
+        weight = F.col("weight")
+        sums = {"copies": weight, "level": weight * case_level(), "stored": F.when(is_open(), 0).otherwise(weight)}
+        stored = as_cases(weighted(predictions)).withColumns(sums).select("prediction_id", *sums)
         marked = marks.where(has_valid_id()).select("prediction_id", mark_in_order().alias("mark"))
         state = (
             stored.unionByName(marked, allowMissingColumns=True)
             .groupBy("prediction_id")
-            .agg(F.max("level").alias("severity_level"), F.max("examined").alias("stored"), F.max("mark").alias("mark"))
+            .agg(*[F.sum(name).alias(name) for name in sums], F.max("mark").alias("mark"))
         )
         return start_stream(state, publish, checkpoint_dir, mode="update", interval=interval)
 
@@ -91,7 +98,7 @@ class LiveWorklist:
 def _scored(cases: DataFrame, tick: int) -> DataFrame:
     seconds = priority.seconds_waiting(clock.creation_time(F.col("prediction_id")), tick * _TICK)
     score = priority.score_hundredths(F.col("severity_level"), seconds)
-    return cases.withColumns({"tick": F.lit(tick).cast("bigint"), "score": score})
+    return cases.dropna(subset="severity_level").withColumns({"tick": F.lit(tick).cast("bigint"), "score": score})
 
 
 def _rank() -> Column:

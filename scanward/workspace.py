@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +52,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, and how many rows meet each condition. They are counted on their way, without another job."""
+    counts = Observation()
+    observed = frame.observe(counts, *[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+    return materialize(observed), counts.get
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that a small write does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

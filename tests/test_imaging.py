@@ -96,9 +96,9 @@ def test_a_small_file_that_claims_a_huge_size_is_cut_off(spark):
             pixels.decode(data)
 
 
-def test_a_sound_file_that_no_decoder_reads_is_an_error_and_not_a_result():
+def test_a_sound_file_that_no_decoder_reads_is_undecodable_and_its_format_is_named():
     data = png_bytes(noise(1, 1).astype(np.uint16))
-    with pytest.raises(NotImplementedError, match="interlaced 16-bit gray"):
+    with pytest.raises(pixels.UndecodableImage, match="interlaced 16-bit gray"):
         pixels.decode(data[:28] + b"\x01" + data[29:])
 
 

@@ -214,7 +214,18 @@ def test_double_submissions_are_listed_and_then_held_back(spark, data_dir, out):
             expected.append({"upload_id": upload["upload_id"], "received_at": upload["received_at"], **found})
         earlier.append(upload["upload_id"])
     assert_same_rows(intake.double_submissions(spark, data_dir, output_dir=out), expected)
-    assert intake.upload_intake(spark, data_dir, output_dir=out).count() == len(uploads) - len(expected)
+
+    verdicts = intake.upload_intake(spark, data_dir, hold_back=True, output_dir=out).select("upload_id", "status")
+    statuses = {row["upload_id"]: status(row) for row in uploads} | {row["upload_id"]: "held_back" for row in expected}
+    assert dict(verdicts.collect()) == statuses
+    accepted = list(statuses.values()).count("accepted")
+    assert read_table(spark, out, "image_files").count() == read_table(spark, out, "scan_messages").count() == accepted
+
+
+def test_a_list_of_double_submissions_holds_nothing_back_unasked(spark, folders, out):
+    assert not intake.double_submissions(spark, folders["sample"], output_dir=out).isEmpty()
+    verdicts = intake.upload_intake(spark, folders["sample"], output_dir=out).select("upload_id", "status")
+    assert dict(verdicts.collect()) == {row["upload_id"]: status(row) for row in table_rows(folders["sample"], "uploads")}
 
 
 def test_a_repeat_needs_the_same_patient_whether_by_id_or_by_name(frame):

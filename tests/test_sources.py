@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from scanward import workspace
-from scanward.operators import bounded, decoding, images, statistics, worklist
+from scanward.operators import bounded, narrowing, statistics, worklist
 from scanward.plans.worked_example import AS_OF
 from scanward.sources import files
 from scanward.sources.archive import Archive
@@ -16,10 +16,10 @@ from scanward.sources.connectors import DocumentStore
 from scanward.sources.filesystem import Folder
 from scanward.sources.image_store import ImageStore
 from scanward.sources.tables import Table, read_table
-from scanward.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from scanward.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from scanward.streaming.keyed import LatestRows
 from tests.support.awkward import id_at, moment
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.pictures import png_bytes, spotted
 
 PAIRS = "key string, value int"
 
@@ -29,7 +29,7 @@ def pairs(spark):
     return lambda **values: spark.createDataFrame(list(values.items()), PAIRS)
 
 
-def content(table: Table) -> list[tuple]:
+def content(table: Table | LatestRows) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()))
 
 
@@ -43,7 +43,20 @@ def test_a_tagged_write_happens_once(spark, pairs, out):
     table.append(pairs(a=1), "batch-1")
     assert table.append(pairs(a=2), "batch-1").first().value == 1
     table.append(pairs(b=3), "1")
-    assert content(table) == [("a", 1), ("b", 3)]
+    assert content(table) == sorted(spark.read.parquet(out).drop("batch").collect()) == [("a", 1), ("b", 3)]
+
+
+def test_a_write_looks_at_no_other_batch(spark, pairs, out, monkeypatch):
+    table, patterns = Table(spark, out, PAIRS), []
+    table.append(pairs(a=1))
+
+    def noting_glob(folder: Folder, pattern: str, glob=Folder._glob):
+        patterns.append(pattern)
+        return glob(folder, pattern)
+
+    monkeypatch.setattr(Folder, "_glob", noting_glob)
+    assert len(table.append(pairs(b=2).coalesce(1), "second").inputFiles()) == 1
+    assert patterns and not any("*" in pattern for pattern in patterns)
 
 
 def test_a_write_that_dies_is_never_read(spark, pairs, out, monkeypatch):
@@ -56,18 +69,28 @@ def test_a_write_that_dies_is_never_read(spark, pairs, out, monkeypatch):
     assert content(table) == [("a", 1)]
 
 
-def test_upserts_compaction_and_replacing_a_table_from_itself(spark, pairs, out):
-    table = Table(spark, out, PAIRS, key=["key"])
-    table.append(pairs(a=1, b=1), "first")
-    table.append(pairs(a=None), "second")
+def test_the_latest_rows_count_before_and_after_compaction(spark, pairs, out):
+    table = LatestRows(spark, out, "state", PAIRS, key=["key"])
+    table.append(pairs(a=1, b=1), "second")
+    table.append(pairs(a=None), "first")
     table.compact()
-    assert len(table.live_commits()) == 1
-    assert table.superseded_folders() == [f"{out}/commit=0000000000-first.add"]
-    table.append(pairs(a=9), "second")
+    assert not any("batch=" in file for file in table.read().inputFiles())
+    table.append(pairs(a=9), "first")
     table.append(pairs(b=2))
     assert content(table) == [("a", None), ("b", 2)]
+    table.compact()
+    assert content(table) == [("a", None), ("b", 2)]
+
+
+def test_a_result_can_be_replaced_from_itself_but_not_appended_to_or_followed(spark, pairs, out):
+    table = Table(spark, out, PAIRS)
+    table.replace(pairs(a=None, b=2))
     table.replace(table.read().where("value IS NOT NULL"))
     assert content(table) == [("b", 2)]
+    with pytest.raises(ValueError, match="another writer"):
+        table.append(pairs(c=3))
+    with pytest.raises(ValueError, match="cannot be followed"):
+        table.stream()
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
@@ -167,7 +190,7 @@ def test_bytes_read_follow_the_batch_and_not_the_image_store(spark, out, monkeyp
     def bytes_read() -> int:
         return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
-    monkeypatch.setattr(decoding, "MOST_LISTED_PATHS", listed)
+    monkeypatch.setattr(narrowing, "MOST_LISTED_KEYS", listed)
     paths = [f"/images/batch_{number // 100:02}/{number:04}.png" for number in range(4_000)]
     shuffled = [(path, random.randbytes(12_000)) for path in random.Random(0).sample(paths, len(paths))]
     store = ImageStore(spark, out)
@@ -178,7 +201,7 @@ def test_bytes_read_follow_the_batch_and_not_the_image_store(spark, out, monkeyp
     spark.conf.set("parquet.hadoop.vectored.io.enabled", False)
     try:
         before = bytes_read()
-        assert len(decoding.narrowed(store.read(), wanted).collect()) == 251
+        assert len(narrowing.WantedKeys(wanted, "file_path").narrow(store.read()).collect()) == 251
         assert 251 * 12_000 < bytes_read() - before < 3 * 251 * 12_000
     finally:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
@@ -195,6 +218,25 @@ def test_a_folder_topic_numbers_new_messages_on(spark, out):
     assert sorted(topic.read().select("msg_offset", "message_key").collect()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_folder_topic_knows_its_highest_offset_without_a_scan_even_after_a_crash(spark, out, monkeypatch):
+    topic = FolderTopic(spark, out)
+    topic.publish(keyed_messages(spark, *"ab"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FolderTopic, "_note", crash)
+        topic.publish(keyed_messages(spark, *"cde"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", crash)
+        assert topic.highest_offset() == 5
+    assert topic.publish(keyed_messages(spark, *"ef")) == 1
+    assert sorted(topic.read().select("msg_offset", "message_key").collect()) == list(enumerate("abcdef", 1))
+
+
+def test_a_source_id_travels_through_kafka_as_a_header(spark):
+    records = to_kafka_records(keyed_messages(spark, "a").selectExpr("*", "77L AS source_id"))
+    delivered = records.selectExpr("*", "0 AS partition", "3L AS offset", "current_timestamp() AS timestamp")
+    assert from_kafka_records(delivered).select("msg_offset", "source_id").collect() == [(3, 77)]
+
+
 def test_a_kafka_topic_sends_each_key_once(spark, out, monkeypatch):
     sent = []
     topic = KafkaTopic(spark, "broker.example:9092", "scans", ledger_dir=out)
@@ -244,19 +286,6 @@ def test_severity_csv(spark, tmp_path):
     assert rules == [(2, "Alpha", 1, "Nhẹ", None), (4, "Alpha", 4, "Rất nặng", 'a, "b"')]
 
 
-def test_an_image_folder_reads_like_the_store(spark, tmp_path, caplog):
-    (tmp_path / "empty.png").touch()
-    (tmp_path / "batch").mkdir()
-    (tmp_path / "batch" / "ảnh 1+2.png").write_bytes(png_bytes(spotted([], side=64)))
-    (tmp_path / "note.txt").write_text("text")
-    scanned = images.scan_files(files.read_image_folder(spark, str(tmp_path)))
-    assert "1 empty files" in caplog.text
-    widths = {row.file_path: row.width for row in scanned.collect()}
-    assert widths == {f"{tmp_path}/batch/ảnh 1+2.png": 64, f"{tmp_path}/note.txt": -1}
-    listing = images.folder_listing(files.list_image_folder(spark, str(tmp_path)))
-    assert {row.folder: row.image_count for row in listing.collect()} == {f"{tmp_path}/batch": 1, str(tmp_path): 0}
-
-
 def test_json_lines_get_an_inferred_schema(spark, tmp_path):
     (tmp_path / "captions.json").write_text(json.dumps({"image_id": 7, "caption": "clear"}) + "\n{cut")
     assert rows_of(files.read_json_lines(spark, str(tmp_path))) == [

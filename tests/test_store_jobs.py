@@ -3,19 +3,22 @@
 import hashlib
 import json
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from scanward import schemas
 from scanward.jobs.write_back import DocumentClinicStore, TableClinicStore, write_back
-from scanward.plans import examinations, examinations_sql, images, store, streams
+from scanward.plans import examinations, examinations_sql, images, store, streams, worked_example
 from scanward.plans.worked_example import AS_OF
 from scanward.sources.connectors import DocumentStore
 from scanward.sources.image_store import ImageStore
-from scanward.sources.tables import read_for_rewrite, read_table, table_in
+from scanward.sources.store import Store
+from scanward.sources.tables import read_table, table_in
+from scanward.streaming.store_monitor import StoreMonitor
 from tests.support.awkward import id_at, moment
-from tests.support.brute_force import Model, as_text, json_object, path_of, stored_level
+from tests.support.brute_force import Model, as_text, json_object, path_of, stored_findings, stored_level
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, table_rows
 from tests.support.pictures import decode_with_spark, png_bytes, spotted
 from tests.test_registry import apply_one_by_one
@@ -64,7 +67,7 @@ def test_the_cycle_ranks_all_cases_and_a_rerun_changes_nothing(spark, data_dir,
     expected = [row | {"row_no": number} for number, (_, row) in enumerate(sorted(cases), 1)]
 
     def data_files() -> set[Path]:
-        return {file for table in ("predictions.parquet", "archive") for file in Path(out, table).rglob("*.parquet")}
+        return {*Path(out).glob("prediction*.parquet/batch=*/*"), *Path(out, "archive").rglob("*.parquet")}
 
     assert_same_rows(store.triage_cycle(spark, data_dir, as_of=AS_OF, store_dir=out), expected)
     written = data_files()
@@ -99,12 +102,39 @@ def test_scoring_marking_rescoring_archiving_and_resuming_agree(spark, frame, fo
     archived = spark.read.parquet(f"{folder}/archive")
     expected = [(1, True, "Error"), (2, False, "Alpha"), (3, False, "Error")]
     assert sorted(archived.select("msg_offset", "examined", "top_disease").collect()) == expected
-    stored = read_for_rewrite(spark, folder, "predictions").fillna({"examined": False})
-    assert_same_rows(archived.select(*schemas.column_names(schemas.PREDICTIONS), "msg_offset"), stored)
+    stored = Store(spark, folder).export("predictions").drop("first_failure").fillna({"examined": False})
+    assert_same_rows(archived.select(*schemas.column_names(schemas.RESULTS)), stored)
     before = set(tmp_path.rglob("*"))
     assert store.archive_head(spark, folder, rows=2).count() == 2 and set(tmp_path.rglob("*")) == before
 
 
+def test_the_monitor_publishes_the_right_counts_after_each_stage(spark, data_dir, findings_at, out):
+    states = {row["prediction_id"]: row for row in sql_rows(examinations_sql.APPLY_EXAMINED_MARKS, data_dir)}
+    alerted, expected = set(), []
+    for stage in ("loaded", "marked", "rescored"):
+        counts = Counter({(metric, str(level)): 0 for metric in ("severity", "open") for level in range(5)})
+        for row in table_rows(data_dir, "predictions"):
+            key, findings = row["prediction_id"], stored_findings(row["predicted_label"])
+            is_open = not (row if stage == "loaded" else states[key])["examined"]
+            if stage == "rescored" and stored_level(row) == -1 and findings_at(row)[0][1] != -1:
+                findings = [{"disease": disease, "severity_level": level} for disease, level, _ in findings_at(row)]
+            levels = [int(finding.get("severity_level") or 0) for finding in findings]
+            created = int(key[:8], 16) if re.fullmatch("[0-9a-fA-F]{24}", key) else 0
+            counts.update({("total", "all"): 1, ("recent", "all"): created >= AS_OF.timestamp() - 86400})
+            if findings and levels[0] in range(5):
+                counts.update({("severity", str(levels[0])): 1, ("open", str(levels[0])): is_open})
+            if findings and findings[0].get("disease") != "":
+                counts["disease", findings[0].get("disease") or "Unknown"] += 1
+            alerted |= {key} if is_open and max(levels, default=0) >= 3 else set()
+        counts["alerts", "all"] = len(alerted)
+        expected += [(stage, *item, count) for item, count in counts.items()]
+
+    assert sorted(worked_example.live_store_monitor(spark, data_dir, output_dir=out).collect()) == sorted(expected)
+    restarted = StoreMonitor(Store(spark, out), out)
+    restarted.run(None, AS_OF)
+    assert sorted(restarted.read().collect()) == sorted(row[1:] for row in expected if row[0] == "rescored")
+
+
 def test_lost_images_are_scored_once(spark, data_dir, files, findings_at, out):
     predictions = table_rows(data_dir, "predictions")
     messages = sorted(table_rows(data_dir, "scan_messages"), key=lambda row: -row["msg_offset"])
@@ -130,8 +160,8 @@ def test_lost_images_are_scored_once(spark, data_dir, files, findings_at, out):
     assert expected
     assert_same_rows(store.recover_lost_images(spark, data_dir, output_dir=out), expected)
     assert store.recover_lost_images(spark, data_dir, output_dir=out).isEmpty()
-    written = read_for_rewrite(spark, out, "predictions")
-    assert_same_rows(written.where("msg_offset IS NULL").drop("msg_offset"), predictions)
+    written = Store(spark, out).export("predictions")
+    assert_same_rows(written.where("msg_offset IS NULL").select(*predictions[0]), predictions)
     assert written.count() == len(predictions) + len(expected)
 
 

@@ -3,7 +3,9 @@
 import json
 
 from scanward.jobs import upkeep
+from scanward.operators.captions import infer_schema
 from scanward.plans import examinations, images, intake, scoring, store
+from scanward.sources.store import Store
 from scanward.sources.tables import read_table
 from scanward.sources.topics import FolderTopic
 from tests.support.brute_force import Model, json_object, stored_findings, stored_level
@@ -23,7 +25,7 @@ def test_marks_change_nothing_but_the_examined_state(spark, folders, out):
     refused = read_table(spark, out, "refused_marks")
     assert_same_rows(refused.select("mark_id", "reason"), refusals.selectExpr("mark_id", "outcome AS reason"))
 
-    upkeep.apply_marks(merged, read_table(spark, data_dir, "examined_marks"), out)
+    upkeep.apply_marks(Store(spark, out), read_table(spark, data_dir, "examined_marks"))
     assert_same_rows(read_table(spark, out, "predictions"), merged)
 
 
@@ -41,7 +43,8 @@ def test_regraded_labels_follow_the_rules_and_stay_put(spark, folders, out):
             assert all(finding[key] == rule[key] for key in ("severity_level", "severity_name", "description"))
 
     grades = {disease: rule for disease, rule in rules.items() if disease is not None}
-    assert upkeep.regrade_labels(regraded, grades, out).isEmpty()
+    assert upkeep.regrade_labels(Store(spark, out), grades).isEmpty()
+    assert len(Store(spark, out).logs["predictions"].tags()) == 1
 
 
 def test_collapsing_keeps_one_row_per_image_and_all_unnamed_rows(spark, folders, out):
@@ -107,3 +110,25 @@ def test_the_caption_schema_is_inferred(spark, folders, out):
     schema = {tuple(path): types for path, types in read_table(spark, out, "caption_schema").collect()}
     assert all("STRING" in schema[path] for path in [("Caption",), ("caption",), ("tags", None)])
     assert schema["tags",] == ["ARRAY"]
+
+
+def test_every_path_and_type_survives_the_reduction_to_shapes(frame):
+    texts = [
+        '{"a": 1, "a1.5": -2.50, "k\\": 7": "v\\": 1", "": [1e3, 123456789012345678901, null, true, "x", {"a": []}]}',
+        '{"a" : "text, \\\\" , "deep": ' + "[" * 3 + '{"end": 0.25}' + "]" * 3 + "}",
+        '{"cut": ',
+        '{"bad": "\\q"}',
+        "[1]",
+    ]
+    lines = frame("caption_lines", *[{"line_no": n, "line_text": text} for n, text in enumerate(texts)])
+    assert {tuple(path): types for path, types in infer_schema(lines).collect()} == {
+        ("a",): ["BIGINT", "STRING"],
+        ("a1.5",): ["DECIMAL"],
+        ('k": 7',): ["STRING"],
+        ("",): ["ARRAY"],
+        ("", None): ["BOOLEAN", "DECIMAL", "DOUBLE", "OBJECT", "STRING", "VOID"],
+        ("", None, "a"): ["ARRAY"],
+        **{("deep", *[None] * depth): ["ARRAY"] for depth in range(3)},
+        ("deep", None, None, None): ["OBJECT"],
+        ("deep", None, None, None, "end"): ["DECIMAL"],
+    }
