@@ -64,20 +64,23 @@ def scan_in_order(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     hot: HotKeys | None = None,
+    cut_by: Order | None = None,
 ) -> DataFrame:
     """Walk through each group in `order` and add one column for every entry of the three mappings.
 
     `running` sums a count up to and including the row, `totals` sums it over the group, and
     `previous` is a value on the row before. With `hot`, only those groups are sliced and all others
     go through an ordinary window. Without it every group is taken to be large.
+
+    Slicing collects a sample of the sort keys. If these are long, pass as `cut_by` short ones that never contradict them.
     """
     running, totals, previous = running or {}, totals or {}, previous or {}
-    sliced = None
+    sliced, cuts = None, [*group, *(cut_by or order)]
     rows = frame.withColumn(_SLICE, F.lit(0))
     if hot is None:
-        rows = sliced = _sliced(frame, [*group, *order])
+        rows = sliced = _sliced(frame, [*group, *order], cuts)
     elif hot:
-        sliced = _sliced(frame.where(hot.is_hot()), [*group, *order])
+        sliced = _sliced(frame.where(hot.is_hot()), [*group, *order], cuts)
         rows = rows.where(~hot.is_hot()).unionByName(sliced, allowMissingColumns=True)
 
     in_slice = Window.partitionBy(*group, _SLICE).orderBy(*order)
@@ -118,10 +121,10 @@ def _pick_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], pi
     return picked.select(*key, "_row.*").select(*frame.columns)
 
 
-def _sliced(frame: DataFrame, order: Order) -> DataFrame:
+def _sliced(frame: DataFrame, order: Order, cut_by: Order | None = None) -> DataFrame:
     """Sort into consecutive slices; `_position` rises by one from row to row within a slice."""
     return materialize(
-        frame.repartitionByRange(*order)
+        frame.repartitionByRange(*(cut_by or order))
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
