@@ -3,19 +3,26 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 
 The data folder holds `documents`, `labels` and `benchmark`. Each stage works on all that the one before kept, and
-its result is written as Parquet and read again. Every stage passes extra columns through and accepts an empty table.
+its result is written as Parquet and read again. Every stage reads texts of any length whole, passes extra columns
+through and accepts an empty table.
+
+Line deduplication cuts from a near copy just what made it one, and may cut a leak apart. So the two stages after it
+judge each document both as it is and as it was before.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanward.llm import decontamination, jaccard_join, line_dedup, mixing, plans, quality
+from scanward.llm.expressions import hashed
+from scanward.llm.staging import broadcast_if_small, unused_name
 from scanward.session import build_session
-from scanward.sources.filesystem import escape_glob
+from scanward.sources.filesystem import Folder, escape_glob
 from scanward.sources.tables import read_table
-from scanward.workspace import run_folder
+from scanward.workspace import materialize, run_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +39,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies, and one of repeated rows. Texts without words stay."""
-    return jaccard_join.keep_one_per_group(docs)
+    groups = jaccard_join.near_duplicate_groups(_before_cutting(docs, read_table(spark, sf_dir, "documents")))
+    return jaccard_join.keep_one_per_group(_without_ids(docs, groups.where("doc_id != component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or, since lines may have been cut from it, a long line of one."""
-    return decontamination.drop_contaminated(
-        docs, decontamination.with_single_lines(read_table(spark, sf_dir, "benchmark"))
-    )
+    """Drop documents that hold a benchmark item. Texts without words stay."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    uncut = _before_cutting(docs, read_table(spark, sf_dir, "documents"), only_changed=True)
+    return decontamination.drop_contaminated(_without_ids(docs, decontamination.find_leaks(uncut, benchmark)), benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,16 +65,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents` and return the mix. Each stage's table goes into a new `output_dir`."""
-    folder = run_folder(spark, output_dir)
+    """Apply all stages to `documents` and return the mix.
+
+    Each stage's table appears in `output_dir` when it is complete. Run on that folder again, a pipeline that was
+    stopped goes on with the first table that is missing.
+    """
+    folder = Folder(spark, run_folder(spark, output_dir))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}.parquet")
-        docs = spark.read.schema(result.schema).parquet(escape_glob(f"{folder}/{name}.parquet"))
+        if not folder.has(table := f"{name}.parquet"):
+            draft = f"_staging/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.rename(draft, table)
+        docs = spark.read.parquet(escape_glob(f"{folder.path}/{table}"))
     return docs
 
 
+def _before_cutting(docs: DataFrame, originals: DataFrame, *, only_changed: bool = False) -> DataFrame:
+    """(doc_id, text) of the `originals` that `docs` stem from: they have the id, and the first line with words."""
+    first_line = F.regexp_extract("text", r"(?dm)^[\x20\x09\x0B-\x0D]*+[^\n]+", 0)
+    marks = docs.select(F.col("doc_id").alias("id"), F.xxhash64(first_line).alias("line"), F.xxhash64("text").alias("now"))
+    is_origin = (F.col("doc_id") == F.col("id")) & F.array_contains(hashed(F.split("text", "\n")), F.col("line"))
+    if only_changed:
+        is_origin &= F.xxhash64("text") != F.col("now")
+    return originals.select("doc_id", "text").join(broadcast_if_small(materialize(marks)), is_origin, "left_semi")
+
+
+def _without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    name = unused_name(docs, "unwanted_id")
+    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias(name)))
+    return docs.join(ids, F.col("doc_id") == F.col(name), "left_anti")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")

@@ -7,9 +7,11 @@ A shingle weighs the more the fewer items have it, so wording that many items sh
 letters and digits in lower case, which makes case, punctuation and line breaks irrelevant.
 
 Every window of every item length counts. But one that has none of the heaviest shingles of any item of its length
-cannot meet the second condition, so those, nearly all of a corpus, are spared the fingerprinting.
+cannot meet the second condition, so those, nearly all of a corpus, are spared the fingerprinting. Both conditions
+are computed as sliding sums, so the work on a leak grows only in proportion to the item's length.
 """
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,19 +20,20 @@ from pyspark.sql import functions as F
 from scanward.arguments import require_between
 from scanward.llm.expressions import hashed, let, or_empty, shingles
 from scanward.llm.set_filters import Threshold
-from scanward.llm.simhash import MOST_FEATURES, hamming_join, simhash
+from scanward.llm.simhash import BITS, hamming_join, radius_for, window_fingerprints
+from scanward.llm.sliding import window_sums
 from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches, row_key, unused_name
 from scanward.workspace import materialize
 
 SHINGLE_WORDS = 5
-RADIUS = 15
 # One changed word costs five shingles, and already takes an item of 40 words down to 0.76.
 THRESHOLD = 0.5
+# The radius lets this share of the windows through that only just reach the threshold.
+RECALL_AT_THRESHOLD = 0.95
 # Weights are whole thousandths, so that their sums are exact.
 WEIGHT_UNIT = 1000
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-_STRETCH = ["key", "n_words", "first_start"]
 
 
 def find_leaks(
@@ -38,21 +41,23 @@ def find_leaks(
     benchmark: DataFrame,
     *,
     shingle_words: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
     threshold: float = THRESHOLD,
+    radius: int | None = None,
+    fewest_words: int = 1,
 ) -> DataFrame:
     """The items of `benchmark` (item_id, text) in `docs` (doc_id, text), with the best window of each pair.
 
-    The columns are doc_id, item_id, similarity, distance, first_word (from 0) and n_words. An item of more than
-    127 words is cut into equal passages, and any of them counts. Items with fewer words than a shingle, null ones
-    included, occur anywhere by chance and are not searched. Null and empty documents hold nothing. Null ids are
-    reported like others, repeated rows on either side count once, and other columns are ignored.
+    The columns are doc_id, item_id, similarity, distance, first_word (from 0) and n_words. Items and documents of any
+    length are searched whole; an item with fewer words than a shingle is one shingle. Raise `fewest_words` to leave
+    out items that are so short that they occur by chance. Without a `radius`, one is chosen that suits the threshold.
+
+    Null and empty texts on either side match nothing, and an empty table on either side gives an empty result. Null
+    ids are reported like others, repeated rows count once, and other columns are ignored.
     """
     with Scratch(docs.sparkSession) as scratch:
-        leaks = _leaks(docs, benchmark, shingle_words, radius, threshold, scratch)
-        window = F.struct(-F.col("similarity"), "similarity", "distance", "first_word", "n_words")
-        best = leaks.groupBy("key", "item_id").agg(F.min(window).dropFields("col1").alias("best"))
-        return materialize(best.select("key.doc_id", "item_id", "best.*"))
+        leaks = _leaks(docs, benchmark, shingle_words, threshold, radius, fewest_words, scratch)
+        best = _best_windows(leaks, "key", "item_id")
+        return materialize(best.select("key.doc_id", *best.columns[1:]))
 
 
 def drop_contaminated(
@@ -60,86 +65,105 @@ def drop_contaminated(
     benchmark: DataFrame,
     *,
     shingle_words: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
     threshold: float = THRESHOLD,
+    radius: int | None = None,
+    fewest_words: int = 1,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in whose texts `find_leaks` finds nothing."""
     key = unused_name(docs, "leaking")
     with Scratch(docs.sparkSession) as scratch:
-        leaks = _leaks(docs, benchmark, shingle_words, radius, threshold, scratch)
+        leaks = _leaks(docs, benchmark, shingle_words, threshold, radius, fewest_words, scratch)
         leaking = materialize(leaks.select(F.col("key").alias(key)).distinct())
     return docs.join(broadcast_if_small(leaking), row_key() == F.col(key), "left_anti")
 
 
-def with_single_lines(benchmark: DataFrame, fewest_words: int = 8) -> DataFrame:
-    """The items, and under the same ids their lines of `fewest_words` or more, to find items that leaked in part."""
-    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
-    return benchmark.select("item_id", "text").union(lines.where(F.size(_words("text")) >= fewest_words))
+def default_radius(threshold: float) -> int:
+    """Two equally large sets with Jaccard similarity `t` have the cosine similarity `2t / (1 + t)`."""
+    return radius_for(2 * threshold / (1 + threshold), RECALL_AT_THRESHOLD)
 
 
 def _leaks(
-    docs: DataFrame, benchmark: DataFrame, width: int, radius: int, threshold: float, scratch: Scratch
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int,
+    threshold: float,
+    radius: int | None,
+    fewest_words: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Every leaking window: key, item_id, similarity, distance, first_word, n_words."""
-    require_between("shingle_words", width, 1, 16)
-    require_between("radius", radius, 0, 23)
+    """The best leaking window of every stretch and item: key, item_id, similarity, distance, first_word, n_words."""
     limit = Threshold.of(threshold)
-    items = scratch.table(_passages(benchmark, width))
+    radius = default_radius(threshold) if radius is None else radius
+    require_between("shingle_words", width, 1, 16)
+    require_between("radius", radius, 0, BITS)
+    require_between("fewest_words", fewest_words, 1)
+    items = scratch.table(_passages(benchmark, fewest_words))
     passages = items.drop("item_id").distinct()
-    total = passages.count()
-    contents = passages.select("passage", "n_words", F.explode(_shingle_set(F.col("words"), width)).alias("shingle"))
+    total, longest, widths = passages.agg(F.count("*"), F.max("n_words"), F.collect_set(_own_width(width))).first()
+    widths = widths or [width]
+    own_shingles = F.coalesce(*[F.when(_own_width(width) == each, shingles(F.col("words"), each)) for each in widths])
+
+    contents = passages.select("passage", "n_words", F.explode(F.array_distinct(own_shingles)).alias("shingle"))
     weight = F.round(WEIGHT_UNIT * F.log1p(total / F.count("*"))).cast("long")
     weights = scratch.side(contents.groupBy("shingle").agg(weight.alias("weight")))
     passage_weight = F.sum("weight").over(Window.partitionBy("passage"))
     contents = scratch.table(contents.join(weights, "shingle").withColumn("passage_weight", passage_weight))
 
     texts = docs.select(row_key().alias("key"), "text")
-    stretches = scratch.table(_stretches(texts, scratch.table(_heaviest_shingles(contents, limit)), width, scratch))
-    probes = _windows(stretches).select(*_STRETCH, "first_word", simhash(_window_words()).alias("fingerprint"))
-    indexed = passages.select("passage", "n_words", simhash(F.col("words")).alias("fingerprint"))
-    near = hamming_join(scratch.table(probes), indexed, ["n_words"], radius, scratch).join(stretches, _STRETCH)
+    found = scratch.table(_stretches(texts, scratch.table(_heaviest_shingles(contents, limit)), widths, scratch))
+    stretches = scratch.table(found.select("stretch", "n_words", "words").distinct())
+    probes = window_fingerprints(stretches, "stretch", longest or 0)
+    indexed = window_fingerprints(passages, "passage", longest or 0).drop("start")
+    near = scratch.table(hamming_join(scratch.table(probes), indexed, ["n_words"], radius, scratch))
 
+    shingled = stretches.select("stretch", (F.col("n_words") - _own_width(width) + 1).alias("span"), own_shingles)
     # A shingle that no item has weighs as much as one that a single item has.
-    compared = _compared(near, contents, weights, round(WEIGHT_UNIT * math.log1p(total)), width)
+    unknown_weight = round(WEIGHT_UNIT * math.log1p(total))
+    compared = _compared(near, shingled.toDF("stretch", "span", "shingles"), contents, weights, unknown_weight)
+    leaking = compared.where(F.col("common") * limit.denominator >= F.col("either") * limit.numerator).withColumns(
+        {"similarity": F.col("common") / F.col("either"), "first_word": F.col("start")}
+    )
     return (
-        compared.where(F.col("common") * limit.denominator >= F.col("either") * limit.numerator)
+        found.select("key", "first_start", "stretch")
+        .join(scratch.side(_best_windows(leaking, "stretch", "passage")), "stretch")
         .join(broadcast_if_small(items.select("passage", "item_id")), "passage")
-        .selectExpr("key", "item_id", "common / either AS similarity", "distance", "first_word", "n_words")
+        .withColumn("first_word", F.col("first_start") + F.col("first_word"))
     )
 
 
-def _compared(near: DataFrame, contents: DataFrame, weights: DataFrame, unknown_weight: int, width: int) -> DataFrame:
-    """For pairs of a window and a passage, the weight of their `common` shingles and of those in `either`."""
-    weight, is_shared = F.coalesce("weight", F.lit(unknown_weight)), F.col("passage_weight").isNotNull()
-    of_passages = broadcast_if_small(contents.select("passage", "shingle", "passage_weight"))
-    return (
-        near.withColumn("shingle", F.explode(_shingle_set(_window_words(), width)))
+def _best_windows(leaks: DataFrame, *keys: str) -> DataFrame:
+    window = F.struct(-F.col("similarity"), "similarity", "distance", "first_word", "n_words")
+    return leaks.groupBy(*keys).agg(F.min(window).dropFields("col1").alias("best")).select(*keys, "best.*")
+
+
+def _compared(
+    near: DataFrame, stretches: DataFrame, contents: DataFrame, weights: DataFrame, unknown_weight: int
+) -> DataFrame:
+    """For the `near` pairs of a window and a passage, the weight of their `common` shingles and of those in `either`."""
+    pair = ["stretch", "passage"]
+    weight, is_shared = F.coalesce("weight", F.lit(unknown_weight)), F.isnotnull("is_shared")
+    of_passages = broadcast_if_small(contents.select("passage", "shingle", F.lit(True).alias("is_shared")))
+    occurrences = (
+        near.select(*pair)
+        .distinct()
+        .join(stretches, "stretch")
+        .select(*pair, "span", F.posexplode("shingles").alias("at", "shingle"))
         .join(weights, "shingle", "left")
         .join(of_passages, ["passage", "shingle"], "left")
-        .groupBy("key", "passage", "distance", "first_word", "n_words")
-        .agg(
-            F.sum(F.when(is_shared, weight)).alias("common"),
-            (F.max("passage_weight") + F.sum(F.when(is_shared, 0).otherwise(weight))).alias("either"),
-        )
+        .withColumnRenamed("shingle", "value")
     )
+    sums = window_sums(occurrences, pair, common=F.when(is_shared, weight).otherwise(0), own=weight)
+    totals = broadcast_if_small(contents.select("passage", "passage_weight").distinct())
+    compared = near.join(sums, [*pair, "start"]).join(totals, "passage")
+    return compared.withColumn("either", F.col("passage_weight") + F.col("own") - F.col("common"))
 
 
-def _passages(benchmark: DataFrame, width: int) -> DataFrame:
+def _passages(benchmark: DataFrame, fewest_words: int) -> DataFrame:
     """(item_id, passage, n_words, words), where `passage` is a hash of the words."""
-
-    def equal_pieces(words: Column) -> Column:
-        pieces = F.greatest(F.ceil(F.size(words) / MOST_FEATURES), F.lit(1))
-
-        def start(piece: Column) -> Column:
-            return F.floor(piece * F.size(words) / pieces).cast("int")
-
-        numbers = F.sequence(F.lit(0), pieces - 1)
-        return F.transform(numbers, lambda piece: F.slice(words, start(piece) + 1, start(piece + 1) - start(piece)))
-
     return (
-        benchmark.select("item_id", F.explode(let(_words("text"), equal_pieces)).alias("words"))
+        benchmark.select("item_id", _words("text").alias("words"))
         .select("item_id", F.xxhash64("words").alias("passage"), F.size("words").alias("n_words"), "words")
-        .where(F.col("n_words") >= width)
+        .where(F.col("n_words") >= fewest_words)
         .distinct()
     )
 
@@ -153,14 +177,15 @@ def _heaviest_shingles(contents: DataFrame, limit: Threshold) -> DataFrame:
     ).select("shingle", "n_words").distinct()
 
 
-def _stretches(texts: DataFrame, heaviest: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """The windows to fingerprint: key, n_words, first_start, last_start and the `words` that they cover.
+def _stretches(texts: DataFrame, heaviest: DataFrame, widths: list[int], scratch: Scratch) -> DataFrame:
+    """The windows to fingerprint: key, n_words, first_start, the `words` that they cover and a hash of these, `stretch`.
 
     Window starts are grouped into tiles of one window's length, so stretches are short and do not share a window.
     """
     size, place, tile = F.col("n_words"), F.col("place"), F.col("tile")
-    corpus = texts.select("key", F.posexplode(shingles(_words("text"), width)).alias("place", "shingle"))
-    earliest = F.greatest(place - (size - width), F.lit(0))
+    by_width = [F.posexplode(shingles(_words("text"), width)).alias("place", "shingle") for width in widths]
+    corpus = functools.reduce(DataFrame.union, [texts.select("key", each) for each in by_width])
+    earliest = F.greatest(place - (size - _own_width(max(widths))), F.lit(0))
     ranges = (
         join_rare_matches(corpus, heaviest, "shingle")
         .withColumn("tile", F.explode(F.sequence(F.floor(earliest / size), F.floor(place / size))))
@@ -182,20 +207,12 @@ def _stretches(texts: DataFrame, heaviest: DataFrame, width: int, scratch: Scrat
         return F.transform("ranges", stretch)
 
     found = texts.join(scratch.side(ranges), "key").select("key", F.inline(let(_words("text"), with_words)))
-    return found.where("first_start <= last_start")
-
-
-def _windows(stretches: DataFrame) -> DataFrame:
-    return stretches.withColumn("first_word", F.explode(F.sequence("first_start", "last_start")))
+    return found.where("first_start <= last_start").withColumn("stretch", F.xxhash64("n_words", "words"))
 
 
-def _window_words() -> Column:
-    return F.slice("words", F.col("first_word") - F.col("first_start") + 1, F.col("n_words"))
+def _own_width(width: int) -> Column:
+    return F.least("n_words", F.lit(width))
 
 
 def _words(text: str) -> Column:
     return hashed(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0))
-
-
-def _shingle_set(words: Column, width: int) -> Column:
-    return F.array_distinct(shingles(words, width))

@@ -1,4 +1,4 @@
-"""SimHash fingerprints and their exact Hamming-radius join, as Spark expressions.
+"""SimHash fingerprints of sliding windows and their exact Hamming-radius join, as DataFrame operations.
 
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), and Norouzi, Punjani and Fleet,
 "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
@@ -6,60 +6,77 @@ See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002)
 
 import functools
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanward.llm.expressions import let
+from scanward.llm.sliding import window_sums
 from scanward.llm.staging import Scratch
 
-# Votes are counted in the eight bytes of a long, so a count must fit seven bits.
-MOST_FEATURES = 127
-BLOCKS = 4
+BITS = 64
 
-_BLOCK_BITS = 64 // BLOCKS
-_LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 _SIGN_BIT = -(2**63)
 
 
-def simhash(feature_hashes: Column) -> Column:
-    """The 64 bits that most of the distinct features have set, for at most `MOST_FEATURES` features."""
+def radius_for(cosine: float, recall: float) -> int:
+    """The smallest radius that holds the share `recall` of all pairs of feature sets with this cosine similarity."""
+    differs = math.acos(cosine) / math.pi
+    chances = (math.comb(BITS, bits) * differs**bits * (1 - differs) ** (BITS - bits) for bits in range(BITS))
+    return sum(within < recall for within in itertools.accumulate(chances))
 
-    def majorities(features: Column, bit: int) -> Column:
-        # Each byte starts so high that a majority carries into its top bit. Flipping the sign avoids an overflow.
-        start = (MOST_FEATURES - F.floor(F.size(features) / 2)) * _LOW_BIT_OF_EACH_BYTE + _SIGN_BIT
-        votes = F.aggregate(features, start, lambda total, feature: total + _every_eighth_bit(feature, bit))
-        return F.shiftleft(_every_eighth_bit(votes.bitwiseXOR(_SIGN_BIT), 7), bit)
 
-    return let(
-        F.array_distinct(feature_hashes),
-        lambda features: functools.reduce(
-            lambda bits, bit: bits.bitwiseOR(majorities(features, bit)), range(8), F.lit(0)
-        ),
+def window_fingerprints(sequences: DataFrame, key: str, longest: int) -> DataFrame:
+    """(key, n_words, start, fingerprint) for every `n_words` consecutive hashes of `sequences` (key, n_words, words).
+
+    A fingerprint has the bits that most of the window's distinct hashes have set. A shorter sequence is one window.
+    Votes are counted side by side in the fields of a long, which are made wide enough for `longest` words.
+    """
+    field = next(bits for bits in (8, 16, 32) if longest < 2 ** (bits - 1))
+    ones = sum(1 << bit for bit in range(0, BITS, field))
+
+    def one_bit_per_field(value: Column, first: int) -> Column:
+        return F.shiftrightunsigned(value, first).bitwiseAND(ones)
+
+    def majorities(bit: int) -> Column:
+        # Each field is raised so far that a majority carries into its top bit. Flipping the sign avoids an overflow.
+        head_start = (2 ** (field - 1) - 1 - F.shiftright("voters", 1)) * ones
+        raised = head_start.bitwiseXOR(_SIGN_BIT) + F.col(f"votes_{bit}")
+        return F.shiftleft(one_bit_per_field(raised.bitwiseXOR(_SIGN_BIT), field - 1), bit)
+
+    last_start = F.greatest(F.size("words") - F.col("n_words"), F.lit(0)).alias("last_start")
+    occurrences = sequences.select(key, "n_words", last_start, F.col("n_words").alias("span"), "words").select(
+        key, "n_words", "last_start", "span", F.posexplode("words").alias("at", "value")
     )
+    votes = {f"votes_{bit}": one_bit_per_field(F.col("value"), bit) for bit in range(field)}
+    counted = window_sums(occurrences, [key, "n_words", "last_start"], voters=F.lit(1), **votes)
+    fingerprint = functools.reduce(lambda bits, bit: bits.bitwiseOR(majorities(bit)), range(field), F.lit(0))
+    return counted.where("start <= last_start").select(key, "n_words", "start", fingerprint.alias("fingerprint"))
 
 
 def hamming_join(probes: DataFrame, indexed: DataFrame, on: Sequence[str], radius: int, scratch: Scratch) -> DataFrame:
     """All pairs of rows that agree in `on` and whose `fingerprint`s differ in at most `radius` bits, as `distance`.
 
-    Of the `BLOCKS` blocks of such a pair, one differs in at most `radius // BLOCKS` bits. So `indexed`, the smaller
-    side, is listed under every block value that near to its own, and each probe looks up its blocks as they are.
+    Of the blocks of such a pair, one differs in at most `radius // blocks` bits. So `indexed`, the smaller side, is
+    listed under every block value that near to its own, and each probe looks up its blocks as they are. A wide radius
+    gets shorter blocks, which keeps the index below 2,800 rows per fingerprint.
     """
+    blocks = 4 if radius < 16 else 8
     flips = [
         sum(1 << bit for bit in bits)
-        for count in range(radius // BLOCKS + 1)
-        for bits in itertools.combinations(range(_BLOCK_BITS), count)
+        for count in range(radius // blocks + 1)
+        for bits in itertools.combinations(range(BITS // blocks), count)
     ]
     index = (
-        _by_block(indexed)
+        _by_block(indexed, blocks)
         .withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
         .withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip")))
         .drop("flip")
         .withColumnRenamed("fingerprint", "indexed_fingerprint")
     )
     return (
-        _by_block(probes)
+        _by_block(probes, blocks)
         .join(scratch.side(index), [*on, "block", "bits"])
         .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint"))))
         .where(F.col("distance") <= radius)
@@ -68,11 +85,7 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, on: Sequence[str], radiu
     )
 
 
-def _by_block(frame: DataFrame) -> DataFrame:
-    blocks = [F.shiftrightunsigned("fingerprint", block * _BLOCK_BITS) for block in range(BLOCKS)]
-    values = F.array(*[block.bitwiseAND(2**_BLOCK_BITS - 1).cast("int") for block in blocks])
-    return frame.select("*", F.posexplode(values).alias("block", "bits"))
-
-
-def _every_eighth_bit(value: Column, first: int) -> Column:
-    return F.shiftrightunsigned(value, first).bitwiseAND(_LOW_BIT_OF_EACH_BYTE)
+def _by_block(frame: DataFrame, blocks: int) -> DataFrame:
+    width = BITS // blocks
+    values = [F.shiftrightunsigned("fingerprint", block * width).bitwiseAND(2**width - 1) for block in range(blocks)]
+    return frame.select("*", F.posexplode(F.array(*values).cast("array<int>")).alias("block", "bits"))

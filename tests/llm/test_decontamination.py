@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanward.llm import staging
-from scanward.llm.decontamination import RADIUS, drop_contaminated, find_leaks, with_single_lines
-from scanward.llm.simhash import hamming_join, simhash
+from scanward.llm.decontamination import THRESHOLD, default_radius, drop_contaminated, find_leaks
+from scanward.llm.simhash import hamming_join, window_fingerprints
 from scanward.llm.staging import Scratch
-from tests.llm.corpus import documents, edited, shingle_set, with_clashing_columns, words
+from tests.llm.corpus import are_similar, documents, edited, shingle_set, with_clashing_columns, words
 
 ITEMS = "item_id bigint, text string"
+RADIUS = default_radius(THRESHOLD)
 
 
 def majority_bits(hashes: set[int]) -> int:
@@ -23,21 +24,27 @@ def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
-def test_fingerprints_hold_the_majority_of_each_bit(spark):
+@pytest.mark.parametrize("longest", [127, 128])
+def test_fingerprints_hold_the_majority_of_each_bit_in_every_window(spark, longest):
     rng = random.Random(3)
-    features = [[signed(rng.getrandbits(64)) for _ in range(count)] for count in (0, 1, 2, 10, 126, 127)]
-    features.append([-1 - number for number in range(127)])
-    frame = spark.createDataFrame([(hashes,) for hashes in features], "hashes array<bigint>")
-    for hashes, fingerprint in frame.select("hashes", simhash(F.col("hashes"))).collect():
-        assert fingerprint == signed(majority_bits(set(hashes)))
+    pool = [signed(rng.getrandbits(64)) for _ in range(60)]
+    rows = [(size, rng.choices(pool, k=count)) for size, count in ((1, 3), (2, 9), (10, 4), (10, 40), (126, 200))]
+    rows.append((longest, [-1 - number for number in range(longest)]))
+    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n int, n_words int, words array<bigint>")
+    assert sorted(window_fingerprints(frame, "n", longest).collect()) == [
+        (n, size, start, signed(majority_bits(set(hashes[start : start + size]))))
+        for n, (size, hashes) in enumerate(rows)
+        for start in range(max(len(hashes) - size, 0) + 1)
+    ]
 
 
-def test_the_block_index_finds_every_fingerprint_within_the_radius(spark):
+@pytest.mark.parametrize("radius, evenly_spread", [(15, 0x000F_000F_0007_000F), (23, 0x0707_0707_0307_0707)])
+def test_the_block_index_finds_every_fingerprint_within_the_radius(spark, radius, evenly_spread):
     rng = random.Random(4)
     indexed = [rng.getrandbits(64) for _ in range(10)]
-    probes = [value ^ sum(1 << bit for bit in rng.sample(range(64), flips)) for value in indexed for flips in range(20)]
+    probes = [value ^ sum(1 << bit for bit in rng.sample(range(64), flips)) for value in indexed for flips in range(28)]
     # The worst case: the flipped bits are spread as evenly over the blocks as they can be.
-    probes.append(indexed[0] ^ 0x000F_000F_0007_000F)
+    probes.append(indexed[0] ^ evenly_spread)
     expected = [
         (p, i, (probe ^ value).bit_count()) for p, probe in enumerate(probes) for i, value in enumerate(indexed)
     ]
@@ -46,8 +53,8 @@ def test_the_block_index_finds_every_fingerprint_within_the_radius(spark):
         for name, values in (("probe", probes), ("entry", indexed))
     ]
     with Scratch(spark) as scratch:
-        found = hamming_join(*frames, [], RADIUS, scratch).collect()
-    assert sorted(map(tuple, found)) == [pair for pair in expected if pair[2] <= RADIUS]
+        found = hamming_join(*frames, [], radius, scratch).collect()
+    assert sorted(map(tuple, found)) == [pair for pair in expected if pair[2] <= radius]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
@@ -61,6 +68,12 @@ def test_leaks_are_those_that_trying_every_window_finds(spark, monkeypatch, broa
         for item in items
         for edits in range(4)
     ]
+    # Items on both sides of a shingle's length and of the narrowest vote counter, whole and in halves; one with repeats.
+    extremes = [words(rng, count) for count in (1, 4, 127, 128, 1_000)] + [words(rng, 7) * 4]
+    texts += [part for item in extremes for part in (item, words(rng, 9) + item, item[: len(item) // 2], item[1:])]
+    whole_leaks = {(4 * item_id, item_id) for item_id in range(len(items))}
+    whole_leaks |= {(texts.index(item), len(items) + number) for number, item in enumerate(extremes)}
+    items += extremes
     texts += [words(rng, 80), template + words(rng, 20), items[0], items[1][:-2], items[2] + items[3] + items[2]]
     vocabulary = spark.createDataFrame(
         [(word,) for word in {word for text in texts + items for word in text}], "word string"
@@ -86,7 +99,26 @@ def test_leaks_are_those_that_trying_every_window_finds(spark, monkeypatch, broa
     docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
     benchmark = spark.createDataFrame([(item_id, " ".join(item)) for item_id, item in enumerate(items)], ITEMS)
     assert sorted(map(tuple, find_leaks(docs, benchmark).collect())) == expected
-    assert {(4 * item_id, item_id) for item_id in range(len(items))} <= {leak[:2] for leak in expected}
+    assert whole_leaks <= {leak[:2] for leak in expected}
+
+
+def test_the_radius_loses_few_of_the_leaks_that_reach_the_threshold(spark):
+    rng = random.Random(8)
+    items = [words(rng, 40, 10**6) for _ in range(200)]
+    kinds = {
+        "two words changed": lambda item: [*item[:10], "x", *item[11:30], "y", *item[31:]],
+        "three quarters inside a text": lambda item: words(rng, 50, 10**6) + item[:30] + words(rng, 50, 10**6),
+        "another answer": lambda item: item[:30] + words(rng, 10, 10**6),
+        "exactly at the threshold": lambda item: item[:28] + words(rng, 12, 10**6),
+    }
+    texts = [leak(item) for leak in kinds.values() for item in items]
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
+    benchmark = spark.createDataFrame([(item_id, " ".join(item)) for item_id, item in enumerate(items)], ITEMS)
+    for text, item in zip(texts, items * len(kinds)):
+        assert any(are_similar(shingle_set(text[start : start + 40], 5), shingle_set(item, 5), 50) for start in (0, 50))
+    found = Counter(list(kinds)[row.doc_id // len(items)] for row in find_leaks(docs, benchmark).collect())
+    print(f"found of {len(items)} each:", dict(found))
+    assert min(found[kind] for kind in kinds) >= 0.9 * len(items)
 
 
 def test_disguised_partial_and_buried_leaks_go_and_odd_rows_stay(spark):
@@ -97,13 +129,15 @@ def test_disguised_partial_and_buried_leaks_go_and_odd_rows_stay(spark):
     ]
     leaking = [
         (1, re.sub(" ", ",\n", f"{question} {answer}").upper()),
-        (2, f"the answer is {answer} of course"),
+        (2, f"{question} is a question"),
+        (4, "Yes, or no?"),
         (3, " ".join([*words(rng, 40_000), question, answer])),
-        (None, " ".join(essay.split()[90:210])),
+        (None, " ".join(essay.split()[90:380])),
     ]
-    clean = [(1, "shares only its id"), (5, None), (6, ""), (7, "yes or no"), (7, "yes or no"), (None, question[:40])]
+    clean = [(1, "shares only its id"), (5, None), (6, ""), (7, "yes and no"), (7, "yes and no"), (None, question[:40])]
+    clean.append((8, " ".join(essay.split()[90:210])))
     docs = with_clashing_columns(documents(spark, leaking + clean))
-    kept = drop_contaminated(docs, with_single_lines(spark.createDataFrame(items, ITEMS)))
+    kept = drop_contaminated(docs, spark.createDataFrame(items, ITEMS))
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scanward.sources.tables import read_table
-from tests.llm.corpus import with_clashing_columns, words
+from tests.llm.corpus import documents, with_clashing_columns, words
 from tests.support.compare import table_rows
 
 
@@ -20,7 +20,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     layouts = [
         "\n".join(" ".join(twin[start : start + width]) for start in range(0, len(twin), width)) for width in (23, 71)
     ]
-    odd = [(5_001, layouts[0]), (5_001, layouts[0]), (5_002, layouts[1]), (5_003, None), (None, "")]
+    # A near copy with one other line, which is all that line deduplication leaves of it.
+    revised = layouts[0].rpartition("\n")[0] + "\n" + " ".join(rng.sample(prose, 10))
+    odd = [(5_001, layouts[0]), (5_001, layouts[0]), (5_002, layouts[1]), (5_003, None), (None, ""), (5_004, revised)]
     stored = read_table(spark, sample, "documents")
     extra = spark.createDataFrame(odd, "doc_id bigint, text string")
     corpus = with_clashing_columns(stored.unionByName(extra, allowMissingColumns=True))
@@ -37,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     assert sum((doc_id in good) == quality for doc_id, quality in labels.items()) >= 0.98 * len(labels)
     lines = [line for text in cut.values() for line in text.split("\n") if line.strip()]
     assert len(lines) == len(set(lines)) and frames[1].where("n_chars != length(text)").isEmpty()
-    assert 5_002 in cut and [row.doc_id for row in frames[2].where("doc_id IN (5001, 5002)").collect()] == [5_001]
+    assert 5_002 in cut and len(cut[5_004].split()) == 10
+    assert [row.doc_id for row in frames[2].where("doc_id IN (5001, 5002, 5004)").collect()] == [5_001]
     assert not any(item in text for text in clean.values() for item in items)
     assert all(
         any(item[:25] in good[i] or item[-25:] in good[i] for item in items) for i in unique.keys() - clean.keys()
@@ -46,6 +49,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     taken = sum(len(row.text.split()) for row in mix.collect())
     assert taken == pytest.approx(1.5 * sum(len(text.split()) for text in clean.values()), rel=0.03)
 
+    (tmp_path / "out" / "mixing.parquet").rename(tmp_path / "first mix")
+    earlier_files = set(frames[-1].inputFiles())
+    resumed = corpus_pipeline.run(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sum(len(row.text.split()) for row in resumed.collect()) == taken
+    assert set(read_table(spark, f"{tmp_path}/out", "decontamination").inputFiles()) == earlier_files
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:], ids=[name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_a_stage_takes_odd_rows_that_only_share_their_ids_with_the_stored_ones(spark, folders, name, stage):
+    rng, stored = random.Random(19), read_table(spark, folders["tiny"], "documents")
+    worded = [(row["doc_id"], " ".join(words(rng, 9))) for row in table_rows(folders["tiny"], "documents")]
+    worded += [(None, "without an id"), (10_001, " ".join(words(rng, 60_000)))]
+    wordless = [(10_002, None), (10_003, ""), (10_004, " \n")]
+    docs = stored.limit(0).unionByName(documents(spark, worded + wordless), allowMissingColumns=True)
+    kept = {(row.doc_id, row.text) for row in stage(spark, with_clashing_columns(docs), folders["tiny"]).collect()}
+    assert kept == set(worded if name == "mixing" else worded + wordless)
+
 
 def test_an_empty_corpus_passes_through_all_stages(spark, folders):
     docs = read_table(spark, folders["tiny"], "documents").limit(0)
