@@ -21,20 +21,21 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # A turn counts as this many characters more than it has, which bounds the number of turns in a part.
 TURN_OVERHEAD_CHARS = 256
 
-_TIE_CHARS = 64
+_SLICING_CHARS = 64
 _NEWLINE_IN_ROLE = r"<\n"
 
 
 def format_conversations(turns: DataFrame, *, learned_role: str = "assistant", part_chars: int = 2**20) -> DataFrame:
-    """Format `turns` (conv_id, turn, role, text) into rows (conv_id, part, is_whole, formatted, loss_spans).
+    """Format `turns` (conv_id, turn, role, text) into rows (conv_id, part, is_whole, open_role, formatted, loss_spans).
 
     `loss_spans` holds (start, end) in code points of `formatted`, one for the text of each turn by `learned_role`.
-    A conversation gives one row, with `is_whole` true, unless it exceeds `part_chars`. Then it is cut between
-    turns into parts of about that size, each well formed by itself; `part` ascends and may skip numbers.
+    A conversation gives one row, with `is_whole` true, unless it exceeds `part_chars`. Then that same text is cut after
+    some turns into parts of about that size; no turn is ever cut, however long. `part` ascends and may skip numbers.
+    `open_role` is the role of the block that the part before left open, and null in the first part.
 
-    Turns go by `turn` with nulls last, then by role and text; at a cut, by the first 64 characters of these and
-    a hash. A null role or text is empty, a null `conv_id` is a conversation like any other, repeated rows are
-    repeated turns, and other columns are ignored.
+    Turns go by `turn` with nulls last, then by role and text. A null role or text is empty, a null `conv_id` is a
+    conversation like any other, and repeated rows are repeated turns. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     require_between("part_chars", part_chars, 1)
     order = F.struct(
@@ -45,21 +46,32 @@ def format_conversations(turns: DataFrame, *, learned_role: str = "assistant", p
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(chars).alias("chars"))
     long_ones = materialize(sizes.where(F.col("chars") > part_chars).select("long_id"))
     if long_ones.isEmpty():
-        return _formatted(turns, F.lit(0), True, learned_role)
+        return _formatted(_whole(turns), learned_role)
 
     long_ones, is_long = broadcast_if_small(long_ones), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    # Cutting into ranges collects a sample of the sort keys, so these must not hold whole texts.
-    beginnings = [F.left(f"turn.{field}", F.lit(_TIE_CHARS)) for field in ("role", "text")]
-    short_order = ["turn.unnumbered", "turn.turn", *beginnings, F.xxhash64("turn")]
+    role_start, text_start = (F.left(f"turn.{field}", F.lit(_SLICING_CHARS)) for field in ("role", "text"))
     measured = scan_in_order(
-        turns.join(long_ones, is_long, "left_semi"), group=["conv_id"], order=short_order, running={"so_far": chars}
+        turns.join(long_ones, is_long, "left_semi"),
+        group=["conv_id"],
+        order=["turn"],
+        cut_by=["turn.unnumbered", "turn.turn", role_start, F.when(F.length("turn.role") < _SLICING_CHARS, text_start)],
+        running={"so_far": chars},
+        totals={"total": chars},
+        previous={"role_before": F.col("turn.role")},
     )
-    parts = _formatted(measured, F.floor((F.col("so_far") - chars) / part_chars), False, learned_role)
-    return _formatted(turns.join(long_ones, is_long, "left_anti"), F.lit(0), True, learned_role).unionByName(parts)
+    parts = measured.groupBy("conv_id", F.floor((F.col("so_far") - chars) / part_chars).alias("part")).agg(
+        F.collect_list("turn").alias("turns"),
+        F.min_by("role_before", "so_far").alias("open_role"),
+        F.bool_or(F.col("so_far") == F.col("total")).alias("is_last"),
+    )
+    return _formatted(_whole(turns.join(long_ones, is_long, "left_anti")).unionByName(parts), learned_role)
 
 
-def read_turns(formatted: Column | str) -> Column:
-    """The turns of a formatted conversation, as an array of (role, text)."""
+def read_turns(formatted: Column | str, open_role: Column | str | None = None) -> Column:
+    """The turns of a formatted conversation, or of a part with its `open_role`, as an array of (role, text)."""
+    if open_role is not None:
+        reopened = read_turns(F.concat(or_empty(_header(open_role)), formatted))
+        return F.filter(reopened, lambda turn, at: (at > 0) | F.isnull(open_role))
 
     def turns_of(block: Column) -> Column:
         return let(
@@ -78,10 +90,15 @@ def learned_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     return F.transform(loss_spans, lambda span: _unescaped(F.substr(formatted, span.start + 1, span.end - span.start)))
 
 
-def _formatted(turns: DataFrame, part: Column, is_whole: bool, learned_role: str) -> DataFrame:
-    collected = turns.groupBy("conv_id", part.cast("long").alias("part")).agg(F.collect_list("turn").alias("turns"))
+def _whole(turns: DataFrame) -> DataFrame:
+    collected = turns.groupBy("conv_id").agg(F.collect_list("turn").alias("turns"))
+    return collected.selectExpr("*", "0L AS part", "string(NULL) AS open_role", "true AS is_last")
+
+
+def _formatted(parts: DataFrame, learned_role: str) -> DataFrame:
     rendered = let(_pieces(_blocks(F.sort_array("turns"))), lambda pieces: _rendered(pieces, learned_role))
-    return collected.select("conv_id", "part", F.lit(is_whole).alias("is_whole"), F.inline(F.array(rendered)))
+    is_whole = (F.isnull("open_role") & F.col("is_last")).alias("is_whole")
+    return parts.select("conv_id", "part", is_whole, "open_role", F.inline(F.array(rendered)))
 
 
 def _blocks(turns: Column) -> Column:
@@ -99,17 +116,20 @@ def _blocks(turns: Column) -> Column:
 
 
 def _pieces(blocks: Column) -> Column:
-    """For each turn, its role and its escaped text with the control strings before and after it."""
+    """For each turn, its role, its escaped text and the control strings between the turn before and this text."""
 
-    def of_block(block: Column) -> Column:
-        header = F.concat(F.lit(START), _escaped_role(block.role), F.lit("\n"))
+    def of_block(block: Column, number: Column) -> Column:
+        opening = (
+            F.when((number == 0) & F.isnull("open_role"), _header(block.role))
+            .when((number == 0) & (F.col("open_role") == block.role), SEPARATOR)
+            .otherwise(F.concat(F.lit(END), _header(block.role)))
+        )
         return F.transform(
             block.texts,
             lambda text, at: F.struct(
                 block.role.alias("role"),
-                F.when(at == 0, header).otherwise(SEPARATOR).alias("before"),
+                F.when(at == 0, opening).otherwise(SEPARATOR).alias("before"),
                 _escaped(text).alias("text"),
-                F.when(at == F.size(block.texts) - 1, END).otherwise("").alias("after"),
             ),
         )
 
@@ -117,18 +137,22 @@ def _pieces(blocks: Column) -> Column:
 
 
 def _rendered(pieces: Column, learned_role: str) -> Column:
-    def loss_span(piece: Column, piece_end: Column) -> Column:
-        end = piece_end - F.length(piece.after)
+    def loss_span(piece: Column, end: Column) -> Column:
         return F.when(
             piece.role == learned_role, F.struct((end - F.length(piece.text)).alias("start"), end.alias("end"))
         )
 
     def joined(written: Column) -> Column:
-        piece_ends = running(F.transform(written, lambda piece: F.length(piece)), operator.add)
-        spans = F.filter(F.zip_with(pieces, piece_ends, loss_span), lambda span: span.isNotNull())
-        return F.struct(F.array_join(written, "").alias("formatted"), spans.alias("loss_spans"))
+        ends = running(F.transform(written, lambda piece: F.length(piece)), operator.add)
+        spans = F.filter(F.zip_with(pieces, ends, loss_span), lambda span: span.isNotNull())
+        formatted = F.concat_ws("", written, F.when(F.col("is_last"), END))
+        return F.struct(formatted.alias("formatted"), spans.alias("loss_spans"))
+
+    return let(F.transform(pieces, lambda piece: F.concat(piece.before, piece.text)), joined)
+
 
-    return let(F.transform(pieces, lambda piece: F.concat(piece.before, piece.text, piece.after)), joined)
+def _header(role: Column | str) -> Column:
+    return F.concat(F.lit(START), _escaped_role(role), F.lit("\n"))
 
 
 def _escaped(text: Column) -> Column:

@@ -1,11 +1,13 @@
 """All conversations here are made up."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 
 from scanward.llm.chat import format_conversations, learned_texts, read_turns
+from scanward.llm.chat_audit import conversation_digests
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -49,7 +51,7 @@ def test_every_turn_is_read_back_exactly(spark, part_chars):
     parts = format_conversations(spark.createDataFrame(rows, TURNS), part_chars=part_chars).orderBy("part")
     found = defaultdict(list)
     for conv_id, turns, learned in parts.select(
-        "conv_id", read_turns("formatted"), learned_texts("formatted", "loss_spans")
+        "conv_id", read_turns("formatted", "open_role"), learned_texts("formatted", "loss_spans")
     ).collect():
         assert learned == [turn.text for turn in turns if turn.role == "assistant"]
         assert len(turns) <= part_chars / 256 + 1
@@ -57,5 +59,21 @@ def test_every_turn_is_read_back_exactly(spark, part_chars):
     assert found == expected
 
 
+def test_the_parts_of_a_long_conversation_make_up_its_uncut_text(spark):
+    tied = [(1, 7, "assistant", "the same beginning " * 5 + ending) for ending in "dbeac"]
+    tied += [(1, 8, "a long role " * 6 + ending, text) for ending, text in zip("ba", "ab")]
+    rows = [(1, turn, "user" if turn % 7 == 3 else "assistant", f"turn {turn}") for turn in range(60)] + tied
+    turns = spark.createDataFrame(rows, TURNS)
+    whole, in_parts = (format_conversations(turns, part_chars=size).orderBy("part") for size in (10**6, 500))
+    parts = [row.formatted for row in in_parts.collect()]
+    assert len(parts) > 30 and "".join(parts) == whole.first().formatted
+
+    said = "".join(f"{role}\n{text}\n" for _, _, role, text in sorted(rows))
+    learned = "".join(text for _, _, role, text in sorted(rows) if role == "assistant")
+    said_digest, learned_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, learned))
+    expected = [(1, len(rows), said_digest, len(learned), learned_digest, len("".join(parts)))]
+    assert conversation_digests(in_parts).collect() == conversation_digests(whole).collect() == expected
+
+
 def test_an_empty_table_has_no_conversations(spark):
-    assert format_conversations(spark.createDataFrame([], TURNS)).collect() == []
+    assert conversation_digests(format_conversations(spark.createDataFrame([], TURNS))).collect() == []
