@@ -19,7 +19,7 @@ from scanward.llm.staging import Scratch
 from scanward.workspace import materialize
 
 LIKELY_PREFIX = "likely_"
-CONTEXT_CHARS = 60
+SHORTEST_VALUE = 5
 
 
 class Identifier(NamedTuple):
@@ -60,18 +60,20 @@ SEEDS = (
     Identifier("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 # What patterns may discover: grouped digits, and tokens that hold a digit, an underscore or an at sign.
-CANDIDATE = Identifier(
-    None,
-    "",
-    r"(?<![\w.%+@-])(?:\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+|(?=[A-Za-z.%+-]*+[0-9_@])[\w@])(?:[.%+-]?[\w@])*+",
-    lambda value: F.length(value) >= 5,
-)
+CANDIDATE = r"(?<![\w.%+@-])(?:\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+|(?=[A-Za-z.%+-]*+[0-9_@])[\w@])(?:[.%+-]?[\w@])*+"
 
+_CONTEXT_WORD = r"[\p{L}\p{M}]++|[:=]"
+_TWO_CONTEXT_WORDS = rf"\A(?:[^\p{{L}}\p{{M}}:=]*+(?:{_CONTEXT_WORD})){{0,2}}"
 _MENTIONS = "array<struct<start:int,end:int,kind:string,value:bigint,patterns:array<string>>>"
 
 
 def find_personal_data(
-    docs: DataFrame, *, iterations: int = 3, min_confidence: float = 0.6, min_support: int = 3
+    docs: DataFrame,
+    *,
+    iterations: int = 3,
+    min_confidence: float = 0.6,
+    min_support: int = 3,
+    shortest_value: int = SHORTEST_VALUE,
 ) -> DataFrame:
     """One row (doc_id, spans) for each row of `docs` (doc_id, text).
 
@@ -79,17 +81,19 @@ def find_personal_data(
     and then by start. Discovered values follow in the same order, with kinds such as `likely_phone`; they never
     overlap a seed. A pattern is trusted for a kind if it surrounds `min_support` distinct known values of it, and
     their confidences make up `min_confidence` of all its distinct values plus one. So copies of a document add
-    no evidence. Patterns and values are scored in turn, `iterations` times or until nothing changes.
+    no evidence. Patterns and values are scored in turn, `iterations` times or until nothing changes. A discovered
+    value is marked wherever it occurs, so it must have `shortest_value` characters; 1 lifts that condition.
 
-    Null and empty texts have no spans. Rows with null or repeated ids each keep their own result, and other
-    columns are ignored.
+    Texts of any length are searched whole, and null and empty ones have no spans. Rows with null or repeated ids each
+    keep their own result. Other columns are ignored, and an empty table gives an empty result.
     """
     require_between("iterations", iterations, 0)
     require_between("min_support", min_support, 1)
+    require_between("shortest_value", shortest_value, 1)
     require_probability("min_confidence", min_confidence)
     with Scratch(docs.sparkSession) as scratch:
         row_number = F.monotonically_increasing_id().alias("row")
-        rows = scratch.table(docs.select(row_number, "doc_id", _mentions("text").alias("mentions")))
+        rows = scratch.table(docs.select(row_number, "doc_id", _mentions("text", shortest_value).alias("mentions")))
         mentions = rows.select("row", F.inline("mentions"))
         discovered = _bootstrap(mentions, iterations, min_confidence, min_support, scratch)
         rank = F.array_position(F.lit([seed.kind for seed in SEEDS]), F.col("kind"))
@@ -149,7 +153,7 @@ def _bootstrap(
     return discovered
 
 
-def _mentions(text: str) -> Column:
+def _mentions(text: str, shortest_value: int) -> Column:
     """The seeds of a text, and the candidates that overlap none of them, by start. Candidates have no kind."""
 
     def without_overlaps(mentions: Column) -> Column:
@@ -165,7 +169,8 @@ def _mentions(text: str) -> Column:
 
         return F.filter(F.zip_with(mentions, limits, unless_covered), lambda mention: mention.isNotNull())
 
-    found = F.sort_array(F.concat(*[_matches(or_empty(text), identifier) for identifier in (*SEEDS, CANDIDATE)]))
+    candidate = Identifier(None, "", CANDIDATE, lambda value: F.length(value) >= shortest_value)
+    found = F.sort_array(F.concat(*[_matches(or_empty(text), identifier) for identifier in (*SEEDS, candidate)]))
     return F.when(F.col(text).rlike("[0-9@_]"), let(found, without_overlaps)).otherwise(F.array().cast(_MENTIONS))
 
 
@@ -200,7 +205,10 @@ def _patterns(before: Column, after: Column) -> Column:
     """The two words before a value, one on either side, and the two after it, as far as they exist."""
 
     def words(context: Column) -> Column:
-        return F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{M}]+|[:=]"), 0)
+        return F.regexp_extract_all(F.lower(context), F.lit(_CONTEXT_WORD), 0)
+
+    def first_two(context: Column) -> Column:
+        return F.regexp_extract(context, _TWO_CONTEXT_WORDS, 0)
 
     def around(sides: Column) -> Column:
         (left, far_left), (right, far_right) = [(F.get(sides[side], 0), F.get(sides[side], 1)) for side in (0, 1)]
@@ -209,8 +217,8 @@ def _patterns(before: Column, after: Column) -> Column:
         patterns = F.array(*[F.concat(first, blank, second, blank, third) for first, second, third in shapes])
         return F.filter(patterns, lambda pattern: pattern.isNotNull())
 
-    nearest_first = F.reverse(words(F.right(before, F.lit(CONTEXT_CHARS))))
-    return let(F.array(nearest_first, words(F.left(after, F.lit(CONTEXT_CHARS)))), around)
+    nearest_first = F.reverse(words(F.reverse(first_two(F.reverse(before)))))
+    return let(F.array(nearest_first, words(first_two(after))), around)
 
 
 def _of_kind(mentions: Column, kind: str) -> Column:

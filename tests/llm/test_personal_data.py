@@ -79,6 +79,14 @@ def test_trusted_patterns_discover_values_and_these_make_more_patterns_trusted(s
     assert discovered(3) == directly + Counter([("likely_phone", "555-0142x7")])
 
 
+def test_patterns_take_whole_words_however_far_away_and_short_values_on_request(spark):
+    long_word, gap = "n" + "e" * 80, "." * 200
+    texts = [f"on {long_word} {gap} +1 202 555 01{number:02}" for number in range(20)]
+    texts += [f"on {long_word} 112", f"on x{long_word} 555-0142"]
+    found = find_personal_data(documents(spark, list(enumerate(texts))), shortest_value=1).where("doc_id >= 20")
+    assert sorted(found.collect()) == [(20, [("likely_phone", 85, 88)]), (21, [])]
+
+
 def test_redaction_replaces_spans_and_merges_overlapping_ones(spark):
     rows = [
         ("😀 abcdefg hi", [("b", 4, 8), ("a", 2, 5), ("c", 10, 12), ("d", 3, 4)]),
