@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, as reports over a data folder.
 
-The folder holds `documents` (doc_id, text, source), `labels` (doc_id, quality) and `benchmark` (item_id, text).
+The folder holds `documents` (doc_id, text, source), `labels` (doc_id, quality), `benchmark` (item_id, text) and
+`pages` (page_id, url, html).
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from scanward.llm import (
     personal_data,
     quality,
     secret_scan,
+    url_filter,
 )
 from scanward.llm.expressions import or_empty, spans_as_text
 from scanward.sources.tables import read_table
@@ -26,6 +28,13 @@ HOLD_OUT_FOLDS = 5
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 MIX_BUDGET = 1.5
 MOST_COPIES = 2
+WANTED_LANGUAGES = ("en", "fr")
+URL_RULES = (
+    url_filter.UrlRule(url_filter.BLOCK, "net", "/"),
+    url_filter.UrlRule(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.UrlRule(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.UrlRule(url_filter.ALLOW, "org", "/fr/"),
+)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +71,18 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by a model of `labelled` (url, blocked).
+
+    Without such a table, the model learns from a sample of the pages that are not held out, labelled by their language.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    if labelled is None:
+        labelled = url_filter.label_by_language(pages.where(~is_held_out("page_id")), WANTED_LANGUAGES)
+    judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     plan = production_mix(read_table(spark, data_dir, "documents"))
@@ -113,9 +134,9 @@ def run_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def is_held_out() -> Column:
-    """Whether a row's `doc_id` belongs to the fifth whose labels are kept for measuring accuracy."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT_FOLDS == 0
+def is_held_out(id_column: str = "doc_id") -> Column:
+    """Whether a row's id belongs to the fifth whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % HOLD_OUT_FOLDS == 0
 
 
 def production_quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:

@@ -21,6 +21,7 @@ LEARNING_RATE = 0.5
 PENALTY = 0.02
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_DECLARED_LANGUAGE = r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]+)"""
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,15 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
+def label_by_language(pages: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """(url, blocked) for `pages` (url, html), so that a model can learn which URLs are not worth fetching.
+
+    A page is blocked if it declares a language other than the `wanted` ones. If it declares none, its label is null.
+    """
+    declared = F.lower(F.regexp_extract("html", _DECLARED_LANGUAGE, 1))
+    return pages.select("url", F.when(declared != "", ~declared.isin(list(wanted))).alias("blocked"))
+
+
 def train_url_model(labelled: DataFrame, *, sample_rows: int = 5_000) -> UrlModel:
     """Fit a model to `labelled` (url, blocked boolean), or to `sample_rows` pseudo-random distinct rows of it.
 
@@ -94,7 +104,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
 
     The fitting rule with the longest name decides; among equally long ones, one that blocks. If none fits,
     `rule` is null and the URL is blocked if its probability exceeds `threshold`. A null URL or one without
-    `://` has an empty host and path and is left to the model. Columns with these five names are replaced.
+    `://` has an empty host and path and is left to the model. URLs of any length are judged whole, repeated
+    rows each get their verdict, and an empty table stays empty. Columns with these five names are replaced.
     """
     require_probability("threshold", threshold)
     host, path = F.col("host"), F.col("path")

@@ -2,8 +2,9 @@
 
 import hashlib
 import itertools
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -46,6 +47,34 @@ def test_minhash_duplicates(spark, corpus_dir, texts):
     assert sorted(plans.minhash_duplicates(spark, corpus_dir).collect()) == groups_by_comparing_all(texts, 2, 80)
 
 
+def test_deduplicated_lines(spark, corpus_dir, texts):
+    holders, expected = defaultdict(set), []
+    for doc_id, text in texts.items():
+        kept = []
+        for line in text.split("\n"):
+            tokens = shingle_set(line.lower().encode().split(), 5)
+            earlier = set().union(*(holders[token] for token in tokens))
+            kept += [] if any(are_similar(tokens, other, 80) for other in earlier) else [line]
+            for token in tokens:
+                holders[token].add(tokens)
+        expected.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+    assert sorted(plans.deduplicated_lines(spark, corpus_dir).fillna("").collect()) == expected
+
+
+def test_rules_decide_first_and_the_url_model_is_right_on_held_out_pages(spark, corpus_dir):
+    verdicts, hits = {row.page_id: row for row in plans.url_verdicts(spark, corpus_dir).collect()}, []
+    for page in table_rows(corpus_dir, "pages"):
+        row, (host, path) = verdicts[page["page_id"]], re.search("://([^/?#]*)([^?#]*)", page["url"] or "://").groups()
+        fitting = [rule for rule in plans.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        by_model = "block" if row.block_probability > 0.5 else "allow"
+        assert row[1:5] == (host, path, rule and rule.name, rule.verdict if rule else by_model)
+        if zlib.crc32(str(page["page_id"]).encode()) % 5 == 0 and (declared := re.search(r'lang="(\w+)', page["html"])):
+            hits.append((by_model == "allow") == (declared[1] in plans.WANTED_LANGUAGES))
+    print(f"right on {sum(hits)} of {len(hits)} held-out pages")
+    assert sum(hits) >= 0.9 * len(hits) > 0
+
+
 def test_source_mix(spark, corpus_dir, texts):
     rows = plans.source_mix(spark, corpus_dir).collect()
     assert {row.doc_id: row.size for row in rows} == {
