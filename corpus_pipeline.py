@@ -47,7 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that hold a benchmark item. Texts without words stay."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     uncut = _before_cutting(docs, read_table(spark, sf_dir, "documents"), only_changed=True)
-    return decontamination.drop_contaminated(_without_ids(docs, decontamination.find_leaks(uncut, benchmark)), benchmark)
+    leaks = decontamination.find_leaks(uncut, benchmark)
+    return decontamination.drop_contaminated(_without_ids(docs, leaks), benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _before_cutting(docs: DataFrame, originals: DataFrame, *, only_changed: bool = False) -> DataFrame:
     """(doc_id, text) of the `originals` that `docs` stem from: they have the id, and the first line with words."""
     first_line = F.regexp_extract("text", r"(?dm)^[\x20\x09\x0B-\x0D]*+[^\n]+", 0)
-    marks = docs.select(F.col("doc_id").alias("id"), F.xxhash64(first_line).alias("line"), F.xxhash64("text").alias("now"))
+    marks = docs.select("doc_id", F.xxhash64(first_line), F.xxhash64("text")).toDF("id", "line", "now")
     is_origin = (F.col("doc_id") == F.col("id")) & F.array_contains(hashed(F.split("text", "\n")), F.col("line"))
     if only_changed:
         is_origin &= F.xxhash64("text") != F.col("now")

@@ -139,7 +139,7 @@ def _best_windows(leaks: DataFrame, *keys: str) -> DataFrame:
 def _compared(
     near: DataFrame, stretches: DataFrame, contents: DataFrame, weights: DataFrame, unknown_weight: int
 ) -> DataFrame:
-    """For the `near` pairs of a window and a passage, the weight of their `common` shingles and of those in `either`."""
+    """For each `near` window and passage, the weight of their `common` shingles and of those in `either`."""
     pair = ["stretch", "passage"]
     weight, is_shared = F.coalesce("weight", F.lit(unknown_weight)), F.isnotnull("is_shared")
     of_passages = broadcast_if_small(contents.select("passage", "shingle", F.lit(True).alias("is_shared")))
@@ -178,7 +178,7 @@ def _heaviest_shingles(contents: DataFrame, limit: Threshold) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, heaviest: DataFrame, widths: list[int], scratch: Scratch) -> DataFrame:
-    """The windows to fingerprint: key, n_words, first_start, the `words` that they cover and a hash of these, `stretch`.
+    """The windows to fingerprint: key, n_words, first_start, the `words` that they cover and their hash `stretch`.
 
     Window starts are grouped into tiles of one window's length, so stretches are short and do not share a window.
     """

@@ -29,8 +29,8 @@ _HALF = np.uint64(32)
 def fingerprint(text: Column | str) -> Column:
     """The name of the whole text, a colon, and the `SKETCH_NAMES` lowest names of its phrases, in hex.
 
-    Equal texts have equal fingerprints, and null counts as the empty text. This is a plain column, so
-    repeated rows and other columns play no part.
+    Equal texts have equal fingerprints, null counts as the empty text, and texts of any length are parsed whole.
+    This is a plain column, so repeated rows and other columns play no part, and an empty table stays empty.
     """
     return map_texts(text, _fingerprints, "string")
 

@@ -42,7 +42,8 @@ def near_duplicate_groups(
     `component_id` is the lowest id that links lead to, the document's own included. Links within a group that is
     known to be connected are not looked for, so the work for a large group of near copies grows with its size and
     not with its pairs. Rows are linked by their texts alone: a repeated id links nothing, and a null id passes links
-    on but names no group. Other columns are ignored.
+    on but names no group. Texts of any length are compared whole. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     with Scratch(docs.sparkSession) as scratch:
         rows = _ShardedSets(docs, shingle_words, threshold, shard_shingles, scratch).grouped_rows()

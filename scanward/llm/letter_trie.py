@@ -5,7 +5,7 @@ word has, so a leaf holds the words with one frequency vector. One edit takes at
 adds at most one (a surplus), so a search may leave its own path once downwards and once upwards.
 
 A path is packed into one number with three bits per level, counts being taken modulo eight. Sorting these numbers
-lays the trie out depth first: a node is a range of them, and any range is a part of the trie that can be searched alone.
+lays the trie out depth first: a node is a range of them, and any range can be searched on its own.
 """
 
 from collections.abc import Callable, Iterator

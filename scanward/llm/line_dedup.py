@@ -45,7 +45,8 @@ def mark_repeated_lines(
 
     Lines end at line feeds. Blank lines are never repeated, so null and empty texts get an empty array. Null ids
     come first. Rows that share an id are ordered by a hash of their texts; if the texts are equal too, they are
-    one document and get the same result. Other columns pass through, but one called `name` is replaced.
+    one document and get the same result. Other columns pass through, but one called `name` is replaced. Lines and
+    texts of any length are compared whole, and an empty table stays empty.
     """
     require_between("shingle_words", shingle_words, 1, 16)
     key, numbers = unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_numbers")

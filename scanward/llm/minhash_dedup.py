@@ -35,8 +35,8 @@ def minhash_groups(
     that links lead to, the document's own included, and the document with that id is `kept`.
 
     Texts of any length are shingled whole. A null text or one without words has no shingles and is linked with nothing.
-    Rows are linked by their texts alone, so a repeated id links nothing and repeated rows get the same result. A null id
-    names a group only if that has no other. Other columns are ignored, and an empty table gives an empty result.
+    Rows are linked by their texts alone, so a repeated id links nothing and repeated rows get the same result. A null
+    id names a group only if that has no other. Other columns are ignored, and an empty table gives an empty result.
     """
     with Scratch(docs.sparkSession) as scratch:
         rows = _grouped_rows(docs, shingle_words, threshold, miss_probability, scratch)
@@ -54,7 +54,9 @@ def drop_near_duplicates(
     return docs.join(broadcast_if_small(dropped), row_key() == F.col(key), "left_anti")
 
 
-def _grouped_rows(docs: DataFrame, width: int, threshold: float, miss_probability: float, scratch: Scratch) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, width: int, threshold: float, miss_probability: float, scratch: Scratch
+) -> DataFrame:
     """Every row's `key`, `size`, `component_id` and `kept`."""
     require_between("shingle_words", width, 1)
     limit, bands = Threshold.of(threshold), TensoredBands.for_recall(threshold, miss_probability)
@@ -191,7 +193,7 @@ class _BucketSearch:
         return self.scratch.table(united.select("id", F.coalesce("root", "component").alias("component")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that share a table key and reach the threshold. Only those of fitting sizes fetch their shingles."""
+        """The pairs that share a table key and reach the threshold. Only those of fitting sizes fetch shingles."""
 
         def with_both(frame: DataFrame, details: DataFrame) -> DataFrame:
             return frame.join(details, "id").join(details.toDF(*[f"other_{n}" for n in details.columns]), "other_id")

@@ -49,7 +49,8 @@ def plan_mix(
 
     A null source or id is one like any other. Weights of one source add up, and a source without a positive
     weight gets nothing, as does a document without words. Rows with equal source and id are one document and get
-    the same copies. Other columns are ignored.
+    the same copies. A document is taken whole, however long. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     require_between("most_copies", most_copies, 1)
     require_between("fan_in", fan_in, 2)

@@ -69,7 +69,10 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """Every row of `docs` with its `score` and `predicted` (1 from `threshold` on), replacing columns so named."""
+    """Every row of `docs` with its `score` and `predicted` (1 from `threshold` on), replacing columns so named.
+
+    Texts of any length are scored whole, repeated rows each get their score, and an empty table stays empty.
+    """
     require_probability("threshold", threshold)
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

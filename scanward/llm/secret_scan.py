@@ -70,7 +70,8 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     A span is (kind, start, end) in code points, the end exclusive; spans are ordered by start, then by kind as
     in `FORMATS`. Matches of `FORMATS` are always reported. A high-entropy run is added unless it lies within
     such a match or its candidate string fully matches one of the Python patterns in `allow_list`. Null and
-    empty texts have no spans. Rows are independent, so nothing is shuffled and repeated rows stay.
+    empty texts have no spans, and texts of any length are searched whole. Rows are independent, so nothing is
+    shuffled, repeated rows stay and an empty table stays empty.
     """
     allowed = [re.compile(pattern) for pattern in allow_list]
 

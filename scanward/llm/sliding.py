@@ -1,4 +1,4 @@
-"""Sums over the distinct values in every window of a sequence, at a cost that does not depend on the window's length."""
+"""Sums over the distinct values in every window of a sequence, at one cost for any length of window."""
 
 from collections.abc import Sequence
 

@@ -42,7 +42,7 @@ class TensoredBands:
         return unmatched * (2 - unmatched)
 
     def sketch(self, sets: Sequences) -> np.ndarray:
-        """One row per set of hashes, with its left halves and then its right ones. That of an empty set means nothing."""
+        """One row per set of hashes: its left halves, then its right ones. An empty set's row means nothing."""
         filled = sets.lengths() > 0
         # The members are random numbers already, so multiplying by an odd one is enough to put them in a new order.
         members = sets.symbols.astype(np.uint32) | 1

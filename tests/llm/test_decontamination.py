@@ -68,7 +68,7 @@ def test_leaks_are_those_that_trying_every_window_finds(spark, monkeypatch, broa
         for item in items
         for edits in range(4)
     ]
-    # Items on both sides of a shingle's length and of the narrowest vote counter, whole and in halves; one with repeats.
+    # Items on both sides of a shingle's length and of the narrowest vote counter, and one that repeats itself.
     extremes = [words(rng, count) for count in (1, 4, 127, 128, 1_000)] + [words(rng, 7) * 4]
     texts += [part for item in extremes for part in (item, words(rng, 9) + item, item[: len(item) // 2], item[1:])]
     whole_leaks = {(4 * item_id, item_id) for item_id in range(len(items))}
@@ -117,7 +117,6 @@ def test_the_radius_loses_few_of_the_leaks_that_reach_the_threshold(spark):
     for text, item in zip(texts, items * len(kinds)):
         assert any(are_similar(shingle_set(text[start : start + 40], 5), shingle_set(item, 5), 50) for start in (0, 50))
     found = Counter(list(kinds)[row.doc_id // len(items)] for row in find_leaks(docs, benchmark).collect())
-    print(f"found of {len(items)} each:", dict(found))
     assert min(found[kind] for kind in kinds) >= 0.9 * len(items)
 
 

@@ -5,6 +5,47 @@ from scanward.llm.fingerprints import fingerprint, likeness, phrase_signatures
 from tests.llm.corpus import documents, with_clashing_columns, words
 
 
+def name_of(symbol: int, number: int) -> int:
+    value = (symbol + (number + 1) * 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def parsed_one_symbol_at_a_time(text: str) -> list[list[tuple[int, int]]]:
+    """Each level's phrases as (name, start)."""
+    phrases, levels = [(ord(character), start) for start, character in enumerate(text)], []
+    while len(phrases) > 1 or not levels:
+        groups = [list(group) for _, group in itertools.groupby(phrases, lambda phrase: phrase[0])]
+        symbols = labels = [name_of(group[0][0], len(group)) for group in groups]
+        for _ in range(4):
+            bits = [0, *(((a ^ b) & -(a ^ b)).bit_length() - 1 for a, b in itertools.pairwise(labels))]
+            labels = [2 * bit + (label >> bit & 1) for bit, label in zip(bits, labels)]
+        peaks = [at for at in range(2, len(labels) - 1) if labels[at - 1] < labels[at] > labels[at + 1]]
+        phrases = [
+            (sum(map(name_of, symbols[first:end], itertools.count())) % 2**64, groups[first][0][1])
+            for first, end in itertools.pairwise([0, *peaks, len(labels)])
+        ]
+        levels.append(phrases)
+    return levels
+
+
+def test_phrases_and_likeness_are_those_of_a_plain_parser(spark):
+    rng = random.Random(10)
+    texts = [" ".join(words(rng, 300)) + "é😀" + "a" * rng.randrange(9) for _ in range(10)]
+    texts += [text[: len(text) // 2] + " ".join(words(rng, 150)) for text in texts]
+    parses = list(map(parsed_one_symbol_at_a_time, texts))
+    found = phrase_signatures(documents(spark, list(enumerate(texts))), level=3).collect()
+    assert [(row.signature % 2**64, row.start) for row in sorted(found)] == [p for levels in parses for p in levels[2]]
+
+    names = [{name for level in levels[1:] for name, _ in level} for levels in parses]
+    exact = [len(first & second) / len(first | second) for first, second in zip(names, names[10:])]
+    pairs = spark.createDataFrame(list(zip(texts, texts[10:])), "first string, second string")
+    prints = pairs.withColumns({side: fingerprint(side) for side in pairs.columns})
+    estimated = prints.select(likeness("first", "second")).collect()
+    assert sum(abs(row[0] - share) for row, share in zip(estimated, exact)) / len(exact) < 0.08
+
+
 def test_a_passage_keeps_its_inner_phrases_at_every_offset(spark):
     rng = random.Random(11)
     passage = " ".join(words(rng, 400)) + "é😀" + "a" * 50 + "ab" * 50 + "".join(rng.choices("acgt", k=2_000))

@@ -56,7 +56,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     assert set(read_table(spark, f"{tmp_path}/out", "decontamination").inputFiles()) == earlier_files
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:], ids=[name for name, _ in corpus_pipeline.STAGES[1:]])
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_a_stage_takes_odd_rows_that_only_share_their_ids_with_the_stored_ones(spark, folders, name, stage):
     rng, stored = random.Random(19), read_table(spark, folders["tiny"], "documents")
     worded = [(row["doc_id"], " ".join(words(rng, 9))) for row in table_rows(folders["tiny"], "documents")]

@@ -65,13 +65,13 @@ def test_rules_decide_first_and_the_url_model_is_right_on_held_out_pages(spark,
     verdicts, hits = {row.page_id: row for row in plans.url_verdicts(spark, corpus_dir).collect()}, []
     for page in table_rows(corpus_dir, "pages"):
         row, (host, path) = verdicts[page["page_id"]], re.search("://([^/?#]*)([^?#]*)", page["url"] or "://").groups()
-        fitting = [rule for rule in plans.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        of_host = [rule for rule in plans.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
         by_model = "block" if row.block_probability > 0.5 else "allow"
         assert row[1:5] == (host, path, rule and rule.name, rule.verdict if rule else by_model)
         if zlib.crc32(str(page["page_id"]).encode()) % 5 == 0 and (declared := re.search(r'lang="(\w+)', page["html"])):
             hits.append((by_model == "allow") == (declared[1] in plans.WANTED_LANGUAGES))
-    print(f"right on {sum(hits)} of {len(hits)} held-out pages")
     assert sum(hits) >= 0.9 * len(hits) > 0
 
 

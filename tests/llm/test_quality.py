@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from scanward.llm.quality import keep_good_documents, score_quality, train_quality_model
+from scanward.llm.quality import _features, keep_good_documents, score_quality, train_quality_model
 from tests.llm.corpus import documents, with_clashing_columns
 
 LABELS = "doc_id bigint, label int"
@@ -59,3 +60,11 @@ def test_without_labels_everything_scores_one_half(spark):
     model = train_quality_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_quality(documents(spark, [(1, "anything")]), model).first().score == 0.5
     assert score_quality(documents(spark, []), model).collect() == []
+
+
+def test_scores_are_those_of_a_plain_forward_pass(tables):
+    model = train_quality_model(*tables, sample_rows=50)
+    for row in score_quality(tables[0], model).collect():
+        vectors = [model.embeddings[bucket] for kind in _features([row.text.encode()]) for bucket in kind.symbols]
+        odds = np.exp(np.mean(vectors, axis=0, dtype=float) @ model.output + model.bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from scanward.llm.secret_scan import ALLOW_LIST, find_secrets, window_entropies
+from scanward.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, window_entropies
 from tests.llm.corpus import documents, with_clashing_columns
 
 # The known formats as plain patterns, with the group whose length counts and its least length.
@@ -89,3 +89,24 @@ def test_harmless_strings_are_allowed_and_the_list_can_be_extended(spark):
     assert spans_in(spark, [*harmless, public]) == [[]] * len(harmless) + [[("entropy_base64", 0, len(public))]]
     assert spans_in(spark, [public], allow_list=[*ALLOW_LIST, "pk_.*"]) == [[]]
     assert spans_in(spark, []) == []
+
+
+def test_added_spans_are_those_that_counting_every_window_anew_finds(spark):
+    def entropy(window: str) -> float:
+        return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+    def all_spans(text: str) -> list[tuple]:
+        spans = known_formats(text)
+        for kind, characters, width, bits in CHARACTER_CLASSES:
+            for run in re.finditer(f"[{characters}]+", text):
+                is_random = any(entropy(run[0][at : at + width]) >= bits for at in range(len(run[0]) - width + 1))
+                if is_random and not any(start <= run.start() and run.end() <= end for _, start, end in spans):
+                    spans.append((kind, *run.span()))
+        return sorted(spans, key=lambda span: span[1])
+
+    rng, alphabets = random.Random(21), [string.ascii_letters + "+/", string.ascii_uppercase, string.hexdigits, "ab "]
+    texts = [
+        "".join("".join(rng.choices(rng.choice(alphabets), k=rng.randrange(40))) for _ in range(5)) for _ in range(300)
+    ]
+    for row in find_secrets(documents(spark, list(enumerate(texts))), allow_list=()).collect():
+        assert row.spans == all_spans(row.text)
