@@ -19,7 +19,9 @@ UPLOAD_SOURCE, FEED_SOURCE = "upload", "feed"
 
 @dataclass(frozen=True)
 class SharedIngest:
-    """Other systems announce images of `given_images` on `topic`. Intake and the feed land theirs as single files in
+    """Three topics and the places where their images lie.
+
+    Other systems announce images of `given_images` on `topic`. Intake and the feed land theirs as single files in
     `landing` and announce them on a topic each. One stream scores all three, reading every image where it lies.
 
     Each step can be run on its own and any number of times. A stream that is running takes up what the others publish.
@@ -49,7 +51,7 @@ class SharedIngest:
         self.scoring.start(messages, images, labeller, checkpoint_dir, interval).awaitTermination()
 
     def results(self) -> DataFrame:
-        """The store's predictions that stem from a message. `known_patient_id` is null if intake created the patient."""
+        """The predictions that stem from a message. `known_patient_id` is null if intake created the patient."""
         store = self.scoring.store
         of_new_patients = (
             verdict_journal(store.spark, store.folder)

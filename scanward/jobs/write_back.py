@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanward import schemas
 from scanward.jobs.registry import decide_once, effects

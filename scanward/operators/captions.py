@@ -85,7 +85,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     objects = lines.where(text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull())
     for value, stand_in in _STAND_INS.items():
-        # Each match goes from the last one over whole tokens to the next such value, so it never starts inside a string.
+        # A match goes from the last one over whole tokens to the next such value, so it never starts inside a string.
         others = rf'(?:[^"0-9-]++|(?!{value})(?:{_STRING}|[-+.0-9eE]++))*+'
         text = F.regexp_replace(text, rf"(?s)\G({others}){value}", f"$1 {stand_in}")
     return lines.sparkSession.sql(_FIELD_TYPES, shapes=objects.select(text.alias("shape")).distinct())

@@ -75,9 +75,14 @@ def with_before(predictions: DataFrame) -> DataFrame:
 
 
 def alterations(altered: DataFrame, action: str) -> DataFrame:
-    """Records, dated now, for the predictions of `with_before` that `action` has altered since; for all if it deletes."""
+    """Records for the predictions of `with_before` that `action` has altered since; for all of them if it deletes.
+
+    They are dated now. An examined state, though, is dated as early as it can be, so that it overrides no mark that a
+    doctor made later and that is still on its way.
+    """
     changed = altered if action == DELETE else altered.where(F.col("before") != F.struct(*_STATE))
-    return _records(changed, action, F.current_timestamp(), F.lit(None))
+    earliest = F.expr("greatest(last_mark.marked_at + INTERVAL 1 MICROSECOND, examined_at, timestamp_seconds(0))")
+    return _records(changed, action, earliest if action == MARK else F.current_timestamp(), F.lit(None))
 
 
 def mark_records(current: DataFrame, marks: DataFrame) -> DataFrame:

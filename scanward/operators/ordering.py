@@ -72,7 +72,7 @@ def scan_in_order(
     `previous` is a value on the row before. With `hot`, only those groups are sliced and all others
     go through an ordinary window. Without it every group is taken to be large.
 
-    Slicing collects a sample of the sort keys. If these are long, pass as `cut_by` short ones that never contradict them.
+    Slicing collects a sample of the sort keys. If these are long, pass short ones that agree with them as `cut_by`.
     """
     running, totals, previous = running or {}, totals or {}, previous or {}
     sliced, cuts = None, [*group, *(cut_by or order)]

@@ -74,17 +74,18 @@ class Labeller:
         """
         located = rows.withColumn("file_path", store_path(F.col("hdfs_path")))
         data = F.col("file_bytes")
-        is_picture = functools.reduce(operator.or_, [F.substring(data, 1, len(own)) == own for own in pixels.SIGNATURES])
+        has_signatures = [F.substring(data, 1, len(signature)) == signature for signature in pixels.SIGNATURES]
         described = files.select(
             "file_path",
             "modified_at",
             F.octet_length(data).cast("bigint").alias("byte_length"),
-            is_picture.alias("is_picture"),
+            functools.reduce(operator.or_, has_signatures).alias("is_picture"),
             *_content_columns(files),
         )
         newest = last_per_key(file_logits(described, self.scorer, located), ["file_path"], ["modified_at"])
         scored = lookup(located, newest, "file_path", spread_by=id_column)
-        judged = scored.withColumn("failure", _failure(F.col("malformed") if "malformed" in rows.columns else F.lit(False)))
+        is_malformed = F.col("malformed") if "malformed" in rows.columns else F.lit(False)
+        judged = scored.withColumn("failure", _failure(is_malformed))
         return self._with_findings(judged, F.col("failure.detail")).select(*rows.columns, "findings", "failure")
 
     def _with_findings(self, scored: DataFrame, cause: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Dashboard and census statistics. Each is one pass over the predictions into a small aggregate."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -38,8 +39,8 @@ def dashboard_items(recent_item: Column) -> dict[str, Column]:
 
 
 def sum_dashboard_counts(counts: DataFrame, by_level: Sequence[str] = ("severity",)) -> DataFrame:
-    """Add up `case_count` per metric and item, with zeros for the totals and for all levels of the metrics `by_level`."""
-    always = [("total", ALL), ("recent", ALL), *[(metric, str(level)) for metric in by_level for level in labels.LEVELS]]
+    """Add up `case_count` per metric and item, with zeros for the totals and all levels of the metrics `by_level`."""
+    always = [("total", ALL), ("recent", ALL), *itertools.product(by_level, map(str, labels.LEVELS))]
     zeros = constant_rows(
         counts.sparkSession,
         [{"metric": metric, "item": item, "case_count": 0} for metric, item in always],

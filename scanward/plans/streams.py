@@ -166,7 +166,7 @@ def live_store_monitor(
     output_dir: str | None = None,
     interval: str | None = PUBLISH_INTERVAL,
 ) -> DataFrame:
-    """Keep the dashboard and the alerts right while a store is loaded, marked and rescored, and show each stage's counts.
+    """Keep the dashboard and the alerts right while a store is loaded, marked and rescored, stage by stage.
 
     The store is the one in `output_dir`. The monitor catches up with each stage before the next is written, and what it
     shows when a stage is first reached is kept in `stage_counts`. With an `interval` it then goes on until stopped.

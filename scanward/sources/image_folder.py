@@ -28,6 +28,7 @@ TASK_BYTES = 128 * 1024 * 1024
 
 _ENTRIES = "file_path string, modified_at timestamp, byte_length bigint, is_folder boolean"
 _OPENED = f"{schemas.IMAGE_FILES}, byte_length bigint, file_uri string"
+_LANDED = "file_path string, byte_length bigint"
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 8 * 1024 * 1024
 # Spark's readers skip a file with such a path, or cannot parse the path.
@@ -80,7 +81,7 @@ class ImageFolder:
         A path that no file below the folder can have is left out.
         """
         write = functools.partial(self._write, again)
-        return materialize(_map_rows(files.select("file_path", "file_bytes"), write, "file_path string, byte_length long"))
+        return materialize(_map_rows(files.select("file_path", "file_bytes"), write, _LANDED))
 
     def _list(self, rows: Iterator[dict]) -> Iterator[dict]:
         file_system = fs.FileSystem.from_uri(self.uri)[0]

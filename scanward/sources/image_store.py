@@ -22,7 +22,7 @@ class Landing(Protocol):
     landed_root: str
 
     def land(self, files: DataFrame, *, again: bool = True) -> DataFrame:
-        """Store `file_bytes` under each unique `file_path`, and return the `file_path` and `byte_length` of those stored.
+        """Store `file_bytes` under each unique `file_path`, and return the stored paths with their `byte_length`.
 
         A file takes the place of an earlier one with its path. Without `again`, such a file is left out instead.
         """

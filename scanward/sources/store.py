@@ -100,7 +100,7 @@ class Store:
         return wanted.count and self.record(changes.mark_records(self._current(wanted), fresh))
 
     def record_labels(self, labels: DataFrame) -> int:
-        """Give predictions the labels of a stored frame (prediction_id, new_label), and return how many that changes."""
+        """Give predictions the labels of a stored frame (prediction_id, new_label), and count those that change."""
         wanted = WantedKeys(labels, "prediction_id")
         labelled = changes.with_before(self._current(wanted)).join(labels, "prediction_id")
         altered = labelled.withColumn("predicted_label", F.col("new_label"))

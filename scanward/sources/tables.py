@@ -1,8 +1,8 @@
 """Tables are plain Parquet folders, written so that a job can safely be run again. Nothing is overwritten.
 
-A table that grows has a folder `batch=<tag>` for each write. A write looks at no folder but its own, so it costs the same
-however old the table is, and it is skipped if that folder exists. A result that is computed anew each time has a folder
-`run=<time>` for each run, and the last one counts.
+A table that grows has a folder `batch=<tag>` for each write. A write looks at no folder but its own, so it costs the
+same however old the table is, and it is skipped if that folder exists. A result that is computed anew each time has a
+folder `run=<time>` for each run, and the last one counts.
 
 Folders are completed under a hidden name and then renamed, which needs a file system with atomic renames, such as HDFS.
 Parquet files and folders of other writers can be read and streamed as well.
@@ -64,7 +64,7 @@ class Table:
         return self._load([f"{_BATCH}={tag}" for tag in tags])
 
     def stream(self, batch_files: int | None = None) -> DataFrame:
-        """The rows and all that are appended later, by at most `batch_files` files or `STREAM_BATCH_BYTES` at a time."""
+        """The rows and all that are appended later, at most `batch_files` files or `STREAM_BATCH_BYTES` at a time."""
         if self.folder.has(f"_staging-{_RUN}"):
             raise ValueError(f"{self.path} is written anew by every run, so it cannot be followed")
         limit = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": STREAM_BATCH_BYTES}
@@ -88,7 +88,9 @@ class Table:
 
     def missing(self, rows: DataFrame, *key: str) -> DataFrame:
         """The rows whose `key` the table lacks. Only keys are shuffled unless very many are known."""
-        return without_keys(rows, rows.select(*key).join(self.read(), list(key), "left_semi")) if self.exists() else rows
+        if not self.exists():
+            return rows
+        return without_keys(rows, rows.select(*key).join(self.read(), list(key), "left_semi"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them, read back."""

@@ -86,7 +86,8 @@ class HighRiskAlerts:
         """`read_patients` is called for every batch, so that alerts carry the current contact details."""
 
         def raise_alerts(changed: DataFrame, tag: str) -> None:
-            urgent, is_back = changed.where("is_urgent").select("prediction_id", "times", "latest.*"), F.col("times") > 1
+            urgent = changed.where("is_urgent").select("prediction_id", "times", "latest.*")
+            is_back = F.col("times") > 1
             severe, counts = materialize_counting(urgent, cases=F.lit(True), returning=is_back)
             if not counts["cases"]:
                 return

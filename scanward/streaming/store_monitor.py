@@ -13,7 +13,7 @@ from scanward.streaming.dashboard import PUBLISH_INTERVAL, DashboardStatistics
 
 
 class StoreMonitor:
-    """Publishes `dashboard_statistics` and appends `high_risk_alerts` in `output_dir`, which also holds the checkpoints.
+    """Publishes `dashboard_statistics` and appends `high_risk_alerts` in `output_dir`, beside their checkpoints.
 
     Alerts take their contact details from the registry of `contacts`, by default the store itself.
     """

@@ -54,7 +54,8 @@ class LiveWorklist:
         def publish(touched: DataFrame, tag: str) -> None:
             examined = F.coalesce("mark.examined", F.col("stored") > 0).alias("examined")
             level = F.when(F.col("copies") > 0, F.col("level")).cast("int").alias("severity_level")
-            changed = self.cases.append(touched.where("copies IS NOT NULL").select("prediction_id", level, examined), tag)
+            arrived = touched.where("copies IS NOT NULL")
+            changed = self.cases.append(arrived.select("prediction_id", level, examined), tag)
             tick = clock.epoch_second(as_of) // _TICK
             contenders = self._merged_head(changed, tick)
             if contenders is None:

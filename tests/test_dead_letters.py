@@ -1,4 +1,4 @@
-"""Announcements that cannot be scored, and the two kinds of image store. The damaged files are made up for the tests."""
+"""Announcements that cannot be scored, and both kinds of image store. The damage is made up for the tests."""
 
 import json
 from pathlib import Path
@@ -40,7 +40,8 @@ def expected_letters(spark, data_dir: str, scratch: Path) -> list[dict]:
             "undecodable": path not in pictures,
         }
         if cause := next((cause for cause, fits in faults.items() if fits), None):
-            letters.append(message | {"file_path": path, "cause": cause, "byte_length": None if data is None else len(data)})
+            size = None if data is None else len(data)
+            letters.append(message | {"file_path": path, "cause": cause, "byte_length": size})
     return letters
 
 
@@ -66,7 +67,8 @@ def test_every_failure_is_kept_with_its_cause_from_a_table_and_from_a_folder(spa
 
 
 def test_an_unsupported_file_and_a_crash_neither_lose_nor_repeat_anything(spark, frame, folders, out, monkeypatch):
-    plain, topic, store = png_bytes(np.zeros((224, 224), np.uint16)), topics.FolderTopic(spark, out), ImageStore(spark, out)
+    plain = png_bytes(np.zeros((224, 224), np.uint16))
+    topic, store = topics.FolderTopic(spark, out), ImageStore(spark, out)
     store.land(as_files(frame, {"/interlaced.png": plain[:28] + b"\x01" + plain[29:], "/sound.png": plain}))
     announce(spark, topic, ["/interlaced.png", "/late.png", "/sound.png"])
 
@@ -128,14 +130,15 @@ def test_a_backlog_is_scored_in_bounded_portions(spark, frame, folders, tmp_path
 
 def test_a_folder_is_listed_by_tasks_with_its_empty_files(spark, frame, tmp_path):
     jpeg, folder = java_encode(spark, spotted([], side=32), "jpeg"), ImageFolder(spark, str(tmp_path))
-    files = {"empty.png": b"", "note.txt": b"old", "a/b/ảnh 1+2.png": png_bytes(spotted([], side=64)), "a/12:30.jpg": jpeg}
+    png = png_bytes(spotted([], side=64))
+    files = {"empty.png": b"", "note.txt": b"old", "a/b/ảnh 1+2.png": png, "a/12:30.jpg": jpeg}
     outside = {"a/../../escaped.png": b"x", "a//b.png": b"x"}
     landed = folder.land(as_files(frame, {f"{tmp_path}/{name}": data for name, data in (files | outside).items()}))
     assert landed.count() == len(files)
     folder.land(as_files(frame, {f"{tmp_path}/note.txt": b"newer"}))
     assert [file.read_bytes() for file in tmp_path.glob("_replaced/*/*")] == [b"old"]
 
-    scanned = {row.file_path.removeprefix(f"{tmp_path}/"): row.width for row in images.scan_files(folder.read(spark)).collect()}
-    assert scanned == dict(zip(files, (-1, -1, 64, 32)))
+    widths = dict(images.scan_files(folder.read(spark)).select("file_path", "width").collect())
+    assert widths == {f"{tmp_path}/{name}": width for name, width in zip(files, (-1, -1, 64, 32))}
     listing = image_plans.store_listing(spark, "unused", image_folder=str(tmp_path)).orderBy("folder")
-    assert [row[1:4] for row in listing.collect()] == [(2, 1, 5), (1, 1, len(jpeg)), (1, 1, len(files["a/b/ảnh 1+2.png"]))]
+    assert [row[1:4] for row in listing.collect()] == [(2, 1, 5), (1, 1, len(jpeg)), (1, 1, len(png))]

@@ -225,7 +225,8 @@ def test_double_submissions_are_listed_and_then_held_back(spark, data_dir, out):
 def test_a_list_of_double_submissions_holds_nothing_back_unasked(spark, folders, out):
     assert not intake.double_submissions(spark, folders["sample"], output_dir=out).isEmpty()
     verdicts = intake.upload_intake(spark, folders["sample"], output_dir=out).select("upload_id", "status")
-    assert dict(verdicts.collect()) == {row["upload_id"]: status(row) for row in table_rows(folders["sample"], "uploads")}
+    uploads = table_rows(folders["sample"], "uploads")
+    assert dict(verdicts.collect()) == {row["upload_id"]: status(row) for row in uploads}
 
 
 def test_a_repeat_needs_the_same_patient_whether_by_id_or_by_name(frame):

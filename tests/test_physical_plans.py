@@ -70,7 +70,7 @@ def test_image_names_are_pushed_into_the_scan(spark, folders, explained):
 
 @pytest.mark.parametrize("plan", [images.image_scan, scoring.class_probabilities])
 def test_a_store_with_enough_splits_is_decoded_in_place(spark, folders, explained, setting, monkeypatch, plan):
-    monkeypatch.setattr(decoding, "materialize", lambda frame: frame)
+    monkeypatch.setattr(decoding, "materialize_counting", lambda frame, **counts: (frame, dict.fromkeys(counts, 0)))
     setting("spark.sql.files.maxPartitionBytes", 2000)
     text = explained(plan(spark, folders["tiny"]))
     assert text.count("MapInArrow") == 1
