@@ -44,32 +44,38 @@ def take_in_uploads(
     """Write `upload_verdicts` and `rejected_uploads`, register new patients, land the images and publish to the topic.
 
     Every upload gets a verdict. A sound one whose `upload_id` is in `held_back` gets the status 'held_back' and goes
-    no further. The verdict is stored first and never revised. Every later step only adds what the verdicts call for
-    and its table lacks, so a run that died anywhere is finished by running it again.
+    no further. A verdict is never revised, each step only adds what its table lacks, and messages go out last. So a
+    run that died anywhere is finished by running it again.
     """
     spark = uploads.sparkSession
-    landing, journal = landing or ImageStore(spark, output_dir), verdict_journal(spark, output_dir)
+    landing = landing or ImageStore(spark, output_dir)
+    store, journal = Store(spark, output_dir), verdict_journal(spark, output_dir)
+    unjudged, registry = uploads, patients
+    held = None if held_back is None else held_back.select("upload_id")
     if is_rerun := journal.exists():
-        registry = with_records_added(patients, new_patient_records(journal.read()))
-        journal.append_any(_verdicts(journal.missing(uploads, "upload_id"), registry, held_back))
-        verdicts = journal.read().join(uploads, "upload_id", "left_semi")
-    else:
-        verdicts = journal.append(_verdicts(uploads, patients, held_back))
+        earlier, unjudged = journal.read(), journal.missing(uploads, "upload_id")
+        registry = with_records_added(patients, new_patient_records(earlier))
+        held_before = earlier.where(F.col("status") == HELD_BACK).select("upload_id")
+        held = held_before if held is None else held_before.union(held.join(earlier, "upload_id", "left_anti"))
 
-    history = journal.read()
-    rejected = history.where(~is_accepted()).select(*schemas.column_names(_FORM), F.col("status").alias("reason"))
-    if is_rerun or held_back is not None:
-        uploads = without_keys(uploads, history.where(F.col("status") == HELD_BACK).select("upload_id"))
     # Validating a second time is far cheaper than shuffling the bytes to meet their verdicts.
     path = F.concat(F.lit(landing.landed_root), "folder", F.lit("/"), "image_index")
-    images = validate(uploads).where(is_accepted()).select(path.alias("file_path"), "file_bytes")
+    sound = validate(uploads if held is None else without_keys(uploads, held)).where(is_accepted())
     concurrently(
         spark,
-        lambda: landing.land(images, again=False),
-        lambda: write_table(rejected, output_dir, "rejected_uploads"),
-        lambda: Store(spark, output_dir).start_with(PATIENTS, patients).record_patients(new_patient_records(history)),
+        lambda: journal.append(_verdicts(unjudged, registry, held)),
+        lambda: landing.land(sound.select(path.alias("file_path"), "file_bytes"), again=False),
+        lambda: store.start_with(PATIENTS, patients),
     )
 
+    history = journal.read()
+    verdicts = history.join(uploads, "upload_id", "left_semi") if is_rerun else history
+    rejected = history.where(~is_accepted()).select(*schemas.column_names(_FORM), F.col("status").alias("reason"))
+    concurrently(
+        spark,
+        lambda: write_table(rejected, output_dir, "rejected_uploads"),
+        lambda: store.record_patients(new_patient_records(history)),
+    )
     messages = _announcements(verdicts.where(is_accepted()).withColumn("hdfs_path", path))
     return IntakeResult(verdicts, (topic or FolderTopic(spark, output_dir)).publish(messages))
 

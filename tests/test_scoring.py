@@ -6,13 +6,13 @@ from collections import Counter
 
 import pytest
 
-from scanward.operators import decoding
+from scanward.operators import narrowing
 from scanward.operators.scorers import LinearScorer, NetworkScorer
 from scanward.operators.severity import CLEAR
 from scanward.plans import images, scoring, store, streams
 from scanward.plans.defaults import stored_labeller
 from scanward.sources.archive import Archive
-from scanward.sources.tables import read_table, table_in
+from scanward.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.awkward import moment
 from tests.support.brute_force import Model, as_text, json_object, path_of, stored_level
@@ -176,7 +176,8 @@ def test_the_scoring_stream_answers_every_message(spark, data_dir, pictures, mod
     results = read_table(spark, out, "predictions").drop("examined")
     assert_same_rows(Archive(spark, f"{out}/archive").read().select(*results.columns), results)
     malformed = [message for message in messages if json_object(message["payload"]) is None]
-    assert_same_rows(table_in(spark, out, "malformed_messages").read(), malformed)
+    set_aside = read_table(spark, out, "dead_letters").where("cause = 'malformed'")
+    assert_same_rows(set_aside.select(*messages[0]), malformed)
 
 
 def test_feed_and_score(spark, data_dir, files, pictures, model):
@@ -195,8 +196,8 @@ def test_feed_and_score(spark, data_dir, files, pictures, model):
 
 @pytest.mark.parametrize(("listed", "broadcast", "others"), [(200, 200, 9), (0, 200, 9), (0, 0, 9), (0, 0, 0)])
 def test_rows_get_the_newest_version_or_a_cause(spark, frame, folders, monkeypatch, listed, broadcast, others):
-    monkeypatch.setattr(decoding, "MOST_LISTED_PATHS", listed)
-    monkeypatch.setattr(decoding, "MOST_BROADCAST_PATHS", broadcast)
+    monkeypatch.setattr(narrowing, "MOST_LISTED_KEYS", listed)
+    monkeypatch.setattr(narrowing, "MOST_BROADCAST_KEYS", broadcast)
     versions = frame(
         "image_files",
         {"file_path": "/a.png", "modified_at": moment(2), "file_bytes": png_bytes(spotted([0]))},
