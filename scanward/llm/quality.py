@@ -64,7 +64,7 @@ def train_quality_model(
     require_between("sample_bytes", sample_bytes, 1)
     sample = _labelled_sample(docs, labels, sample_rows, sample_bytes, seed).collect()
     sample.sort(key=lambda row: row.draw)
-    bags = [bag for portion in portions([bytes(row.text) for row in sample]) for bag in _bags(portion)]
+    bags = _bags([bytes(row.text) for row in sample])
     return _fit(bags, [row.label for row in sample], np.random.default_rng(seed))
 
 
@@ -120,11 +120,25 @@ def _features(texts: list[bytes]) -> list[Sequences]:
 
 
 def _bags(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets and how many of its features fall into each."""
-    bags = []
-    for kinds in zip(*[kind.split() for kind in _features(texts)]):
-        buckets, counts = np.unique(np.concatenate(kinds).astype(np.int32), return_counts=True)
-        bags.append((buckets, counts.astype(np.min_scalar_type(counts.max()))))
+    """Each text's distinct buckets and how many of its features fall into each.
+
+    All of them lie in one block, whose memory goes back to the system afterwards; that of many small arrays does not.
+    The block's unused rest is never touched, and so takes none.
+    """
+    most_buckets = sum(min((len(GRAM_WIDTHS) + 2) * (len(text) + 2), 2**BUCKET_BITS) for text in texts)
+    rest, bags = np.empty(2 * most_buckets, np.int32), []
+
+    def in_block(values: np.ndarray) -> np.ndarray:
+        nonlocal rest
+        own, rest = np.split(rest, [math.ceil(values.nbytes / rest.itemsize)])
+        own = own.view(values.dtype)[: len(values)]
+        own[:] = values
+        return own
+
+    for portion in portions(texts):
+        for kinds in zip(*[kind.split() for kind in _features(portion)]):
+            buckets, counts = np.unique(np.concatenate(kinds).astype(np.int32), return_counts=True)
+            bags.append((in_block(buckets), in_block(counts.astype(np.min_scalar_type(counts.max())))))
     return bags
 
 
