@@ -73,7 +73,9 @@ class Store:
         log = self._log(collection)
         if as_of is not None:
             log = log.where(F.col("changed_at") <= (as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)))
-        current = changes.LOGS[collection].apply(Table(self.spark, declared.path, schema.toDDL()).read(), log)
+        # A compacted copy has only the declared columns, so the batches themselves are read.
+        whole, tags = Table(self.spark, declared.path, schema.toDDL()), declared.tags()
+        current = changes.LOGS[collection].apply(whole.read_batches(tags) if tags else whole.read(), log)
         return current.drop(*set(current.columns) - set(schema.names))
 
     def history(self) -> DataFrame:
