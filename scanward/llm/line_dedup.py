@@ -16,11 +16,16 @@ from scanward.arguments import require_between
 from scanward.functions.json_text import with_column_once
 from scanward.llm.expressions import hashed, let, shingles_at_each_word, whole_shingles
 from scanward.llm.set_filters import Threshold, possibly_similar, rare_prefixes
+from scanward.llm.set_partitions import agreeing_pairs, can_partition, indexing_keys, probing_keys
 from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches, row_key, unused_name
 from scanward.workspace import materialize
 
 # Lines that share a token with more lines than this are first compared with a few likely partners.
 CROWDED_FREQUENCY = 8
+# Partitioning pays for a line that would meet more partners than this for each of its tokens, provided that all such
+# lines together would meet more than that many. These numbers choose between two exact plans and change no result.
+BUSY_MEETINGS_PER_TOKEN = 4
+FEW_MEETINGS = 1_000_000
 
 
 def remove_repeated_lines(
@@ -118,7 +123,7 @@ def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scr
     """The `id` of those of the distinct sets (id, first, size, tokens) that are similar to an earlier one.
 
     One match settles a line. So where many lines share a token, each is first compared with the token's leaders,
-    and only the lines that are still unmatched then meet all earlier ones. Near copies are not paired up.
+    and only the lines that are still unmatched then look further. Near copies are not paired up.
     """
     postings = scratch.table(rare_prefixes(sets, threshold, scratch))
     is_crowded = F.col("frequency") > CROWDED_FREQUENCY
@@ -126,7 +131,38 @@ def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scr
     likely = _candidates(postings, postings.where(~is_crowded).unionByName(_leaders(crowded)))
     matched = scratch.table(_verified(likely, sets, threshold))
     unmatched = crowded.join(broadcast_if_small(matched), "id", "left_anti")
-    return matched.union(_verified(_candidates(unmatched, crowded), sets, threshold))
+    pairs = scratch.table(_remaining_candidates(unmatched, crowded, sets, threshold, scratch))
+    paired = scratch.side(pairs.select(F.explode(F.array("id", "earlier_id")).alias("id")).distinct())
+    return matched.union(_verified(pairs, sets.join(paired, "id", "left_semi"), threshold))
+
+
+def _remaining_candidates(
+    unmatched: DataFrame, crowded: DataFrame, sets: DataFrame, threshold: Threshold, scratch: Scratch
+) -> DataFrame:
+    """Those `_candidates` of the `unmatched` postings among the `crowded` ones that can match, and some more.
+
+    A line made of stock sentences has no rare token, and would meet a fixed share of all such lines. It meets only
+    those that also pass the partition filter, unless counting shows that this is no less work.
+    """
+    meetings = F.sum("frequency").alias("meetings")
+    # Later in a prefix, the positional filter turns away even partners of the same size.
+    by_line = unmatched.where("size <= reach").groupBy("id", "size").agg(meetings)
+    busy = by_line.where(F.col("meetings") > BUSY_MEETINGS_PER_TOKEN * F.col("size")).drop("size")
+    if not can_partition(threshold) or (busy.agg(F.sum("meetings")).first()[0] or 0) <= FEW_MEETINGS:
+        return _candidates(unmatched, crowded)
+
+    busy = scratch.side(busy)
+    their_tokens = scratch.side(unmatched.join(busy, "id", "left_semi").select("token").distinct())
+    partners = scratch.side(crowded.join(their_tokens, "token", "left_semi").select("id").distinct())
+    probes = scratch.table(probing_keys(sets.join(busy, "id", "left_semi"), threshold))
+    index = scratch.table(indexing_keys(sets.join(partners, "id", "left_semi"), threshold))
+    key_counts = scratch.table(index.groupBy("key").count())
+    hits = probes.join(key_counts, "key").groupBy("id").agg(F.sum("count").alias("hits"))
+    relieved = scratch.side(hits.join(busy, "id").where("hits < meetings").select("id"))
+    proposed = agreeing_pairs(probes.join(relieved, "id", "left_semi"), index, threshold)
+    directed = unmatched.join(scratch.table(proposed.toDF("id", "earlier_id")), "id")
+    others = unmatched.join(relieved, "id", "left_anti")
+    return _candidates(directed, crowded, "earlier_id").union(_candidates(others, crowded))
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
@@ -138,11 +174,12 @@ def _leaders(postings: DataFrame) -> DataFrame:
     return leaders.select("token", "frequency", "position", "earliest.*")
 
 
-def _candidates(postings: DataFrame, partners: DataFrame) -> DataFrame:
+def _candidates(postings: DataFrame, partners: DataFrame, *also_on: str) -> DataFrame:
     """The pairs (id, earlier_id) that pass the prefix, length and positional filters."""
-    pairs = postings.alias("own").join(partners.alias("other"), "token")
+    earlier = partners.withColumnRenamed("id", "earlier_id")
+    pairs = postings.alias("own").join(earlier.alias("other"), ["token", *also_on])
     passing = pairs.where("other.size <= own.reach AND own.size <= other.reach AND other.first < own.first")
-    return passing.select("own.id", F.col("other.id").alias("earlier_id")).distinct()
+    return passing.select("id", "earlier_id").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:

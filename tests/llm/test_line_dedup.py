@@ -3,8 +3,10 @@ from collections import Counter
 
 import pytest
 
-from scanward.llm import staging
+from scanward.llm import line_dedup, staging
 from scanward.llm.line_dedup import mark_repeated_lines, remove_repeated_lines
+from scanward.llm.set_filters import Threshold
+from scanward.llm.set_partitions import agreeing_pairs, indexing_keys, probing_keys
 from tests.llm.corpus import are_similar, documents, edited, shingle_set, with_clashing_columns, words
 
 
@@ -38,6 +40,47 @@ def test_a_line_goes_exactly_if_any_earlier_line_is_similar(spark, monkeypatch,
     assert sorted(cut.collect()) == sorted((doc_id, expected[doc_id]) for doc_id, _ in rows)
 
 
+def templated_lines(count: int) -> list[list[str]]:
+    """Made-up lines of 24 stock sentences with three choices each. Every tenth changes a few of an earlier one's."""
+    rng = random.Random(4)
+    stock = [[words(rng, rng.randrange(7, 14)) for _ in range(3)] for _ in range(24)]
+    lines = []
+    for number in range(count):
+        fresh = [rng.choice(choices) for choices in stock]
+        model, changed = rng.choice(lines) if number % 10 == 9 else fresh, rng.sample(range(24), 3)
+        lines.append([fresh[slot] if slot in changed else model[slot] for slot in range(24)])
+    return [[word for sentence in line for word in sentence] for line in lines]
+
+
+def test_lines_of_stock_sentences_are_matched_exactly_without_being_paired_up(spark, monkeypatch):
+    verify, verified = line_dedup._verified, []
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    lines = templated_lines(1_000)
+    sets = [frozenset(map(hash, shingle_set(line, 5))) for line in lines]
+    expected = {at for at, own in enumerate(sets) if any(are_similar(own, earlier, 80) for earlier in sets[:at])}
+    marked = mark_repeated_lines(documents(spark, list(enumerate(map(" ".join, lines)))))
+    assert {row.doc_id for row in marked.collect() if row.repeated_lines} == expected
+    assert 20 < len(expected) < 100
+    assert verified[-1] < 5 * len(lines)
+
+
+@pytest.mark.parametrize("percent", [55, 80, 100])
+def test_similar_sets_of_any_sizes_pass_the_partition_filter(spark, percent):
+    rng = random.Random(percent)
+    sets = [set(rng.sample(range(top), top - rng.randrange(top // 4 + 1))) for top in range(1, 70) for _ in range(3)]
+    rows = [(at, len(tokens), sorted(tokens)) for at, tokens in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "id bigint, size bigint, tokens array<bigint>")
+    threshold = Threshold.of(percent / 100)
+    met = agreeing_pairs(probing_keys(frame, threshold), indexing_keys(frame, threshold), threshold)
+    similar = {(a, b) for a, own in enumerate(sets) for b, other in enumerate(sets) if are_similar(own, other, percent)}
+    assert {(a, b) for a, b in similar if a != b} <= set(map(tuple, met.collect()))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [
         (None, "menu\nfirst"),
