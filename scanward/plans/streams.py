@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scanward.functions import labels
 from scanward.jobs import upkeep
+from scanward.jobs.dead_letters import DeadLetters
 from scanward.jobs.feed import feed_manifest
 from scanward.jobs.intake import take_in_uploads
 from scanward.jobs.shared_ingest import SharedIngest
@@ -79,6 +80,22 @@ def stream_dead_letters(
     return letters.where(F.col("source") == MAIN_SOURCE).drop("source", "prediction_id")
 
 
+def dead_letter_replay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str,
+    threshold: float = TRIAGE_THRESHOLD,
+    image_folder: str | ImageSource | None = None,
+    retry_unchanged: bool = False,
+) -> DataFrame:
+    """Score the dead letters in `store_dir` whose file has landed or changed since, and tell what became of each."""
+    letters = DeadLetters(ScoringStream(spark, store_dir))
+    images, labeller = image_source(spark, data_dir, image_folder), stored_labeller(spark, data_dir, threshold)
+    letters.replay(images, labeller, retry_unchanged=retry_unchanged)
+    return letters.outcomes()
+
+
 def shared_store_ingest(
     spark: SparkSession,
     data_dir: str,

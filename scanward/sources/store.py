@@ -60,6 +60,10 @@ class Store:
         """The latest state of all predictions, with where they came from, their `last_mark` and their `mark_count`."""
         return changes.current_predictions(self.stored[PREDICTIONS].read(), self._log(PREDICTIONS))
 
+    def predictions_of(self, rows: DataFrame) -> DataFrame:
+        """At least those `predictions` that a stored frame names by `prediction_id`, at the cost of little more."""
+        return self._current(WantedKeys(rows, "prediction_id"))
+
     def patients(self) -> DataFrame:
         return changes.current_patients(self.stored[PATIENTS].read(), self._log(PATIENTS))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from scanward.jobs.dead_letters import DeadLetters
 from scanward.sources.store import Store
 from scanward.sources.tables import Table
 from scanward.streaming.cases import ExaminedState, HighRiskAlerts, OverdueCases
@@ -28,5 +29,6 @@ def compact_stream_tables(spark: SparkSession, output_dir: str) -> None:
     """Merge the small files that streams and change logs leave in `output_dir`. The streams may keep running."""
     jobs = [job_class(spark, output_dir) for job_class in _APPENDING_JOBS]
     tables = [member for job in jobs for member in vars(job).values() if isinstance(member, Table | LatestRows)]
-    for table in (*tables, *Store(spark, output_dir).logs.values()):
+    attempts = DeadLetters(ScoringStream(spark, output_dir)).attempts
+    for table in (*tables, attempts, *Store(spark, output_dir).logs.values()):
         table.compact()
