@@ -54,7 +54,8 @@ class DeadLetters:
         """Every dead letter with its first `cause`, the number of `attempts` since, and its `status`.
 
         That is 'recovered' (by a replay or any other job, at `recovered_at`), 'withdrawn' (its prediction was deleted),
-        'unusable' (the message names no file), 'waiting' (for its file) or 'failing'. `last_cause` is why it last failed.
+        'unusable' (the message names no file), 'waiting' (for its file) or 'failing'. `last_cause` is that of its
+        latest failure.
         """
         letters = self.letters.read().select("source", "msg_offset", "prediction_id", "file_path", "cause")
         current = with_failure_flag(self.store.predictions_of(letters)).select("prediction_id", "failed")

@@ -29,8 +29,8 @@ def test_each_version_of_a_file_is_tried_once_even_across_a_crash(spark, frame,
     images.land(as_files(frame, {"/sound.png": PICTURE, "/cut.png": PICTURE[:99]}))
     announce(spark, topic, ["/sound.png", "/cut.png", "/late.png", "/late-empty.png", "/never.png", "/gone.png", ""])
     streams.stream_score_ingest(spark, folders["tiny"], topic=topic, image_folder=images, output_dir=out)
-    letters, labeller = DeadLetters(ScoringStream(spark, out)), stored_labeller(spark, folders["tiny"], TRIAGE_THRESHOLD)
-    store = letters.store
+    letters = DeadLetters(ScoringStream(spark, out))
+    store, labeller = letters.store, stored_labeller(spark, folders["tiny"], TRIAGE_THRESHOLD)
     store.record(alterations(with_before(store.predictions().where("hdfs_path = '/gone.png'")), DELETE))
     images.land(as_files(frame, {"/late.png": PICTURE, "/late-empty.png": b"", "/gone.png": PICTURE}))
 
