@@ -1,8 +1,11 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
+from scanward.llm import mixing
 from scanward.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from tests.llm.corpus import with_clashing_columns
 
@@ -50,6 +53,24 @@ def test_short_and_long_documents_are_equally_likely_to_be_taken(spark):
     assert dict(plan.groupBy("size").avg("copies").collect()) == pytest.approx({1: 0.3, 20: 0.3}, abs=0.03)
 
 
+def test_a_node_settles_as_the_pivotal_method_does_in_exact_fractions():
+    rng = random.Random(3)
+    sizes = [rng.randint(1, 50) for _ in range(200)]
+    shares, coins = ([rng.random() for _ in sizes] for _ in range(2))
+    held, pivot = [Fraction(share) * size for share, size in zip(shares, sizes)], 0
+    for at in range(1, len(sizes)):
+        gain, loss = min(sizes[pivot] - held[pivot], held[at]), min(held[pivot], sizes[at] - held[at])
+        moved = gain if coins[at] < loss / (gain + loss) else -loss
+        held[pivot], held[at] = held[pivot] + moved, held[at] - moved
+        pivot = at if held[pivot] in (0, sizes[pivot]) else pivot
+    node = [
+        {"source": "a", "doc_id": at, "source_docs": 200, "words": size, "copies": share, "node": 0, "coin": coin}
+        for at, (size, share, coin) in enumerate(zip(sizes, shares, coins))
+    ]
+    settled = pa.Table.from_batches(mixing._settle_nodes(pa.Table.from_pylist(node).to_batches(64))).sort_by("doc_id")
+    assert settled["copies"].to_pylist() == pytest.approx([float(words / size) for words, size in zip(held, sizes)])
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [
         (1, "a", "x y"),

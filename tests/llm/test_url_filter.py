@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from scanward.llm import url_filter
 from scanward.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 
 LABELLED = "url string, blocked boolean"
@@ -20,6 +22,19 @@ def neutral(spark):
     return train_url_model(spark.createDataFrame([(None, True), ("http://a.test", None)], LABELLED))
 
 
+def test_training_reaches_the_optimum_that_newtons_method_finds():
+    rng = np.random.default_rng(5)
+    design = rng.normal(size=(300, 6)) * (rng.random((300, 6)) < 0.5)
+    targets = (design @ np.linspace(-1, 1, 6) > rng.logistic(size=300)).astype(float)
+    optimum = np.zeros(6)
+    for _ in range(20):
+        fitted = 1 / (1 + np.exp(-design @ optimum))
+        curvature = design.T * fitted * (1 - fitted) @ design + url_filter.PENALTY * np.eye(6)
+        optimum -= np.linalg.solve(curvature, design.T @ (fitted - targets) + url_filter.PENALTY * optimum)
+    rows, columns = design.nonzero()
+    assert url_filter._fit(rows, columns, design[rows, columns], targets, 6) == pytest.approx(optimum, abs=1e-4)
+
+
 def test_the_longest_fitting_rule_decides(spark, neutral):
     expected = {
         "https://WWW.Example.NET/en/a?b=/c#d": ("www.example.net", "/en/a", "example.net/en/", ALLOW),
