@@ -84,13 +84,19 @@ def dead_letter_replay(
     spark: SparkSession,
     data_dir: str,
     *,
-    store_dir: str,
+    store_dir: str | None = None,
     threshold: float = TRIAGE_THRESHOLD,
     image_folder: str | ImageSource | None = None,
     retry_unchanged: bool = False,
 ) -> DataFrame:
-    """Score the dead letters in `store_dir` whose file has landed or changed since, and tell what became of each."""
-    letters = DeadLetters(ScoringStream(spark, store_dir))
+    """Score the dead letters in `store_dir` whose file has landed or changed since, and tell what became of each.
+
+    The store's scoring stream may keep running. Without `store_dir`, the announcements are first scored into a new one.
+    """
+    folder = run_folder(spark, store_dir)
+    if store_dir is None:
+        stream_score_ingest(spark, data_dir, threshold=threshold, image_folder=image_folder, output_dir=folder)
+    letters = DeadLetters(ScoringStream(spark, folder))
     images, labeller = image_source(spark, data_dir, image_folder), stored_labeller(spark, data_dir, threshold)
     letters.replay(images, labeller, retry_unchanged=retry_unchanged)
     return letters.outcomes()

@@ -15,7 +15,7 @@ from scanward.sources.topics import FolderTopic
 from scanward.streaming.scoring import ScoringStream
 from tests.support.compare import assert_same_rows
 from tests.support.pictures import png_bytes
-from tests.test_dead_letters import announce, as_files
+from tests.test_dead_letters import announce, as_files, expected_letters
 
 PICTURE = png_bytes(np.random.default_rng(1).integers(0, 256, (64, 64), dtype=np.uint8))
 
@@ -24,6 +24,16 @@ def by_path(outcomes) -> dict:
     return {row.file_path: (row.status, row.attempts, row.last_cause) for row in outcomes.collect()}
 
 
+def test_letters_keep_their_causes_while_no_file_changes(spark, folders, tmp_path):
+    statuses = {"malformed": "unusable", "no_path": "unusable", "no_file": "waiting"}
+    expected = [
+        (row["msg_offset"], statuses.get(row["cause"], "failing"), int(row["cause"] not in statuses), row["cause"])
+        for row in expected_letters(spark, folders["awkward"], tmp_path)
+    ]
+    outcomes = streams.dead_letter_replay(spark, folders["awkward"])
+    assert sorted(outcomes.select("msg_offset", "status", "attempts", "last_cause").collect()) == sorted(expected)
+
+
 def test_each_version_of_a_file_is_tried_once_even_across_a_crash(spark, frame, folders, out, monkeypatch):
     topic, images = FolderTopic(spark, out), ImageStore(spark, out)
     images.land(as_files(frame, {"/sound.png": PICTURE, "/cut.png": PICTURE[:99]}))
