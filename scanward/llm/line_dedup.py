@@ -125,7 +125,7 @@ def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scr
     One match settles a line. So where many lines share a token, each is first compared with the token's leaders,
     and only the lines that are still unmatched then look further. Near copies are not paired up.
     """
-    postings = scratch.table(rare_prefixes(sets, threshold, scratch))
+    postings = scratch.table(rare_prefixes(sets, threshold, scratch, bundle=True))
     is_crowded = F.col("frequency") > CROWDED_FREQUENCY
     crowded = postings.where(is_crowded)
     likely = _candidates(postings, postings.where(~is_crowded).unionByName(_leaders(crowded)))

@@ -63,19 +63,20 @@ def possibly_similar(sets: DataFrame, threshold: Threshold, scratch: Scratch) ->
     return counted.where(F.col("matches") >= needed).drop("matches")
 
 
-def rare_prefixes(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
+def rare_prefixes(sets: DataFrame, threshold: Threshold, scratch: Scratch, *, bundle: bool = False) -> DataFrame:
     """The prefixes of distinct `sets` (id, size, tokens, ...) in order of rarity.
 
     In place of `tokens`, each row has a `token` with its `frequency`, `position` and `reach`. Tokens of just one set
     come first; they use up positions but get no rows. Two rows of a token pass both the length and the positional
-    filter if each one's size is within the other's reach.
+    filter if each one's size is within the other's reach. With `bundle`, for which the ids must be random hashes,
+    all tokens that occur in just the same sets share one row.
     """
+    postings = _bundled_postings(sets, scratch) if bundle else _shared_postings(sets, "tokens", scratch)
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), F.desc("token"))
     remaining = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     size, position = F.col("size"), F.col("position")
     return (
-        _shared_postings(sets, "tokens", scratch)
-        .withColumn("remaining", remaining)
+        postings.withColumn("remaining", remaining)
         .join(broadcast_if_small(sets.drop("tokens")), "id")
         .withColumn("position", size - F.col("remaining"))
         .where(position <= threshold.spare(size))
@@ -103,6 +104,24 @@ def _shared_postings(sets: DataFrame, tokens: str, scratch: Scratch) -> DataFram
     return of_two.unionByName(of_more.withColumn("weight", F.lit(1)))
 
 
+def _bundled_postings(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """`_shared_postings` of distinct sets, in which the lowest token of the same holders stands for all of them.
+
+    A passage that many sets share then takes one row for each set, not one for each of its shingles too.
+    """
+    postings = sets.select(F.explode("tokens").alias("token"), "id")
+    counts = F.count("*").alias("frequency"), F.bit_xor("id").alias("holders")
+    bundles = scratch.table(
+        postings.groupBy("token")
+        .agg(*counts)
+        .where("frequency > 1")
+        .groupBy("frequency", "holders")
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+        .drop("holders")
+    )
+    return join_rare_matches(postings, bundles, "token")
+
+
 def _screening_matches(size: Size) -> Size:
     return 1 + _quotient(size, TOKENS_PER_EXTRA_MATCH)
 

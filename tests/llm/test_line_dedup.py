@@ -5,7 +5,7 @@ import pytest
 
 from scanward.llm import line_dedup, staging
 from scanward.llm.line_dedup import mark_repeated_lines, remove_repeated_lines
-from scanward.llm.set_filters import Threshold
+from scanward.llm.set_filters import Threshold, rare_prefixes
 from scanward.llm.set_partitions import agreeing_pairs, indexing_keys, probing_keys
 from tests.llm.corpus import are_similar, documents, edited, shingle_set, with_clashing_columns, words
 
@@ -81,6 +81,21 @@ def test_similar_sets_of_any_sizes_pass_the_partition_filter(spark, percent):
     assert {(a, b) for a, b in similar if a != b} <= set(map(tuple, met.collect()))
 
 
+def test_bundled_prefixes_take_fewer_rows_and_pair_all_similar_sets(spark):
+    rng, threshold = random.Random(6), Threshold.of(0.8)
+    passages = [[rng.getrandbits(63) for _ in range(rng.randrange(1, 20))] for _ in range(12)]
+    distinct = {frozenset(sum(rng.sample(passages, rng.randrange(1, 12)), [])) for _ in range(200)}
+    sets = {rng.getrandbits(63): tokens for tokens in distinct}
+    rows = [(key, key, len(tokens), list(tokens)) for key, tokens in sets.items()]
+    frame = spark.createDataFrame(rows, "id bigint, first bigint, size bigint, tokens array<bigint>")
+    with staging.Scratch(spark) as scratch:
+        plain, bundled = (rare_prefixes(frame, threshold, scratch, bundle=bundle) for bundle in (False, True))
+        assert 3 * bundled.count() < plain.count()
+        paired = set(map(tuple, line_dedup._candidates(bundled, bundled).collect()))
+    similar = {(a, b) for a in sets for b in sets if b < a and are_similar(sets[a], sets[b], 80)}
+    assert similar and similar <= paired
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [
         (None, "menu\nfirst"),
