@@ -80,16 +80,18 @@ def _repeated_places(texts: DataFrame, width: int, threshold: Threshold, scratch
     lowest = F.slice("tokens", 1, threshold.screening_length(F.col("size")).cast("int"))
     lines = scratch.table(_token_sets(every_line, width).select("place", "id", "size", lowest.alias("lowest")))
 
-    suspect_lines = _first_lines(texts, possibly_similar(lines, threshold, scratch), scratch)
+    # A set so small that one more token takes it below the threshold can only match its copies.
+    tolerant = lines.where(threshold.reach(F.col("size"), 0) > F.col("size"))
+    suspect_lines = _first_lines(texts, possibly_similar(tolerant, threshold, scratch), scratch)
     suspects = scratch.table(_token_sets(suspect_lines, width))
     matched = _sets_with_earlier_match(suspects.withColumnRenamed("place", "first"), threshold, scratch)
 
-    def places_of(ids: DataFrame) -> DataFrame:
-        return join_rare_matches(lines.select("id", "place"), scratch.table(ids), "id")
+    def places_of(ids: DataFrame, among: DataFrame) -> DataFrame:
+        return join_rare_matches(among.select("id", "place"), scratch.table(ids), "id")
 
-    copies = scratch.table(places_of(lines.groupBy("id").count().where("count > 1").select("id")))
+    copies = scratch.table(places_of(lines.groupBy("id").count().where("count > 1").select("id"), lines))
     later_copies = copies.join(scratch.side(_first_places(copies)), "id").where("place != first")
-    return later_copies.select("place").union(places_of(matched).select("place"))
+    return later_copies.select("place").union(places_of(matched, suspects).select("place"))
 
 
 def _first_places(lines: DataFrame) -> DataFrame:

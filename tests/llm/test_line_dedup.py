@@ -96,6 +96,12 @@ def test_bundled_prefixes_take_fewer_rows_and_pair_all_similar_sets(spark):
     assert similar and similar <= paired
 
 
+def test_the_shortest_lines_that_can_match_without_being_copies(spark):
+    texts = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
+    marked = mark_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert [row.doc_id for row in marked.collect() if row.repeated_lines] == [1]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [
         (None, "menu\nfirst"),
