@@ -4,10 +4,14 @@ A line's tokens are its distinct word shingles, in lower case; with `shingle_wor
 with fewer words than a shingle is one token. A line is repeated if any earlier line, itself repeated or not, reaches
 the Jaccard threshold with it. Lines are ordered by `doc_id` and then by their place in the text. Tokens and sets are
 compared by 64-bit hashes.
+
+By default everything runs in the JVM. With `numpy_shingles`, Python workers turn the lines into tokens, which gives
+the same result in less CPU time; the join itself stays as it is.
 """
 
 import functools
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +19,8 @@ from pyspark.sql import functions as F
 from scanward.arguments import require_between
 from scanward.functions.json_text import with_column_once
 from scanward.llm.expressions import hashed, let, shingles_at_each_word, whole_shingles
-from scanward.llm.set_filters import Threshold, possibly_similar, rare_prefixes
+from scanward.llm.line_tokens import shingle_set
+from scanward.llm.set_filters import Size, Threshold, possibly_similar, rare_prefixes
 from scanward.llm.set_partitions import agreeing_pairs, can_partition, indexing_keys, probing_keys
 from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches, row_key, unused_name
 from scanward.workspace import materialize
@@ -29,14 +34,21 @@ FEW_MEETINGS = 1_000_000
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, drop_emptied: bool = False
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    drop_emptied: bool = False,
+    numpy_shingles: bool = False,
 ) -> DataFrame:
     """`docs` with all its columns and the repeated lines cut from `text`; see `mark_repeated_lines`.
 
     With `drop_emptied`, a document that thereby loses all its words goes altogether.
     """
     marks = unused_name(docs, "repeated_lines")
-    marked = mark_repeated_lines(docs, shingle_words=shingle_words, threshold=threshold, name=marks)
+    marked = mark_repeated_lines(
+        docs, shingle_words=shingle_words, threshold=threshold, name=marks, numpy_shingles=numpy_shingles
+    )
     if drop_emptied:
         lines_with_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D][^\n]*"))
         marked = marked.where((F.size(marks) == 0) | (F.size(marks) < lines_with_words))
@@ -44,7 +56,12 @@ def remove_repeated_lines(
 
 
 def mark_repeated_lines(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, name: str = "repeated_lines"
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    name: str = "repeated_lines",
+    numpy_shingles: bool = False,
 ) -> DataFrame:
     """Every row of `docs` (doc_id, text) with the numbers of its repeated lines, from 0, as the column `name`.
 
@@ -56,8 +73,9 @@ def mark_repeated_lines(
     require_between("shingle_words", shingle_words, 1, 16)
     key, numbers = unused_name(docs, f"{name}_key"), unused_name(docs, f"{name}_numbers")
     texts = docs.select(row_key().alias("key"), "text")
+    token_sets = functools.partial(_numpy_token_sets if numpy_shingles else _token_sets, width=shingle_words)
     with Scratch(docs.sparkSession) as scratch:
-        places = _repeated_places(texts, shingle_words, Threshold.of(threshold), scratch)
+        places = _repeated_places(texts, token_sets, Threshold.of(threshold), scratch)
         by_row = places.groupBy("place.key").agg(F.sort_array(F.collect_set("place.line_no")))
         by_row = materialize(by_row.toDF(key, numbers))
     marked = docs.join(broadcast_if_small(by_row), row_key() == F.col(key), "left")
@@ -74,16 +92,18 @@ def without_lines(text: Column | str, line_numbers: Column | str) -> Column:
     return F.coalesce(F.when(F.size(line_numbers) > 0, let(F.split(text, "\n"), kept)), text)
 
 
-def _repeated_places(texts: DataFrame, width: int, threshold: Threshold, scratch: Scratch) -> DataFrame:
+def _repeated_places(
+    texts: DataFrame, token_sets: Callable[..., DataFrame], threshold: Threshold, scratch: Scratch
+) -> DataFrame:
     """The `place` (key, line_no) of every repeated line. Lines with equal sets enter the join once, as their first."""
     every_line = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lowest = F.slice("tokens", 1, threshold.screening_length(F.col("size")).cast("int"))
-    lines = scratch.table(_token_sets(every_line, width).select("place", "id", "size", lowest.alias("lowest")))
+    prefixes = token_sets(every_line, wanted=threshold.screening_length).withColumnRenamed("tokens", "lowest")
+    lines = scratch.table(prefixes).where("size > 0")
 
     # A set so small that one more token takes it below the threshold can only match its copies.
     tolerant = lines.where(threshold.reach(F.col("size"), 0) > F.col("size"))
     suspect_lines = _first_lines(texts, possibly_similar(tolerant, threshold, scratch), scratch)
-    suspects = scratch.table(_token_sets(suspect_lines, width))
+    suspects = scratch.table(token_sets(suspect_lines, wanted=lambda size: size))
     matched = _sets_with_earlier_match(suspects.withColumnRenamed("place", "first"), threshold, scratch)
 
     def places_of(ids: DataFrame, among: DataFrame) -> DataFrame:
@@ -106,8 +126,11 @@ def _first_lines(texts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFr
     return texts.join(scratch.side(wanted), "key").select("key", numbered).distinct()
 
 
-def _token_sets(lines: DataFrame, width: int) -> DataFrame:
-    """From (key, line_no, line) to (place, id, size, tokens) for the lines with words; `id` is a hash of the set."""
+def _token_sets(lines: DataFrame, width: int, wanted: Callable[[Size], Size]) -> DataFrame:
+    """From (key, line_no, line) to (place, id, size, tokens) for the lines with words.
+
+    `id` is a hash of the whole set, of which the `wanted(size)` lowest tokens are given.
+    """
     # Splitting at a blank needs no pattern matcher, so only lines with other white space are run through one.
     line = F.col("line")
     is_irregular = functools.reduce(operator.or_, map(line.contains, ("  ", "\t", "\v", "\f", "\r")))
@@ -118,7 +141,13 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     sets = with_column_once(started, "tokens", F.array_distinct(F.sort_array(whole_shingles(F.col("started"), width))))
     return sets.selectExpr(
         "struct(key, line_no) AS place", "xxhash64(tokens) AS id", "bigint(size(tokens)) AS size", "tokens"
-    )
+    ).withColumn("tokens", F.slice("tokens", 1, wanted(F.col("size")).cast("int")))
+
+
+def _numpy_token_sets(lines: DataFrame, width: int, wanted: Callable[[Size], Size]) -> DataFrame:
+    """`_token_sets` with other hashes. Lines of white space stay in, with the size 0."""
+    tokens = shingle_set(F.lower("line"), width, wanted).alias("set")
+    return lines.where("line != ''").select(F.struct("key", "line_no").alias("place"), tokens).select("place", "set.*")
 
 
 def _sets_with_earlier_match(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:

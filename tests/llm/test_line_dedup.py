@@ -24,8 +24,11 @@ def corpus() -> list[tuple[int, str]]:
     return list(zip(rng.sample(range(-20, 900), len(texts)), texts))
 
 
+@pytest.mark.parametrize("numpy_shingles", [False, True])
 @pytest.mark.parametrize("width, percent, broadcast_bytes", [(5, 80, 0), (1, 75, 10**7)])
-def test_a_line_goes_exactly_if_any_earlier_line_is_similar(spark, monkeypatch, width, percent, broadcast_bytes):
+def test_a_line_goes_exactly_if_any_earlier_line_is_similar(
+    spark, monkeypatch, width, percent, broadcast_bytes, numpy_shingles
+):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", broadcast_bytes)
     rows, seen, expected = corpus(), [], {}
     for doc_id, text in sorted(rows):
@@ -36,7 +39,8 @@ def test_a_line_goes_exactly_if_any_earlier_line_is_similar(spark, monkeypatch,
             seen.append(tokens)
         expected[doc_id] = "\n".join(kept)
     rows += rows[::3]
-    cut = remove_repeated_lines(documents(spark, rows), shingle_words=width, threshold=percent / 100)
+    docs = documents(spark, rows)
+    cut = remove_repeated_lines(docs, shingle_words=width, threshold=percent / 100, numpy_shingles=numpy_shingles)
     assert sorted(cut.collect()) == sorted((doc_id, expected[doc_id]) for doc_id, _ in rows)
 
 
@@ -102,7 +106,16 @@ def test_the_shortest_lines_that_can_match_without_being_copies(spark):
     assert [row.doc_id for row in marked.collect() if row.repeated_lines] == [1]
 
 
-def test_odd_rows_have_their_stated_results(spark):
+def test_numpy_shingles_tell_all_words_apart_and_accept_lines_without_any(spark):
+    spellings = ["a", "a\0", "\0a", "abcdefgh", "abcdefgh\0", "abcdefgh12345678", "12345678abcdefgh", "é" * 100_000]
+    texts = [*spellings, "é" * 99_999 + "è", "É" * 100_000]
+    marked = mark_repeated_lines(documents(spark, list(enumerate(texts))), numpy_shingles=True)
+    assert [row.doc_id for row in marked.collect() if row.repeated_lines] == [len(texts) - 1]
+    assert mark_repeated_lines(documents(spark, [(1, " \n\t")]), numpy_shingles=True).first().repeated_lines == []
+
+
+@pytest.mark.parametrize("numpy_shingles", [False, True])
+def test_odd_rows_have_their_stated_results(spark, numpy_shingles):
     rows = [
         (None, "menu\nfirst"),
         (1, "Menu\n\nown\nown"),
@@ -113,7 +126,7 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, ""),
     ]
     docs = with_clashing_columns(documents(spark, rows))
-    cut = remove_repeated_lines(docs, drop_emptied=True)
+    cut = remove_repeated_lines(docs, drop_emptied=True, numpy_shingles=numpy_shingles)
     assert cut.columns == docs.columns
     expected = [(None, "menu\nfirst"), (1, "\nown"), (2, "twin"), (2, "twin"), (4, None), (5, "")]
     assert Counter(row[:2] for row in cut.collect()) == Counter(expected)
