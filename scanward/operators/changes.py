@@ -14,6 +14,7 @@ A patient's record is an 'insert' with all the patient's fields, or a 'delete'.
 """
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -140,6 +141,37 @@ def weighted(predictions: DataFrame) -> DataFrame:
     return predictions.withColumns({"weight": F.lit(1), "changed_at": F.lit(None).cast("timestamp")})
 
 
+def logged_by(moment: datetime | None) -> Column:
+    """Whether a record had taken effect at `moment`, which is UTC unless it has a zone. Without one, all have."""
+    if moment is None:
+        return F.lit(True)
+    return F.col("changed_at") <= (moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+
+def net_changes(stored: DataFrame, log: DataFrame, since: datetime, until: datetime | None = None) -> DataFrame:
+    """One row for each prediction whose state at `until` differs from that at `since`, with its later state.
+
+    `change` is the first that applies of 'deleted', 'examined', 'reopened', 'relabelled' and 'reexamined'.
+    `record_count` counts its records in between. Changes that cancel out give no row, nor does clearing a flag that
+    was never set.
+    """
+    log = log.where(logged_by(until))
+    touched = log.where(~logged_by(since)).groupBy("prediction_id").agg(F.count("*").alias("record_count"))
+    cases = stored.select("prediction_id", "patient_id", *_STATE).join(touched, "prediction_id")
+    earlier = with_before(current_predictions(cases, log.where(logged_by(since)))).drop(*_STATE)
+    later = current_predictions(cases, log).select("prediction_id", *_STATE, F.lit(True).alias("remains"))
+    was_done, is_done = (F.col(flag).eqNullSafe(True) for flag in ("before.examined", "examined"))
+    change = (
+        F.when(F.isnull("remains"), "deleted")
+        .when(is_done & ~was_done, "examined")
+        .when(was_done & ~is_done, "reopened")
+        .when(~F.equal_null("predicted_label", "before.predicted_label"), "relabelled")
+        .when(is_done & ~F.equal_null("examined_at", "before.examined_at"), "reexamined")
+    )
+    compared = earlier.join(later, "prediction_id", "left").withColumn("change", change).dropna(subset="change")
+    return compared.select("prediction_id", "patient_id", "change", *_STATE, "record_count")
+
+
 def prediction_history(stored: DataFrame, log: DataFrame) -> DataFrame:
     """Every version of every prediction: 0 as it was 'stored', then one for each change, in order of time.
 

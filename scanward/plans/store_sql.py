@@ -97,6 +97,32 @@ SELECT p.* REPLACE (
 FROM predictions AS p LEFT JOIN marks AS m USING (prediction_id)
 """
 
+STORE_NET_CHANGES = """
+WITH marks AS (
+    SELECT DISTINCT *, epoch(marked_at) > epoch(TIMESTAMP '2024-01-16') AS is_new
+    FROM examined_marks
+    WHERE regexp_full_match(prediction_id, '[0-9a-fA-F]{24}') AND epoch(marked_at) <= epoch(TIMESTAMP '2024-01-31')
+),
+touched AS (
+    SELECT prediction_id, count(*) FILTER (is_new) AS record_count,
+        last(examined ORDER BY marked_at, mark_id) AS new_flag, max(marked_at) AS new_time,
+        last(examined ORDER BY marked_at, mark_id) FILTER (NOT is_new) AS old_flag,
+        max(marked_at) FILTER (NOT is_new) AS old_time
+    FROM marks
+    GROUP BY prediction_id
+    HAVING record_count > 0
+),
+compared AS (
+    SELECT prediction_id, patient_id,
+        CASE WHEN new_flag != coalesce(old_flag, p.examined, false) THEN IF(new_flag, 'examined', 'reopened')
+            WHEN new_flag AND new_time IS DISTINCT FROM coalesce(old_time, p.examined_at) THEN 'reexamined'
+        END AS change,
+        new_flag AS examined, CASE WHEN new_flag THEN new_time END AS examined_at, predicted_label, record_count
+    FROM predictions AS p JOIN touched USING (prediction_id)
+)
+SELECT * FROM compared WHERE change IS NOT NULL
+"""
+
 # Each patient id's requests are replayed one by one on the list of its current records.
 STORE_CHANGE_HISTORY = f"""
 WITH RECURSIVE requests AS (

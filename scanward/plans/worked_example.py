@@ -102,6 +102,10 @@ def store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.store_as_of(spark, data_dir, as_of=MID_MONTH)
 
 
+def store_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.store_net_changes(spark, data_dir, since=MID_MONTH, until=AS_OF)
+
+
 def live_store_monitor(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     return streams.live_store_monitor(spark, data_dir, as_of=AS_OF, output_dir=output_dir, interval=None)
 

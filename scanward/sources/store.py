@@ -1,6 +1,6 @@
 """The results store and the patient registry of one folder, with the logs of their changes."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,14 +74,18 @@ class Store:
         found = self.spark.read.parquet(escape_glob(declared.path), mergeSchema=True, recursiveFileLookup=True).schema
         schema = StructType.fromDDL(declared.schema)
         schema = StructType([*schema, *(field for field in found if field.name not in schema.names)])
-        log = self._log(collection)
-        if as_of is not None:
-            log = log.where(F.col("changed_at") <= (as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)))
+        log = self._log(collection).where(changes.logged_by(as_of))
         # A compacted copy has only the declared columns, so the batches themselves are read.
         whole, tags = Table(self.spark, declared.path, schema.toDDL()), declared.tags()
         current = changes.LOGS[collection].apply(whole.read_batches(tags) if tags else whole.read(), log)
         return current.drop(*set(current.columns) - set(schema.names))
 
+    def net_changes(self, since: datetime, until: datetime | None = None) -> DataFrame:
+        """The `net_changes` of the predictions. Only those with a record in that time are fetched and shuffled."""
+        stored, log = self.stored[PREDICTIONS].read(), self._log(PREDICTIONS)
+        wanted = WantedKeys(log.where(changes.logged_by(until) & ~changes.logged_by(since)), "prediction_id")
+        return changes.net_changes(wanted.narrow(stored), wanted.narrow(log), since, until)
+
     def history(self) -> DataFrame:
         """One row for every version of every document, and the time from which and until which it was valid."""
         of_predictions, of_patients = (
