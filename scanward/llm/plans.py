@@ -50,7 +50,7 @@ def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, and how many lines it lost."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = line_dedup.mark_repeated_lines(docs, numpy_shingles=True)
+    marked = line_dedup.mark_repeated_lines(docs)
     return marked.select(
         "doc_id",
         line_dedup.without_lines("text", "repeated_lines").alias("text"),
