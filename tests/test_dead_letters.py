@@ -128,6 +128,23 @@ def test_a_backlog_is_scored_in_bounded_portions(spark, frame, folders, tmp_path
     assert all(file.endswith(".jpg") == in_place for load in loads for file in load)
 
 
+def test_many_landed_pictures_share_few_tasks(spark, frame, tmp_path):
+    folder, jpeg = ImageFolder(spark, str(tmp_path)), java_encode(spark, spotted([], side=32), "jpeg")
+    folder.land(as_files(frame, {f"{tmp_path}/{n}/scan.jpg": jpeg for n in range(400)}))
+    files, tracker = folder.read(spark), spark.sparkContext.statusTracker()
+    settings = spark.conf.getAll
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "landed pictures")
+    try:
+        assert [row.width for row in images.scan_files(files).collect()] == [32] * 400
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("landed pictures"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 3 * spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
+
+
 def test_a_folder_is_listed_by_tasks_with_its_empty_files(spark, frame, tmp_path):
     jpeg, folder = java_encode(spark, spotted([], side=32), "jpeg"), ImageFolder(spark, str(tmp_path))
     png = png_bytes(spotted([], side=64))
