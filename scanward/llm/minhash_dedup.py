@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from scanward.arguments import require_between
 from scanward.llm.sequences import Sequences, map_texts
 from scanward.llm.set_filters import Threshold, rare_prefixes
-from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches, row_key, unused_name
+from scanward.llm.staging import Scratch, broadcast_if_small, row_key, unused_name
 from scanward.llm.tensored_bands import TensoredBands, with_table_keys
 from scanward.operators.components import connected_components
 from scanward.workspace import materialize
 
 MISS_PROBABILITY = 1e-5
 
+# A dozen side tables grow with the corpus. Together they would fill the driver, while their joins shuffle little.
+_BROADCAST_BYTES = 8 * 1024 * 1024
+
 
 def minhash_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, miss_probability: float = MISS_PROBABILITY
@@ -38,7 +41,7 @@ def minhash_groups(
     Rows are linked by their texts alone, so a repeated id links nothing and repeated rows get the same result. A null
     id names a group only if that has no other. Other columns are ignored, and an empty table gives an empty result.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, _BROADCAST_BYTES) as scratch:
         rows = _grouped_rows(docs, shingle_words, threshold, miss_probability, scratch)
         return materialize(rows.selectExpr("key.doc_id", "size AS n_shingles", "component_id", "kept"))
 
@@ -48,7 +51,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `minhash_groups` keeps."""
     key = unused_name(docs, "dropped")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, _BROADCAST_BYTES) as scratch:
         rows = _grouped_rows(docs, shingle_words, threshold, miss_probability, scratch)
         dropped = materialize(rows.where("NOT kept").select(F.col("key").alias(key)).distinct())
     return docs.join(broadcast_if_small(dropped), row_key() == F.col(key), "left_anti")
@@ -68,13 +71,13 @@ def _grouped_rows(
     # Few documents are suspects, so shingling them again is cheaper than storing the shingles of all.
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     shingled = (
-        join_rare_matches(texts, suspects.select("text_hash", "id"), "text_hash")
+        scratch.join_rare_matches(texts, suspects.select("text_hash", "id"), "text_hash")
         .dropDuplicates(["id"])
         .select("id", _tokens("text", width).alias("tokens"))
     )
     components = _BucketSearch(suspects, scratch.table(shingled), limit, scratch).components()
 
-    grouped = worded.select("key", "id").join(broadcast_if_small(components), "id", "left")
+    grouped = worded.select("key", "id").join(scratch.broadcast_if_small(components), "id", "left")
     group = F.coalesce("component", "id").alias("group")
     names = scratch.side(
         grouped.groupBy(group)
@@ -84,7 +87,7 @@ def _grouped_rows(
     )
     component_id = F.coalesce("name", "key.doc_id")
     return (
-        rows.join(broadcast_if_small(components), "id", "left")
+        rows.join(scratch.broadcast_if_small(components), "id", "left")
         .select("key", "size", group)
         .join(names, "group", "left")
         .withColumns({"component_id": component_id, "kept": component_id.eqNullSafe(F.col("key.doc_id"))})
@@ -101,7 +104,7 @@ def _with_shared_halves(rows: DataFrame, bands: TensoredBands, scratch: Scratch)
     shared = scratch.table(postings.groupBy("half").count().where("count > 1"))
     is_left = F.col("number") < bands.halves
     return (
-        join_rare_matches(postings, shared, "half")
+        scratch.join_rare_matches(postings, shared, "half")
         .groupBy("id", "size", "text_hash")
         .agg(
             F.collect_list(F.when(is_left, F.col("half"))).alias("left"),
@@ -126,7 +129,7 @@ class _BucketSearch:
             .agg(F.count("*").alias("members"), F.max_by("id", "typicality").alias("other_id"))
             .where("members > 1")
         )
-        with_leaders = self.entries.join(broadcast_if_small(buckets), "bucket").where("id != other_id")
+        with_leaders = self.entries.join(self.scratch.broadcast_if_small(buckets), "bucket").where("id != other_id")
         components = self._merged(self.sets.select("id", F.col("id").alias("component")), with_leaders)
 
         placed = with_table_keys(self.sets.select("id", "left", "right").join(components, "id"))
@@ -138,8 +141,8 @@ class _BucketSearch:
         )
         if contested.isEmpty():
             return components
-        entries = self.scratch.table(join_rare_matches(self.entries.drop("typicality"), contested, "bucket"))
-        return self._merged(components, self._remaining_pairs(entries, components))
+        entries = self.scratch.join_rare_matches(self.entries.drop("typicality"), contested, "bucket")
+        return self._merged(components, self._remaining_pairs(self.scratch.table(entries), components))
 
     def _remaining_pairs(self, entries: DataFrame, components: DataFrame) -> DataFrame:
         """(id, other_id) for at least the similar sets of different components that share a bucket of `entries`.
@@ -153,7 +156,7 @@ class _BucketSearch:
         members = self.scratch.table(
             members.join(sizes, "component").select("id", "size", F.struct("count", "component").alias("rank"))
         )
-        by_bucket = entries.join(broadcast_if_small(members), "id").withColumns(
+        by_bucket = entries.join(self.scratch.broadcast_if_small(members), "id").withColumns(
             {"token": F.col("bucket"), "reach": self.threshold.reach(F.col("size"), 0), "by_bucket": F.lit(True)}
         )
         by_shingle = rare_prefixes(members.join(self.tokens, "id"), self.threshold, self.scratch)

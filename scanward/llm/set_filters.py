@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanward.llm.staging import Scratch, broadcast_if_small, join_rare_matches
+from scanward.llm.staging import Scratch
 
 # In hash order a prefix is one token longer per this many, and must share as many more. One boilerplate
 # sentence then does not make a long text a suspect.
@@ -59,7 +59,7 @@ def possibly_similar(sets: DataFrame, threshold: Threshold, scratch: Scratch) ->
     """The rows of `sets` (id, size, lowest, ...) that are similar to a set with another id, and a few more."""
     matches = _shared_postings(sets, "lowest", scratch).groupBy("id").agg(F.sum("weight").alias("matches"))
     needed = _screening_matches(F.col("size") - threshold.spare(F.col("size")))
-    counted = join_rare_matches(sets, scratch.table(matches), "id")
+    counted = scratch.join_rare_matches(sets, scratch.table(matches), "id")
     return counted.where(F.col("matches") >= needed).drop("matches")
 
 
@@ -76,7 +76,7 @@ def rare_prefixes(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> Da
     return (
         _shared_postings(sets, "tokens", scratch)
         .withColumn("remaining", remaining)
-        .join(broadcast_if_small(sets.drop("tokens")), "id")
+        .join(scratch.broadcast_if_small(sets.drop("tokens")), "id")
         .withColumn("position", size - F.col("remaining"))
         .where(position <= threshold.spare(size))
         .withColumn("reach", threshold.reach(size, position))
@@ -99,7 +99,7 @@ def _shared_postings(sets: DataFrame, tokens: str, scratch: Scratch) -> DataFram
         .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
         .select("token", F.explode(F.array("low", "high")).alias("id"), "frequency", "weight")
     )
-    of_more = join_rare_matches(postings, shared.where("frequency > 2").select("token", "frequency"), "token")
+    of_more = scratch.join_rare_matches(postings, shared.where("frequency > 2").select("token", "frequency"), "token")
     return of_two.unionByName(of_more.withColumn("weight", F.lit(1)))
 
 

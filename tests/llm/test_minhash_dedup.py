@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,37 @@ def test_large_groups_are_not_paired_up(spark, monkeypatch):
     assert sum(compared) < 10 * len(sequences)
 
 
+def test_table_keys_are_not_broadcast_in_place_of_buckets_that_are_too_many(spark, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    rng, plans = random.Random(54), []
+    originals = [words(rng, 150, 10**6) for _ in range(20)]
+    sequences = originals + [edited(rng, original, 2) for original in originals]
+
+    def noting(scratch, frame, table=staging.Scratch.table):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return table(scratch, frame)
+
+    monkeypatch.setattr(staging.Scratch, "table", noting)
+    groups = minhash_groups(documents(spark, list(enumerate(map(" ".join, sequences)))), shingle_words=2)
+    assert [row.component_id for row in sorted(groups.collect())] == [*range(20)] * 2
+    assert set(re.findall(r"(\w+Join) \[bucket#", "".join(plans))) == {"SortMergeJoin"}
+
+
+def test_a_side_beyond_an_operators_own_limit_is_screened_by_a_compact_filter(spark, monkeypatch):
+    facts, broadcast_rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS half"), []
+
+    def counting(frame, broadcast=staging.F.broadcast):
+        broadcast_rows.append(frame.count())
+        return broadcast(frame)
+
+    monkeypatch.setattr(staging.F, "broadcast", counting)
+    with staging.Scratch(spark, broadcast_bytes=10**6) as scratch:
+        matches = scratch.join_rare_matches(facts, facts.where("id % 2 = 0").select("half"), "half")
+        assert matches.selectExpr("count(*)", "max(id % 2)").first() == (100_000, 0)
+    assert 0 < sum(broadcast_rows) <= 2**15
+
+
 def test_odd_rows_have_their_stated_results(spark):
     kept = [(1, "a b c"), (1, "a b c"), (1, "other"), (None, "alone"), (4, None), (5, ""), (6, " \n"), (7, "É b")]
     dropped = [(2, "A  B\nc"), (None, "a b c"), (3, "OTHER"), (8, "É B")]
