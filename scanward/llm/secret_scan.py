secret_scan query: pick suspect texts with cheaper patterns

Symptom: The secret scan took 154 CPU seconds a GB on 0.51 GB, 142 of them in the JVM, which does little but pick the texts worth searching.
Evidence: It lower-cased every text and tried five key names and a 20-character run at every position. On 0.10 GB that took 15 s, the scan alone 1 s.
Fix: Key names are looked for only at a ":" or "=" with a value after it, and long runs in strides of up to 20 characters. Every text that can hold a secret still reaches Python, and no more texts than before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 312 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2025 -> 821 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 178 -> 127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -60,7 +60,17 @@ ALLOW_LIST = (
     r"(?i).*(example|placeholder|changeme|xxxxxx|abcdefgh|01234567).*",  # samples and alphabets
 )
 
-_CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+_CANDIDATE_CHARACTER = "[A-Za-z0-9+/_-]"
+_CANDIDATE = f"{_CANDIDATE_CHARACTER}{{20,}}"
+# For Java: jump again and again to the last of the next 20 characters that cannot be part of a candidate.
+# This stops with 20 characters to go only at a candidate, and costs far less than trying for one at every letter.
+_UP_TO_CANDIDATE = rf"(?s)\A(?:.{{1,20}}(?<!{_CANDIDATE_CHARACTER}))*+.{{20}}"
+# For Java: the sign of an `assign` match, which is much rarer than the first letters of the key names.
+_ASSIGN_SIGN = (
+    "[:=](?<![:=].)"  # the first sign in a row,
+    """(?= *+["']?[A-Za-z0-9+/_.=-]{8})"""  # before a value that is long enough,
+    f"""(?<=(?:(?i:{_KEY_NAMES})["']? ?| {{2}}).)"""  # after a key name, or after spaces that may hide one
+)
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -80,7 +90,8 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
     # Most texts hold nothing that could be a secret, and these never leave the JVM.
     text = F.col("text")
-    is_suspect = text.contains("AKIA") | F.lower(text).rlike(_KEY_NAMES) | text.rlike(_CANDIDATE)
+    may_assign = text.rlike(_ASSIGN_SIGN) & text.rlike(f"(?i){_KEY_NAMES}")
+    is_suspect = text.contains("AKIA") | text.rlike(_UP_TO_CANDIDATE) | may_assign
     return docs.withColumn("spans", map_texts(F.when(is_suspect, text), spans_of, SPANS))
 
 

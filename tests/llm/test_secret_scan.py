@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from scanward.llm import secret_scan
 from scanward.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets, window_entropies
 from tests.llm.corpus import documents, with_clashing_columns
 
@@ -110,3 +111,38 @@ def test_added_spans_are_those_that_counting_every_window_anew_finds(spark):
     ]
     for row in find_secrets(documents(spark, list(enumerate(texts))), allow_list=()).collect():
         assert row.spans == all_spans(row.text)
+
+
+def test_prose_leaves_the_jvm_only_if_it_holds_a_candidate(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "map_texts", lambda sent, *_: sent)
+    rng, gaps = random.Random(22), [" ", "\n", "\r\n", " ", "\x00", ".", "é", "😀", "😀" * 25]
+
+    def word() -> str:
+        return "".join(rng.choices("aZ09+/_-", k=rng.choice([0, 1, 5, 12, 18, 19, 19, 20])))
+
+    texts = [rng.choice(gaps).join(word() for _ in range(rng.randrange(9))) for _ in range(2_000)]
+    texts += ["The secret of a good Password: keep it long.", "A token of thanks. Signed: everybody", "n  = 12345678"]
+    texts += ["short words " * 100_000 + ending for ending in ("", "x" * 20)]
+    sent = [row.spans for row in find_secrets(documents(spark, list(enumerate(texts)))).collect()]
+    assert sent == [text if re.search("[A-Za-z0-9+/_-]{20}", text) else None for text in texts]
+
+
+def test_an_assignment_is_found_however_it_is_spaced_and_quoted(spark):
+    texts = [
+        f"😀 {name}{quote}{' ' * before}{sign}{' ' * after}{quote}{value}"
+        for name in ("PASSWD", "api_Key")
+        for quote in ("", "'", '"')
+        for before in (0, 1, 2, 3, 500)
+        for sign in ":="
+        for after in (0, 1, 500)
+        for value in ("made.up", "made.up1", "=made.up")
+    ]
+    assert spans_in(spark, texts) == list(map(known_formats, texts))
+
+
+def test_null_empty_repeated_and_damaged_rows_stay(spark):
+    # The damage is made up for the test: bytes that are no UTF-8 stand right before a key name.
+    rows = [(None, b"token=made.up1"), (1, None), (2, b""), *[(3, b"\xff\xc3token=made.up1")] * 2]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text binary").selectExpr("doc_id", "string(text) AS text")
+    found = find_secrets(docs).select("doc_id", "spans").collect()
+    assert found == [(None, [("assign", 0, 14)]), (1, []), (2, []), *[(3, [("assign", 2, 16)])] * 2]
