secret_scan query: clear harmless texts in one pass

Symptom: The secret scan took 58 to 60 CPU seconds a GB on 0.51 GB, 46 to 48 of them in the JVM, although only 2.5% of the texts need searching.
Evidence: Every text was decoded and walked twice, for long runs and for assignments. In a profile the scan alone took 9 CPU seconds, with the first pattern 40 and with the second 26.
Fix: One pattern rules out both, and only texts that it cannot clear are looked at again. Exactly the same texts reach Python, so the gain grows with the share of harmless ones.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 312 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2025 -> 821 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 178 -> 127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ import bisect
 import itertools
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -71,6 +72,15 @@ _ASSIGN_SIGN = (
     """(?= *+["']?[A-Za-z0-9+/_.=-]{8})"""  # before a value that is long enough,
     f"""(?<=(?:(?i:{_KEY_NAMES})["']? ?| {{2}}).)"""  # after a key name, or after spaces that may hide one
 )
+# Java looks up listed characters in one table, but tries ranges one after another.
+_GAP = f"[^{string.ascii_letters}{string.digits}:=+/_-]"
+_SHORT_RUN = f"{_CANDIDATE_CHARACTER}{{0,19}}+"
+# For Java: a text with neither a candidate nor such a sign, so that one pass rules out both.
+_HARMLESS = (
+    rf"\A(?:[^:=]{{0,19}}{_GAP}"  # jump to the last gap within 20 characters, but over no sign,
+    f"|{_SHORT_RUN}(?!{_ASSIGN_SIGN})[:=])*+"  # or past a sign that assigns nothing,
+    rf"{_SHORT_RUN}\z"  # until the text ends
+)
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -90,8 +100,8 @@ def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
     # Most texts hold nothing that could be a secret, and these never leave the JVM.
     text = F.col("text")
-    may_assign = text.rlike(_ASSIGN_SIGN) & text.rlike(f"(?i){_KEY_NAMES}")
-    is_suspect = text.contains("AKIA") | text.rlike(_UP_TO_CANDIDATE) | may_assign
+    has_candidate_or_key_name = text.rlike(_UP_TO_CANDIDATE) | text.rlike(f"(?i){_KEY_NAMES}")
+    is_suspect = text.contains("AKIA") | (~text.rlike(_HARMLESS) & has_candidate_or_key_name)
     return docs.withColumn("spans", map_texts(F.when(is_suspect, text), spans_of, SPANS))
 
 

@@ -127,6 +127,19 @@ def test_prose_leaves_the_jvm_only_if_it_holds_a_candidate(spark, monkeypatch):
     assert sent == [text if re.search("[A-Za-z0-9+/_-]{20}", text) else None for text in texts]
 
 
+def test_one_pass_clears_exactly_the_texts_with_neither_a_candidate_nor_an_assigning_sign(spark):
+    rng = random.Random(23)
+    pieces = ["Token", "api_key", ":", "=", " ", "  ", '"', "'", ".", "\n", "\r\n", "\x00", "é", "😀"]
+    pieces += ["a", "Z9+", "/_-", "1234567", "x" * 12, "y" * 19]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(16))) for _ in range(20_000)]
+    texts += [f"{'x' * 10}{chr(code)}{'x' * 9}" for code in range(400)]
+    texts += ["note: a = b, " * 50_000 + ending for ending in ("", "x" * 19, "x" * 20, "token=12345678")]
+    docs = documents(spark, list(enumerate([*texts, "=" * 100_000, "", None])))
+    either = docs.text.rlike(secret_scan._CANDIDATE) | docs.text.rlike(secret_scan._ASSIGN_SIGN)
+    verdicts = docs.select(docs.text.rlike(secret_scan._HARMLESS), either).distinct().collect()
+    assert set(verdicts) == {(True, False), (False, True), (None, None)}
+
+
 def test_an_assignment_is_found_however_it_is_spaced_and_quoted(spark):
     texts = [
         f"😀 {name}{quote}{' ' * before}{sign}{' ' * after}{quote}{value}"
